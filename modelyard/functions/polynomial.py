@@ -1,4 +1,4 @@
-"""The terms of a polynomial expansion, and SQL that evaluates them.
+"""The terms of a polynomial expansion, and how to evaluate them in SQL and on batches.
 
 A term is the tuple of input positions that it multiplies, in ascending order: for inputs a and b,
 ``(0, 0, 1)`` is a²b. Expressions are built as SQL text because a model has hundreds of operations,
@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from functools import cache
 from itertools import combinations_with_replacement
 
+import numpy as np
+
 from modelyard.errors import TooLargeError
 from modelyard.functions.numbers import double_sql
 
@@ -40,12 +42,34 @@ def terms(n_inputs: int, degree: int) -> tuple[Term, ...]:
     the order of Spark's ``PolynomialExpansion``.
     """
     term_count(n_inputs, degree)
-    unordered = (
+    unordered = (term for term in monomial_rows(n_inputs, degree) if term)
+    return tuple(sorted(unordered, key=lambda term: term[::-1]))
+
+
+@cache
+def monomial_rows(n_inputs: int, degree: int) -> dict[Term, int]:
+    """The row in which ``monomials`` puts each term: by degree, starting with the constant."""
+    by_degree = (
         term
-        for size in range(1, degree + 1)
+        for size in range(degree + 1)
         for term in combinations_with_replacement(range(n_inputs), size)
     )
-    return tuple(sorted(unordered, key=lambda term: term[::-1]))
+    return {term: row for row, term in enumerate(by_degree)}
+
+
+def monomials(values: np.ndarray, degree: int) -> np.ndarray:
+    """All monomials of degree 0 to ``degree`` for a batch with one column per record."""
+    n_inputs, n_records = values.shape
+    result = np.empty((math.comb(n_inputs + degree, degree), n_records))
+    result[0], end = 1.0, 1
+    for lower_degree in range(degree):
+        lower = result[:end]
+        for position, factor in enumerate(values):
+            # The terms of the degree below that use no earlier input are the last ones so far.
+            count = math.comb(n_inputs - position + lower_degree - 1, lower_degree)
+            np.multiply(lower[-count:], factor, out=result[end : end + count])
+            end += count
+    return result
 
 
 def exponents(term: Term, n_inputs: int) -> list[int]:

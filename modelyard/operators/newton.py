@@ -3,22 +3,24 @@
 Training minimises ``c * summed log loss + sum of |weights|`` by a damped proximal Newton method
 (Lee, Sun and Saunders, 2014). Sums of different batches simply add up, which is what lets Spark
 distribute a step. Coefficients form a matrix with one row per class and the intercept in column 0.
+
+The curvature needs the product of every two features for every two classes. A product of monomials
+is a monomial, so far fewer sums suffice: 210 instead of 1,225 for four inputs at degree 3.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
-# Loss and gradient always cover every row. Curvature only steers the search and costs far more, so
-# it is estimated from a share of each chunk, though from no fewer rows than this per coefficient.
-_CURVATURE_SHARE = 0.1
-_CURVATURE_ROWS_PER_COEFFICIENT = 100
-_CHUNK_ROWS = 5000
+from modelyard.functions.polynomial import monomial_rows, monomials, terms
+
+# Rows are worked through in chunks whose monomials stay in the processor's cache.
+_CHUNK_VALUES = 2**18
 
 _FIRST_DAMPING = 0.1
 _MAX_DAMPING = 1e6
-_GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -38,56 +40,47 @@ class Settings:
 
 
 def loss_sums(
-    features: np.ndarray, codes: np.ndarray, coefficients: np.ndarray, class_rows: np.ndarray
+    values: np.ndarray, degree: int, codes: np.ndarray, coefficients: np.ndarray
 ) -> np.ndarray:
-    """A batch's log loss, its gradient, the features' Gram matrix and the curvature, flattened.
+    """A batch's log loss, its gradient and the moments behind its curvature, as one flat array.
 
-    ``codes`` are the rows' class positions and ``class_rows`` the class sizes of the whole data.
+    The features are the monomials up to ``degree`` of ``values``, which has one column per record.
+    ``codes`` are the records' class positions.
     """
-    n_classes, width = coefficients.shape
-    size = coefficients.size
-    share = max(_CURVATURE_SHARE, _CURVATURE_ROWS_PER_COEFFICIENT * size / class_rows.sum())
-    loss, gradient = 0.0, np.zeros_like(coefficients)
-    gram, products = np.zeros((width, width)), np.zeros((size, size))
-    for start in range(0, len(codes), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        is_true = codes[chunk] == np.arange(n_classes)[:, None]
-        x = np.vstack([np.ones(is_true.shape[1]), features[chunk].T])
-        margins = coefficients @ x
+    products = _product_rows(len(values), degree)
+    classes = np.arange(len(coefficients))[:, None]
+    one, other = _class_pairs(len(coefficients))
+    loss = gradient = moments = 0.0
+    chunk_size = 1 + _CHUNK_VALUES // len(monomial_rows(len(values), 2 * degree))
+    for start in range(0, len(codes), chunk_size):
+        chunk = slice(start, start + chunk_size)
+        powers = monomials(values[:, chunk], 2 * degree)
+        features, is_true = powers[products[0]], codes[chunk] == classes
+        margins = coefficients @ features
         margins -= margins.max(axis=0)
         odds = np.exp(margins)
         total = odds.sum(axis=0)
         p = odds / total
         loss += np.log(total).sum() - np.vdot(margins, is_true)
-        gradient += (p - is_true) @ x.T
-        gram += (chunk_gram := x @ x.T)
-        if share < 1 and len(total) > 10 * width:
-            x, p = _thin(x, p, chunk_gram, class_rows, share)
-        scaled = (p[:, None, :] * x).reshape(size, -1)
-        products += scaled @ scaled.T
-    # Probabilities add up to 1, so each class's own block is minus the sum of its other blocks.
-    curvature = -products.reshape(n_classes, width, n_classes, width)
-    own = np.arange(n_classes)
-    curvature[own, :, own, :] = 0
-    curvature[own, :, own, :] = -curvature.sum(axis=2)
-    return np.concatenate([[loss], gradient.ravel(), gram.ravel(), curvature.ravel()])
-
-
-def _thin(
-    x: np.ndarray, p: np.ndarray, gram: np.ndarray, class_rows: np.ndarray, share: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pick rows that matter to the curvature, outlying or uncertain ones, and weigh them up."""
-    leverage = np.einsum("ij,ij->j", np.linalg.inv(_with_ridge(gram)) @ x, x)
-    uncertainty = (1 / np.maximum(class_rows, 1)) @ (p * (1 - p))
-    influence = np.abs(leverage) * uncertainty + 1e-200
-    chance = np.minimum(1, share * (influence / influence.mean()))
-    evenly_spread = np.arange(1, len(chance) + 1) * _GOLDEN_RATIO % 1
-    picked = np.flatnonzero(evenly_spread < chance)
-    return x[:, picked], p[:, picked] / np.sqrt(chance[picked])
+        gradient += (p - is_true) @ features.T
+        moments += np.vstack([powers[0], p[one] * p[other]]) @ powers.T
+    return np.concatenate([[loss], gradient.ravel(), moments.ravel()])
+
+
+@cache
+def _product_rows(n_inputs: int, degree: int) -> np.ndarray:
+    """For every two features, the constant being the first, the monomial that is their product."""
+    rows, features = monomial_rows(n_inputs, 2 * degree), ((), *terms(n_inputs, degree))
+    return np.array([[rows[tuple(sorted(a + b))] for b in features] for a in features])
+
+
+@cache
+def _class_pairs(n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n_classes, 1)
 
 
 class NewtonSearch:
-    """The state of one training run. Feed it the sums at ``trial`` until it is ``done``.
+    """The state of one training run. Feed it the ``loss_sums`` at ``trial`` until it is ``done``.
 
     ``coefficients`` is the best point so far, and ``history`` the objective of each accepted point.
     """
@@ -95,30 +88,31 @@ class NewtonSearch:
     def __init__(
         self,
         class_rows: np.ndarray,
-        n_features: int,
+        n_inputs: int,
+        degree: int,
         settings: Settings,
         start: np.ndarray | None = None,
     ) -> None:
+        self._products = _product_rows(n_inputs, degree)
         if start is None:
-            start = np.zeros((len(class_rows), 1 + n_features))
+            start = np.zeros((len(class_rows), len(self._products)))
             start[:, 0] = np.log(class_rows) - np.log(class_rows).mean()
         self.class_rows, self.settings = class_rows, settings
         self.coefficients = self.trial = start
         self.history: list[float] = []
         self.done = False
         self._damping, self._promised, self._overshot = _FIRST_DAMPING, math.inf, False
-        self._derivatives: list[np.ndarray] = []
+        self._sums = np.empty(0)
 
     def advance(self, sums: np.ndarray) -> None:
         """Accept or reject the trial, trust the curvature more or less, and choose the next."""
-        size, width = self.trial.size, self.trial.shape[1]
-        loss, *derivatives = np.split(self.settings.c * sums, np.cumsum([1, size, width**2]))
-        objective = float(loss[0] + np.abs(self.trial[:, 1:]).sum())
+        sums = self.settings.c * sums
+        objective = float(sums[0] + np.abs(self.trial[:, 1:]).sum())
         gained = (self.history[-1] if self.history else math.inf) - objective
         if gained > 0 and np.isfinite(sums).all():
             if gained > self._promised / 2 and not self._overshot:
                 self._damping /= 4
-            self.coefficients, self._derivatives, self._overshot = self.trial, derivatives, False
+            self.coefficients, self._sums, self._overshot = self.trial, sums, False
             self.history.append(objective)
         elif self.history:
             self._damping, self._overshot = self._damping * 10, True
@@ -129,21 +123,29 @@ class NewtonSearch:
             self._propose()
 
     def _propose(self) -> None:
-        point, (gradient, gram, curvature) = self.coefficients, self._derivatives
-        curvature = curvature.reshape(point.size, -1)
+        point = self.coefficients
+        gradient, curvature, gram = self._derivatives()
         # Damping limits how far margins move. It guards against outlying rows, which show no
         # curvature while a class is unlikely for them and can then turn a step into a loss.
         class_weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())
-        brake = np.kron(np.diag(self._damping * class_weights), gram.reshape(point.shape[1], -1))
+        brake = np.kron(np.diag(self._damping * class_weights), gram)
         self.trial, self._promised = _minimise_quadratic(point, gradient, curvature + brake)
         negligible = self.settings.tolerance * max(self.history[-1], 1e-6)
         if self._promised <= negligible:
             self.done = _minimise_quadratic(point, gradient, curvature)[1] <= negligible
 
-
-def _with_ridge(matrix: np.ndarray) -> np.ndarray:
-    """Make a matrix invertible even if features are constant or copies of each other."""
-    return matrix + np.diag(1e-9 * matrix.diagonal() + 1e-10)
+    def _derivatives(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The loss's gradient and curvature at the best point, and the features' Gram matrix."""
+        n_classes, width = self.coefficients.shape
+        one, other = _class_pairs(n_classes)
+        gradient, moments = np.split(self._sums[1:], [n_classes * width])
+        blocks = moments.reshape(1 + len(one), -1)[:, self._products]
+        curvature = np.zeros((n_classes, width, n_classes, width))
+        curvature[one, :, other, :] = curvature[other, :, one, :] = -blocks[1:]
+        # Probabilities add up to 1, so each class's own block is minus the sum of its other blocks.
+        own = np.arange(n_classes)
+        curvature[own, :, own, :] = -curvature.sum(axis=2)
+        return gradient, curvature.reshape(len(gradient), -1), blocks[0]
 
 
 def _minimise_quadratic(
@@ -155,7 +157,8 @@ def _minimise_quadratic(
     direction, stopping weights at exactly 0 where they would change sign.
     """
     penalty = np.tile(np.arange(start.shape[1]) > 0, len(start)).astype(float)
-    curvature = _with_ridge(curvature)
+    # A small ridge keeps the system solvable if features are constant or copies of each other.
+    curvature = curvature + np.diag(1e-9 * curvature.diagonal() + 1e-10)
     point, decrease = start.ravel(), 0.0
     for _ in range(4 * point.size):
         signs = penalty * np.sign(np.where(point != 0, point, -gradient))

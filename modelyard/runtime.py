@@ -1,8 +1,6 @@
 """What jobs need from the cluster: shared scratch space, caching and size-checked transfers."""
 
-import atexit
 import io
-import shutil
 import tempfile
 import uuid
 import zipfile
@@ -23,28 +21,30 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 _ARCHIVE_NAME = "modelyard.zip"
+_PROCESS_FOLDER = f"modelyard-{uuid.uuid4().hex}"
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """The folder that all executors share, named by ``spark.checkpoint.dir``.
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """An unused path that all executors can reach. It is removed when the application ends."""
+    return _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    """This process's own folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    A local session without that setting gets a temporary folder, which is removed when the process
-    ends. On a cluster such a folder would be invisible to other machines, so that is an error.
+    Only a local session may go without that setting: on a cluster, a temporary folder would be
+    invisible to the other machines.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise ModelyardError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="modelyard-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return Location(spark, folder)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """An unused path in the shared folder."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+        shared = tempfile.gettempdir()
+    folder = Location(spark, shared) / _PROCESS_FOLDER
+    if not folder.exists():
+        folder.create_temporary()
+    return folder
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -42,6 +42,13 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match, relative to it."""
         depth = pattern.count("/") + 1
