@@ -34,10 +34,13 @@ class FeatureModel:
     def n_features(self) -> int:
         return len(self.terms)
 
+    def scale(self, values: np.ndarray) -> np.ndarray:
+        divisors = np.where(self.stds, self.stds, np.inf)
+        return np.ascontiguousarray(((values - self.means) / divisors).T)
+
     def expand(self, values: np.ndarray) -> np.ndarray:
         """The features of a batch with one row per record, for use inside a task."""
-        divisors = np.where(self.stds, self.stds, np.inf)
-        scaled = np.ascontiguousarray(((values - self.means) / divisors).T)
+        scaled = self.scale(values)
         features = np.empty((self.n_features, len(values)))
         products = {(): 1.0}
         for target, term in zip(features, self.terms):

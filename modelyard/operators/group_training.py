@@ -124,14 +124,10 @@ def _train_inside_tasks(
         values = np.column_stack([group[name].to_numpy() for name in features.inputs])
         classes = group["_label"].unique().sort()
         codes = pc.index_in(group["_label"], classes).to_numpy()
-        search = NewtonSearch(np.bincount(codes), features.n_features, settings)
-        chunks = [slice(at, at + _EXPANDED_ROWS) for at in range(0, len(codes), _EXPANDED_ROWS)]
+        search = NewtonSearch(np.bincount(codes), len(features.inputs), features.degree, settings)
+        scaled = features.scale(values)
         while not search.done:
-            partial_sums = (
-                loss_sums(features.expand(values[rows]), codes[rows], search.trial, search.class_rows)
-                for rows in chunks
-            )
-            search.advance(sum(partial_sums))
+            search.advance(loss_sums(scaled, features.degree, codes, search.trial))
         fit = Fit.from_search(classes.to_pylist(), search)
         return _fit_table([group["_group"][0].as_py()], [fit], arrow_schema)
 

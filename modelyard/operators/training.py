@@ -183,7 +183,9 @@ def _train_together(blocks: Blocks, problems: dict[int, _Problem]) -> dict[int,
 def _begin(problem: _Problem) -> NewtonSearch:
     earlier = problem.goal.start
     start = np.column_stack([earlier.intercepts, earlier.weights]) if earlier else None
-    return NewtonSearch(problem.class_rows, problem.n_features, problem.goal.settings, start)
+    features = problem.goal.features
+    shape = (len(features.inputs), features.degree) if features else (problem.n_features, 1)
+    return NewtonSearch(problem.class_rows, *shape, problem.goal.settings, start)
 
 
 def _block_sums(trials: dict[int, tuple[_Problem, np.ndarray]], block: pa.RecordBatch) -> KeyedSums:
@@ -196,8 +198,9 @@ def _block_sums(trials: dict[int, tuple[_Problem, np.ndarray]], block: pa.Record
         codes = positions.to_numpy()[labels.indices.to_numpy()]
         chosen = (codes >= 0) & (goal.parts is None or np.isin(parts, goal.parts))
         if chosen.any():
-            features = goal.features.expand(values[chosen]) if goal.features else values[chosen]
-            yield index, loss_sums(features, codes[chosen], coefficients, problem.class_rows)
+            scaled = goal.features.scale(values[chosen]) if goal.features else values[chosen].T.copy()
+            degree = goal.features.degree if goal.features else 1
+            yield index, loss_sums(scaled, degree, codes[chosen], coefficients)
 
 
 def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:
