@@ -1 +1,5 @@
-"""Column expressions: numbers, vectors, polynomial terms and calendar periods."""
+"""Column expressions: numbers, vectors, polynomial terms and calendar periods.
+
+Whatever is repeated per input, term or weight is built as SQL text. Spark parses that in one call,
+whereas every ``Column`` operation is several calls into the JVM, and a model needs hundreds.
+"""

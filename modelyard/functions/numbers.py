@@ -13,14 +13,16 @@ DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 INTEGER_PATTERN = r"[+-]?\d+"
 
 
-def is_finite(value: Column | str) -> Column:
-    """True unless the value is null, NaN or infinite. Spark orders NaN above infinity."""
-    value = column(value)
-    return value.isNotNull() & (F.abs(value) < math.inf)
+def is_finite(name: str) -> Column:
+    """True unless the column is null, NaN or infinite."""
+    return all_finite([name])
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    """True if all the columns are finite. Written as plain comparisons, which reach a scan."""
+    """True if all the columns are finite.
+
+    Spark orders NaN above infinity, so plain comparisons suffice, and those reach a Parquet scan.
+    """
     return F.expr(
         " AND ".join(
             f"{name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf')"
@@ -29,28 +31,31 @@ def all_finite(names: Sequence[str]) -> Column:
     )
 
 
-def parse_double(text: Column | str) -> Column:
-    """A decimal number, NaN, Infinity or -Infinity, with blanks allowed around it; else null."""
-    text = column(text)
-    is_number = text.rlike(rf"^\s*(?:{DECIMAL_PATTERN}|NaN|-?Infinity)\s*\z")
-    return F.when(is_number, text.try_cast("double"))
+def finite_or_null(value: Column | str) -> Column:
+    value = column(value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), column(value))
+def parse_double(name: str) -> Column:
+    """A decimal number, NaN, Infinity or -Infinity, with blanks allowed around it; else null."""
+    return _cast_if_matching(name, rf"\s*(?:{DECIMAL_PATTERN}|NaN|-?Infinity)\s*", "double")
 
 
-def parse_integer(text: Column | str, data_type: str = "bigint") -> Column:
+def parse_integer(name: str, data_type: str = "bigint") -> Column:
     """A whole number in decimal digits that fits the type; else null."""
-    text = column(text)
-    return F.when(text.rlike(rf"^{INTEGER_PATTERN}\z"), text.try_cast(data_type))
+    return _cast_if_matching(name, INTEGER_PATTERN, data_type)
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient, or 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(column(numerator), column(denominator)), F.lit(0.0))
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """SQL for a quotient that is 0 where the denominator is 0."""
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
 def double_sql(value: float) -> str:
     """An SQL literal that gives back exactly this double."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def _cast_if_matching(name: str, pattern: str, data_type: str) -> Column:
+    text = quoted(name)
+    return F.expr(rf"if({text} RLIKE r'^{pattern}\z', try_cast({text} AS {data_type}), NULL)")

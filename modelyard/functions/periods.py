@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.text import column
+from modelyard.functions.text import column, quoted
 
 UNKNOWN_MONTH = "unknown"
 
@@ -15,10 +15,10 @@ def moment(value: date | datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def month_of(timestamp: Column | str) -> Column:
+def month_of(timestamp: str) -> Column:
     """``YYYY-MM``, or ``unknown`` for a null timestamp."""
-    year_and_month = F.substring_index(column(timestamp).cast("date").cast("string"), "-", 2)
-    return F.coalesce(year_and_month, F.lit(UNKNOWN_MONTH))
+    year_and_month = f"substring_index(string(date({quoted(timestamp)})), '-', 2)"
+    return F.expr(f"coalesce({year_and_month}, '{UNKNOWN_MONTH}')")
 
 
 def milliseconds_between(start: Column | str, end: Column | str) -> Column:

@@ -1,8 +1,7 @@
 """The terms of a polynomial expansion, and how to evaluate them in SQL and on batches.
 
 A term is the tuple of input positions that it multiplies, in ascending order: for inputs a and b,
-``(0, 0, 1)`` is a²b. Expressions are built as SQL text because a model has hundreds of operations,
-and each would otherwise be a separate call into the JVM.
+``(0, 0, 1)`` is a²b.
 """
 
 import math

@@ -1,11 +1,12 @@
 """Vectors as ``array<double>`` columns, the form in which all operators pass them around."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.text import column
+from modelyard.functions.text import column, quoted
 
 # The type codes with which Spark stores its ML vectors.
 _SPARSE, _DENSE = 0, 1
@@ -19,29 +20,26 @@ def has_only_finite(values: Column | str) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def elements(values: Column | str, names: list[str] | tuple[str, ...]) -> list[Column]:
-    """The first elements of an array as one column per name; null beyond its end."""
-    values = column(values)
-    return [F.get(values, index).alias(name) for index, name in enumerate(names)]
+def elements(name: str, outputs: Sequence[str]) -> list[Column]:
+    """The first elements of an array as one column per output name; null beyond its end."""
+    return [
+        F.expr(f"get({quoted(name)}, {index}) AS {quoted(output)}")
+        for index, output in enumerate(outputs)
+    ]
 
 
-def stored_vector_values(vector: Column) -> Column:
+def stored_vector_values(name: str) -> Column:
     """All values of a stored ``struct<type, size, indices, values>``; null if it is malformed."""
-    size, indices, values = vector["size"], vector["indices"], vector["values"]
-
-    def zeros_before(index: Column, entry: Column) -> Column:
-        return index.cast("bigint") - F.coalesce(F.get(indices, entry - 1), F.lit(-1)) - 1
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count.cast("int"))
-
-    gaps = F.transform(indices, zeros_before)
-    last_gap = zeros_before(size, F.size(indices))
-    is_sparse = (
-        (vector["type"] == _SPARSE)
-        & (F.array_size(indices) == F.array_size(values))
-        & (F.array_min(F.array_append(gaps, last_gap)) >= 0)
+    kind, size, indices, values = (
+        f"{quoted(name)}.{field}" for field in ("type", "size", "indices", "values")
     )
-    runs = F.zip_with(gaps, values, lambda gap, value: F.array_append(zeros(gap), value))
-    filled = F.concat(F.flatten(runs), zeros(last_gap))
-    return F.when(vector["type"] == _DENSE, values).when(is_sparse, filled)
+    # A sparse vector has a run of zeros before each entry and one more after the last.
+    gaps = f"transform({indices}, (at, i) -> bigint(at) - coalesce(get({indices}, i - 1), -1) - 1)"
+    last_gap = f"bigint({size}) - coalesce(try_element_at({indices}, -1), -1) - 1"
+    runs = f"zip_with({gaps}, {values}, (gap, x) -> array_append(array_repeat(0D, int(gap)), x))"
+    return F.expr(f"""
+        CASE WHEN {kind} = {_DENSE} THEN {values}
+             WHEN {kind} = {_SPARSE} AND array_size({indices}) = array_size({values})
+                  AND forall(array_append({gaps}, {last_gap}), gap -> gap >= 0)
+             THEN concat(flatten({runs}), array_repeat(0D, int({last_gap})))
+        END""")

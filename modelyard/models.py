@@ -1,10 +1,11 @@
 """Fitted models as plain values: small enough to embed in a plan, and saved as one table row."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from modelyard.functions.polynomial import Term, term_count, terms
+from modelyard.functions.polynomial import Term, monomial_rows, monomials, term_count, terms
 
 
 @dataclass(frozen=True)
@@ -35,17 +36,14 @@ class FeatureModel:
         return len(self.terms)
 
     def scale(self, values: np.ndarray) -> np.ndarray:
+        """The z of a batch with one row per record, for use inside a task."""
         divisors = np.where(self.stds, self.stds, np.inf)
-        return np.ascontiguousarray(((values - self.means) / divisors).T)
+        return (np.asfortranarray(values) - self.means) / divisors
 
     def expand(self, values: np.ndarray) -> np.ndarray:
         """The features of a batch with one row per record, for use inside a task."""
-        scaled = self.scale(values)
-        features = np.empty((self.n_features, len(values)))
-        products = {(): 1.0}
-        for target, term in zip(features, self.terms):
-            products[term] = np.multiply(products[term[1:]], scaled[term[0]], out=target)
-        return features.T
+        rows = monomial_rows(len(self.inputs), self.degree)
+        return monomials(self.scale(values).T, self.degree)[[rows[term] for term in self.terms]].T
 
 
 @dataclass(frozen=True)
@@ -78,8 +76,12 @@ class Classifier:
         """The margins of a batch with one row per record, for use inside a task."""
         return features @ np.array(self.weights).T + self.intercepts
 
+    def winners(self, features: np.ndarray) -> np.ndarray:
+        """The position of each record's winning class."""
+        return self.margins(features).argmax(axis=1)
+
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return np.array(self.classes, dtype=object)[self.margins(features).argmax(axis=1)]
+        return np.array(self.classes, dtype=object)[self.winners(features)]
 
 
 @dataclass(frozen=True)
@@ -95,3 +97,11 @@ class ScoringModel:
                 f"the feature model gives {self.features.n_features} features, "
                 f"but the classifier takes {self.classifier.n_features}"
             )
+
+
+def common_inputs(models: Iterable[ScoringModel]) -> tuple[str, ...]:
+    """The inputs of models that are to score the same rows, on which they have to agree."""
+    inputs = {model.features.inputs for model in models}
+    if len(inputs) != 1:
+        raise ValueError("expected one or more models that all take the same inputs")
+    return inputs.pop()

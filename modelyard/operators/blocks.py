@@ -1,7 +1,7 @@
 """Sums over rows that an iterative job needs again and again, computed with numpy inside tasks.
 
 Rows are packed once into Arrow blocks. A pass over the cached blocks then copies whole buffers to
-the Python workers instead of converting every row anew, which is about four times faster.
+the Python workers instead of converting every row anew.
 """
 
 import math
@@ -9,14 +9,13 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.runtime import cached, ship_package
+from modelyard.runtime import cached, core_count, ship_package
 
 # No task adds up more sets of partial sums than this, and no more bytes of them are collected.
 MAX_FAN_IN = 64
@@ -34,6 +33,7 @@ class Blocks:
     """A cached table with one serialized Arrow batch of rows per cell."""
 
     table: DataFrame
+    n_partitions: int
 
     def map(self, function: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` returns for each block."""
@@ -59,7 +59,7 @@ class Blocks:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _encode(_add_up(_decode(batches)))
 
-        partial, n_sets = self.table.mapInArrow(sum_partition, _SUMS_SCHEMA), self._n_partitions
+        partial, n_sets = self.table.mapInArrow(sum_partition, _SUMS_SCHEMA), self.n_partitions
         while n_sets > max(1, min(MAX_FAN_IN, MAX_COLLECTED_BYTES // n_bytes)):
             n_tasks = math.ceil(n_sets * max(1 / MAX_FAN_IN, n_bytes / MAX_COLLECTED_BYTES))
             n_sets = math.ceil(n_sets / MAX_FAN_IN)
@@ -67,18 +67,18 @@ class Blocks:
             partial = slotted.repartition(n_tasks, "key", "slot").mapInArrow(merge, _SUMS_SCHEMA)
         return _add_up(_decode(partial.toArrow().to_batches()))
 
-    @cached_property
-    def _n_partitions(self) -> int:
-        return self.table.rdd.getNumPartitions()
-
 
 @contextmanager
 def packed(rows: DataFrame) -> Iterator[Blocks]:
     """Pack and cache rows for a block of code. Lost blocks are recomputed from their lineage."""
     ship_package(rows.sparkSession)
-    max_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    with cached(rows.coalesce(max_tasks).mapInArrow(_pack, "block binary")) as table:
-        yield Blocks(table)
+    cores, n_splits = core_count(rows.sparkSession), max(1, rows.rdd.getNumPartitions())
+    n_partitions = min(n_splits, _TASKS_PER_CORE * cores)
+    table = rows.coalesce(n_partitions).mapInArrow(_pack, "block binary")
+    if n_splits * 2 <= cores:
+        table, n_partitions = table.repartition(cores), cores
+    with cached(table):
+        yield Blocks(table, n_partitions)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

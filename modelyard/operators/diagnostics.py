@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.numbers import double_sql
 from modelyard.functions.polynomial import exponents
 from modelyard.functions.text import column
 from modelyard.models import FeatureModel, ScoringModel
 from modelyard.operators.features import apply_feature_model, standardize
-from modelyard.operators.moments import moments, profile_columns
+from modelyard.operators.moments import MOMENTS, profile_columns
 from modelyard.operators.scoring import predict_with_probabilities
 from modelyard.runtime import local_table
 
@@ -23,10 +24,7 @@ def input_drift(
 
     Data like that which the model was fitted on has mean 0 and deviation 1.
     """
-
-    def statistics(z: Column) -> list[Column]:
-        return [*moments(z), F.count_if(F.abs(z) > far).alias("n_far")]
-
+    statistics = MOMENTS | {"n_far": f"count_if(abs({{x}}) > {double_sql(far)})"}
     scaled = standardize(rows, model, model.inputs)
     return profile_columns(scaled, model.inputs, by, statistics).select(
         *by,
@@ -39,7 +37,7 @@ def input_drift(
 
 
 def coefficient_table(spark: SparkSession, model: ScoringModel) -> DataFrame:
-    """A classifier as rows of label, position, exponents and weight; position -1 is the intercept."""
+    """A classifier as rows of label, position, exponents and weight; the intercept is at -1."""
     classifier, n_inputs = model.classifier, len(model.features.inputs)
     records = [
         {"label": label, "position": position, "exponents": exponents(term, n_inputs), "weight": w}

@@ -4,22 +4,22 @@ Everything starts from confusion counts. They are summed inside each task first,
 scanned once and a dominant class or group adds nothing to the shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import batched
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import ratio
+from modelyard.functions.numbers import all_finite, ratio_sql
 from modelyard.functions.text import column
-from modelyard.models import ScoringModel
-from modelyard.operators.scoring import predict, predict_all, predict_with_margins
+from modelyard.models import ScoringModel, common_inputs
+from modelyard.operators.scoring import as_matrix, predict, predict_with_margins
 from modelyard.operators.splits import stratified_sample
-from modelyard.runtime import filter_in_place, local_table
+from modelyard.runtime import filter_in_place, local_table, ship_package
 
-# More models than this in one projection would make its generated code too large to compile well.
-MODELS_PER_SCAN = 12
+_MODEL_CONFUSION = "model string, truth string, prediction string, n_rows bigint"
 
 
 def confusion_counts(
@@ -31,24 +31,35 @@ def confusion_counts(
 
 
 def confusion_by_model(
-    rows: DataFrame, models: Mapping[str | int, ScoringModel], label: str, by: Sequence[str] = ()
+    rows: DataFrame, models: Mapping[str, ScoringModel], label: str
 ) -> DataFrame:
-    """Confusion counts of several models, told apart by ``model``. They share their scans."""
-
-    def count(batch: tuple[tuple[str | int, ScoringModel], ...]) -> DataFrame:
-        outputs = {f"_label{index}": model for index, (_, model) in enumerate(batch)}
-        answers = F.array(
-            *(
-                F.struct(F.lit(name).alias("model"), F.col(output).alias("prediction"))
-                for (name, _), output in zip(batch, outputs)
-            )
-        )
-        # Models mostly agree, so counting joint outcomes first leaves little to unpivot.
-        joint = predict_all(rows, outputs).groupBy(*by, column(label).alias("truth"), *outputs)
-        return joint.count().select(*by, "truth", "count", F.inline(answers))
+    """Confusion counts of any number of models, told apart by ``model``, from a single scan.
 
-    counts = reduce(DataFrame.union, map(count, batched(models.items(), MODELS_PER_SCAN)))
-    return counts.groupBy("model", *by, "truth", "prediction").agg(F.sum("count").alias("n_rows"))
+    Uses the labelled rows with finite inputs. Models that share a feature model share its work,
+    and only counts leave a batch.
+    """
+    if not models:
+        return local_table(rows.sparkSession, [], _MODEL_CONFUSION)
+    inputs, by_features = common_inputs(models.values()), defaultdict(dict)
+    for name, model in models.items():
+        by_features[model.features][name] = model.classifier
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            truth, values = batch[0].dictionary_encode(), as_matrix(batch.columns[1:])
+            for feature_model, classifiers in by_features.items():
+                features = feature_model.expand(values)
+                for name, classifier in classifiers.items():
+                    yield _tally(name, truth, classifier.classes, classifier.winners(features))
+
+    ship_package(rows.sparkSession)
+    return (
+        rows.where(all_finite(inputs) & column(label).isNotNull())
+        .select(column(label).cast("string"), *map(column, inputs))
+        .mapInArrow(count, _MODEL_CONFUSION)
+        .groupBy("model", "truth", "prediction")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
 
 
 def label_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,24 +67,20 @@ def label_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Also gives n_true, n_predicted and n_correct. A ratio with divisor 0 is 0.
     """
-    is_true = F.col("label") == F.col("truth")
-    is_predicted = F.col("label") == F.col("prediction")
-    conditions = {"n_true": is_true, "n_predicted": is_predicted, "n_correct": is_true & is_predicted}
-    totals = (
-        F.sum(F.when(condition, F.col("n_rows")).otherwise(0)).alias(name)
-        for name, condition in conditions.items()
-    )
-    labels = F.array_compact(F.array_distinct(F.array("truth", "prediction")))
+    labels = "array_compact(array_distinct(array(truth, prediction)))"
     return (
-        confusion.withColumn("label", F.explode(labels))
+        confusion.selectExpr("*", f"explode({labels}) AS label")
         .groupBy(*by, "label")
-        .agg(*totals)
-        .withColumns(
-            {
-                "precision": ratio("n_correct", "n_predicted"),
-                "recall": ratio("n_correct", "n_true"),
-                "f1": ratio(2 * F.col("n_correct"), F.col("n_true") + F.col("n_predicted")),
-            }
+        .agg(
+            F.expr("sum(if(label = truth, n_rows, 0)) AS n_true"),
+            F.expr("sum(if(label = prediction, n_rows, 0)) AS n_predicted"),
+            F.expr("sum(if(truth = prediction, n_rows, 0)) AS n_correct"),
+        )
+        .selectExpr(
+            "*",
+            f"{ratio_sql('n_correct', 'n_predicted')} AS precision",
+            f"{ratio_sql('n_correct', 'n_true')} AS recall",
+            f"{ratio_sql('2 * n_correct', 'n_true + n_predicted')} AS f1",
         )
     )
 
@@ -93,11 +100,11 @@ def overall_scores(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         label_scores(confusion, by)
         .groupBy(*by)
         .agg(
-            F.sum("n_true").alias("n_rows"),
-            F.sum("n_correct").alias("n_correct"),
-            F.count("*").alias("n_labels"),
-            F.try_divide(F.sum("n_correct"), F.sum("n_true")).alias("accuracy"),
-            F.avg("f1").alias("macro_f1"),
+            F.expr("sum(n_true) AS n_rows"),
+            F.expr("sum(n_correct) AS n_correct"),
+            F.expr("count(*) AS n_labels"),
+            F.expr("try_divide(sum(n_correct), sum(n_true)) AS accuracy"),
+            F.expr("avg(f1) AS macro_f1"),
         )
     )
 
@@ -107,6 +114,13 @@ def macro_f1(scored: DataFrame, label: str) -> float | None:
     return overall_scores(confusion_counts(scored, label)).first().macro_f1
 
 
+def score_models(rows: DataFrame, models: Sequence[ScoringModel], label: str) -> list[Row]:
+    """The ``overall_scores`` of each model on the same rows, in the models' order."""
+    numbered = {str(position): model for position, model in enumerate(models)}
+    scores = overall_scores(confusion_by_model(rows, numbered, label), ["model"]).collect()
+    return sorted(scores, key=lambda score: int(score.model))
+
+
 def rank_models(rows: DataFrame, models: Mapping[str, ScoringModel], label: str) -> DataFrame:
     """Per run_id: degree, n_rows, n_correct, macro_f1 and ``place``, best first.
 
@@ -137,19 +151,17 @@ def estimate_label_scores(
 
     A drawn row stands for n_rows / n_sampled rows of its class.
     """
-    sizes = (
-        rows.groupBy(column(label).alias("label"))
-        .agg(F.count("*").alias("size"))
-        .withColumn("n_sampled", F.least("size", F.lit(per_class)))
-    )
-    drawn = stratified_sample(rows, label, key, per_class, seed)
-    weighted = (
-        confusion_counts(predict(drawn, model), label)
-        .join(sizes.withColumnRenamed("label", "truth"), "truth")
-        .withColumn("n_rows", F.col("n_rows") * (F.col("size") / F.col("n_sampled")))
+    drawn = predict(stratified_sample(rows, label, key, per_class, seed), model)
+    weight = f"class_size / least(class_size, {per_class})"
+    counts = confusion_counts(drawn, label, ["class_size"])
+    weighted = counts.withColumn("n_rows", F.expr(f"n_rows * ({weight})"))
+    # A class's weights add up to its size, give or take far less than a row.
+    size = "bigint(round(n_true))"
+    return (
+        label_scores(weighted)
+        .where("n_true > 0")
+        .selectExpr("label", f"{size} AS n_rows", f"least({size}, {per_class}) AS n_sampled", "f1")
     )
-    scores = label_scores(weighted).join(sizes, "label")
-    return scores.select("label", F.col("size").alias("n_rows"), "n_sampled", "f1")
 
 
 def compare_models(rows: DataFrame, old: ScoringModel, new: ScoringModel, label: str) -> DataFrame:
@@ -157,7 +169,7 @@ def compare_models(rows: DataFrame, old: ScoringModel, new: ScoringModel, label:
     old_is_right = F.col("old_prediction") == column(label)
     new_is_right = F.col("new_prediction") == column(label)
     return (
-        predict_all(rows, {"old_prediction": old, "new_prediction": new})
+        predict(predict(rows, old, "old_prediction"), new, "new_prediction")
         .groupBy("old_prediction", "new_prediction")
         .agg(
             F.count("*").alias("n_rows"),
@@ -187,3 +199,18 @@ def worst_mistakes(
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= per_class)
     )
+
+
+def _tally(
+    model: str, truth: pa.DictionaryArray, classes: Sequence[str], winners: np.ndarray
+) -> pa.RecordBatch:
+    counts = np.bincount(truth.indices.to_numpy() * len(classes) + winners)
+    cells = np.flatnonzero(counts)
+    return pa.record_batch(
+        {
+            "model": pa.repeat(model, len(cells)),
+            "truth": truth.dictionary.take(cells // len(classes)),
+            "prediction": pa.array(classes).take(cells % len(classes)),
+            "n_rows": counts[cells],
+        }
+    )

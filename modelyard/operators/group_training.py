@@ -1,5 +1,6 @@
 """One classifier per group, for groups from a single row to a large share of the table."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,14 +17,14 @@ from modelyard.functions.text import column
 from modelyard.models import FeatureModel
 from modelyard.operators.features import apply_feature_model
 from modelyard.operators.newton import NewtonSearch, Settings, loss_sums
-from modelyard.operators.training import MAX_NEWTON_COEFFICIENTS, Fit, Goal, train_classifiers
+from modelyard.operators.scoring import as_matrix
+from modelyard.operators.training import Fit, Goal, max_newton_classes, train_classifiers
 from modelyard.runtime import broadcast_if_small, materialize, ship_package
 
 # About 25 MB of inputs and a few seconds of work.
 MAX_ROWS_IN_ONE_TASK = 500_000
 GROUPS_PER_WAVE = 128
 
-_EXPANDED_ROWS = 32_768
 _FIT_COLUMNS = (
     "classes array<string>, class_rows array<bigint>, intercepts array<double>, "
     "weights array<array<double>>, objective double, n_iter int"
@@ -40,9 +41,9 @@ def train_per_group(
 ) -> DataFrame:
     """Train each group's classifier on all its labelled rows and only its own classes.
 
-    One row per group, null being one: classes, class_rows, intercepts, weights, objective and n_iter.
-    Groups are measured first. One that is proven small trains inside a single task; the others stay
-    spread over the cluster and train together, a wave at a time.
+    One row per group, null being one: classes, class_rows, intercepts, weights, objective and
+    n_iter. Groups are measured first. One that is proven small trains inside a single task; the
+    others stay spread over the cluster and train together, a wave at a time.
     """
     ship_package(rows.sparkSession)
     examples = rows.where(column(label).isNotNull()).select(
@@ -57,10 +58,9 @@ def train_per_group(
     trained = []
     if n_large := large.count():
         waves = materialize(examples.join(large, is_large).drop("_large_group"), "_wave")
-        trained = [
-            _train_wave(waves.where(this), large.where(this), features, settings, schema)
-            for this in (F.col("_wave") == wave for wave in range(-(-n_large // GROUPS_PER_WAVE)))
-        ]
+        for wave in range(math.ceil(n_large / GROUPS_PER_WAVE)):
+            own_rows, members = (table.where(f"_wave = {wave}") for table in (waves, large))
+            trained.append(_train_wave(own_rows, members, features, settings, schema))
         examples = examples.join(large, is_large, "left_anti")
     trained.append(_train_inside_tasks(examples, features, settings, schema))
     return reduce(DataFrame.union, trained).withColumnRenamed("_group", group)
@@ -79,23 +79,22 @@ def predict_per_group(
     )
     products = " + ".join(f"w[{i}] * _features[{i}]" for i in range(features.n_features))
     margins = F.expr(f"zip_with(_model.weights, _model.intercepts, (w, b) -> b + {products})")
-    winner = F.array_position("_margins", F.array_max("_margins")).cast("int") - 1
+    winner = F.expr("get(_model.classes, int(array_position(_margins, array_max(_margins))) - 1)")
     joined = rows.join(models, column(group).eqNullSafe(F.col("_group")), "left")
     return (
         apply_feature_model(joined, features, "_features")
         .withColumn("_margins", margins)
-        .withColumn("prediction", F.when(all_finite(features.inputs), F.get("_model.classes", winner)))
+        .withColumn("prediction", F.when(all_finite(features.inputs), winner))
         .drop("_group", "_model", "_features", "_margins")
     )
 
 
 def _number_large_groups(examples: DataFrame, features: FeatureModel, max_rows: int) -> DataFrame:
-    max_classes = MAX_NEWTON_COEFFICIENTS // (1 + features.n_features)
     number = F.row_number().over(Window.orderBy(F.desc("n_rows"), "_group")) - 1
     return (
         examples.groupBy("_group")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("_label").alias("n_classes"))
-        .where((F.col("n_rows") > max_rows) | (F.col("n_classes") > max_classes))
+        .where(f"n_rows > {max_rows} OR n_classes > {max_newton_classes(features)}")
         .select(F.col("_group").alias("_large_group"), number.alias("_part"))
         .withColumn("_wave", F.expr(f"_part div {GROUPS_PER_WAVE}"))
     )
@@ -121,11 +120,10 @@ def _train_inside_tasks(
     arrow_schema = to_arrow_schema(schema)
 
     def train(group: pa.Table) -> pa.Table:
-        values = np.column_stack([group[name].to_numpy() for name in features.inputs])
+        scaled = features.scale(as_matrix([group[name] for name in features.inputs]))
         classes = group["_label"].unique().sort()
         codes = pc.index_in(group["_label"], classes).to_numpy()
         search = NewtonSearch(np.bincount(codes), len(features.inputs), features.degree, settings)
-        scaled = features.scale(values)
         while not search.done:
             search.advance(loss_sums(scaled, features.degree, codes, search.trial))
         fit = Fit.from_search(classes.to_pylist(), search)

@@ -1,90 +1,81 @@
 """Count, mean, sample deviation and range of numeric columns, in one pass with partial sums."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import finite_or_null, ratio
-from modelyard.functions.text import column
+from modelyard.functions.numbers import double_sql, ratio_sql
+from modelyard.functions.text import column, quoted
 
-
-def moments(value: Column) -> list[Column]:
-    """The aggregates n_rows, mean, std, min_value and max_value.
-
-    The deviation divides by n - 1. For one row or equal values it is exactly 0, where merging
-    partial sums would leave a rounding error for standardization to divide by.
-    """
-    low, high = F.min(value), F.max(value)
-    return [
-        F.count(value).alias("n_rows"),
-        F.when(low == high, low).otherwise(F.avg(value)).alias("mean"),
-        F.when(low == high, 0.0).otherwise(F.stddev_samp(value)).alias("std"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-    ]
+# Aggregates of a value {x}. The deviation divides by n - 1. For one row or equal values it is
+# exactly 0, where merging partial sums would leave a tiny error for standardization to divide by.
+MOMENTS = {
+    "n_rows": "count({x})",
+    "mean": "if(min({x}) = max({x}), min({x}), avg({x}))",
+    "std": "if(min({x}) = max({x}), 0D, stddev_samp({x}))",
+    "min_value": "min({x})",
+    "max_value": "max({x})",
+}
 
 
 def profile_columns(
     rows: DataFrame,
     inputs: Sequence[str],
     by: Sequence[str] = (),
-    statistics: Callable[[Column], list[Column]] = moments,
+    statistics: Mapping[str, str] = MOMENTS,
 ) -> DataFrame:
     """One row per group and input column: position, input_name and the statistics.
 
     The columns are aggregated side by side and only the result is unpivoted, so each task sends one
     row per group however skewed the groups are. Works on streams too.
     """
-    profiles = [
-        F.struct(F.lit(name).alias("input_name"), *statistics(column(name).cast("double")))
-        for name in inputs
-    ]
+    keys = [column(name) for name in by]
+    profiles = (f"struct({', '.join(_aggregates(statistics, name))})" for name in inputs)
+    input_name = F.get(F.lit(list(inputs)), "position").alias("input_name")
     return (
-        rows.groupBy(*by)
-        .agg(F.array(*profiles).alias("profiles"))
-        .select(*by, F.posexplode("profiles").alias("position", "profile"))
-        .select(*by, "position", "profile.*")
+        rows.groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(profiles)}) AS profiles"))
+        .select(*keys, F.expr("posexplode(profiles) AS (position, profile)"))
+        .select(*keys, "position", input_name, "profile.*")
     )
 
 
 def profile_elements(rows: DataFrame, values: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and position of an array column, with that element's moments."""
+    keys = [column(name) for name in by]
     return (
-        rows.select(*by, F.posexplode(column(values)).alias("position", "value"))
-        .groupBy(*by, "position")
-        .agg(*moments(F.col("value").cast("double")))
+        rows.select(*keys, F.posexplode(column(values)).alias("position", "value"))
+        .groupBy(*keys, "position")
+        .agg(*map(F.expr, _aggregates(MOMENTS, "value")))
     )
 
 
 def accumulate_profiles(profiles: DataFrame, period: str) -> DataFrame:
     """Turn per-period profiles into profiles of all rows up to each period, without the rows.
 
-    ``n_new`` keeps the period's own count. Sums are taken around the first period's mean, so a large
+    ``n_new`` keeps the period's own count. Sums are taken about the first period's mean, so a large
     common offset doesn't cancel the deviation away.
     """
-    so_far = Window.partitionBy("input_name").orderBy(period)
-    count, offset = F.col("n_new"), F.col("mean") - F.col("origin")
-    sums = (
+    so_far = f"OVER (PARTITION BY input_name ORDER BY {quoted(period)})"
+    variance = ratio_sql("greatest(squares - total * total / n_rows, 0)", "n_rows - 1")
+    return (
         profiles.withColumnRenamed("n_rows", "n_new")
-        .withColumn("origin", F.first("mean").over(so_far))
-        .withColumns(
-            {
-                "n_rows": F.sum(count).over(so_far),
-                "total": F.sum(count * offset).over(so_far),
-                "squares": F.sum((count - 1) * F.col("std") ** 2 + count * offset**2).over(so_far),
-            }
+        .selectExpr("*", f"first(mean) {so_far} AS origin")
+        .selectExpr(
+            "*",
+            f"sum(n_new) {so_far} AS n_rows",
+            f"sum(n_new * (mean - origin)) {so_far} AS total",
+            f"sum((n_new - 1) * pow(std, 2) + n_new * pow(mean - origin, 2)) {so_far} AS squares",
+        )
+        .selectExpr(
+            quoted(period),
+            "input_name",
+            "n_new",
+            "n_rows",
+            "origin + total / n_rows AS mean",
+            f"sqrt({variance}) AS std",
         )
-    )
-    shift = F.col("total") / F.col("n_rows")
-    squared_deviations = F.greatest(F.col("squares") - F.col("total") * shift, F.lit(0.0))
-    return sums.select(
-        period,
-        "input_name",
-        "n_new",
-        "n_rows",
-        (F.col("origin") + shift).alias("mean"),
-        F.sqrt(ratio(squared_deviations, F.col("n_rows") - 1)).alias("std"),
     )
 
 
@@ -99,18 +90,21 @@ def sketch_quantiles(
 
     One row per group, input_name and percent, with n_values and a value that occurs in the data.
     """
-
-    def sketch(value: Column) -> list[Column]:
-        finite = finite_or_null(value)
-        shares = [percent / 100 for percent in percents]
-        return [
-            F.count(finite).alias("n_values"),
-            F.percentile_approx(finite, shares, int(1 / rank_error)).alias("value"),
-        ]
-
+    finite = "if(abs({x}) < double('inf'), {x}, NULL)"
+    shares = ", ".join(double_sql(percent / 100) for percent in percents)
+    sketch = {
+        "n_values": f"count({finite})",
+        "value": f"percentile_approx({finite}, array({shares}), {int(1 / rank_error)})",
+    }
+    keys = [*map(column, by), "input_name"]
     pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), "value")
     return (
         profile_columns(rows, inputs, by, sketch)
-        .select(*by, "input_name", "n_values", F.inline(pairs))
-        .select(*by, "input_name", "percent", "n_values", "value")
+        .select(*keys, "n_values", F.inline(pairs))
+        .select(*keys, "percent", "n_values", "value")
     )
+
+
+def _aggregates(statistics: Mapping[str, str], name: str) -> list[str]:
+    value = f"double({quoted(name)})"
+    return [f"{aggregate.format(x=value)} AS {output}" for output, aggregate in statistics.items()]

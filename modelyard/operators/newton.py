@@ -10,7 +10,7 @@ is a monomial, so far fewer sums suffice: 210 instead of 1,225 for four inputs a
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 
@@ -44,17 +44,18 @@ def loss_sums(
 ) -> np.ndarray:
     """A batch's log loss, its gradient and the moments behind its curvature, as one flat array.
 
-    The features are the monomials up to ``degree`` of ``values``, which has one column per record.
+    The features are the monomials up to ``degree`` of ``values``, which has one row per record.
     ``codes`` are the records' class positions.
     """
-    products = _product_rows(len(values), degree)
+    n_inputs = values.shape[1]
+    products = _product_rows(n_inputs, degree)
     classes = np.arange(len(coefficients))[:, None]
     one, other = _class_pairs(len(coefficients))
     loss = gradient = moments = 0.0
-    chunk_size = 1 + _CHUNK_VALUES // len(monomial_rows(len(values), 2 * degree))
+    chunk_size = 1 + _CHUNK_VALUES // moment_count(n_inputs, degree)
     for start in range(0, len(codes), chunk_size):
         chunk = slice(start, start + chunk_size)
-        powers = monomials(values[:, chunk], 2 * degree)
+        powers = monomials(values[chunk].T, 2 * degree)
         features, is_true = powers[products[0]], codes[chunk] == classes
         margins = coefficients @ features
         margins -= margins.max(axis=0)
@@ -67,6 +68,17 @@ def loss_sums(
     return np.concatenate([[loss], gradient.ravel(), moments.ravel()])
 
 
+def moment_count(n_inputs: int, degree: int) -> int:
+    """How many different products of two features there are, the constant being a feature."""
+    return math.comb(n_inputs + 2 * degree, n_inputs)
+
+
+def sums_length(n_classes: int, n_inputs: int, degree: int) -> int:
+    """The length of the array that ``loss_sums`` gives."""
+    gradient = n_classes * math.comb(n_inputs + degree, n_inputs)
+    return 1 + gradient + (1 + math.comb(n_classes, 2)) * moment_count(n_inputs, degree)
+
+
 @cache
 def _product_rows(n_inputs: int, degree: int) -> np.ndarray:
     """For every two features, the constant being the first, the monomial that is their product."""
@@ -124,28 +136,26 @@ class NewtonSearch:
 
     def _propose(self) -> None:
         point = self.coefficients
-        gradient, curvature, gram = self._derivatives()
-        # Damping limits how far margins move. It guards against outlying rows, which show no
-        # curvature while a class is unlikely for them and can then turn a step into a loss.
-        class_weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())
-        brake = np.kron(np.diag(self._damping * class_weights), gram)
-        self.trial, self._promised = _minimise_quadratic(point, gradient, curvature + brake)
+        minimise = partial(_minimise_quadratic, point, self._sums[1 : 1 + point.size])
+        self.trial, self._promised = minimise(self._curvature(self._damping))
         negligible = self.settings.tolerance * max(self.history[-1], 1e-6)
         if self._promised <= negligible:
-            self.done = _minimise_quadratic(point, gradient, curvature)[1] <= negligible
+            self.done = minimise(self._curvature(damping=0))[1] <= negligible
 
-    def _derivatives(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The loss's gradient and curvature at the best point, and the features' Gram matrix."""
-        n_classes, width = self.coefficients.shape
+    def _curvature(self, damping: float) -> np.ndarray:
+        """The loss's second derivatives at the best point, plus the damping's."""
+        n_classes, size = len(self.coefficients), self.coefficients.size
         one, other = _class_pairs(n_classes)
-        gradient, moments = np.split(self._sums[1:], [n_classes * width])
-        blocks = moments.reshape(1 + len(one), -1)[:, self._products]
-        curvature = np.zeros((n_classes, width, n_classes, width))
-        curvature[one, :, other, :] = curvature[other, :, one, :] = -blocks[1:]
+        moments = self._sums[1 + size :].reshape(1 + len(one), -1)
+        by_classes = np.zeros((n_classes, n_classes, moments.shape[1]))
+        by_classes[one, other] = by_classes[other, one] = -moments[1:]
+        # Damping limits how far margins move. It guards against outlying rows, which show no
+        # curvature while a class is unlikely for them and can then turn a step into a loss.
+        class_weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())
+        brakes = np.outer(damping * class_weights, moments[0])
         # Probabilities add up to 1, so each class's own block is minus the sum of its other blocks.
-        own = np.arange(n_classes)
-        curvature[own, :, own, :] = -curvature.sum(axis=2)
-        return gradient, curvature.reshape(len(gradient), -1), blocks[0]
+        by_classes[np.diag_indices(n_classes)] = brakes - by_classes.sum(axis=1)
+        return by_classes.take(self._products, axis=2).swapaxes(1, 2).reshape(size, size)
 
 
 def _minimise_quadratic(
@@ -154,32 +164,32 @@ def _minimise_quadratic(
     """Minimise the loss's quadratic model plus the L1 penalty; give the point and the decrease.
 
     With the weights' signs fixed this is a linear system. Each turn solves it and follows that
-    direction, stopping weights at exactly 0 where they would change sign.
+    direction, stopping weights at exactly 0 where they would change sign. Alters ``curvature``.
     """
     penalty = np.tile(np.arange(start.shape[1]) > 0, len(start)).astype(float)
     # A small ridge keeps the system solvable if features are constant or copies of each other.
-    curvature = curvature + np.diag(1e-9 * curvature.diagonal() + 1e-10)
-    point, decrease = start.ravel(), 0.0
+    np.fill_diagonal(curvature, curvature.diagonal() * (1 + 1e-9) + 1e-10)
+    point, decrease = start.flatten(), 0.0
     for _ in range(4 * point.size):
-        signs = penalty * np.sign(np.where(point != 0, point, -gradient))
-        free = (point != 0) | (np.abs(gradient) > penalty * (1 + 1e-9))
+        free = np.flatnonzero((point != 0) | (np.abs(gradient) > penalty * (1 + 1e-9)))
         while True:
-            step = np.zeros_like(point)
-            step[free] = np.linalg.solve(curvature[free][:, free], -(gradient + signs)[free])
+            here, slope, rows = point[free], gradient[free], curvature[free]
+            signs = penalty[free] * np.sign(np.where(here != 0, here, -slope))
+            step = np.linalg.solve(system := rows[:, free], -slope - signs)
             shrinking = step * signs < 0
-            wrong_way = shrinking & (point == 0)
+            wrong_way = shrinking & (here == 0)
             if not wrong_way.any():
                 break
-            free &= ~wrong_way
-        zero_at = np.divide(-point, step, out=np.full_like(point, np.inf), where=shrinking)
+            free = free[~wrong_way]
+        zero_at = np.divide(-here, step, out=np.full(len(free), np.inf), where=shrinking)
         lengths = np.append(zero_at[zero_at < 1], 1.0)[:, None]
-        candidates = np.where(lengths >= zero_at, 0.0, point + lengths * step)
-        moves = candidates - point
-        pulls = moves[:, free] @ curvature[free]
-        changes = ((gradient + pulls / 2) * moves).sum(axis=1)
-        changes += (np.abs(candidates) - np.abs(point)) @ penalty
+        candidates = np.where(lengths >= zero_at, 0.0, here + lengths * step)
+        moves = candidates - here
+        changes = np.vecdot(slope + moves @ system / 2, moves)
+        changes += (np.abs(candidates) - np.abs(here)) @ penalty[free]
         best = changes.argmin()
-        point, gradient, decrease = candidates[best], gradient + pulls[best], decrease - changes[best]
-        if len(lengths) == 1 and -changes[best] <= 1e-3 * decrease:
+        point[free], gradient = candidates[best], gradient + moves[best] @ rows
+        decrease -= changes[best]
+        if len(lengths) == 1 and -changes[best] <= 0.01 * decrease:
             break
     return point.reshape(start.shape), decrease

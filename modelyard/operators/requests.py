@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidRowsError
 from modelyard.functions.vectors import elements, has_only_finite
-from modelyard.models import ScoringModel
-from modelyard.operators.scoring import predict
+from modelyard.models import ScoringModel, common_inputs
+from modelyard.operators.scoring import label_batch, predict
 from modelyard.runtime import ship_package
 
+_ROWS_PER_SLICE = 16_384
+
 
 def rows_from_caller(
     spark: SparkSession, rows: Sequence[Sequence[float]], inputs: Sequence[str]
@@ -43,11 +45,11 @@ def is_valid_request(width: int) -> Column:
 
 
 def request_rows(requests: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace each valid request's ``input_data`` by one typed row per input row, with its position."""
+    """Unpack each valid request's ``input_data`` into typed rows, numbered by ``position``."""
     return (
         requests.where(is_valid_request(len(inputs)))
         .select("*", F.posexplode("input_data").alias("position", "_row"))
-        .select("*", *elements("_row", tuple(inputs)))
+        .select("*", *elements("_row", inputs))
         .drop("input_data", "_row")
     )
 
@@ -98,9 +100,7 @@ def route_requests(
     and the plan doesn't grow with the number of models. All models take the same inputs.
     """
     spark = requests.sparkSession
-    inputs = models[default_run_id].features.inputs
-    if any(model.features.inputs != inputs for model in models.values()):
-        raise ValueError("models that serve one stream of requests must take the same inputs")
+    inputs = common_inputs(models.values())
     ship_package(spark)
     shared = spark.sparkContext.broadcast(dict(models))
 
@@ -127,14 +127,12 @@ def _label_lists(
 ) -> pa.Array:
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     values = lists.flatten().flatten().to_numpy().reshape(-1, width)
-    encoded = run_ids.dictionary_encode()
-    model_of_row = np.repeat(encoded.indices.to_numpy(), lengths)
-    labels = np.empty(len(values), dtype=object)
-    for code in np.unique(model_of_row):
-        model, chosen = models[encoded.dictionary[code].as_py()], model_of_row == code
-        labels[chosen] = model.classifier.predict(model.features.expand(values[chosen]))
+    choices = run_ids.take(np.repeat(np.arange(len(lists)), lengths))
+    # One request may hold any number of rows, so they are expanded a slice at a time.
+    slices = (slice(at, at + _ROWS_PER_SLICE) for at in range(0, len(values) + 1, _ROWS_PER_SLICE))
+    labels = pa.concat_arrays([label_batch(models, choices[rows], values[rows]) for rows in slices])
     offsets = pa.array(np.append(0, lengths.cumsum()), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(labels, pa.string()), mask=lists.is_null())
+    return pa.ListArray.from_arrays(offsets, labels, mask=lists.is_null())
 
 
 def _is_finite_number(value: object) -> bool:

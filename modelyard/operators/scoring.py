@@ -1,12 +1,13 @@
 """Predicting with fitted models.
 
 A model becomes arithmetic in the query plan: its weights are literals, zero weights vanish, and
-scoring fuses with the scan. Python runs only for models that exist solely as Python code.
+scoring fuses with the scan. That stops paying with more than two or three models in one projection,
+whose generated code outgrows what the JVM compiles. Choices among many models, and models that
+exist solely as Python code, are therefore scored on Arrow batches instead.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
-from operator import add
+import math
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -14,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import all_finite
-from modelyard.functions.polynomial import polynomial_sql
-from modelyard.functions.text import column
+from modelyard.functions.numbers import all_finite, double_sql
+from modelyard.functions.polynomial import Term, polynomial_sql, terms
+from modelyard.functions.text import column, quoted
 from modelyard.functions.vectors import has_only_finite
-from modelyard.models import Classifier, ScoringModel
+from modelyard.models import Classifier, ScoringModel, common_inputs
 from modelyard.operators.features import scaled_names, standardize
+from modelyard.runtime import ship_package
 
-# A class with more non-zero weights than this loops over them instead of writing them out.
+# A classifier with more features than this loops over its weights instead of writing them out.
 _MAX_WRITTEN_WEIGHTS = 128
 
 
@@ -35,103 +37,135 @@ class PythonModel(Protocol):
 
 def predict(rows: DataFrame, model: ScoringModel, output: str = "prediction") -> DataFrame:
     """Add the label that the model gives to each row's inputs; null unless all are finite."""
-    return predict_all(rows, {output: model})
-
-
-def predict_all(rows: DataFrame, models: Mapping[str, ScoringModel]) -> DataFrame:
-    """Add one column of labels per model. Models that share a feature model share its work."""
-    feature_models = dict.fromkeys(model.features for model in models.values())
-    scaled = {each: scaled_names(each, f"_z{index}_") for index, each in enumerate(feature_models)}
-    for feature_model, names in scaled.items():
-        rows = standardize(rows, feature_model, names)
-    labels = {
-        output: _winner(
-            model.classifier,
-            _margins_of_scaled(model, scaled[model.features]),
-            all_finite(model.features.inputs),
-        )
-        for output, model in models.items()
-    }
-    return rows.withColumns(labels).drop(*(name for names in scaled.values() for name in names))
-
-
-def predict_with_margins(rows: DataFrame, model: ScoringModel) -> DataFrame:
-    """Add ``prediction`` and ``margins``, an array in the order of the classifier's classes."""
+    return predict_with_margins(rows, model, output, "_margins").drop("_margins")
+
+
+def predict_with_margins(
+    rows: DataFrame, model: ScoringModel, output: str = "prediction", margins: str = "margins"
+) -> DataFrame:
+    """Add the prediction, and the margins as an array in the order of the classifier's classes."""
     names = scaled_names(model.features)
-    margins = _margins_of_scaled(model, names)
-    label = _winner(model.classifier, margins, all_finite(model.features.inputs))
+    per_class = _written_margins(model.classifier, model.features.terms, names)
+    label = _winner(model.classifier, per_class, all_finite(model.features.inputs))
     return (
         standardize(rows, model.features, names)
-        .withColumns({"prediction": label, "margins": F.array(*margins)})
+        .withColumns({output: label, margins: F.array(*per_class)})
         .drop(*names)
     )
 
 
 def predict_with_probabilities(rows: DataFrame, model: ScoringModel) -> DataFrame:
     """Add ``prediction``, ``probabilities`` per class and the winner's as ``confidence``."""
-    margins, odds = F.col("margins"), F.col("_odds")
     classes = range(len(model.classifier.classes))
-    total = reduce(add, (odds[index] for index in classes))
     # Subtracting the largest margin keeps exp from overflowing and makes the winner's odds 1.
-    relative_odds = F.array(*(F.exp(margins[index] - F.array_max(margins)) for index in classes))
+    odds = {f"_odds{k}": F.expr(f"exp(_margins[{k}] - array_max(_margins))") for k in classes}
+    shares = ", ".join(f"{name} * confidence" for name in odds)
     return (
-        predict_with_margins(rows, model)
-        .withColumn("_odds", relative_odds)
-        .withColumn("confidence", 1.0 / total)
-        .withColumn("probabilities", F.array(*(odds[index] / total for index in classes)))
-        .drop("margins", "_odds")
+        predict_with_margins(rows, model, margins="_margins")
+        .withColumns(odds)
+        .withColumn("confidence", F.expr(f"1 / ({' + '.join(odds)})"))
+        .withColumn("probabilities", F.expr(f"array({shares})"))
+        .drop("_margins", *odds)
     )
 
 
+def predict_by_choice(
+    rows: DataFrame, models: Mapping[Hashable, ScoringModel], choice: str
+) -> DataFrame:
+    """Add ``prediction`` by the model that the column ``choice`` names.
+
+    It is null if there is no such model or an input isn't finite.
+    """
+    inputs = common_inputs(models.values())
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("string")
+    def labels(choices: pa.Array, records: pa.Array) -> pa.Array:
+        return label_batch(models, choices, as_matrix(records.flatten()))
+
+    chosen = F.when(all_finite(inputs), column(choice))
+    return rows.withColumn("prediction", labels(chosen, F.struct(*map(column, inputs))))
+
+
 def model_function(model: Classifier | PythonModel) -> Callable[..., Column]:
     """Turn a model into a column function from features to a string label.
 
-    The function takes one array column or one scalar column per feature. Null or non-finite
-    features give null; another number of features than the model's fails.
+    The function takes one array column or one scalar column per feature, and is fastest when they
+    are given by name. Null or non-finite features give null; another number of features than the
+    model's fails.
     """
     width = model.n_features
 
     def label(*features: Column | str) -> Column:
         if len(features) not in (1, width):
             raise ValueError(f"the model takes {width} features, not {len(features)}")
-        values = column(features[0]) if len(features) == 1 else F.array(*map(column, features))
-        values = values.cast("array<double>")
+        packed = column(features[0]) if len(features) == 1 else F.array(*map(column, features))
+        values = packed.cast("array<double>")
+        operands = _operands(features, width)
         size = F.array_size(values)
         refusal = F.raise_error(F.format_string(f"the model takes {width} features, not %d", size))
         usable = F.when(size != width, refusal).otherwise(has_only_finite(values))
-        if isinstance(model, Classifier):
-            return _winner(model, _margins_of_array(model, values), usable)
-        return _python_labels(model)(F.when(usable, values))
+        if not isinstance(model, Classifier):
+            return _python_labels(model)(F.when(usable, values))
+        if operands and width <= _MAX_WRITTEN_WEIGHTS:
+            return _winner(model, _written_margins(model, terms(width, 1), operands), usable)
+        return _winner(model, _looped_margins(model, values), usable)
 
     return label
 
 
-def _margins_of_scaled(model: ScoringModel, names: list[str]) -> list[Column]:
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Numeric Arrow columns as a matrix with one row per record and NaN for nulls."""
+    return np.array([values.to_numpy(zero_copy_only=False) for values in columns], dtype=float).T
+
+
+def label_batch(
+    models: Mapping[Hashable, ScoringModel], choices: pa.Array, values: np.ndarray
+) -> pa.Array:
+    """Inside a task, label each row of ``values`` with the model that its choice names, if any."""
+    encoded = choices.dictionary_encode(null_encoding="encode")
+    codes = encoded.indices.to_numpy()
+    labels, positions = [None], np.zeros(len(values), np.int32)
+    for code, choice in enumerate(encoded.dictionary.to_pylist()):
+        if model := models.get(choice):
+            chosen = np.flatnonzero(codes == code)
+            winners = model.classifier.winners(model.features.expand(values[chosen]))
+            positions[chosen] = len(labels) + winners
+            labels += model.classifier.classes
+    return pa.array(labels, pa.string()).take(positions)
+
+
+def _operands(features: Sequence[Column | str], width: int) -> list[str] | None:
+    """Each feature as SQL, if the columns are given by name."""
+    if not all(isinstance(feature, str) for feature in features):
+        return None
+    if len(features) == 1:
+        return [f"get({quoted(features[0])}, {index})" for index in range(width)]
+    return [quoted(feature) for feature in features]
+
+
+def _written_margins(
+    classifier: Classifier, features: Sequence[Term], operands: Sequence[str]
+) -> list[Column]:
     return [
-        F.expr(polynomial_sql({(): intercept, **dict(zip(model.features.terms, weights))}, names))
-        for intercept, weights in zip(model.classifier.intercepts, model.classifier.weights)
+        F.expr(polynomial_sql({(): intercept, **dict(zip(features, weights))}, operands))
+        for intercept, weights in zip(classifier.intercepts, classifier.weights)
     ]
 
 
-def _margins_of_array(classifier: Classifier, values: Column) -> list[Column]:
-    elements: dict[int, Column] = {}
-    margins = []
-    for intercept, weights in zip(classifier.intercepts, classifier.weights):
-        kept = np.flatnonzero(weights).tolist()
-        if len(kept) > _MAX_WRITTEN_WEIGHTS:
-            products = F.zip_with(values, F.lit(np.array(weights)), lambda x, weight: x * weight)
-            margins.append(F.aggregate(products, F.lit(float(intercept)), lambda a, b: a + b))
-            continue
-        elements.update((index, F.get(values, index)) for index in kept if index not in elements)
-        products = (elements[index] * weights[index] for index in kept)
-        margins.append(reduce(add, products, F.lit(float(intercept))))
-    return margins
+def _looped_margins(classifier: Classifier, values: Column) -> list[Column]:
+    def margin(intercept: float, weights: Sequence[float]) -> Column:
+        factors = F.expr(f"array({', '.join(map(double_sql, weights))})")
+        products = F.zip_with(values, factors, lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(float(intercept)), lambda total, term: total + term)
+
+    return list(map(margin, classifier.intercepts, classifier.weights))
 
 
 def _winner(classifier: Classifier, margins: list[Column], usable: Column) -> Column:
     # Each margin appears twice and outside any branch, so Spark evaluates it once, in a method of
     # its own that is small enough for the JIT. Adding null is what blanks out unusable rows.
-    best = F.greatest(*margins, F.lit(-np.inf)) + F.when(usable, 0.0)
+    best = F.greatest(*margins, F.lit(-math.inf)) + F.when(usable, 0.0)
     position = F.array_position(F.array(*margins), best).cast("int")
     return F.get(F.lit(list(classifier.classes)), position - 1)
 

@@ -1,28 +1,27 @@
 """Reproducible splits, folds and samples that keep class shares exactly.
 
 Every row draws a ticket, the hash of the seed and its key, and each class is cut at exact ranks in
-ticket order. Ranking a class with a window would send all of it to one task. Instead, a histogram
-of the tickets' leading bits finds the bucket that holds a cut, and only that bucket is ranked. The
-rows are then compared with the tickets at the cuts where they lie, without being shuffled.
+ticket order. Ranking a class with a window would send all of it to one task. But tickets are
+uniform, so the one at rank k lies in a narrow band that follows from the class's size (Meng, 2013).
+Tickets below the band are merely counted, and only the 16 * sqrt(k) or so inside it are ranked.
+Rows are then compared with the tickets at the cuts where they lie, without being shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.text import column
-from modelyard.runtime import broadcast_if_small
+from modelyard.errors import InvalidRowsError
+from modelyard.functions.text import column, quoted
+from modelyard.runtime import broadcast_if_small, core_count
 
 TRAIN, TEST = "train", "test"
 
-# Each histogram divides a bucket 4,096 ways, until no task has to rank more rows than the limit.
-BUCKET_BITS = 12
-MAX_RANKED_ROWS = 1_000_000
+# Rows of leeway on each side of a cut. By Chernoff's bound a band misses once in 10**13 times.
+_LEEWAY = "(8 * sqrt(rank) + 64)"
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -38,6 +37,11 @@ class Holdout:
         return stratified_split(rows, label, [key], self.test_share, self.seed)
 
 
+def sides(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the test rows of a table with a column ``split``."""
+    return split_rows.where(f"split = '{TRAIN}'"), split_rows.where(f"split = '{TEST}'")
+
+
 def with_test_quotas(
     counts: DataFrame, label: str, count: str, test_share: float = 0.25
 ) -> DataFrame:
@@ -47,25 +51,18 @@ def with_test_quotas(
     part, and those with the largest remainders one more, the smaller label first on ties. The null
     class takes no part and gets nulls.
     """
-    share = _exact_share(test_share)
-    classes = Window.partitionBy()
+    tested, out_of = _exact_share(test_share).as_integer_ratio()
     # The product of two row counts can exceed 64 bits.
-    size = F.when(column(label).isNotNull(), column(count)).cast("decimal(19,0)")
-    by_remainder = Window.orderBy(F.desc_nulls_last("_remainder"), column(label))
-    left_over = F.col("_wanted") - F.sum("_floor").over(classes)
-    gets_extra = F.row_number().over(by_remainder) <= left_over
-    wanted = f"(_total * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    size = f"cast(if({quoted(label)} IS NULL, NULL, {quoted(count)}) AS decimal(19, 0))"
+    place = f"row_number() OVER (ORDER BY _wanted * _size % _total DESC, {quoted(label)})"
     return (
-        counts.withColumn("_size", size)
-        .withColumn("_total", F.nullif(F.sum("_size").over(classes), F.lit(0)))
-        .withColumn("_wanted", F.expr(wanted))
+        counts.selectExpr("*", f"{size} AS _size", f"nullif(sum({size}) OVER (), 0) AS _total")
+        .selectExpr("*", f"(_total * {tested} + {out_of - 1}) div {out_of} AS _wanted")
+        .selectExpr("*", "_wanted * _size div _total AS _floor")
         .selectExpr(
-            "*", "_wanted * _size div _total AS _floor", "_wanted * _size % _total AS _remainder"
-        )
-        .select(
-            *map(column, counts.columns),
-            (F.col("_size").cast("double") / F.col("_total")).alias("share"),
-            (F.col("_floor") + gets_extra.cast("bigint")).alias("test_quota"),
+            *map(quoted, counts.columns),
+            "double(_size) / _total AS share",
+            f"_floor + int({place} <= _wanted - sum(_floor) OVER ()) AS test_quota",
         )
     )
 
@@ -77,13 +74,8 @@ def stratified_split(
 
     ``key`` must identify a row. The result depends only on the keys, labels and seed.
     """
-    _exact_share(test_share)
-
-    def cut_at_quota(counts: DataFrame) -> DataFrame:
-        quotas = with_test_quotas(counts, "_class", "n_rows", test_share)
-        return quotas.withColumn("ranks", F.array("test_quota"))
-
-    dealt = _deal(rows, label, key, seed, 1, cut_at_quota)
+    quotas = with_test_quotas(_class_sizes(rows, label), "_class", "_n_rows", test_share)
+    dealt = _deal(rows, label, _ticket(key, seed), quotas, ["test_quota"])
     return dealt.withColumn("split", F.get(F.lit([TEST, TRAIN]), "_part")).drop("_part")
 
 
@@ -95,34 +87,42 @@ def stratified_folds(
         raise ValueError(f"there must be at least two folds, not {n_folds}")
     # Each class starts handing out its odd rows where the previous one stopped, so that the folds
     # stay level overall even if most classes are tiny.
-    earlier = Window.orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = [f"(n_rows + pmod(start - {fold} - 1, {n_folds})) div {n_folds}" for fold in range(n_folds)]
-    ranks = [F.expr(" + ".join(sizes[:cut])) for cut in range(1, n_folds)]
-
-    def cut_evenly(counts: DataFrame) -> DataFrame:
-        start = F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))
-        return counts.withColumn("start", start).withColumn("ranks", F.array(*ranks))
-
-    return _deal(rows, label, key, seed, n_folds - 1, cut_evenly).withColumnRenamed("_part", "fold")
+    start = "sum(_n_rows) OVER (ORDER BY _class) - _n_rows AS start"
+    sizes = [f"(_n_rows + pmod(start - {k} - 1, {n_folds})) div {n_folds}" for k in range(n_folds)]
+    ranks = [" + ".join(sizes[:cut]) for cut in range(1, n_folds)]
+    classes = _class_sizes(rows, label).selectExpr("*", start)
+    return _deal(rows, label, _ticket(key, seed), classes, ranks).withColumnRenamed("_part", "fold")
 
 
 def stratified_sample(
     rows: DataFrame, label: str, key: Sequence[str], per_class: int, seed: int = 0
 ) -> DataFrame:
-    """Draw exactly ``per_class`` rows of each class without replacement, or all if it has fewer."""
+    """Draw exactly ``per_class`` rows of each class without replacement, or all if it has fewer.
+
+    Adds ``class_size``, the number of rows that the class's sample was drawn from.
+    """
     if per_class < 1:
         raise ValueError(f"a sample needs at least one row per class, not {per_class}")
-
-    def cut_at_size(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("ranks", F.array(F.least("n_rows", F.lit(per_class))))
-
-    return _deal(rows, label, key, seed, 1, cut_at_size).where("_part = 0").drop("_part")
+    ticket = F.expr(_ticket(key, seed))
+    bands = _bands(_class_sizes(rows, label), [f"least(_n_rows, {per_class})"]).selectExpr(
+        "_class", "_n_rows AS class_size", "rank AS _wanted", "high AS _high"
+    )
+    candidates = rows.join(bands, (column(label) == F.col("_class")) & (ticket <= F.col("_high")))
+    in_class = Window.partitionBy("_class")
+    too_few = F.raise_error(f"can't sample by {', '.join(key)}, which doesn't identify a row")
+    n_drawn = F.when(F.count("*").over(in_class) >= F.col("_wanted"), F.col("_wanted"))
+    is_drawn = F.row_number().over(in_class.orderBy(ticket)) <= n_drawn.otherwise(too_few)
+    return (
+        candidates.withColumn("_is_drawn", is_drawn)
+        .where("_is_drawn")
+        .drop("_class", "_wanted", "_high", "_is_drawn")
+    )
 
 
 def stable_side(key: Sequence[str], test_share: float = 0.25, seed: int = 0) -> Column:
     """Train or test by the row's own key: shares are approximate, but no row ever changes side."""
     threshold = int(_exact_share(test_share) * 2**64) - 2**63
-    return F.when(_ticket(key, seed) < threshold, TEST).otherwise(TRAIN)
+    return F.expr(f"if({_ticket(key, seed)} < {threshold}L, '{TEST}', '{TRAIN}')")
 
 
 def number_copies(rows: DataFrame, output: str = "copy") -> DataFrame:
@@ -133,14 +133,14 @@ def number_copies(rows: DataFrame, output: str = "copy") -> DataFrame:
     """
     values = [column(name) for name in rows.columns]
     counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
-    chunk, copies, first = F.lit(_COPIES_PER_CHUNK), F.col("_copies"), F.col("_first")
+    chunk = f"{_COPIES_PER_CHUNK}L"
     later_chunks = (
-        counted.where(copies > chunk)
-        .withColumn("_first", F.explode(F.sequence(chunk, copies - 1, chunk)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", "_copies")
+        counted.where(f"_copies > {chunk}")
+        .selectExpr("*", f"explode(sequence({chunk}, _copies - 1, {chunk})) AS _first")
+        .repartition(core_count(rows.sparkSession), "_first", "_copies")
     )
-    numbers = F.sequence(first, F.least(first + chunk, copies) - 1)
-    chunks = counted.withColumn("_first", F.lit(0).cast("bigint")).unionByName(later_chunks)
+    numbers = F.expr(f"sequence(_first, least(_first + {chunk}, _copies) - 1)")
+    chunks = counted.selectExpr("*", "0L AS _first").union(later_chunks)
     return chunks.select(*values, F.explode(numbers).alias(output))
 
 
@@ -150,65 +150,67 @@ def _exact_share(test_share: float) -> Fraction:
     return Fraction(test_share).limit_denominator(10**9)
 
 
-def _ticket(key: Sequence[str], seed: int) -> Column:
+def _ticket(key: Sequence[str], seed: int) -> str:
     # For one integer key this hash is one-to-one, so tickets never tie. With other keys, the
     # chance of a tie at a cut is the number of rows divided by 2**64.
-    return F.xxhash64(F.lit(seed).cast("bigint"), *map(column, key))
+    return f"xxhash64({seed:d}L, {', '.join(map(quoted, key))})"
+
+
+def _class_sizes(rows: DataFrame, label: str) -> DataFrame:
+    labels = rows.select(column(label).alias("_class")).where("_class IS NOT NULL")
+    return labels.groupBy("_class").agg(F.expr("count(*) AS _n_rows"))
+
+
+def _bands(classes: DataFrame, ranks: Sequence[str]) -> DataFrame:
+    """Per class and cut: its rank, and the tickets ``low`` and ``high`` that enclose that rank."""
+
+    def ticket_at(rank: str) -> str:
+        return f"bigint(least(greatest(({rank}) / _n_rows - 0.5, -0.5), 0.5) * pow(2, 64))"
+
+    cuts = classes.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (cut, rank)")
+    low, high = ticket_at(f"rank - {_LEEWAY}"), ticket_at(f"rank + {_LEEWAY}")
+    return broadcast_if_small(
+        cuts.selectExpr("_class", "_n_rows", "cut", "rank", f"{low} AS low", f"{high} AS high")
+    )
 
 
 def _deal(
-    rows: DataFrame,
-    label: str,
-    key: Sequence[str],
-    seed: int,
-    n_cuts: int,
-    with_ranks: Callable[[DataFrame], DataFrame],
+    rows: DataFrame, label: str, ticket: str, classes: DataFrame, ranks: Sequence[str]
 ) -> DataFrame:
     """Add ``_part``, the number of its class's cuts that lie before the row; null if unlabelled.
 
-    ``with_ranks`` gets (_class, n_rows) and adds ``ranks``, the number of rows before each cut.
+    ``ranks`` are SQL over ``classes`` for the number of rows before each cut.
     """
-    ticket = _ticket(key, seed)
-    tickets = rows.select(column(label).alias("_class"), ticket.alias("ticket")).dropna()
-    names = [f"_cut{cut}" for cut in range(n_cuts)]
-    last_tickets = (
-        _last_tickets_before_cuts(tickets, with_ranks)
-        .groupBy("_class")
-        .agg(*(F.max(F.when(F.col("cut") == i, F.col("ticket"))).alias(n) for i, n in enumerate(names)))
-    )
+    tickets = rows.selectExpr(f"{quoted(label)} AS _class", f"{ticket} AS ticket")
+    names = [f"_cut{cut}" for cut in range(len(ranks))]
+    cuts = broadcast_if_small(_last_tickets(tickets, _bands(classes, ranks), names))
+    if not cuts.where("_is_inexact").isEmpty():
+        raise InvalidRowsError("can't cut the classes exactly: the key doesn't identify a row")
     # A cut at rank 0 has no ticket before it, and every row lies beyond it.
-    passed = (F.coalesce(ticket > F.col(name), F.lit(True)).cast("int") for name in names)
+    passed = " + ".join(f"int(coalesce({ticket} > {name}, true))" for name in names)
     return (
-        rows.join(broadcast_if_small(last_tickets), column(label) == F.col("_class"), "left")
-        .withColumn("_part", F.when(column(label).isNotNull(), reduce(add, passed)))
-        .drop("_class", *names)
+        rows.join(cuts, F.expr(f"{quoted(label)} = _class"), "left")
+        .selectExpr("*", f"if({quoted(label)} IS NULL, NULL, {passed}) AS _part")
+        .drop(*cuts.columns)
     )
 
 
-def _last_tickets_before_cuts(
-    tickets: DataFrame, with_ranks: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    def bucket(shift: int) -> Column:
-        return F.shiftright("ticket", shift).alias("bucket")
-
-    shift = 64 - BUCKET_BITS
-    histogram = tickets.groupBy("_class", bucket(shift)).count()
-    counts = histogram.groupBy("_class").agg(F.sum("count").alias("n_rows"))
-    cuts = with_ranks(counts).select("_class", F.posexplode("ranks").alias("cut", "rank"))
-    candidates = histogram.join(cuts, "_class")
-    while True:
-        located = broadcast_if_small(_bucket_holding_rank(candidates))
-        inside = tickets.select("*", bucket(shift)).join(located, ["_class", "bucket"])
-        if shift < BUCKET_BITS or located.where(F.col("count") > MAX_RANKED_ROWS).isEmpty():
-            break
-        shift -= BUCKET_BITS
-        candidates = inside.groupBy("_class", "cut", "rank", bucket(shift)).count()
-    place = F.row_number().over(Window.partitionBy("_class", "cut").orderBy("ticket"))
-    return inside.withColumn("place", place).where("place = rank")
-
-
-def _bucket_holding_rank(candidates: DataFrame) -> DataFrame:
-    """Keep each cut's bucket, and make its rank relative to the start of that bucket."""
-    through = F.sum("count").over(Window.partitionBy("_class", "cut").orderBy("bucket"))
-    within = F.col("rank") - through + F.col("count")
-    return candidates.withColumn("rank", within).where(F.col("rank").between(1, F.col("count")))
+def _last_tickets(tickets: DataFrame, bands: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per class, the last ticket before each cut, and whether some cut has no such ticket."""
+    # Tickets outside a band collapse onto its ends, so each task sends one count for them.
+    banded = F.expr("least(greatest(ticket, low), high) AS ticket")
+    through = "sum(count) OVER (PARTITION BY _class, cut ORDER BY ticket) AS through"
+    last_tickets = (
+        F.expr(f"max(if(cut = {cut} AND through = rank, ticket, NULL)) AS {name}")
+        for cut, name in enumerate(names)
+    )
+    is_inexact = F.expr("any(through - count < rank AND rank < through) AS _is_inexact")
+    return (
+        tickets.join(bands, "_class")
+        .groupBy("_class", "cut", "rank", banded)
+        .count()
+        .repartition("_class")
+        .selectExpr("*", through)
+        .groupBy("_class")
+        .agg(*last_tickets, is_inexact)
+    )

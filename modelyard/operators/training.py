@@ -1,12 +1,12 @@
 """Distributed training of L1-penalised multinomial logistic classifiers.
 
 On a large table the cost of training is the number of passes over it. Polynomial features are
-strongly correlated, so a first-order solver needs hundreds; Newton steps need about a dozen. Each
+strongly correlated, so a first-order solver needs hundreds; Newton steps need about eight. Each
 pass sums loss, gradient and curvature per partition, and several classifiers (folds, degrees,
 penalties, sites) share one pass. Only the raw inputs are cached: tasks expand them as they go.
 
-Curvature grows with the square of the number of coefficients, so classifiers beyond
-``MAX_NEWTON_COEFFICIENTS`` go to Spark's ``LogisticRegression``, with the same objective.
+Curvature grows with the square of the number of coefficients, so wide classifiers go to Spark's
+``LogisticRegression`` instead, with the same objective.
 """
 
 from collections import Counter
@@ -28,14 +28,15 @@ from modelyard.functions.vectors import elements
 from modelyard.models import Classifier, FeatureModel
 from modelyard.operators.blocks import Blocks, KeyedSums, packed
 from modelyard.operators.features import apply_feature_model
-from modelyard.operators.newton import NewtonSearch, Settings, loss_sums
-from modelyard.runtime import collect_at_most, spread
+from modelyard.operators.newton import NewtonSearch, Settings, loss_sums, moment_count, sums_length
+from modelyard.runtime import collect_at_most
 
 MAX_NEWTON_COEFFICIENTS = 1024
+MAX_NEWTON_MOMENTS = 10_000
 MAX_CLASS_COUNTS = 1_000_000
 
 # Classifiers share a pass until their sums reach this size.
-MAX_SUMS_BYTES = 64 * 2**20
+MAX_SUMS_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -81,17 +82,24 @@ class _Problem:
     """A goal together with what the data says about it."""
 
     goal: Goal
+    features: FeatureModel
     classes: tuple[str, ...]
     class_rows: np.ndarray
-    n_features: int
 
     @property
-    def n_coefficients(self) -> int:
-        return len(self.classes) * (1 + self.n_features)
+    def is_narrow(self) -> bool:
+        return len(self.classes) <= max_newton_classes(self.features)
 
     @property
     def sums_bytes(self) -> int:
-        return 8 * ((1 + self.n_coefficients) ** 2 + (1 + self.n_features) ** 2)
+        return 8 * sums_length(len(self.classes), len(self.features.inputs), self.features.degree)
+
+
+def max_newton_classes(features: FeatureModel) -> int:
+    """Up to how many classes a classifier on these features is trained by Newton steps."""
+    if moment_count(len(features.inputs), features.degree) > MAX_NEWTON_MOMENTS:
+        return 0
+    return MAX_NEWTON_COEFFICIENTS // (1 + features.n_features)
 
 
 def train_classifier(
@@ -110,8 +118,8 @@ def train_classifiers(
 ) -> list[Fit]:
     """Train one classifier per goal, minimising ``c * summed log loss + sum of |weights|``.
 
-    ``inputs`` names numeric columns or one array column, with finite values only. ``part`` names an
-    integer column that goals select rows by. Unlabelled rows are ignored, and classes are sorted.
+    ``inputs`` names numeric columns or one array column, with finite values only. ``part`` names
+    an integer column that goals select rows by. Unlabelled rows are ignored; classes are sorted.
     """
     values = column(inputs) if isinstance(inputs, str) else F.array(*map(column, inputs))
     examples = rows.where(column(label).isNotNull()).select(
@@ -119,9 +127,9 @@ def train_classifiers(
         column(label).cast("string").alias("label"),
         values.cast("array<double>").alias("values"),
     )
-    with packed(spread(examples)) as blocks:
+    with packed(examples) as blocks:
         problems = dict(enumerate(_describe(blocks, goals)))
-        narrow = {i: p for i, p in problems.items() if p.n_coefficients <= MAX_NEWTON_COEFFICIENTS}
+        narrow = {index: problem for index, problem in problems.items() if problem.is_narrow}
         fits = {}
         for batch in _batches_by_size(narrow):
             fits |= _train_together(blocks, batch)
@@ -154,16 +162,23 @@ def _describe(blocks: Blocks, goals: Sequence[Goal]) -> Iterator[_Problem]:
         class_rows = np.array([sizes[name] for name in classes])
         if not class_rows.any():
             raise NoRowsError("there is no labelled row to train a classifier on")
-        n_features = goal.features.n_features if goal.features else max(widths)
-        if goal.start and goal.start.n_features != n_features:
-            raise ValueError(f"the classifier to start from doesn't take {n_features} features")
-        yield _Problem(goal, classes, class_rows, n_features)
+        features = goal.features or _unchanged(max(widths))
+        if {len(features.inputs)} != widths:
+            raise InvalidRowsError(f"the feature model takes {len(features.inputs)} inputs")
+        if goal.start and goal.start.n_features != features.n_features:
+            raise ValueError(f"the classifier to start from takes {goal.start.n_features} features")
+        yield _Problem(goal, features, classes, class_rows)
+
+
+def _unchanged(width: int) -> FeatureModel:
+    """The feature model whose features are its inputs."""
+    return FeatureModel(tuple(f"x{i}" for i in range(width)), 1, (0.0,) * width, (1.0,) * width)
 
 
 def _batches_by_size(problems: dict[int, _Problem]) -> Iterator[dict[int, _Problem]]:
     batch, size = {}, 0
     for index, problem in problems.items():
-        if batch and size + problem.sums_bytes > MAX_SUMS_BYTES // 2:
+        if batch and size + problem.sums_bytes > MAX_SUMS_BYTES:
             yield batch
             batch, size = {}, 0
         batch[index], size = problem, size + problem.sums_bytes
@@ -181,11 +196,9 @@ def _train_together(blocks: Blocks, problems: dict[int, _Problem]) -> dict[int,
 
 
 def _begin(problem: _Problem) -> NewtonSearch:
-    earlier = problem.goal.start
+    earlier, features, settings = problem.goal.start, problem.features, problem.goal.settings
     start = np.column_stack([earlier.intercepts, earlier.weights]) if earlier else None
-    features = problem.goal.features
-    shape = (len(features.inputs), features.degree) if features else (problem.n_features, 1)
-    return NewtonSearch(problem.class_rows, *shape, problem.goal.settings, start)
+    return NewtonSearch(problem.class_rows, len(features.inputs), features.degree, settings, start)
 
 
 def _block_sums(trials: dict[int, tuple[_Problem, np.ndarray]], block: pa.RecordBatch) -> KeyedSums:
@@ -193,27 +206,25 @@ def _block_sums(trials: dict[int, tuple[_Problem, np.ndarray]], block: pa.Record
     parts = block["part"].to_numpy(zero_copy_only=False)
     labels = block["label"].dictionary_encode()
     for index, (problem, coefficients) in trials.items():
-        goal = problem.goal
+        features, wanted_parts = problem.features, problem.goal.parts
         positions = pc.index_in(labels.dictionary, pa.array(problem.classes)).fill_null(-1)
         codes = positions.to_numpy()[labels.indices.to_numpy()]
-        chosen = (codes >= 0) & (goal.parts is None or np.isin(parts, goal.parts))
+        chosen = (codes >= 0) & (wanted_parts is None or np.isin(parts, wanted_parts))
         if chosen.any():
-            scaled = goal.features.scale(values[chosen]) if goal.features else values[chosen].T.copy()
-            degree = goal.features.degree if goal.features else 1
-            yield index, loss_sums(scaled, degree, codes[chosen], coefficients)
+            scaled = features.scale(values.compress(chosen, axis=0))
+            yield index, loss_sums(scaled, features.degree, codes[chosen], coefficients)
 
 
 def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:
     goal, classes = problem.goal, list(problem.classes)
     if goal.start:
-        raise TooLargeError(f"a warm start takes at most {MAX_NEWTON_COEFFICIENTS} coefficients")
+        raise TooLargeError("the classifier is too wide to continue training from")
     if goal.parts is not None:
         examples = examples.where(F.col("part").isin(*goal.parts))
     code = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("_code")
-    if goal.features:
-        unpacked = examples.select(code, *elements("values", goal.features.inputs))
-        examples, code = apply_feature_model(unpacked, goal.features, "values"), F.col("_code")
-    # Spark minimises the mean loss plus regParam times the penalty: this objective, divided by c * n.
+    unpacked = examples.select(code, *elements("values", problem.features.inputs))
+    expanded = apply_feature_model(unpacked, problem.features, "_features")
+    # Spark minimises the mean loss plus regParam times the penalty: this objective over c * n.
     scale = goal.settings.c * int(problem.class_rows.sum())
     model = LogisticRegression(
         labelCol="_code",
@@ -223,7 +234,7 @@ def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:
         standardization=False,
         maxIter=goal.settings.max_iter,
         tol=goal.settings.tolerance**2,
-    ).fit(examples.select(code, array_to_vector(F.col("values")).alias("features")))
+    ).fit(expanded.select("_code", array_to_vector(F.col("_features")).alias("features")))
     weights = model.coefficientMatrix.toArray().tolist()
     classifier = Classifier.from_lists(classes, model.interceptVector.toArray().tolist(), weights)
     history = tuple(scale * objective for objective in model.summary.objectiveHistory)

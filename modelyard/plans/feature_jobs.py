@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import ModelyardError
 from modelyard.functions.text import column
+from modelyard.interop import feature_model_from_spark_ml, feature_model_to_spark_ml
 from modelyard.models import FeatureModel
 from modelyard.operators.features import apply_feature_model, fit_feature_model
+from modelyard.plans.ingest import usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.sources.datasets import Dataset
+from modelyard.tracking.artifacts import RUN_SCHEME, find_artifact
 from modelyard.tracking.registry import load_feature_model
 from modelyard.tracking.runs import get_param, start_run
 
@@ -28,14 +32,36 @@ def train_features(
 
     It is fitted on the raw dataset's usable rows, or on ``rows``, which must all be usable.
     """
-    with start_run(workspace.runs, experiment or workspace.project.feature_experiment) as run:
-        run.log_params({"degree": degree})
+    experiment = experiment or workspace.project.feature_experiment
+    with start_run(workspace.runs, experiment, {"degree": degree}) as run:
         if rows is None:
-            rows = workspace.keep_usable(workspace.raw.read(), "train_features", strict)
+            rows = usable_raw_rows(workspace, "train_features", strict)
         run.save_feature_model(fit_feature_model(rows, workspace.project.inputs, degree))
     return run.run_id
 
 
+def export_spark_ml(workspace: Workspace, run_id: str) -> str:
+    """Save a run's feature model among its artifacts in Spark ML's format; give the address."""
+    uri = f"{RUN_SCHEME}{run_id}/feature_model/spark_ml"
+    stages = feature_model_to_spark_ml(workspace.spark, load_feature_model(workspace.runs, run_id))
+    stages.save(find_artifact(workspace.runs, uri).path)
+    return uri
+
+
+def load_spark_ml(workspace: Workspace, uri: str) -> PipelineModel:
+    """Load fitted Spark ML stages from a path or from ``runs:/RUN_ID/PATH``."""
+    return PipelineModel.load(find_artifact(workspace.runs, uri).path)
+
+
+def import_spark_ml(workspace: Workspace, uri: str) -> str:
+    """Save a feature model that was fitted with Spark ML under a new run; give the run's id."""
+    model = feature_model_from_spark_ml(load_spark_ml(workspace, uri))
+    params = {"degree": model.degree, "imported_from": uri}
+    with start_run(workspace.runs, workspace.project.feature_experiment, params) as run:
+        run.save_feature_model(model)
+    return run.run_id
+
+
 def logged_degree(workspace: Workspace, feature_run_id: str) -> int:
     """The degree that a feature run logged, which names the folders built from it."""
     text = get_param(workspace.runs, feature_run_id, "degree")
@@ -45,19 +71,19 @@ def logged_degree(workspace: Workspace, feature_run_id: str) -> int:
 
 
 def build_features(workspace: Workspace, run_id: str, strict: bool = False) -> Dataset:
-    """Apply a saved feature model to the raw dataset and write the interim dataset of its degree."""
+    """Apply a saved feature model to the raw dataset; write the interim dataset of its degree."""
     degree = logged_degree(workspace, run_id)
     model = load_feature_model(workspace.runs, run_id)
     if model.degree != degree:
         raise ModelyardError(f"run {run_id} logged degree {degree} but saved degree {model.degree}")
     target = workspace.interim(degree)
     target.require_absent()
-    usable = workspace.keep_usable(workspace.raw.read(), "build_features", strict)
+    usable = usable_raw_rows(workspace, "build_features", strict)
     target.write(feature_rows(usable, model, [workspace.project.label]))
     return target
 
 
 def feature_rows(rows: DataFrame, model: FeatureModel, keep: Sequence[str]) -> DataFrame:
-    """Rows in the interim layer's form: the kept columns, the inputs and the vector ``features``."""
+    """Rows in the interim layer's form: kept columns, inputs and the vector ``features``."""
     vector = array_to_vector(F.col("features")).alias("features")
     return apply_feature_model(rows, model).select(*map(column, (*keep, *model.inputs)), vector)

@@ -1,4 +1,4 @@
-"""Getting delivered lines into a workspace, and reading its feature layer back."""
+"""Getting delivered lines into a workspace, and reading its layers back."""
 
 from dataclasses import dataclass
 
@@ -6,12 +6,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.numbers import all_finite
 from modelyard.functions.polynomial import term_count
 from modelyard.functions.text import column
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.runtime import cached, spread
-from modelyard.sources.csv_lines import check_csv_lines
+from modelyard.sources.csv_lines import check_csv_lines, split_usable_lines
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import (
     FEATURE_PROBLEMS,
@@ -39,7 +40,23 @@ def ingest_raw(workspace: Workspace, lines: DataFrame) -> Dataset:
     return workspace.raw
 
 
-def ingest_features(workspace: Workspace, lines: DataFrame, degree: int = DEFAULT_DEGREE) -> Dataset:
+def usable_raw_rows(workspace: Workspace, topic: str, strict: bool = False) -> DataFrame:
+    """The raw rows whose inputs are all finite. Other lines are set aside, or fail a strict job."""
+    schema, inputs = workspace.raw.load_schema(), workspace.project.inputs
+    usable, unusable = split_usable_lines(workspace.raw.read_lines(), schema, inputs)
+    workspace.set_aside(unusable, topic, strict)
+    return usable.drop("line")
+
+
+def usable_rows(workspace: Workspace, rows: DataFrame, topic: str) -> DataFrame:
+    """The rows of a typed table whose inputs are all finite. The others are set aside."""
+    workspace.set_aside(rows.where(~all_finite(workspace.project.inputs)), topic)
+    return workspace.project.usable(rows)
+
+
+def ingest_features(
+    workspace: Workspace, lines: DataFrame, degree: int = DEFAULT_DEGREE
+) -> Dataset:
     """Lay JSON lines of features built elsewhere out as the interim dataset of their degree."""
     if workspace.layer_format != "json":
         raise ValueError("JSON lines can only become a layer of a JSON workspace")
@@ -54,8 +71,8 @@ def load_features(workspace: Workspace, degree: int = DEFAULT_DEGREE) -> DataFra
     if dataset.format == "json":
         return read_json_lines(dataset)
     values = F.when(F.col("features").isNotNull(), vector_to_array(F.col("features")))
-    no_line = F.lit(None).cast("string")
-    return dataset.read().withColumns({"features": values, "line": no_line, "is_object": F.lit(True)})
+    rows = dataset.read().withColumn("features", values)
+    return rows.selectExpr("*", "string(NULL) AS line", "true AS is_object")
 
 
 def quarantine_raw(workspace: Workspace, lines: DataFrame) -> CheckedDelivery:
@@ -65,8 +82,8 @@ def quarantine_raw(workspace: Workspace, lines: DataFrame) -> CheckedDelivery:
     quarantine = Dataset(workspace.root, f"quarantine/{name}", "parquet")
     good.require_absent()
     is_bad = F.col("verdict") == "bad"
-    judged = check_csv_lines(spread(lines), schema).withColumn("line", F.when(is_bad, F.col("line")))
-    with cached(judged):
+    checked = check_csv_lines(spread(lines), schema)
+    with cached(checked.withColumn("line", F.when(is_bad, F.col("line")))) as judged:
         quarantine.write(judged.where(is_bad).select(*lines.columns, "reason", "column_name"))
         good.write(judged.where(F.col("verdict") == "good").select(*map(column, schema.names)))
         counts = dict(judged.groupBy("verdict").count().collect())

@@ -39,7 +39,7 @@ def build_layers(
     if target not in LAYERS:
         raise ValueError(f"the target layer is one of {', '.join(LAYERS)}, not {target!r}")
     if lines is None and not workspace.raw.is_complete():
-        raise MissingDatasetError("the raw layer is missing, and there are no lines to build it from")
+        raise MissingDatasetError("the raw layer is missing, and no lines were given to build it")
     degree = logged_degree(workspace, feature_run_id)
     recipes = {
         "raw": (workspace.raw, lambda: ingest_raw(workspace, lines)),

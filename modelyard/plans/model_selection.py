@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +12,20 @@ from modelyard.functions.periods import moment
 from modelyard.functions.text import column
 from modelyard.models import FeatureModel, ScoringModel
 from modelyard.operators.evaluation import (
-    confusion_by_model,
     confusion_counts,
     label_scores,
     overall_scores,
+    score_models,
     with_macro_f1,
 )
 from modelyard.operators.features import fit_feature_model
 from modelyard.operators.group_training import predict_per_group, train_per_group
 from modelyard.operators.moments import accumulate_profiles, profile_columns
 from modelyard.operators.newton import Settings
-from modelyard.operators.scoring import predict, predict_all
-from modelyard.operators.splits import TEST, TRAIN, Holdout, stratified_folds
+from modelyard.operators.scoring import predict, predict_by_choice
+from modelyard.operators.splits import Holdout, sides, stratified_folds
 from modelyard.operators.training import Goal, train_classifier, train_classifiers
-from modelyard.plans.training_jobs import TrainingRun, log_settings
+from modelyard.plans.training_jobs import TrainingRun, run_params
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.runtime import local_table, materialize
@@ -59,13 +59,12 @@ def sweep_penalties(
     strengths: Sequence[float],
     settings: Settings = Settings(),
 ) -> dict[float, TrainingRun]:
-    """Train and save one classifier per value of C on all labelled rows, each under its own run."""
+    """Train and save a classifier per value of C on all labelled rows, each under its own run."""
     project, store = workspace.project, workspace.runs
     features = load_feature_model(store, feature_run_id)
     goals = [Goal(features, replace(settings, c=c)) for c in strengths]
-    with start_runs(store, project.classifier_experiment, len(goals)) as runs:
-        for run, goal in zip(runs, goals):
-            log_settings(run, goal.settings)
+    params = [run_params(goal.settings) for goal in goals]
+    with start_runs(store, project.classifier_experiment, params) as runs:
         fits = train_classifiers(project.labelled(rows), project.inputs, project.label, goals)
         for run, fit in zip(runs, fits):
             run.log_metrics({"objective": fit.objective, "n_iter_": fit.n_iter})
@@ -85,17 +84,14 @@ def search_degrees(
     The best has the highest macro F1, and the lowest degree among equals.
     """
     project, labelled = workspace.project, workspace.project.labelled(rows)
-    with start_runs(workspace.runs, project.classifier_experiment, len(degrees)) as runs:
-        for run, degree in zip(runs, degrees):
-            log_settings(run, settings, degree=degree)
+    params = [run_params(settings, degree=degree) for degree in degrees]
+    with start_runs(workspace.runs, project.classifier_experiment, params) as runs:
         scaler = fit_feature_model(labelled, project.inputs, max(degrees))
         goals = [Goal(replace(scaler, degree=degree), settings) for degree in degrees]
-        sides = holdout.split(labelled, project.label, project.key)
-        train, test = (sides.where(F.col("split") == side) for side in (TRAIN, TEST))
+        train, test = sides(holdout.split(labelled, project.label, project.key))
         fits = train_classifiers(train, project.inputs, project.label, goals)
         models = [ScoringModel(goal.features, fit.classifier) for goal, fit in zip(goals, fits)]
-        confusion = confusion_by_model(test, dict(enumerate(models)), project.label)
-        scores = sorted(overall_scores(confusion, ["model"]).collect())
+        scores = score_models(test, models, project.label)
         best = max(range(len(degrees)), key=lambda i: (scores[i].macro_f1, -degrees[i]))
         for run, fit, score in zip(runs, fits, scores):
             run.log_metrics({"f1_score": score.macro_f1, "n_iter_": fit.n_iter})
@@ -128,9 +124,8 @@ def cross_validate(
     dealt = stratified_folds(project.labelled(rows), project.label, [project.key], n_folds, seed)
     goals = [Goal(features, settings, tuple(set(folds) - {held_out})) for held_out in folds]
     fits = train_classifiers(dealt, project.inputs, project.label, goals, part="fold")
-    models = {f"_without{k}": ScoringModel(features, fit.classifier) for k, fit in enumerate(fits)}
-    own_prediction = F.get(F.array(*models), "fold")
-    scored = predict_all(dealt, models).withColumn("prediction", own_prediction).drop(*models)
+    models = {fold: ScoringModel(features, fit.classifier) for fold, fit in zip(folds, fits)}
+    scored = predict_by_choice(dealt, models, "fold")
     scores = overall_scores(confusion_counts(scored, project.label, ["fold"]), ["fold"])
     by_fold = dict(scores.select("fold", "macro_f1").collect())
     return scored.withColumn("macro_f1", F.get(F.lit([by_fold.get(k) for k in folds]), "fold"))
@@ -149,14 +144,14 @@ def compare_group_classifiers(
     One row per group with test rows: n_test, own_accuracy, shared_accuracy and their difference as
     ``gain``. The first and last are null for a group without training rows.
     """
-    sides = holdout.split(project.labelled(rows), project.label, project.key)
-    train, test = (sides.where(F.col("split") == side) for side in (TRAIN, TEST))
+    train, test = sides(holdout.split(project.labelled(rows), project.label, project.key))
     own = materialize(train_per_group(train, group, project.label, features, settings))
     shared = train_classifier(train, project.inputs, project.label, Goal(features, settings))
     scored = predict(test, ScoringModel(features, shared.classifier), "shared_prediction")
+    judged = {"own_accuracy": "prediction", "shared_accuracy": "shared_prediction"}
     accuracies = (
         F.avg((F.col(prediction) == column(project.label)).cast("int")).alias(name)
-        for name, prediction in (("own_accuracy", "prediction"), ("shared_accuracy", "shared_prediction"))
+        for name, prediction in judged.items()
     )
     return (
         predict_per_group(scored, own, group, features)
@@ -174,7 +169,7 @@ def backtest(
     degree: int = DEFAULT_DEGREE,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Replay retraining: at each boundary but the last, fit on all earlier rows and test up to the next.
+    """Replay retraining: at each boundary, fit on all earlier rows and test up to the next one.
 
     One row per cutoff and label: n_train, n_test, n_predicted, n_correct and the cutoff's macro_f1.
     A cutoff without training or test rows is skipped.
@@ -185,31 +180,29 @@ def backtest(
     used = used.withColumn("period", period)
     scalers = _feature_models_through_periods(used, project, degree)
     # Period p is tested by a classifier fitted on the periods before it that have rows.
-    periods = sorted(scalers)
     goals = {
         tested: Goal(scalers[last], settings, tuple(range(tested)))
-        for last, tested in zip(periods, periods[1:])
+        for last, tested in pairwise(sorted(scalers))
     }
     if not goals:
         return local_table(spark, [], _BACKTEST_SCHEMA)
     fits = train_classifiers(used, project.inputs, project.label, list(goals.values()), "period")
-    tests, sizes = [], []
+    models, sizes = {}, []
     for (tested, goal), fit in zip(goals.items(), fits):
-        cutoff, end = boundaries[tested - 1 : tested + 1]
-        following = used.where((column(time) >= moment(cutoff)) & (column(time) < moment(end)))
-        scored = predict(following, ScoringModel(goal.features, fit.classifier))
-        tests.append(scored.withColumn("cutoff", F.lit(cutoff)))
+        models[tested] = ScoringModel(goal.features, fit.classifier)
         sizes += [
-            {"cutoff": cutoff, "label": label, "n_train": n_rows}
+            {"period": tested, "label": label, "n_train": n_rows}
             for label, n_rows in zip(fit.classifier.classes, fit.class_rows)
         ]
-    confusion = confusion_counts(reduce(DataFrame.union, tests), project.label, ["cutoff"])
-    trained = local_table(spark, sizes, "cutoff date, label string, n_train bigint")
-    scores = trained.join(label_scores(confusion, ["cutoff"]), ["cutoff", "label"], "full")
+    scored = predict_by_choice(used.where(F.col("period").isin(*models)), models, "period")
+    scores = label_scores(confusion_counts(scored, project.label, ["period"]), ["period"])
+    trained = local_table(spark, sizes, "period int, label string, n_train bigint")
+    cutoff = F.element_at(F.lit(boundaries), F.col("period")).alias("cutoff")
     counts = ["n_train", "n_test", "n_predicted", "n_correct"]
     return (
-        with_macro_f1(scores.withColumnRenamed("n_true", "n_test"), ["cutoff"])
-        .select("cutoff", "label", *counts, "macro_f1")
+        with_macro_f1(trained.join(scores, ["period", "label"], "full"), ["period"])
+        .withColumnRenamed("n_true", "n_test")
+        .select(cutoff, "label", *counts, "macro_f1")
         .fillna(0, counts)
     )
 
@@ -217,7 +210,7 @@ def backtest(
 def _feature_models_through_periods(
     rows: DataFrame, project: Project, degree: int
 ) -> dict[int, FeatureModel]:
-    """For each period with rows, the feature model of all rows up to its end, from a single scan."""
+    """For each period with rows, the feature model of all rows up to its end, from one scan."""
     profiles = accumulate_profiles(profile_columns(rows, project.inputs, ["period"]), "period")
     fitted = {(row.period, row.input_name): row for row in profiles.collect()}
     models = {}

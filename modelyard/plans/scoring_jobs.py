@@ -12,7 +12,7 @@ from modelyard.functions.text import column
 from modelyard.models import ScoringModel
 from modelyard.operators.requests import rows_from_caller
 from modelyard.operators.scoring import model_function, predict
-from modelyard.plans.ingest import load_features
+from modelyard.plans.ingest import load_features, usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.runtime import cached, collect_at_most
@@ -58,7 +58,7 @@ def batch_score(workspace: Workspace, run_id: str, degree: int = DEFAULT_DEGREE)
 def score_raw(workspace: Workspace, run_id: str, strict: bool = False) -> DataFrame:
     """The raw dataset's usable rows with a saved classifier's ``prediction`` beside their label."""
     model = load_scoring_model(workspace.runs, run_id)
-    return predict(workspace.keep_usable(workspace.raw.read(), "score_raw", strict), model)
+    return predict(usable_raw_rows(workspace, "score_raw", strict), model)
 
 
 def score_rows(
@@ -69,11 +69,11 @@ def score_rows(
 
 
 def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
-    """Append predictions for the rows loaded since the last call, in one folder per measuring month.
+    """Append predictions for the rows loaded since the last call, in a folder per measuring month.
 
     ``rows`` need ``loaded_at`` and ``measured_at``. The last load time seen is committed together
-    with the predictions, so a repeated call adds nothing twice. It reaches the scan as a filter, and
-    only rows loaded at that very moment, which may have been incomplete, are compared by key.
+    with the predictions, so a repeated call adds nothing twice. It reaches the scan as a filter,
+    and only rows loaded at that very moment, which may have been incomplete, are compared by key.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("monthly_predictions", partition_by="month")
@@ -83,7 +83,9 @@ def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
     new_mark = recent.agg(F.max(loaded_at).cast("string")).first()[0] or mark
     pending = project.usable(recent).where(loaded_at <= moment(new_mark) if new_mark else "false")
     if mark:
-        pending = pending.join(table.read().where(loaded_at >= moment(mark)), project.key, "left_anti")
+        at_mark = loaded_at == moment(mark)
+        unseen = pending.where(at_mark).join(table.read().where(at_mark), project.key, "left_anti")
+        pending = pending.where(~at_mark).unionByName(unseen)
     predictions = predict(pending, model).select(
         column(project.key),
         loaded_at,
@@ -99,8 +101,8 @@ def upsert_predictions(workspace: Workspace, rows: DataFrame, run_id: str) -> Da
     """Score rows and upsert them by key into the prediction table; give the whole table.
 
     ``action`` tells whether this call inserted, updated or kept a row. The table is divided by the
-    month of ``measured_at``, which never changes for a key, so only months with new predictions are
-    joined and rewritten.
+    month of ``measured_at``, which never changes for a key, so only months with new predictions
+    are joined and rewritten.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("predictions", partition_by="month")
@@ -134,4 +136,5 @@ def upsert_predictions(workspace: Workspace, rows: DataFrame, run_id: str) -> Da
         .when(F.col("updated_in") == version, "updated")
         .otherwise("kept")
     )
-    return table.read().select(column(project.key), "prediction", "model_run_id", action.alias("action"))
+    current = table.read().withColumn("action", action)
+    return current.select(column(project.key), "prediction", "model_run_id", "action")

@@ -1,6 +1,7 @@
 """Training classifiers under tracked runs."""
 
 from dataclasses import dataclass
+from statistics import fmean
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,13 @@ from modelyard.operators.features import fit_feature_model
 from modelyard.operators.group_training import train_per_group
 from modelyard.operators.newton import Settings
 from modelyard.operators.scoring import model_function, predict
-from modelyard.operators.splits import TEST, TRAIN, Holdout, number_copies
-from modelyard.operators.training import Fit, Goal, train_classifier
+from modelyard.operators.splits import Holdout, number_copies, sides
+from modelyard.operators.training import MAX_CLASS_COUNTS, Fit, Goal, train_classifier
 from modelyard.plans.feature_jobs import feature_rows, train_features
-from modelyard.plans.ingest import load_features
+from modelyard.plans.ingest import load_features, usable_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
-from modelyard.runtime import local_table, materialize, settle, spread
+from modelyard.runtime import collect_at_most, materialize, spread
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
@@ -31,7 +32,7 @@ from modelyard.tracking.registry import (
     load_feature_model,
     load_scoring_model,
 )
-from modelyard.tracking.runs import Run, start_run
+from modelyard.tracking.runs import start_run
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,23 @@ class TrainingRun:
 
 
 @dataclass(frozen=True)
-class TestedRun(TrainingRun):
-    """A training run with its held-out score, and per label n_train and the held-out scores."""
+class LabelScore:
+    """A label's rows on both sides and how it did when held out; no F1 if it never came up."""
+
+    label: str
+    n_train: int
+    n_test: int = 0
+    n_predicted: int = 0
+    n_correct: int = 0
+    f1: float | None = None
+
+
+@dataclass(frozen=True)
+class EvaluatedRun(TrainingRun):
+    """A training run with its scores on the held-out rows."""
 
     macro_f1: float
-    label_scores: DataFrame
+    label_scores: list[LabelScore]
 
 
 @dataclass(frozen=True)
@@ -61,10 +74,10 @@ class Retraining:
     predictions: Dataset
 
 
-def log_settings(run: Run, settings: Settings, **others: object) -> None:
-    """Log the parameters that every classifier run has, and any others."""
-    common = {"C": settings.c, "penalty": "l1", "max_iter": settings.max_iter, "return_type": "string"}
-    run.log_params(common | others)
+def run_params(settings: Settings, **others: object) -> dict[str, object]:
+    """The parameters that every classifier run logs, and any others."""
+    chosen = {"C": settings.c, "max_iter": settings.max_iter}
+    return {"penalty": "l1", "return_type": "string", **chosen, **others}
 
 
 def train_from_features(
@@ -73,33 +86,24 @@ def train_from_features(
     settings: Settings = Settings(),
     holdout: Holdout = Holdout(),
     feature_run_id: str | None = None,
-) -> TestedRun:
+) -> EvaluatedRun:
     """Train, test, track and save a classifier from the interim dataset.
 
     Lines that can't be trained on are set aside. ``feature_run_id`` names the run that built the
     features; with it the classifier can later score raw rows too.
     """
     project, store = workspace.project, workspace.runs
-    with start_run(store, project.classifier_experiment) as run:
-        log_settings(run, settings)
-        sides = holdout.split(_trainable_vectors(workspace, degree), "label", "row_key")
-        fit = train_classifier(_side(sides, TRAIN), "features", "label", Goal(settings=settings))
+    with start_run(store, project.classifier_experiment, run_params(settings)) as run:
+        vectors = _trainable_vectors(workspace, degree)
+        train, test = sides(holdout.split(vectors, "label", "row_key"))
+        fit = train_classifier(train, "features", "label", Goal(settings=settings))
         run.save_classifier(fit.classifier, feature_run_id)
         # Testing the saved copy makes the logged score that of the model which others will load.
         prediction = model_function(load_classifier(store, run.run_id))("features")
-        tested = _side(sides, TEST).withColumn("prediction", prediction)
-        scores = settle(label_scores(confusion_counts(tested, "label")))
-        score = scores.agg(F.avg("f1")).first()[0]
+        scores = _held_out_scores(test.withColumn("prediction", prediction), fit)
+        score = fmean(label.f1 for label in scores if label.f1 is not None)
         run.log_metrics({"f1_score": score, "n_iter_": fit.n_iter})
-    return TestedRun(run.run_id, fit, score, with_training_rows(scores, fit))
-
-
-def with_training_rows(scores: DataFrame, fit: Fit) -> DataFrame:
-    """Add ``n_train`` to label scores. A label seen only in training gets counts of 0, no ratios."""
-    sizes = ({"label": c, "n_train": n} for c, n in zip(fit.classifier.classes, fit.class_rows))
-    trained = local_table(scores.sparkSession, sizes, "label string, n_train bigint")
-    counts = ["n_train", "n_true", "n_predicted", "n_correct"]
-    return trained.join(scores, "label", "full").fillna(0, counts)
+    return EvaluatedRun(run.run_id, fit, score, scores)
 
 
 def retrain_and_score(
@@ -119,32 +123,36 @@ def retrain_and_score(
     interim, processed = workspace.interim(degree), workspace.processed(degree)
     interim.require_absent()
     processed.require_absent()
-    usable = workspace.keep_usable(rows, "retrain_and_score")
-    sides = holdout.split(usable, project.label, project.key)
-    fitted_rows = {"all": usable, "train": _side(sides, TRAIN)}[fit_on]
+    identity = [project.key, project.label]
+    usable = usable_rows(workspace, rows, "retrain_and_score")
+    usable = usable.select(*map(column, (*identity, *project.inputs)))
+    split = holdout.split(usable, project.label, project.key)
+    train, test = sides(split)
+    fitted_rows = {"all": usable, "train": train}[fit_on]
     feature_run_id = train_features(workspace, degree=degree, rows=fitted_rows)
     features = load_feature_model(store, feature_run_id)
-    kept = [column(name) for name in (project.key, project.label, *project.inputs)]
-    interim.write(feature_rows(spread(usable.select(*kept)), features, [project.key, project.label]))
-    with start_run(store, project.classifier_experiment) as run:
-        log_settings(run, settings)
+    interim.write(feature_rows(spread(usable), features, identity))
+    with start_run(store, project.classifier_experiment, run_params(settings)) as run:
         # Expanding the inputs again in each task is far cheaper than reading the features back.
-        fit = _fit(project, _side(sides, TRAIN), Goal(features, settings))
+        fit = _fit(project, train, Goal(features, settings))
         run.save_classifier(fit.classifier, feature_run_id)
-        scored = predict(sides, load_scoring_model(store, run.run_id))
-        score = macro_f1(_side(scored, TEST), project.label)
+        reloaded = load_scoring_model(store, run.run_id)
+        score = macro_f1(predict(test, reloaded), project.label)
         run.log_metrics({"f1_score": score, "n_iter_": fit.n_iter})
-    processed.write(scored.select(*kept, "split", "prediction").fillna("unlabelled", "split"))
+    processed.write(predict(split.fillna("unlabelled", "split"), reloaded))
     return Retraining(feature_run_id, run.run_id, score, interim, processed)
 
 
 def train_final(
-    workspace: Workspace, rows: DataFrame, degree: int = DEFAULT_DEGREE, settings: Settings = Settings()
+    workspace: Workspace,
+    rows: DataFrame,
+    degree: int = DEFAULT_DEGREE,
+    settings: Settings = Settings(),
 ) -> TrainingRun:
     """Fit both models on all labelled rows, holding none out, and save them under one run."""
-    project, labelled = workspace.project, workspace.project.labelled(rows)
-    with start_run(workspace.runs, project.classifier_experiment) as run:
-        log_settings(run, settings, degree=degree)
+    project, params = workspace.project, run_params(settings, degree=degree)
+    labelled = project.labelled(rows)
+    with start_run(workspace.runs, project.classifier_experiment, params) as run:
         features = fit_feature_model(labelled, project.inputs, degree)
         fit = _fit(project, labelled, Goal(features, settings))
         run.log_metrics({"objective": fit.objective, "n_iter_": fit.n_iter})
@@ -157,9 +165,8 @@ def continue_training(
 ) -> TrainingRun:
     """Train on from a saved classifier, with its feature model and classes, under a new run."""
     project, store = workspace.project, workspace.runs
-    earlier = load_scoring_model(store, run_id)
-    with start_run(store, project.classifier_experiment) as run:
-        log_settings(run, settings, started_from=run_id)
+    earlier, params = load_scoring_model(store, run_id), run_params(settings, started_from=run_id)
+    with start_run(store, project.classifier_experiment, params) as run:
         goal = Goal(earlier.features, settings, start=earlier.classifier)
         fit = _fit(project, project.labelled(rows), goal)
         run.log_series("objective", fit.history)
@@ -175,11 +182,11 @@ def train_without_leak(
     settings: Settings = Settings(),
     holdout: Holdout = Holdout(),
 ) -> tuple[DataFrame, ScoringModel]:
-    """Split first and fit both models on the training side only. Gives the split rows and models."""
-    sides = holdout.split(project.labelled(rows), project.label, project.key)
-    features = fit_feature_model(_side(sides, TRAIN), project.inputs, degree)
-    fit = _fit(project, _side(sides, TRAIN), Goal(features, settings))
-    return sides, ScoringModel(features, fit.classifier)
+    """Split first, then fit both models on the training side. Gives the split rows and models."""
+    split = holdout.split(project.labelled(rows), project.label, project.key)
+    train, _ = sides(split)
+    features = fit_feature_model(train, project.inputs, degree)
+    return split, ScoringModel(features, _fit(project, train, Goal(features, settings)).classifier)
 
 
 def train_group_classifiers(
@@ -189,7 +196,7 @@ def train_group_classifiers(
     feature_run_id: str,
     settings: Settings = Settings(),
 ) -> DataFrame:
-    """Train a classifier for every value of ``group`` on a saved model's features, and save them."""
+    """Train and save a classifier for every value of ``group``, on a saved model's features."""
     project = workspace.project
     features = load_feature_model(workspace.runs, feature_run_id)
     trained = train_per_group(project.labelled(rows), group, project.label, features, settings)
@@ -205,8 +212,10 @@ def load_group_model(workspace: Workspace, group: str, value: object) -> Scoring
     saved = table.read(commit.version).where(column(group).eqNullSafe(F.lit(value))).first()
     if saved is None:
         raise UnknownRunError(f"there is no classifier for {group} {value}")
-    features = load_feature_model(workspace.runs, commit.progress["feature_run_id"])
-    return ScoringModel(features, Classifier.from_lists(saved.classes, saved.intercepts, saved.weights))
+    return ScoringModel(
+        load_feature_model(workspace.runs, commit.progress["feature_run_id"]),
+        Classifier.from_lists(saved.classes, saved.intercepts, saved.weights),
+    )
 
 
 def _group_table(workspace: Workspace, group: str) -> Table:
@@ -217,21 +226,28 @@ def _fit(project: Project, rows: DataFrame, goal: Goal) -> Fit:
     return train_classifier(rows, project.inputs, project.label, goal)
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.where(F.col("split") == side)
-
-
 def _trainable_vectors(workspace: Workspace, degree: int) -> DataFrame:
     """Parse the interim dataset once into label, features and a key that no file layout affects."""
-    project = workspace.project
+    label, width = workspace.project.label, term_count(len(workspace.project.inputs), degree)
     is_trainable = F.col("problem").isNull()
     parsed = (
         load_features(workspace, degree)
-        .withColumn("problem", feature_problem(term_count(len(project.inputs), degree), project.label))
+        .withColumn("problem", feature_problem(width, label))
         .withColumn("line", F.when(~is_trainable, F.col("line")))
-        .select(column(project.label).alias("label"), "features", "problem", "line")
+        .select(column(label).alias("label"), "features", "problem", "line")
     )
     keyed = number_copies(parsed).withColumn("row_key", F.xxhash64("label", "features", "copy"))
     stored = materialize(keyed.drop("copy"))
     workspace.set_aside(stored.where(~is_trainable).drop("row_key"), "train_from_features")
     return stored.where(is_trainable).select("row_key", "label", "features")
+
+
+def _held_out_scores(tested: DataFrame, fit: Fit) -> list[LabelScore]:
+    n_train = dict(zip(fit.classifier.classes, fit.class_rows))
+    scores = label_scores(confusion_counts(tested, "label"))
+    scores = scores.select("label", "n_true", "n_predicted", "n_correct", "f1")
+    held_out = {label: rest for label, *rest in collect_at_most(scores, MAX_CLASS_COUNTS, "labels")}
+    return [
+        LabelScore(label, n_train.get(label, 0), *held_out.get(label, ()))
+        for label in sorted(n_train | held_out)
+    ]

@@ -8,7 +8,6 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.errors import InvalidRowsError
-from modelyard.functions.numbers import all_finite
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.files import Location
@@ -43,8 +42,13 @@ class Workspace:
 
     @property
     def runs(self) -> RunStore:
-        tracking = self.root / "tracking"
-        return RunStore(self.spark, tracking.path, self.history, self.object_store.path)
+        return RunStore(
+            self.spark,
+            folder=(self.root / "tracking").path,
+            history=self.history,
+            object_store=self.object_store.path,
+            default_inputs=self.project.inputs,
+        )
 
     @property
     def raw(self) -> Dataset:
@@ -73,20 +77,14 @@ class Workspace:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return self.root / "set_aside" / topic / f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def set_aside(self, rows: DataFrame, topic: str) -> None:
-        """Keep rows that a job could not use, as Parquet, for someone to look at."""
-        rows.write.parquet(self.aside_folder(topic).path)
+    def set_aside(self, rows: DataFrame, topic: str, strict: bool = False) -> None:
+        """Keep rows that a job can't use, as Parquet. A strict job fails if there are any."""
+        if not strict:
+            rows.write.parquet(self.aside_folder(topic).path)
+        elif (example := rows.first()) is not None:
+            raise InvalidRowsError(f"{topic} can't use all rows, for example {example}")
 
     def read_set_aside(self, topic: str) -> DataFrame:
         """The rows that all attempts of a job have set aside."""
         reader = self.spark.read.option("recursiveFileLookup", True)
         return reader.parquet((self.root / "set_aside" / topic).path)
-
-    def keep_usable(self, rows: DataFrame, topic: str, strict: bool = False) -> DataFrame:
-        """The rows whose inputs are all finite. The others are set aside, or fail a strict job."""
-        unusable = rows.where(~all_finite(self.project.inputs))
-        if not strict:
-            self.set_aside(unusable, topic)
-        elif (example := unusable.first()) is not None:
-            raise InvalidRowsError(f"not all inputs are finite, for example in {example}")
-        return self.project.usable(rows)

@@ -1,5 +1,6 @@
 """What the jobs need to know about a classification project."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
@@ -14,7 +15,7 @@ DEFAULT_DEGREE = 3
 
 @dataclass(frozen=True)
 class Project:
-    """The numeric inputs, text label and row key of a project, and the names that it works under."""
+    """The numeric inputs, text label and row key of a project, and the names it works under."""
 
     inputs: tuple[str, ...]
     label: str
@@ -23,6 +24,12 @@ class Project:
     feature_experiment: str
     classifier_experiment: str
 
+    @classmethod
+    def from_json(cls, text: str) -> "Project":
+        """A project described by a JSON object with this class's fields."""
+        fields = json.loads(text)
+        return cls(**fields | {"inputs": tuple(fields["inputs"])})
+
     @property
     def raw_schema(self) -> StructType:
         """The inputs and then the label, all declared not null."""
@@ -33,8 +40,8 @@ class Project:
     def feature_schema(self) -> StructType:
         """The label, the inputs and the vector ``features``."""
         numbers = [StructField(name, DoubleType()) for name in self.inputs]
-        label, features = StructField(self.label, StringType()), StructField("features", VectorUDT())
-        return StructType([label, *numbers, features])
+        label = StructField(self.label, StringType())
+        return StructType([label, *numbers, StructField("features", VectorUDT())])
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """The rows whose inputs are all finite."""

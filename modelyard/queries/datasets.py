@@ -34,7 +34,8 @@ CSV_SCAN_SQL = f"SELECT {sql.INPUTS}, class FROM {sql.RAW_ROWS}"
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enforce the raw schema on the delivered lines, and list those quarantined with the reason."""
     lines = read_table(spark, tables_dir, "specimen_lines")
-    return quarantine_raw(scratch_workspace(spark, tables_dir), lines).quarantine.read().drop("line")
+    checked = quarantine_raw(scratch_workspace(spark, tables_dir), lines)
+    return checked.quarantine.read().drop("line")
 
 
 CSV_QUARANTINE_SQL = f"""
@@ -55,7 +56,7 @@ CSV_QUARANTINE_SQL = f"""
 
 
 def json_vector_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the older feature lines and load them by name, with every vector written out in full."""
+    """Ingest the older feature lines and load them by name, with every vector in full."""
     workspace = scratch_workspace(spark, tables_dir)
     ingest_features(workspace, read_table(spark, tables_dir, "feature_lines"))
     return load_features(workspace).drop("line", "is_object")

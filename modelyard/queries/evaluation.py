@@ -41,7 +41,7 @@ def _deployed_confusion(spark: SparkSession, tables_dir: str, *by: str) -> DataF
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """True against predicted classes of the deployed model, as counts and shares of the true class."""
+    """True classes against the deployed model's, as counts and as shares of the true class."""
     class_size = F.sum("n_rows").over(Window.partitionBy("class"))
     counts = _deployed_confusion(spark, tables_dir).withColumnRenamed("truth", "class")
     return counts.withColumn("share_of_class", F.col("n_rows") / class_size)
@@ -123,7 +123,8 @@ def confident_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CONFIDENT_ERRORS_SQL = f"""
-    SELECT class, row_number() OVER (PARTITION BY class ORDER BY gap DESC, specimen_id)::INT AS place,
+    SELECT class,
+           row_number() OVER (PARTITION BY class ORDER BY gap DESC, specimen_id)::INT AS place,
            specimen_id, prediction, gap
     FROM (SELECT *, list_max(margins) - margins[list_position(classes, class)] AS gap
           FROM {_KNOWN_CLASSES} WHERE prediction <> class)
@@ -152,7 +153,7 @@ SELECTED_TERMS_SQL = f"""
 
 
 def classifier_optimality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each deployed coefficient is from optimal on today's data, to decide on retraining."""
+    """How far the deployed weights are from optimal on today's data, to decide on retraining."""
     rows, model = usable_specimens(spark, tables_dir), deployed_model(spark, tables_dir)
     violations = optimality_violations(rows, model, "class", Settings().c)
     return violations.withColumnRenamed("label", "class")
@@ -160,7 +161,8 @@ def classifier_optimality_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 CLASSIFIER_OPTIMALITY_CHECK_SQL = f"""
     WITH residuals AS (
-        SELECT features, class AS truth, unnest(classes) AS class, unnest(odds) / list_sum(odds) AS p
+        SELECT features, class AS truth, unnest(classes) AS class,
+               unnest(odds) / list_sum(odds) AS p
         FROM (SELECT *, list_transform(margins, lambda m: exp(m - list_max(margins))) AS odds
               FROM {_KNOWN_CLASSES})),
     gradients AS (

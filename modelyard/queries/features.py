@@ -1,5 +1,6 @@
 """Fitting and applying feature models, and profiling their inputs and outputs."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from modelyard.flowers import MEASUREMENTS
 from modelyard.functions.numbers import all_finite
 from modelyard.functions.periods import moment, month_of
 from modelyard.functions.vectors import elements, has_only_finite
+from modelyard.interop import EXPANDED
 from modelyard.operators.diagnostics import input_drift
 from modelyard.operators.features import (
     apply_feature_model,
@@ -17,13 +19,13 @@ from modelyard.operators.features import (
     standardize,
 )
 from modelyard.operators.moments import (
+    MOMENTS,
     accumulate_profiles,
-    moments,
     profile_columns,
     profile_elements,
     sketch_quantiles,
 )
-from modelyard.plans.feature_jobs import train_features
+from modelyard.plans.feature_jobs import export_spark_ml, load_spark_ml, train_features
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.queries import sql_fragments as sql
 from modelyard.queries.inputs import (
@@ -56,16 +58,11 @@ ASSEMBLE_VECTOR_SQL = f"""
 
 
 def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each measurement's mean and deviation over usable rows, counting the skipped in the same scan."""
-    is_usable = F.col("is_usable")
-    profile = profile_columns(
-        specimens(spark, tables_dir).withColumn("is_usable", all_finite(MEASUREMENTS)),
-        MEASUREMENTS,
-        statistics=lambda value: [
-            *moments(F.when(is_usable, value)),
-            F.count_if(~is_usable).alias("n_skipped"),
-        ],
-    )
+    """Each measurement's mean and deviation over usable rows, and the count of skipped rows."""
+    flagged = specimens(spark, tables_dir).withColumn("is_usable", all_finite(MEASUREMENTS))
+    masked = flagged.selectExpr(*(f"if(is_usable, {m}, NULL) AS {m}" for m in MEASUREMENTS))
+    statistics = MOMENTS | {"n_skipped": "count(*) - count({x})"}
+    profile = profile_columns(masked, MEASUREMENTS, statistics=statistics)
     return profile.select("input_name", "position", "n_rows", "n_skipped", "mean", "std")
 
 
@@ -130,8 +127,8 @@ POLYNOMIAL_EXPAND_SQL = f"SELECT specimen_id, {sql.monomials('x', 3)} AS feature
 def features_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the feature model and apply it, showing the packed, scaled and expanded vectors."""
     rows = usable_specimens(spark, tables_dir)
-    model = fit_feature_model(rows, MEASUREMENTS)
-    staged = apply_feature_model(assemble(rows, MEASUREMENTS), model, "poly_features", "scaled_features")
+    packed, model = assemble(rows, MEASUREMENTS), fit_feature_model(rows, MEASUREMENTS)
+    staged = apply_feature_model(packed, model, "poly_features", scaled="scaled_features")
     return staged.select("specimen_id", "class", "features", "scaled_features", "poly_features")
 
 
@@ -142,7 +139,7 @@ FEATURES_FIT_TRANSFORM_SQL = f"""
 
 
 def feature_model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save a degree-2 model of the first half-year, reload it by run id and apply it to the rest."""
+    """Save a degree-2 model of the first half-year; reload it by run id for the second half."""
     workspace, rows = scratch_workspace(spark, tables_dir), usable_specimens(spark, tables_dir)
     is_earlier = F.col("loaded_at") < moment(MID_YEAR)
     run_id = train_features(workspace, degree=2, rows=rows.where(is_earlier))
@@ -156,10 +153,22 @@ FEATURE_MODEL_REUSE_SQL = f"""
     WHERE loaded_at >= '{MID_YEAR}'"""
 
 
+def spark_ml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a feature model, save it under its run in Spark ML's format and let Spark ML apply it."""
+    workspace, rows = scratch_workspace(spark, tables_dir), usable_specimens(spark, tables_dir)
+    uri = export_spark_ml(workspace, train_features(workspace, rows=rows))
+    transformed = load_spark_ml(workspace, uri).transform(rows)
+    return transformed.select("specimen_id", vector_to_array(F.col(EXPANDED)).alias("features"))
+
+
+SPARK_ML_EXPORT_SQL = f"""
+    SELECT specimen_id, {sql.monomials("z", 3)} AS features FROM {sql.standardized(sql.USABLE)}"""
+
+
 def features_any_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same feature model on another table, with inputs of very different magnitudes."""
-    items = read_table(spark, tables_dir, "lineitem")
-    rows = items.select("l_orderkey", "l_linenumber", *LINE_ITEM_INPUTS).where(all_finite(LINE_ITEM_INPUTS))
+    items = read_table(spark, tables_dir, "lineitem").where(all_finite(LINE_ITEM_INPUTS))
+    rows = items.select("l_orderkey", "l_linenumber", *LINE_ITEM_INPUTS)
     return apply_feature_model(rows, fit_feature_model(rows, LINE_ITEM_INPUTS))
 
 
@@ -176,11 +185,10 @@ FEATURES_ANY_COLUMNS_SQL = f"""
 def wide_vector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize 64-value embeddings and expand them to their 2,144 terms of degree 1 and 2."""
     inputs = [f"e{position}" for position in range(EMBEDDING_WIDTH)]
-    values = F.col("embedding")
     rows = (
         read_table(spark, tables_dir, "embeddings")
-        .where((F.size(values) == EMBEDDING_WIDTH) & has_only_finite(values))
-        .select("vec_id", *elements(values, inputs))
+        .where((F.size("embedding") == EMBEDDING_WIDTH) & has_only_finite("embedding"))
+        .select("vec_id", *elements("embedding", inputs))
     )
     model = fit_feature_model(rows, inputs, degree=2)
     return apply_feature_model(spread(rows), model).select("vec_id", "features")
@@ -213,7 +221,7 @@ INPUT_DRIFT_BY_MONTH_SQL = f"""
 
 
 def feature_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every deployed feature profiled per class: which terms separate classes, and which blow up."""
+    """The deployed features profiled per class: which separate classes, and which blow up."""
     rows = spread(usable_specimens(spark, tables_dir))
     features = apply_feature_model(rows, deployed_features(spark, tables_dir))
     return profile_elements(features, "features", ["class"])

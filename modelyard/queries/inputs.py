@@ -11,7 +11,9 @@ from modelyard.tracking.registry import load_feature_model, load_scoring_model
 from modelyard.tracking.store import RunStore
 
 
-def scratch_workspace(spark: SparkSession, tables_dir: str, layer_format: str = "json") -> Workspace:
+def scratch_workspace(
+    spark: SparkSession, tables_dir: str, layer_format: str = "json"
+) -> Workspace:
     """An empty workspace in the shared folder, with the tables' runs and models as its history."""
     folder = scratch_folder(spark, "workspace").path
     return Workspace(spark, folder, FLOWERS, history=tables_dir, layer_format=layer_format)
@@ -19,7 +21,7 @@ def scratch_workspace(spark: SparkSession, tables_dir: str, layer_format: str =
 
 def tracked_runs(spark: SparkSession, tables_dir: str) -> RunStore:
     """The tables' runs and models, read-only."""
-    return RunStore(spark, history=tables_dir)
+    return RunStore(spark, history=tables_dir, default_inputs=FLOWERS.inputs)
 
 
 def specimens(spark: SparkSession, tables_dir: str) -> DataFrame:

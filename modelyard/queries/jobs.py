@@ -1,5 +1,7 @@
 """The project's batch jobs run end to end, each showing what it wrote."""
 
+from dataclasses import asdict
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,17 +74,14 @@ BUILD_FEATURES_JOB_SQL = f"SELECT class, {sql.INPUTS}, features FROM {sql.featur
 
 
 def train_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, test, track and save a classifier from the interim dataset; show its scores per class."""
+    """Train, test, track and save a classifier from the interim dataset; show scores per class."""
     run = train_from_features(_with_interim_layer(spark, tables_dir))
-    return run.label_scores.select(
-        F.col("label").alias("class"),
-        "n_train",
-        F.col("n_true").alias("n_test"),
-        "n_predicted",
-        "n_correct",
-        "f1",
-        F.lit(run.macro_f1).alias("macro_f1"),
-        F.lit(run.fit.n_iter).alias("n_iter"),
+    overall = {"macro_f1": run.macro_f1, "n_iter": run.fit.n_iter}
+    return local_table(
+        spark,
+        ({"class": score.label, **asdict(score), **overall} for score in run.label_scores),
+        "class string, n_train bigint, n_test bigint, n_predicted bigint, n_correct bigint, "
+        "f1 double, macro_f1 double, n_iter int",
     )
 
 
@@ -108,7 +107,8 @@ SCORE_FROM_RAW_JOB_SQL = f"SELECT {sql.INPUTS}, class, prediction FROM {sql.scor
 
 def build_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build all three layers from nothing, then ask again, which finds nothing to do."""
-    workspace, lines = scratch_workspace(spark, tables_dir), read_table(spark, tables_dir, "specimen_lines")
+    workspace = scratch_workspace(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "specimen_lines")
     for _ in range(2):
         outcomes = build_layers(workspace, lines, DEPLOYED_FEATURE_RUN, DEPLOYED_CLASSIFIER_RUN)
     return outcomes[-1].dataset.read()

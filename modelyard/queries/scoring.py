@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from modelyard.flowers import CHALLENGER_RUN, DEPLOYED_CLASSIFIER_RUN
 from modelyard.functions.periods import moment
+from modelyard.models import Classifier
 from modelyard.operators.features import apply_feature_model
 from modelyard.operators.scoring import model_function, predict_with_probabilities
 from modelyard.operators.traffic import monthly_load
@@ -57,12 +58,14 @@ MODEL_FUNCTION_SCORE_SQL = f"""
 class CautiousModel:
     """A model that exists only as Python code: it abstains unless one class clearly leads."""
 
-    def __init__(self, classifier, min_lead: float) -> None:
-        self.classifier, self.min_lead, self.n_features = classifier, min_lead, classifier.n_features
+    def __init__(self, classifier: Classifier, min_lead: float) -> None:
+        self.classifier, self.min_lead = classifier, min_lead
+        self.n_features = classifier.n_features
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         runner_up, best = np.sort(self.classifier.margins(features))[:, -2:].T
-        return np.where(best - runner_up >= self.min_lead, self.classifier.predict(features), "unsure")
+        is_clear = best - runner_up >= self.min_lead
+        return np.where(is_clear, self.classifier.predict(features), "unsure")
 
 
 def python_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def approx_request_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly prediction folders after a run in October, one at the year's end and a repeat of it."""
+    """Monthly prediction folders after a run in October, one at the year's end and a repeat."""
     workspace, rows = scratch_workspace(spark, tables_dir), specimens(spark, tables_dir)
     for visible in (rows.where(F.col("loaded_at") < moment(LAST_QUARTER)), rows, rows):
         table = score_new_rows(workspace, visible, DEPLOYED_CLASSIFIER_RUN)

@@ -42,7 +42,7 @@ def monomials(values: str, degree: int | str) -> str:
 
 
 def standardized(rows: str, fitted_on: str = "true") -> str:
-    """Add ``z``: the list ``x`` scaled by the mean and deviation of the rows that meet a condition."""
+    """Add ``z``: the list ``x`` scaled by the mean and deviation of the rows fitted on."""
     window = f"FILTER (WHERE {fitted_on}) OVER ()"
     scaled = (
         f"coalesce((x[{i}] - avg(x[{i}]) {window}) / nullif(stddev_samp(x[{i}]) {window}, 0), 0)"
@@ -116,8 +116,9 @@ FEATURE_ROWS = rf"""(
            {", ".join(f"TRY_CAST(doc ->> '{m}' AS DOUBLE) AS {m}" for m in MEASUREMENTS)},
            CASE doc ->> '$.features.type'
                WHEN '1' THEN stored
-               WHEN '0' THEN list_transform(range((doc ->> '$.features.size')::INT),
-                                            lambda i: coalesce(stored[list_position(indices, i)], 0))
+               WHEN '0' THEN list_transform(
+                   range((doc ->> '$.features.size')::INT),
+                   lambda i: coalesce(stored[list_position(indices, i)], 0))
            END AS features
     FROM (SELECT *, CASE WHEN json_valid(line) AND trim(line) LIKE '{{%' THEN line::JSON END AS doc,
                  (doc ->> '$.features.values[*]')::DOUBLE[] AS stored,

@@ -7,7 +7,12 @@ from modelyard.queries.inputs import scratch_workspace, tracked_runs
 from modelyard.sources.catalog import read_table
 from modelyard.tracking import reports
 from modelyard.tracking.artifacts import publish_artifacts
-from modelyard.tracking.imports import import_metrics, import_params, import_run_records, import_tags
+from modelyard.tracking.imports import (
+    import_metrics,
+    import_params,
+    import_run_records,
+    import_tags,
+)
 from modelyard.tracking.metrics import summarise_series
 
 
@@ -37,12 +42,13 @@ def _merged_entries(section: str) -> str:
                    FROM {_files_below(section)} GROUP BY ALL) USING (run_id, key)"""
 
 
-_RECORD_FILES = r"(SELECT * FROM store_files WHERE regexp_full_match(path, '[^/]*/[^/]*/meta\.yaml'))"
+_RECORD_FILES = r"""(
+    SELECT * FROM store_files WHERE regexp_full_match(path, '[^/]*/[^/]*/meta\.yaml'))"""
 _SOUND_RUNS = "(SELECT * FROM runs WHERE status = 3 AND lifecycle_stage = 'active')"
 
 
 def run_records_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The runs table after taking over the tracking folder's records, with what happened to each."""
+    """The runs table after taking over the tracking folder's records, with each run's action."""
     files = read_table(spark, tables_dir, "store_files")
     return import_run_records(scratch_workspace(spark, tables_dir).runs, files).table
 
@@ -70,7 +76,7 @@ RUN_RECORDS_UPSERT_SQL = f"""
 
 
 def run_params_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The parameter table after taking over the tracking folder's files; no logged value changes."""
+    """The parameter table after taking over the tracking folder's files; no value changes."""
     files = read_table(spark, tables_dir, "store_files")
     return import_params(scratch_workspace(spark, tables_dir).runs, files).table
 
@@ -98,7 +104,8 @@ RUN_METRICS_APPEND_SQL = rf"""
         SELECT run_id, key, regexp_extract_all(unnest(string_split(content, chr(10))), '\S+') AS f
         FROM {_files_below("metrics")}),
     points AS (
-        SELECT run_id, key, {_integer("f[1]", "BIGINT")} AS ts_ms, TRY_CAST(f[2] AS DOUBLE) AS value,
+        SELECT run_id, key, {_integer("f[1]", "BIGINT")} AS ts_ms,
+               TRY_CAST(f[2] AS DOUBLE) AS value,
                {_integer("f[3]", "BIGINT")} AS step
         FROM lines
         WHERE len(f) = 3 AND regexp_full_match(f[2], '{sql.DECIMAL}|nan|inf|-inf')
@@ -111,7 +118,8 @@ RUN_METRICS_APPEND_SQL = rf"""
 def publish_run_artifacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every run's staged model files to its artifact location; list what was written."""
     files = read_table(spark, tables_dir, "store_files")
-    return publish_artifacts(files, scratch_workspace(spark, tables_dir).object_store).published
+    workspace = scratch_workspace(spark, tables_dir)
+    return publish_artifacts(workspace.runs, files, workspace.object_store).published
 
 
 PUBLISH_RUN_ARTIFACTS_JOB_SQL = f"""
@@ -168,8 +176,8 @@ def best_runs_per_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BEST_RUNS_PER_EXPERIMENT_SQL = f"""
     SELECT experiment_id,
-           row_number() OVER (
-               PARTITION BY experiment_id ORDER BY value DESC, start_time DESC, run_id)::INT AS place,
+           row_number() OVER (PARTITION BY experiment_id
+                              ORDER BY value DESC, start_time DESC, run_id)::INT AS place,
            e.name AS experiment_name, run_id, value AS f1_score, artifact_uri
     FROM {_SOUND_RUNS} JOIN experiments e USING (experiment_id)
     JOIN {sql.LATEST_POINTS} USING (run_id)
@@ -194,7 +202,8 @@ HYPERPARAMETER_SUMMARY_SQL = f"""
            count(*) FILTER (WHERE isfinite(f1)) AS n_scored,
            avg(f1) FILTER (WHERE isfinite(f1)) AS mean_f1,
            max(f1) FILTER (WHERE isfinite(f1)) AS best_f1,
-           count(*) FILTER (WHERE isfinite(n_iter) AND isfinite(cap) AND n_iter >= cap) AS n_at_limit
+           count(*) FILTER (WHERE isfinite(n_iter) AND isfinite(cap) AND n_iter >= cap)
+               AS n_at_limit
     FROM (SELECT *, {sql.number("c")} AS strength, {sql.number("max_iter")} AS cap
           FROM tried WHERE c IS NOT NULL)
     GROUP BY ALL"""
@@ -242,7 +251,8 @@ RUN_RECORD_AUDIT_SQL = """
     UNION SELECT run_id, 'unknown_experiment' FROM runs ANTI JOIN experiments USING (experiment_id)
     UNION SELECT run_id, 'no_end_time' FROM runs WHERE status IN (3, 4, 5) AND end_time IS NULL
     UNION SELECT run_id, 'ends_before_start' FROM runs WHERE end_time < start_time
-    UNION SELECT run_id, 'missing_' || entry FROM required ANTI JOIN entries USING (run_id, entry)"""
+    UNION SELECT run_id, 'missing_' || entry
+          FROM required ANTI JOIN entries USING (run_id, entry)"""
 
 
 def resolve_model_locations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,10 @@ _PER_CLASS = "class string, n_rows bigint, intercept double, weights array<doubl
 
 def _per_class(classifier: Classifier, fit: Fit, **shared: object) -> list[dict]:
     columns = zip(classifier.classes, fit.class_rows, classifier.intercepts, classifier.weights)
-    return [dict(zip(("class", "n_rows", "intercept", "weights"), row), **shared) for row in columns]
+    return [
+        {"class": label, "n_rows": n_rows, "intercept": intercept, "weights": weights, **shared}
+        for label, n_rows, intercept, weights in columns
+    ]
 
 
 def classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,11 +53,12 @@ def regularization_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace, rows = scratch_workspace(spark, tables_dir), specimens(spark, tables_dir)
     runs = sweep_penalties(workspace, rows, DEPLOYED_FEATURE_RUN, (0.001, 0.01, 0.1, 1.0))
     records = [
-        record | {"n_nonzero": sum(weight != 0 for weight in record["weights"])}
+        record | {"param_c": c, "n_nonzero": sum(weight != 0 for weight in record["weights"])}
         for c, run in runs.items()
-        for record in _per_class(run.fit.classifier, run.fit, param_c=c, objective=run.fit.objective)
+        for record in _per_class(run.fit.classifier, run.fit, objective=run.fit.objective)
     ]
-    return local_table(spark, records, f"param_c double, {_PER_CLASS}, n_nonzero int, objective double")
+    columns = f"param_c double, {_PER_CLASS}, n_nonzero int, objective double"
+    return local_table(spark, records, columns)
 
 
 def degree_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +91,8 @@ def site_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace, rows = scratch_workspace(spark, tables_dir), specimens(spark, tables_dir)
     saved = train_group_classifiers(workspace, rows, "site_id", DEPLOYED_FEATURE_RUN)
     per_class = F.inline(F.arrays_zip("classes", "class_rows", "intercepts", "weights"))
-    return saved.select("site_id", per_class.alias("class", "n_rows", "intercept", "weights"), "objective")
+    named = per_class.alias("class", "n_rows", "intercept", "weights")
+    return saved.select("site_id", named, "objective")
 
 
 def site_classifier_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def site_classifier_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warm_start_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the deployed classifier on to convergence on current data, with the objective's path."""
+    """Train the deployed classifier to convergence on current data; show the objective's path."""
     workspace, rows = scratch_workspace(spark, tables_dir), specimens(spark, tables_dir)
     fit = continue_training(workspace, rows, DEPLOYED_CLASSIFIER_RUN).fit
     progress = {

@@ -1,11 +1,13 @@
 """What jobs need from the cluster: shared scratch space, caching and size-checked transfers."""
 
 import io
+import re
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,7 +40,7 @@ def _application_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ModelyardError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = Location(spark, shared) / _PROCESS_FOLDER
@@ -65,12 +67,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for costly per-row work.
 
     Large inputs have more splits than the cluster has cores and are never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
@@ -91,36 +97,27 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def settle(summary: DataFrame) -> DataFrame:
-    """Evaluate a summary once: into the plan if it proves small, else into the shared folder."""
-    small = _if_small(summary)
-    return materialize(summary) if small is None else small
-
-
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Evaluate one side of a join: broadcast if it proves small, else written for a shuffle join."""
-    small = _if_small(side)
-    return materialize(side) if small is None else F.broadcast(small)
+    """Evaluate one side of a join: broadcast if it proves small, else written for a shuffle."""
+    head = side.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return materialize(side)
+    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 
-def _if_small(rows: DataFrame) -> DataFrame | None:
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+@cache
+def parse_schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
 
 
-def arrow_table(records: Iterable[Mapping], schema: str | StructType) -> pa.Table:
+def arrow_table(records: Iterable[Mapping], ddl: str) -> pa.Table:
     """Records as an Arrow table with a Spark schema's types. Missing fields are null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return pa.Table.from_pylist(list(records), to_arrow_schema(struct))
+    return pa.Table.from_pylist(list(records), to_arrow_schema(parse_schema(ddl)))
 
 
-def local_table(
-    spark: SparkSession, records: Iterable[Mapping], schema: str | StructType
-) -> DataFrame:
+def local_table(spark: SparkSession, records: Iterable[Mapping], ddl: str) -> DataFrame:
     """A DataFrame of a few records, held in the plan so that it needs no Python worker."""
-    return spark.createDataFrame(arrow_table(records, schema), schema)
+    return spark.createDataFrame(arrow_table(records, ddl), parse_schema(ddl))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -1,15 +1,19 @@
 """Headerless CSV with a declared schema: permissive reading, and strict checking line by line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from modelyard.functions.numbers import is_finite, parse_double
-from modelyard.functions.text import column, is_blank
+from modelyard.functions.numbers import all_finite, parse_double
+from modelyard.functions.text import column, is_blank, quoted
+from modelyard.runtime import filter_in_place
 
 # Double quotes enclose a field, and stand for themselves when doubled.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN_NUMBER = r"-?\d{1,300}+(?:\.\d*+)?"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,64 +23,85 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     in its own column only, whatever the schema says about nulls.
     """
     fields = spark.read.schema(_as_text(schema)).options(**_DIALECT).csv(path)
-    return fields.select(*(_convert(column(f.name), f).alias(f.name) for f in schema))
+    return fields.select(*(_converted(field.name, field).alias(field.name) for field in schema))
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns to a batch or stream with a column ``line``, as ``read_csv`` would."""
-    split = _with_fields(lines.where(~is_blank("line")), schema)
-    return _with_values(split, schema).drop("_fields")
+    """Add the schema's columns to a batch or stream with a column ``line``, like ``read_csv``."""
+    return _with_fields(lines.where(~is_blank("line")), schema).drop(*_text_names(schema))
+
+
+def split_usable_lines(
+    lines: DataFrame, schema: StructType, inputs: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines whose inputs are all finite, and unparsed the others that aren't blank.
+
+    Nearly all lines hold plain numbers, which one pattern can tell, so finding the others costs a
+    fraction of a second parse.
+    """
+    fields = (_PLAIN_NUMBER if name in inputs else '[^,"]*+' for name in schema.names)
+    doubtful = lines.where(~F.col("line").rlike(rf"^{','.join(fields)}\z"))
+    usable = filter_in_place(parse_csv_lines(lines, schema), all_finite(inputs))
+    unusable = filter_in_place(parse_csv_lines(doubtful, schema), ~all_finite(inputs))
+    return usable, unusable.select(*map(column, lines.columns))
 
 
 def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Judge every line against the schema, enforcing its not-null flags.
+    """Check every line against the schema, enforcing its not-null flags.
 
     Adds the schema's columns and ``verdict`` (good, bad or ignored). Bad lines have a ``reason``:
     too_few_fields, too_many_fields, or the fault of the leftmost bad field, which ``column_name``
     names: empty, not_a_number, not_finite or wrong_type.
     """
-    without_quoted = F.regexp_replace("line", _QUOTED_FIELD, "")
-    n_fields = F.size(F.split(without_quoted, ","))
-    fault = F.coalesce(
-        _fault(F.when(n_fields < len(schema), "too_few_fields")),
-        _fault(F.when(n_fields > len(schema), "too_many_fields")),
-        *(_fault(_field_problem(field), field.name) for field in schema),
-    )
-    blank = is_blank("line")
-    verdict = F.when(blank, "ignored").when(F.col("_fault").isNull(), "good").otherwise("bad")
+    n_fields = F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ","))
+    faults = ", ".join(map(_fault_sql, _text_names(schema), schema))
+    reason = f"""
+        CASE WHEN _is_blank THEN NULL
+             WHEN _n_fields < {len(schema)} THEN 'too_few_fields'
+             WHEN _n_fields > {len(schema)} THEN 'too_many_fields'
+             ELSE coalesce({faults}) END"""
+    faulty_field = F.expr(f"int(array_position(array({faults}), reason)) - 1")
+    verdict = F.expr("if(_is_blank, 'ignored', if(reason IS NULL, 'good', 'bad'))")
     return (
-        _with_values(_with_fields(lines, schema), schema)
-        .withColumn("_fault", F.when(~blank, fault))
-        .select("*", verdict.alias("verdict"), "_fault.*")
-        .drop("_fields", "_fault")
+        _with_fields(lines, schema)
+        .withColumns({"_is_blank": is_blank("line"), "_n_fields": n_fields})
+        .withColumn("reason", F.expr(reason))
+        .withColumns({"column_name": F.get(F.lit(schema.names), faulty_field), "verdict": verdict})
+        .drop("_is_blank", "_n_fields", *_text_names(schema))
     )
 
 
-def _as_text(schema: StructType) -> StructType:
+def _as_text(schema: StructType) -> str:
     # Spark's own conversion takes "5d" or "0x1p3" for numbers, so fields are split as text first.
-    return StructType([StructField(field.name, StringType()) for field in schema])
-
+    return ", ".join(f"{quoted(name)} string" for name in schema.names)
 
-def _convert(text: Column, field: StructField) -> Column:
-    return parse_double(text) if field.dataType == DoubleType() else text.try_cast(field.dataType)
 
-
-def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    return lines.withColumn("_fields", F.from_csv("line", _as_text(schema).toDDL(), _DIALECT))
+def _text_names(schema: StructType) -> list[str]:
+    return [f"_text{position}" for position in range(len(schema))]
 
 
-def _with_values(split: DataFrame, schema: StructType) -> DataFrame:
-    return split.withColumns({f.name: _convert(F.col("_fields")[f.name], f) for f in schema})
+def _converted(text: str, field: StructField) -> Column:
+    if field.dataType == DoubleType():
+        return parse_double(text)
+    return column(text).try_cast(field.dataType)
 
 
-def _field_problem(field: StructField) -> Column:
-    text, value = F.col("_fields")[field.name], column(field.name)
-    problem = F.when(text.isNull(), None if field.nullable else "empty")
-    if field.dataType == DoubleType():
-        return problem.when(value.isNull(), "not_a_number").when(~is_finite(value), "not_finite")
-    return problem.when(value.isNull(), "wrong_type")
+def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add each field as text under its temporary name, and converted under its own."""
+    texts = _text_names(schema)
+    fields = F.from_csv("line", ", ".join(f"{name} string" for name in texts), _DIALECT)
+    return (
+        lines.withColumn("_fields", fields)
+        .select(*map(column, lines.columns), "_fields.*")
+        .withColumns({field.name: _converted(text, field) for text, field in zip(texts, schema)})
+    )
 
 
-def _fault(reason: Column, column_name: str | None = None) -> Column:
-    named = F.lit(column_name).cast("string").alias("column_name")
-    return F.when(reason.isNotNull(), F.struct(reason.alias("reason"), named))
+def _fault_sql(text: str, field: StructField) -> str:
+    value, if_empty = quoted(field.name), "NULL" if field.nullable else "'empty'"
+    if field.dataType != DoubleType():
+        return f"if({text} IS NULL, {if_empty}, if({value} IS NULL, 'wrong_type', NULL))"
+    return f"""
+        CASE WHEN {text} IS NULL THEN {if_empty}
+             WHEN {value} IS NULL THEN 'not_a_number'
+             WHEN abs({value}) >= double('inf') THEN 'not_finite' END"""

@@ -54,10 +54,7 @@ class Dataset:
         self.schema_file.write_bytes(schema.json().encode())
 
     def read(self) -> DataFrame:
-        """Read the rows with the stored schema.
-
-        CSV files come from outside and need no completion marker; other formats do.
-        """
+        """Read the rows with the stored schema."""
         schema = self.load_schema()
         if self.format == "csv":
             return read_csv(self.root.spark, self.folder.path, schema)
@@ -90,7 +87,8 @@ class Dataset:
             raise DatasetExistsError(f"dataset {self.name} already exists at {self.folder}")
 
     def _require_complete(self) -> None:
-        if not self.is_complete():
+        # CSV files come from outside and have no marker.
+        if self.format != "csv" and not self.is_complete():
             raise MissingDatasetError(f"dataset {self.name} has no {COMPLETION_MARKER} marker")
 
     def _write(self, rows: DataFrame, file_format: str, schema: StructType) -> None:

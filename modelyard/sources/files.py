@@ -76,6 +76,14 @@ class Location:
         draft.write_bytes(content)
         draft.move_to(self)
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file or folder tree, even to another file system, to a path that is new."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        source, destination = (self._fs, self._hadoop_path), (target._fs, target._hadoop_path)
+        copy(*source, *destination, False, self._fs.getConf())
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
         if target.exists():

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from modelyard.functions.text import column, is_blank
+from modelyard.functions.text import column, is_blank, quoted
 from modelyard.functions.vectors import has_only_finite, stored_vector_values
 from modelyard.sources.datasets import Dataset
 
@@ -29,16 +29,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         StructType([StructField("row", stored), StructField("end", BooleanType())]),
         {"allowSingleQuotes": "false"},
     )
-    row = F.col("_row")
-    values = {
-        name: stored_vector_values(row[name]) if name in vectors else row[name]
-        for name in schema.names
-    }
     return (
         lines.withColumn("_envelope", envelope)
-        .withColumn("_row", F.when(F.col("_envelope.end"), F.col("_envelope.row")))
-        .withColumns({**values, "is_object": row.isNotNull()})
-        .drop("_envelope", "_row")
+        .selectExpr("*", "if(_envelope.end, _envelope.row, NULL) AS _row")
+        .selectExpr(*map(quoted, lines.columns), "_row.*", "_row IS NOT NULL AS is_object")
+        .withColumns({name: stored_vector_values(name) for name in vectors})
     )
 
 

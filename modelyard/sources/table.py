@@ -72,7 +72,7 @@ class Table:
         self._commit(rows, progress, keep=lambda old, written: False)
 
     def replace_partitions(self, rows: DataFrame, **progress) -> None:
-        """Replace the partitions that ``rows`` occur in, and leave the others' files as they are."""
+        """Replace the partitions that ``rows`` occur in, and leave the others' files alone."""
         self._commit(rows, progress, keep=lambda old, written: old not in written)
 
     def _commit(self, rows: DataFrame, progress: dict, keep: Callable[[str, set], bool]) -> None:

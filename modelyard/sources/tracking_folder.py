@@ -4,6 +4,8 @@ A run's files lie under ``EXPERIMENT/RUN/``: its record in ``meta.yaml``, one fi
 ``params/``, ``tags/`` and ``metrics/``, and model files waiting for upload below ``staged/``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,14 @@ from modelyard.functions.text import is_blank
 
 RECORD_FILE = "meta.yaml"
 
-# The fields of a run record that the runs table keeps, and their types.
-RECORD_FIELDS = {
+# The fields of experiment and run records that the tracking tables keep, and their types.
+EXPERIMENT_FIELDS = {
+    "experiment_id": "string",
+    "name": "string",
+    "artifact_location": "string",
+    "lifecycle_stage": "string",
+}
+RUN_FIELDS = {
     "run_id": "string",
     "experiment_id": "string",
     "status": "int",
@@ -43,24 +51,20 @@ def files_below(files: DataFrame, section: str) -> DataFrame:
 
 
 def run_records(files: DataFrame) -> DataFrame:
-    """Every record file with run_folder, its typed fields and ``is_whole``.
+    """Every run's record file with run_folder, its typed fields and ``is_whole``.
 
-    A field that is absent or unparsable is null, which only the optional ones may be in a whole record.
+    An absent or unparsable field is null, which in a whole record only the optional ones may be.
     """
-    path = F.col("path")
-    records = files.where(path.endswith(RECORD_FILE) & (F.get(F.split(path, "/", 3), 2) == RECORD_FILE))
-    required = [name for name in RECORD_FIELDS if name not in _OPTIONAL_FIELDS]
-    return (
-        records.withColumns({name: _first_value(name) for name in RECORD_FIELDS})
-        .withColumns({name: _unquoted(F.col(name)) for name in RECORD_FIELDS})
-        .withColumns({n: parse_integer(n, t) for n, t in RECORD_FIELDS.items() if t != "string"})
-        .withColumn("is_whole", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required)))
-        .withColumn("run_folder", _run_folder())
-    )
+    return _records(files, RUN_FIELDS, depth=2).withColumn("run_folder", _run_folder())
+
+
+def experiment_records(files: DataFrame) -> DataFrame:
+    """Every file ``EXPERIMENT/meta.yaml`` with its fields and ``is_whole``."""
+    return _records(files, EXPERIMENT_FIELDS, depth=1)
 
 
 def metric_lines(files: DataFrame) -> DataFrame:
-    """Every line of a metric file that isn't blank: path, line, the point's columns and ``is_good``."""
+    """Every metric line that isn't blank: path, line, the point's columns and ``is_good``."""
     fields = F.col("fields")
     point = {
         "ts_ms": fields[0].try_cast("bigint"),
@@ -83,12 +87,24 @@ def _run_folder() -> Column:
     return F.substring_index("path", "/", 2)
 
 
+def _records(files: DataFrame, fields: Mapping[str, str], depth: int) -> DataFrame:
+    path = F.col("path")
+    rest_of_path = F.get(F.split(path, "/", depth + 1), depth)
+    integers = {name: kind for name, kind in fields.items() if kind != "string"}
+    required = [f"{name} IS NOT NULL" for name in fields if name not in _OPTIONAL_FIELDS]
+    return (
+        files.where(path.endswith(RECORD_FILE) & (rest_of_path == RECORD_FILE))
+        .withColumns({name: _first_value(name) for name in fields})
+        .withColumns({name: _unquoted(name) for name in fields})
+        .withColumns({name: parse_integer(name, kind) for name, kind in integers.items()})
+        .withColumn("is_whole", F.expr(" AND ".join(required)))
+    )
+
+
 def _first_value(field: str) -> Column:
-    values = F.regexp_extract_all("content", F.lit(rf"(?md)^{field}: (.*?)\r?$"), 1)
-    return F.get(values, 0)
+    return F.expr(rf"get(regexp_extract_all(content, r'(?md)^{field}: (.*?)\r?$', 1), 0)")
 
 
-def _unquoted(text: Column) -> Column:
-    is_quoted = text.like("'%'")
-    inner = F.substring(text, F.lit(2), F.length(text) - 2)
-    return F.when(is_quoted, inner).when(text != "null", text)
+def _unquoted(name: str) -> Column:
+    inner = f"substring({name}, 2, length({name}) - 2)"
+    return F.expr(rf"if({name} LIKE '\'%\'', {inner}, nullif({name}, 'null'))")

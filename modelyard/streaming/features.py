@@ -4,12 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from modelyard.functions.numbers import all_finite
 from modelyard.operators.moments import profile_columns
 from modelyard.plans.feature_jobs import feature_rows
 from modelyard.plans.workspace import Workspace
-from modelyard.runtime import filter_in_place
-from modelyard.sources.csv_lines import parse_csv_lines
+from modelyard.sources.csv_lines import split_usable_lines
 from modelyard.streaming.jobs import StreamJob, into_datasets, into_table
 from modelyard.tracking.registry import load_feature_model
 
@@ -22,11 +20,12 @@ def continuous_features(
     ``keep`` names columns of the stream to carry along. Unusable lines go to ``unusable_lines``.
     """
     project, model = workspace.project, load_feature_model(workspace.runs, run_id)
-    parsed, is_usable = parse_csv_lines(lines, project.raw_schema), all_finite(project.inputs)
-    features = feature_rows(filter_in_place(parsed, is_usable), model, [*keep, project.label])
-    unusable = filter_in_place(parsed, ~is_usable).select(*lines.columns)
+    usable, unusable = split_usable_lines(lines, project.raw_schema, project.inputs)
     return into_datasets(
-        {workspace.interim(model.degree): features, workspace.stream_output("unusable_lines"): unusable}
+        {
+            workspace.interim(model.degree): feature_rows(usable, model, [*keep, project.label]),
+            workspace.stream_output("unusable_lines"): unusable,
+        }
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from modelyard.runtime import core_count
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.files import Location
 from modelyard.sources.table import Table
@@ -30,11 +31,11 @@ class StreamJob:
     @contextmanager
     def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
         """Keep the job running for a block, by default taking each batch as soon as it can."""
-        queries = []
+        queries, trigger = [], trigger or {"processingTime": "0 seconds"}
         try:
             with _stream_defaults(self.spark):
                 for writer in self.writers:
-                    queries.append(writer.trigger(**trigger or {"processingTime": "0 seconds"}).start())
+                    queries.append(writer.trigger(**trigger).start())
             yield queries
         finally:
             for query in queries:
@@ -47,6 +48,13 @@ class StreamJob:
                 query.awaitTermination()
         return self.read()
 
+    def serve(self) -> DataFrame:
+        """Process rows as they arrive until one of the job's streams is stopped or fails."""
+        with self.running() as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                pass
+        return self.read()
+
 
 def into_datasets(outputs: Mapping[Dataset, DataFrame]) -> StreamJob:
     """A job that appends each stream to its dataset exactly once. The first is the main output."""
@@ -95,7 +103,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Stateful shuffles aren't resized at run time, and every partition commits its own store.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(core_count(spark)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -4,6 +4,7 @@ The two jobs meet only in the deployments table: one commits which run is in ser
 looks that up before each batch. Either can stop and resume without the other noticing.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.text import column
 from modelyard.models import ScoringModel
-from modelyard.operators.evaluation import confusion_by_model, overall_scores
+from modelyard.operators.evaluation import score_models
 from modelyard.operators.newton import Settings
 from modelyard.operators.requests import answer_requests, failed_requests
-from modelyard.operators.splits import TEST, TRAIN, Holdout, stable_side
+from modelyard.operators.splits import TEST, TRAIN, Holdout, sides, stable_side
 from modelyard.operators.training import Goal, train_classifier
 from modelyard.plans.feature_jobs import train_features
-from modelyard.plans.training_jobs import log_settings
+from modelyard.plans.training_jobs import run_params
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.runtime import local_table
@@ -75,13 +76,15 @@ def continuous_retraining(
     kept = map(column, (project.key, project.label, *project.inputs))
 
     def consider(batch: DataFrame, batch_id: int) -> None:
-        append_once(examples, batch, batch_id)
+        sizes = Counter(examples.latest().progress.get("sizes"))
+        if not is_committed(examples, batch_id):
+            sizes.update(dict(batch.groupBy("split").count().collect()))
+            examples.append(batch, batch_id=batch_id, sizes=dict(sizes))
         if is_committed(decisions, batch_id):
             return
-        sizes = dict(examples.read().groupBy("split").count().collect())
         last_size = decisions.latest().progress.get("n_train", 0)
-        has_grown = sizes.get(TRAIN, 0) >= max(1, policy.min_growth * last_size)
-        if has_grown and sizes.get(TEST, 0) >= max(1, policy.min_test_rows):
+        has_grown = sizes[TRAIN] >= max(1, policy.min_growth * last_size)
+        if has_grown and sizes[TEST] >= max(1, policy.min_test_rows):
             incumbent = deployed_run(workspace, initial_run_id)
             decision = _challenge(workspace, examples.read(), incumbent, policy)
             decision["generation"] = decisions.latest().version + 1
@@ -111,7 +114,7 @@ def swapping_scoring(workspace: Workspace, requests: DataFrame, initial_run_id:
 
 
 def service_history(workspace: Workspace, initial_run_id: str) -> DataFrame:
-    """The initial model as generation 0 and every retrained one, with the traffic that it answered."""
+    """The initial model as generation 0 and every retrained one, with the traffic it answered."""
     initial = {"generation": 0, "run_id": initial_run_id, "is_promoted": True}
     models = local_table(workspace.spark, [initial], _DECISION_SCHEMA)
     if deployments(workspace).exists():
@@ -120,7 +123,7 @@ def service_history(workspace: Workspace, initial_run_id: str) -> DataFrame:
         workspace.table("answers")
         .read()
         .groupBy(F.col("model_run_id").alias("run_id"))
-        .agg(F.count_if(F.col("position") == 0).alias("n_requests"), F.count("*").alias("n_answers"))
+        .agg(F.expr("count_if(position = 0) AS n_requests"), F.expr("count(*) AS n_answers"))
     )
     return models.join(traffic, "run_id", "left").fillna(0, ["n_requests", "n_answers"])
 
@@ -129,20 +132,14 @@ def _challenge(
     workspace: Workspace, examples: DataFrame, incumbent: str, policy: RetrainingPolicy
 ) -> dict:
     project, store = workspace.project, workspace.runs
-    train, test = (examples.where(F.col("split") == side) for side in (TRAIN, TEST))
+    train, test = sides(examples)
     feature_run_id = train_features(workspace, degree=policy.degree, rows=train)
     goal = Goal(load_feature_model(store, feature_run_id), policy.settings)
-    with start_run(store, project.classifier_experiment) as run:
-        log_settings(run, policy.settings)
+    with start_run(store, project.classifier_experiment, run_params(policy.settings)) as run:
         fit = train_classifier(train, project.inputs, project.label, goal)
         run.save_classifier(fit.classifier, feature_run_id)
-        rivals = {
-            run.run_id: ScoringModel(goal.features, fit.classifier),
-            incumbent: load_scoring_model(store, incumbent),
-        }
-        confusion = confusion_by_model(test, rivals, project.label)
-        scores = {row.model: row for row in overall_scores(confusion, ["model"]).collect()}
-        new, old = scores[run.run_id], scores[incumbent]
+        rivals = [ScoringModel(goal.features, fit.classifier), load_scoring_model(store, incumbent)]
+        new, old = score_models(test, rivals, project.label)
         run.log_metrics({"f1_score": new.macro_f1, "n_iter_": fit.n_iter})
     return {
         "run_id": run.run_id,

@@ -41,9 +41,10 @@ def online_scoring(workspace: Workspace, requests: DataFrame, run_id: str) -> St
 
 def request_rejects(workspace: Workspace, requests: DataFrame) -> StreamJob:
     """Record each invalid request once, with its input and what is wrong with it."""
-    # Copies are equal, so validating first gives the same rows and keeps valid ids out of the state.
+    # Copies are equal, so validating first gives the same rows and keeps valid ids out of state.
     failures = failed_requests(requests, len(workspace.project.inputs))
-    return into_datasets({workspace.stream_output("rejects"): first_deliveries(failures, "request_id")})
+    output = workspace.stream_output("rejects")
+    return into_datasets({output: first_deliveries(failures, "request_id")})
 
 
 def routed_scoring(
@@ -85,5 +86,6 @@ def timed_scoring(
         )
         append_once(timings, waits, batch_id)
 
-    stamped = requests.select("request_id", "input_data", F.unix_micros(arrived_at).alias("arrived_us"))
+    arrived_us = F.unix_micros(arrived_at).alias("arrived_us")
+    stamped = requests.select("request_id", "input_data", arrived_us)
     return into_table(stamped, timings, "append", answer)

@@ -1,25 +1,20 @@
-"""Publishing staged model files to their runs' artifact locations."""
+"""Finding a run's files, and publishing staged ones to their runs' artifact locations."""
 
-import posixpath
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.text import without_trailing_slashes
-from modelyard.runtime import materialize, ship_package
+from modelyard.sources.file_tree import write_files
 from modelyard.sources.files import Location
 from modelyard.sources.tracking_folder import files_below, run_records
+from modelyard.tracking.runs import get_info
+from modelyard.tracking.store import RunStore
 
-_DESTINATION = r"^s3://([^/]+)/(.*)$"
-_MANIFEST_SCHEMA = "path string, run_id string, bucket string, object_key string, n_bytes bigint"
+RUN_SCHEME = "runs:/"
 
-# Key segments that an object store takes literally but a file system would follow or drop.
-_ESCAPED_SEGMENTS = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
+_DESTINATION = r"^s3://([^/]+)/(.*)$"
 
 
 @dataclass(frozen=True)
@@ -30,50 +25,37 @@ class Publication:
     skipped_runs: DataFrame
 
 
-def publish_artifacts(files: DataFrame, object_store: Location) -> Publication:
+def find_artifact(store: RunStore, uri: str) -> Location:
+    """Where the files behind ``runs:/RUN_ID/PATH``, or behind an ordinary address, are."""
+    if not uri.startswith(RUN_SCHEME):
+        return store.locate(uri)
+    run_id, _, path = uri.removeprefix(RUN_SCHEME).partition("/")
+    return store.locate(get_info(store, run_id)["artifact_uri"]) / path
+
+
+def publish_artifacts(store: RunStore, files: DataFrame, object_store: Location) -> Publication:
     """Copy every staged file to ``object_store/BUCKET/KEY``, keeping its folders and name.
 
-    The destination is the ``s3://BUCKET/PREFIX`` of the run's record. Executors write the files,
-    spread by destination rather than by run. A retried task writes the same bytes again, and if two
-    files claim one key, the greater path wins every time.
+    The destination is the ``s3://BUCKET/PREFIX`` of the run's record; runs without one are reported
+    in the store's quarantine. Executors write the files, spread by destination rather than by run.
+    If two files claim one key, the greater path wins.
     """
-    spark = files.sparkSession
-    ship_package(spark)
     uri = F.col("artifact_uri")
     destinations = run_records(files).select(
         "run_folder",
         uri,
-        F.nullif(F.regexp_extract(uri, _DESTINATION, 1), F.lit("")).alias("bucket"),
+        F.regexp_extract(uri, _DESTINATION, 1).alias("bucket"),
         without_trailing_slashes(F.regexp_extract(uri, _DESTINATION, 2)).alias("prefix"),
     )
     staged = files_below(files, "staged").join(destinations, "run_folder", "left")
-    manifest = (
-        staged.where(F.col("bucket").isNotNull())
-        .withColumn("object_key", F.concat_ws("/", "prefix", "key"))
-        .select("path", "run_id", "bucket", "object_key", F.col("content").cast("binary"))
-        .repartition(spark.sparkContext.defaultParallelism, "bucket", "object_key")
-        .sortWithinPartitions("bucket", "object_key", "path")
-        .mapInArrow(partial(_write_objects, object_store.uri), _MANIFEST_SCHEMA)
+    objects = (
+        staged.where("bucket != ''")
+        .selectExpr("path", "run_id", "bucket", "concat(prefix, '/', key) AS object_key", "content")
+        .selectExpr("*", "concat(bucket, '/', object_key) AS target")
     )
     skipped = (
-        staged.where(F.col("bucket").isNull())
+        staged.where("coalesce(bucket, '') = ''")
         .groupBy("run_id", "artifact_uri")
         .agg(F.count("*").alias("n_files"))
     )
-    return Publication(materialize(manifest), materialize(skipped))
-
-
-def _write_objects(store_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(store_uri)
-    last_folder = None
-    for batch in batches:
-        sizes = []
-        for bucket, key, content in zip(batch["bucket"], batch["object_key"], batch["content"]):
-            segments = f"{bucket}/{key}".split("/")
-            target = posixpath.join(root, *(_ESCAPED_SEGMENTS.get(part, part) for part in segments))
-            if (folder := posixpath.dirname(target)) != last_folder:
-                file_system.create_dir(last_folder := folder)
-            with file_system.open_output_stream(target, compression=None) as stream:
-                stream.write(content.as_buffer())
-                sizes.append(stream.tell())
-        yield batch.drop_columns("content").append_column("n_bytes", pa.array(sizes, pa.int64()))
+    return Publication(write_files(objects, object_store), store.quarantine("artifacts", skipped))

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.tracking.store import ACTIVE, DELETED, RunStore
@@ -25,11 +26,11 @@ def choose_experiment(store: RunStore, name: str) -> Experiment:
     that loses the race for an id looks again instead of storing a name or id twice.
     """
     while True:
-        known, last_id = _look_up(store, name)
-        if known:
-            outcome = "refused" if known["lifecycle_stage"] == DELETED else "found"
-            return Experiment(**known, outcome=outcome)
-        new_id = str(last_id + 1)
+        experiments = store.table("experiments")
+        if known := experiments.where(F.col("name") == name).first():
+            outcome = "refused" if known.lifecycle_stage == DELETED else "found"
+            return Experiment(**known.asDict(), outcome=outcome)
+        new_id = str(_largest_id(experiments) + 1)
         location = store.path(f"artifacts/{new_id}").path
         experiment = Experiment(new_id, name, location, ACTIVE, "created")
         try:
@@ -39,13 +40,9 @@ def choose_experiment(store: RunStore, name: str) -> Experiment:
         return experiment
 
 
-def _look_up(store: RunStore, name: str) -> tuple[dict | None, int]:
-    experiments = store.table("experiments")
+def _largest_id(experiments: DataFrame) -> int:
     # Ids may be longer than any number type, so digits compare by length and then as text.
     digits = F.ltrim("experiment_id", F.lit("0"))
-    number = F.struct(F.length(digits), digits.alias("digits"))
-    known, last = experiments.agg(
-        F.max(F.when(F.col("name") == name, F.struct(*experiments.columns))),
-        F.max(F.when(F.col("experiment_id").rlike(r"^[0-9]+\z"), number)),
-    ).first()
-    return known and known.asDict(), int(last.digits or 0) if last else -1
+    numbered = experiments.where(F.col("experiment_id").rlike(r"^[0-9]+\z"))
+    last = numbered.orderBy(F.length(digits).desc(), digits.desc()).first()
+    return int(last.experiment_id) if last else -1

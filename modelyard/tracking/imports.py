@@ -4,14 +4,20 @@ Each import commits one new version of a table, so a stop midway leaves the old
 importing the same files again changes nothing. What can't be taken over is kept in a quarantine.
 """
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.runtime import filter_in_place
-from modelyard.sources.tracking_folder import RECORD_FIELDS, files_below, metric_lines, run_records
+from modelyard.sources.tracking_folder import (
+    EXPERIMENT_FIELDS,
+    RUN_FIELDS,
+    experiment_records,
+    files_below,
+    metric_lines,
+    run_records,
+)
 from modelyard.tracking.metrics import POINT_COLUMNS
 from modelyard.tracking.store import RunStore
 
@@ -24,13 +30,42 @@ class Import:
     quarantined: DataFrame
 
 
+def import_everything(store: RunStore, files: DataFrame) -> dict[str, Import]:
+    """Merge all that a tracking folder holds; give each table's outcome under its name."""
+    return {
+        "experiments": import_experiments(store, files),
+        "runs": import_run_records(store, files),
+        "run_params": import_params(store, files),
+        "run_tags": import_tags(store, files),
+        "run_metrics": import_metrics(store, files),
+    }
+
+
+def import_experiments(store: RunStore, files: DataFrame) -> Import:
+    """Add the experiments whose id and name are both new, so that neither is ever stored twice.
+
+    Known experiments never change. Records that aren't whole or clash with another are quarantined.
+    """
+    keys, known = ["experiment_id", "name"], store.table("experiments").distinct()
+    offered = experiment_records(files).join(known, keys, "left_anti")
+    uses = (F.count("*").over(Window.partitionBy(key)) for key in keys)
+    judged = (
+        known.unionByName(offered.where("is_whole"), allowMissingColumns=True)
+        .withColumn("is_refused", F.col("path").isNotNull() & (F.greatest(*uses) > 1))
+        .unionByName(offered.where("NOT is_whole").withColumn("is_refused", F.lit(True)))
+    )
+    merged = judged.where("NOT is_refused").select(*EXPERIMENT_FIELDS)
+    refused = judged.where("is_refused").select("path", "content")
+    return _replace(store, "experiments", merged, refused)
+
+
 def import_run_records(store: RunStore, files: DataFrame) -> Import:
     """Upsert whole run records by run_id; ``action`` is inserted, updated or unchanged.
 
     A record replaces all of a run's columns. Of several records of one run, the greatest path wins.
     """
     records = run_records(files)
-    fields = F.struct(*(name for name in RECORD_FIELDS if name != "run_id"))
+    fields = F.struct(*(name for name in RUN_FIELDS if name != "run_id"))
     whole = filter_in_place(records, F.col("is_whole"))
     incoming = whole.groupBy("run_id").agg(F.max_by(fields, "path").alias("new"))
     old, new = F.col("old"), F.col("new")
@@ -73,7 +108,7 @@ def import_metrics(store: RunStore, files: DataFrame) -> Import:
     points = known.union(incoming).groupBy(*POINT_COLUMNS).agg(F.min("added_in").alias("added_in"))
     is_new = F.col("added_in") == version
     bad = filter_in_place(lines, ~F.col("is_good")).select("path", "line")
-    quarantined = _quarantine(store, "run_metrics", bad)
+    quarantined = store.quarantine("run_metrics", bad)
     table.append(points if version == 1 else points.where(is_new))
     return Import(table.read().select(*POINT_COLUMNS, is_new.alias("is_new")), quarantined)
 
@@ -82,7 +117,8 @@ def _import_entries(store: RunStore, files: DataFrame, section: str) -> Import:
     name = f"run_{section}"
     offered = files_below(files, section).select("run_id", "key", "path", "content")
     stored, filed = F.col("stored"), F.col("filed")
-    outcome = F.when(stored.isNull(), "inserted").when(stored != filed, "conflict").otherwise("kept")
+    differs = stored != filed
+    outcome = F.when(stored.isNull(), "inserted").when(differs, "conflict").otherwise("kept")
     merged = (
         store.table(name)
         .unionByName(offered, allowMissingColumns=True)
@@ -93,22 +129,16 @@ def _import_entries(store: RunStore, files: DataFrame, section: str) -> Import:
             "key",
             F.coalesce(stored, filed).alias("value"),
             outcome.alias("outcome"),
-            F.when(stored != filed, filed).alias("refused_value"),
+            F.when(differs, filed).alias("refused_value"),
         )
     )
     store.imported(name).replace(merged)
     written = store.imported(name).read()
     refused = written.where(F.col("outcome") == "conflict").drop("outcome")
-    return Import(written.drop("refused_value"), _quarantine(store, name, refused))
+    return Import(written.drop("refused_value"), store.quarantine(name, refused))
 
 
 def _replace(store: RunStore, name: str, merged: DataFrame, refused: DataFrame) -> Import:
-    quarantined = _quarantine(store, name, refused)
+    quarantined = store.quarantine(name, refused)
     store.imported(name).replace(merged)
     return Import(store.imported(name).read(), quarantined)
-
-
-def _quarantine(store: RunStore, name: str, rows: DataFrame) -> DataFrame:
-    path = store.path(f"quarantine/{name}/{uuid.uuid4().hex}").path
-    rows.write.parquet(path)
-    return store.spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,6 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from modelyard.errors import UnknownRunError
-from modelyard.flowers import MEASUREMENTS
 from modelyard.models import Classifier, FeatureModel, ScoringModel
 from modelyard.runtime import collect_at_most
 from modelyard.tracking.store import RunStore
@@ -16,7 +15,7 @@ MAX_LOADED_MODELS = 10_000
 
 
 def load_feature_model(store: RunStore, run_id: str) -> FeatureModel:
-    return _feature_model(_saved(store, "feature_models", [run_id])[run_id])
+    return _feature_model(store, _saved(store, "feature_models", [run_id])[run_id])
 
 
 def load_classifier(store: RunStore, run_id: str) -> Classifier:
@@ -41,9 +40,10 @@ def load_scoring_models(
     feature_runs = {run_id: row.feature_run_id for run_id, row in classifiers.items()}
     if run_ids is not None and None in feature_runs.values():
         raise UnknownRunError(f"not all of the classifiers {sorted(run_ids)} name a feature model")
-    features = _saved(store, "feature_models", set(feature_runs.values()) - {None})
+    rows = _saved(store, "feature_models", set(feature_runs.values()) - {None})
+    features = {run_id: _feature_model(store, row) for run_id, row in rows.items()}
     return {
-        run_id: ScoringModel(_feature_model(features[feature_run]), _classifier(classifiers[run_id]))
+        run_id: ScoringModel(features[feature_run], _classifier(classifiers[run_id]))
         for run_id, feature_run in sorted(feature_runs.items())
         if feature_run is not None
     }
@@ -59,9 +59,8 @@ def _saved(store: RunStore, table: str, run_ids: Collection[str] | None) -> dict
     return saved
 
 
-def _feature_model(row: Row) -> FeatureModel:
-    # Older rows don't name their inputs; all of those were fitted on the flower measurements.
-    inputs = tuple(row.inputs or MEASUREMENTS)
+def _feature_model(store: RunStore, row: Row) -> FeatureModel:
+    inputs = tuple(row.inputs or store.default_inputs)
     return FeatureModel(inputs, row.degree, tuple(row.means), tuple(row.stds), row.n_rows)
 
 

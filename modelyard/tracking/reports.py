@@ -63,16 +63,17 @@ def run_overview(store: RunStore) -> DataFrame:
 def best_runs(store: RunStore, metric: str = "f1_score", top: int = 3) -> DataFrame:
     """The best finished runs of each active experiment by a metric's latest value, as ``score``.
 
-    A run whose latest value isn't finite drops out. Ties go to the later start, then the smaller id.
+    Runs whose latest value isn't finite drop out. Ties go to the later start, then the smaller id.
     """
     experiments = _experiment_names(store, F.col("lifecycle_stage") == ACTIVE)
     scores = latest_values(store.table("run_metrics"), {"score": metric}).where(is_finite("score"))
     order = (F.desc("score"), F.desc("start_time"), "run_id")
+    ranking = Window.partitionBy("experiment_id").orderBy(*order)
     return (
         store.table("runs")
         .where(_is_sound())
         .join(scores, "run_id")
-        .withColumn("place", F.row_number().over(Window.partitionBy("experiment_id").orderBy(*order)))
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
         .join(experiments, "experiment_id")
         .select("experiment_id", "place", "experiment_name", "run_id", "score", "artifact_uri")
@@ -210,7 +211,8 @@ def _required_entries_logged(store: RunStore) -> DataFrame:
             for bit, (_, required_kind, key) in enumerate(REQUIRED_ENTRIES)
             if required_kind == kind
         )
-        return store.table(f"run_{kind}s").select("run_id", F.coalesce(*matches, F.lit(0)).alias("bit"))
+        bit = F.coalesce(*matches, F.lit(0)).alias("bit")
+        return store.table(f"run_{kind}s").select("run_id", bit)
 
     entries = reduce(DataFrame.union, map(bits, ("param", "metric", "tag")))
     return entries.groupBy("run_id").agg(F.bit_or("bit").alias("logged"))

@@ -4,9 +4,9 @@ import json
 import sys
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from modelyard.errors import DeletedExperimentError, ParameterConflictError, UnknownRunError
 from modelyard.models import Classifier, FeatureModel, ScoringModel
 from modelyard.runtime import collect_at_most
-from modelyard.tracking.experiments import Experiment, choose_experiment
+from modelyard.sources.files import Location
+from modelyard.tracking.experiments import choose_experiment
 from modelyard.tracking.metrics import latest_points
 from modelyard.tracking.store import ACTIVE, RunStore
 
@@ -47,19 +48,19 @@ class Run:
     store: RunStore
     run_id: str
     artifact_uri: str
-    _params: dict[str, str] = field(default_factory=dict, repr=False)
+    params: dict[str, str]
 
     def log_params(self, params: Mapping[str, object]) -> None:
         """Log settings as text. A key may be logged again only with the same value."""
-        texts = {key: str(value) for key, value in params.items()}
+        texts = _as_text(params)
         for key, text in texts.items():
-            if self._params.get(key, text) != text:
-                raise ParameterConflictError(f"{key} is already {self._params[key]!r}, not {text!r}")
-        self._log("run_params", ({"key": key, "value": text} for key, text in texts.items()))
-        self._params.update(texts)
+            if self.params.get(key, text) != text:
+                raise ParameterConflictError(f"{key} is already {self.params[key]!r}, not {text!r}")
+        self.store.log("run_params", _entries(self, texts))
+        self.params.update(texts)
 
     def log_tags(self, tags: Mapping[str, str]) -> None:
-        self._log("run_tags", ({"key": key, "value": text} for key, text in tags.items()))
+        self.store.log("run_tags", _entries(self, tags))
 
     def log_metrics(self, metrics: Mapping[str, float], step: int = 0) -> None:
         self._log_points((key, value, step) for key, value in metrics.items())
@@ -68,6 +69,14 @@ class Run:
         """Log one metric at steps 0, 1, 2 and so on."""
         self._log_points((key, value, step) for step, value in enumerate(values))
 
+    def artifact(self, path: str) -> Location:
+        """A path below the run's artifact location."""
+        return self.store.locate(self.artifact_uri) / path
+
+    def log_artifacts(self, source: str, path: str) -> None:
+        """Copy a file or folder tree, empty files included, to a new ``path`` of this run."""
+        Location(self.store.spark, source).copy_to(self.artifact(path))
+
     def save_feature_model(self, model: FeatureModel) -> None:
         self._save("feature_models", "feature_model", asdict(model))
 
@@ -84,8 +93,7 @@ class Run:
     def _save(self, table: str, artifact: str, record: dict) -> None:
         # The table row is what Spark jobs load; the JSON copy serves readers without Spark.
         self._log(table, [record], claim=self.run_id)
-        copy = self.store.locate(self.artifact_uri) / artifact / "model.json"
-        copy.write_bytes(json.dumps(record).encode())
+        self.artifact(f"{artifact}/model.json").write_bytes(json.dumps(record).encode())
 
     def _log_points(self, points: Iterable[tuple[str, float, int]]) -> None:
         now = _now_ms()
@@ -107,20 +115,43 @@ class RunRecord:
 
 
 @contextmanager
-def start_run(store: RunStore, experiment: str) -> Iterator[Run]:
-    """Record a run around a block: finished if it ends, failed if it raises, killed if interrupted."""
-    with start_runs(store, experiment, 1) as (run,):
+def start_run(store: RunStore, experiment: str, params: Mapping | None = None) -> Iterator[Run]:
+    """Record a block as a run: finished if it ends, failed if it raises, killed if interrupted."""
+    with start_runs(store, experiment, [params or {}]) as (run,):
         yield run
 
 
 @contextmanager
-def start_runs(store: RunStore, experiment: str, count: int) -> Iterator[list[Run]]:
-    """Record several runs around one block, for models that are trained together."""
+def start_runs(store: RunStore, experiment: str, params: Sequence[Mapping]) -> Iterator[list[Run]]:
+    """Record a block as one run per set of parameters, for models that are trained together."""
     chosen = choose_experiment(store, experiment)
     if chosen.outcome == "refused":
         raise DeletedExperimentError(f"experiment {experiment} is deleted")
-    with ExitStack() as stack:
-        yield [stack.enter_context(_recorded(store, chosen)) for _ in range(count)]
+    folder, user = chosen.artifact_location.rstrip("/"), store.spark.sparkContext.sparkUser()
+    texts = {uuid.uuid4().hex: _as_text(own) for own in params}
+    runs = [Run(store, run_id, f"{folder}/{run_id}/artifacts", texts[run_id]) for run_id in texts]
+    tags = {"user": user, "source.name": sys.argv[0], "source.type": Source.JOB.name}
+    shared = {
+        "experiment_id": chosen.experiment_id,
+        "start_time": _now_ms(),
+        "lifecycle_stage": ACTIVE,
+        "user_id": user,
+        "source_type": Source.JOB,
+    }
+    records = [{"run_id": run.run_id, "artifact_uri": run.artifact_uri, **shared} for run in runs]
+    store.log("runs", (record | {"status": Status.RUNNING} for record in records))
+    status = Status.KILLED
+    try:
+        store.log("run_tags", (entry for run in runs for entry in _entries(run, tags)))
+        store.log("run_params", (entry for run in runs for entry in _entries(run, run.params)))
+        yield runs
+        status = Status.FINISHED
+    except Exception:
+        status = Status.FAILED
+        raise
+    finally:
+        ending = {"status": status, "end_time": _now_ms()}
+        store.log("runs", (record | ending for record in records))
 
 
 def get_run(store: RunStore, run_id: str) -> RunRecord:
@@ -157,30 +188,12 @@ def _rows_of(store: RunStore, table: str, run_id: str) -> DataFrame:
     return store.table(table).where(F.col("run_id") == run_id)
 
 
-@contextmanager
-def _recorded(store: RunStore, experiment: Experiment) -> Iterator[Run]:
-    run_id, user = uuid.uuid4().hex, store.spark.sparkContext.sparkUser()
-    run = Run(store, run_id, f"{experiment.artifact_location.rstrip('/')}/{run_id}/artifacts")
-    record = {
-        "run_id": run_id,
-        "experiment_id": experiment.experiment_id,
-        "start_time": _now_ms(),
-        "artifact_uri": run.artifact_uri,
-        "lifecycle_stage": ACTIVE,
-        "user_id": user,
-        "source_type": Source.JOB,
-    }
-    store.log("runs", [{**record, "status": Status.RUNNING}])
-    status = Status.KILLED
-    try:
-        run.log_tags({"user": user, "source.name": sys.argv[0], "source.type": Source.JOB.name})
-        yield run
-        status = Status.FINISHED
-    except Exception:
-        status = Status.FAILED
-        raise
-    finally:
-        store.log("runs", [{**record, "status": status, "end_time": _now_ms()}])
+def _as_text(params: Mapping[str, object]) -> dict[str, str]:
+    return {key: str(value) for key, value in params.items()}
+
+
+def _entries(run: Run, texts: Mapping[str, str]) -> list[dict]:
+    return [{"run_id": run.run_id, "key": key, "value": text} for key, text in texts.items()]
 
 
 def _now_ms() -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import ModelyardError
-from modelyard.runtime import arrow_table, local_table
+from modelyard.runtime import arrow_table, local_table, parse_schema
 from modelyard.sources.catalog import SCHEMAS, read_table
 from modelyard.sources.files import Location
 from modelyard.sources.table import Table
@@ -26,13 +26,15 @@ class RunStore:
     ``history`` is a read-only folder of earlier tables. Under ``folder``, jobs log to a journal of
     small Parquet files, which needs no Spark job and lets any number of them log at once. Bulk
     imports write a whole table there, which then stands in for the one in ``history``.
-    ``object_store`` is a folder that stands for ``s3://``; without it such locations are used as is.
+    ``object_store`` is a folder that stands for ``s3://``; without it, such locations are used as
+    they are. ``default_inputs`` are the inputs of older feature models that don't name their own.
     """
 
     spark: SparkSession
     folder: str | None = None
     history: str | None = None
     object_store: str | None = None
+    default_inputs: tuple[str, ...] = ()
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a tracking table. Logged rows may repeat; runs never do."""
@@ -52,6 +54,12 @@ class RunStore:
         """The table that bulk imports write."""
         return Table(self.path(f"tables/{name}"))
 
+    def quarantine(self, topic: str, rows: DataFrame) -> DataFrame:
+        """Keep refused input in a new folder below ``quarantine/topic``, and read it back."""
+        path = self.path(f"quarantine/{topic}/{uuid.uuid4().hex}").path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def path(self, name: str) -> Location:
         if self.folder is None:
             raise ModelyardError("this run store is read-only")
@@ -68,19 +76,16 @@ class RunStore:
 
     def _base(self, name: str) -> DataFrame:
         if self.folder and self.imported(name).exists():
-            return self.imported(name).read().select(*self._empty(name).columns)
+            return self.imported(name).read().select(*parse_schema(SCHEMAS[name]).names)
         if self.history and (Location(self.spark, self.history) / f"{name}.parquet").exists():
             return read_table(self.spark, self.history, name)
-        return self._empty(name)
-
-    def _empty(self, name: str) -> DataFrame:
         return local_table(self.spark, [], SCHEMAS[name])
 
 
 def _last_run_records(base: DataFrame, logged: DataFrame) -> DataFrame:
     """A run is logged when it starts and again when it ends. The end wins, then an import."""
     fields = [name for name in base.columns if name != "run_id"]
-    both = base.withColumn("imported", F.lit(True)).union(logged.withColumn("imported", F.lit(False)))
+    both = base.selectExpr("*", "true AS imported").union(logged.selectExpr("*", "false"))
     precedence = F.struct(F.col("end_time").isNotNull(), "imported")
     last = both.groupBy("run_id").agg(F.max_by(F.struct(*fields), precedence).alias("record"))
     return last.select("run_id", "record.*")
