@@ -16,7 +16,7 @@ from modelyard.functions.numbers import all_finite
 from modelyard.functions.text import column
 from modelyard.models import FeatureModel
 from modelyard.operators.features import apply_feature_model
-from modelyard.operators.newton import NewtonSearch, Settings, loss_sums
+from modelyard.operators.newton import Settings, search_batch
 from modelyard.operators.scoring import as_matrix
 from modelyard.operators.training import Fit, Goal, max_newton_classes, train_classifiers
 from modelyard.runtime import broadcast_if_small, materialize, ship_package
@@ -123,9 +123,7 @@ def _train_inside_tasks(
         scaled = features.scale(as_matrix([group[name] for name in features.inputs]))
         classes = group["_label"].unique().sort()
         codes = pc.index_in(group["_label"], classes).to_numpy()
-        search = NewtonSearch(np.bincount(codes), len(features.inputs), features.degree, settings)
-        while not search.done:
-            search.advance(loss_sums(scaled, features.degree, codes, search.trial))
+        search = search_batch(scaled, features.degree, codes, settings)
         fit = Fit.from_search(classes.to_pylist(), search)
         return _fit_table([group["_group"][0].as_py()], [fit], arrow_schema)
 

@@ -19,7 +19,7 @@ from modelyard.functions.polynomial import monomial_rows, monomials, terms
 # Rows are worked through in chunks whose monomials stay in the processor's cache.
 _CHUNK_VALUES = 2**18
 
-_FIRST_DAMPING = 0.1
+_FIRST_DAMPING = 0.05
 _MAX_DAMPING = 1e6
 
 
@@ -39,33 +39,35 @@ class Settings:
             raise ValueError(f"c and tolerance must be positive and max_iter at least 0: {self}")
 
 
-def loss_sums(
-    values: np.ndarray, degree: int, codes: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
-    """A batch's log loss, its gradient and the moments behind its curvature, as one flat array.
+def loss_sums(values: np.ndarray, degree: int, codes: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """A batch's log loss, its gradient and the moments behind its curvature, one row per trial.
 
     The features are the monomials up to ``degree`` of ``values``, which has one row per record.
-    ``codes`` are the records' class positions.
+    ``codes`` are the records' class positions, and ``trials`` is a stack of coefficient matrices.
     """
-    n_inputs = values.shape[1]
-    products = _product_rows(n_inputs, degree)
-    classes = np.arange(len(coefficients))[:, None]
-    one, other = _class_pairs(len(coefficients))
+    (n_trials, n_classes, width), n_inputs = trials.shape, values.shape[1]
+    # Monomials come in the order of their degree, so the features are the first of them.
+    feature_rows = _product_rows(n_inputs, degree)[0]
+    coefficients = trials[:, :, feature_rows.argsort()].reshape(-1, width)
+    one, other = _class_pairs(n_classes)
     loss = gradient = moments = 0.0
     chunk_size = 1 + _CHUNK_VALUES // moment_count(n_inputs, degree)
     for start in range(0, len(codes), chunk_size):
         chunk = slice(start, start + chunk_size)
         powers = monomials(values[chunk].T, 2 * degree)
-        features, is_true = powers[products[0]], codes[chunk] == classes
-        margins = coefficients @ features
-        margins -= margins.max(axis=0)
-        odds = np.exp(margins)
-        total = odds.sum(axis=0)
-        p = odds / total
-        loss += np.log(total).sum() - np.vdot(margins, is_true)
-        gradient += (p - is_true) @ features.T
-        moments += np.vstack([powers[0], p[one] * p[other]]) @ powers.T
-    return np.concatenate([[loss], gradient.ravel(), moments.ravel()])
+        features, is_true = powers[:width], codes[chunk] == np.arange(n_classes)[:, None]
+        margins = (coefficients @ features).reshape(n_trials, n_classes, -1)
+        margins -= margins.max(axis=1, keepdims=True)
+        p = np.exp(margins)
+        p /= (total := p.sum(axis=1, keepdims=True))
+        # The first set of moments weighs records by how far out they lie, and serves the damping.
+        reach = np.sqrt(np.einsum("ij,ij->j", features, features) / width)
+        weights = np.hstack([np.broadcast_to(reach, total.shape), p[:, one] * p[:, other]])
+        loss += np.log(total).sum(axis=(1, 2)) - margins.reshape(n_trials, -1) @ is_true.ravel()
+        gradient += np.concatenate(p - is_true) @ features.T
+        moments += weights.reshape(-1, powers.shape[1]) @ powers.T
+    sums = (loss, gradient[:, feature_rows], moments)
+    return np.hstack([each.reshape(n_trials, -1) for each in sums])
 
 
 def moment_count(n_inputs: int, degree: int) -> int:
@@ -149,7 +151,7 @@ class NewtonSearch:
         moments = self._sums[1 + size :].reshape(1 + len(one), -1)
         by_classes = np.zeros((n_classes, n_classes, moments.shape[1]))
         by_classes[one, other] = by_classes[other, one] = -moments[1:]
-        # Damping limits how far margins move. It guards against outlying rows, which show no
+        # Damping limits how far margins move, above all those of outlying rows. They show no
         # curvature while a class is unlikely for them and can then turn a step into a loss.
         class_weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())
         brakes = np.outer(damping * class_weights, moments[0])
@@ -158,6 +160,16 @@ class NewtonSearch:
         return by_classes.take(self._products, axis=2).swapaxes(1, 2).reshape(size, size)
 
 
+def search_batch(
+    values: np.ndarray, degree: int, codes: np.ndarray, settings: Settings
+) -> NewtonSearch:
+    """Run a whole search on one batch, for a group that is small enough to train inside a task."""
+    search = NewtonSearch(np.bincount(codes), values.shape[1], degree, settings)
+    while not search.done:
+        search.advance(loss_sums(values, degree, codes, search.trial[None])[0])
+    return search
+
+
 def _minimise_quadratic(
     start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, float]:

@@ -9,7 +9,7 @@ Curvature grows with the square of the number of coefficients, so wide classifie
 ``LogisticRegression`` instead, with the same objective.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -53,6 +53,9 @@ class Goal:
     parts: tuple[int, ...] | None = None
     start: Classifier | None = None
 
+    def uses(self, part: int) -> bool:
+        return self.parts is None or part in self.parts
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -119,14 +122,14 @@ def train_classifiers(
     """Train one classifier per goal, minimising ``c * summed log loss + sum of |weights|``.
 
     ``inputs`` names numeric columns or one array column, with finite values only. ``part`` names
-    an integer column that goals select rows by. Unlabelled rows are ignored; classes are sorted.
+    an integer column that goals select rows by. Rows without a label or part are ignored.
     """
     values = column(inputs) if isinstance(inputs, str) else F.array(*map(column, inputs))
-    examples = rows.where(column(label).isNotNull()).select(
+    examples = rows.select(
         (column(part) if part else F.lit(0)).cast("int").alias("part"),
         column(label).cast("string").alias("label"),
         values.cast("array<double>").alias("values"),
-    )
+    ).where("part IS NOT NULL AND label IS NOT NULL")
     with packed(examples) as blocks:
         problems = dict(enumerate(_describe(blocks, goals)))
         narrow = {index: problem for index, problem in problems.items() if problem.is_narrow}
@@ -156,7 +159,7 @@ def _describe(blocks: Blocks, goals: Sequence[Goal]) -> Iterator[_Problem]:
     for goal in goals:
         sizes = Counter()
         for row in counts:
-            if goal.parts is None or row.part in goal.parts:
+            if goal.uses(row.part):
                 sizes[row.label] += row.n_rows
         classes = goal.start.classes if goal.start else tuple(sorted(sizes))
         class_rows = np.array([sizes[name] for name in classes])
@@ -188,9 +191,9 @@ def _batches_by_size(problems: dict[int, _Problem]) -> Iterator[dict[int, _Probl
 
 def _train_together(blocks: Blocks, problems: dict[int, _Problem]) -> dict[int, Fit]:
     searches = {index: _begin(problem) for index, problem in problems.items()}
-    while trials := {i: (problems[i], s.trial) for i, s in searches.items() if not s.done}:
-        n_bytes = sum(problem.sums_bytes for problem, _ in trials.values())
-        for index, sums in blocks.sum(partial(_block_sums, trials), n_bytes).items():
+    while trials := {index: search.trial for index, search in searches.items() if not search.done}:
+        n_bytes = sum(problems[index].sums_bytes for index in trials)
+        for index, sums in blocks.sum(partial(_block_sums, problems, trials), n_bytes).items():
             searches[index].advance(sums)
     return {i: Fit.from_search(problems[i].classes, search) for i, search in searches.items()}
 
@@ -201,18 +204,24 @@ def _begin(problem: _Problem) -> NewtonSearch:
     return NewtonSearch(problem.class_rows, len(features.inputs), features.degree, settings, start)
 
 
-def _block_sums(trials: dict[int, tuple[_Problem, np.ndarray]], block: pa.RecordBatch) -> KeyedSums:
-    values = block["values"].flatten().to_numpy().reshape(len(block), -1)
-    parts = block["part"].to_numpy(zero_copy_only=False)
-    labels = block["label"].dictionary_encode()
-    for index, (problem, coefficients) in trials.items():
-        features, wanted_parts = problem.features, problem.goal.parts
-        positions = pc.index_in(labels.dictionary, pa.array(problem.classes)).fill_null(-1)
-        codes = positions.to_numpy()[labels.indices.to_numpy()]
-        chosen = (codes >= 0) & (wanted_parts is None or np.isin(parts, wanted_parts))
-        if chosen.any():
-            scaled = features.scale(values.compress(chosen, axis=0))
-            yield index, loss_sums(scaled, features.degree, codes[chosen], coefficients)
+def _block_sums(
+    problems: dict[int, _Problem], trials: dict[int, np.ndarray], block: pa.RecordBatch
+) -> KeyedSums:
+    for part in block["part"].unique().to_pylist():
+        rows = block.filter(pc.equal(block["part"], part))
+        values = rows["values"].flatten().to_numpy().reshape(len(rows), -1)
+        # Classifiers with the same features and classes share the expansion of the rows.
+        alike = defaultdict(list)
+        for index in trials:
+            if problems[index].goal.uses(part):
+                alike[problems[index].features, problems[index].classes].append(index)
+        for (features, classes), indexes in alike.items():
+            codes = pc.index_in(rows["label"], pa.array(classes))
+            known = values.compress(codes.is_valid().to_numpy(zero_copy_only=False), axis=0)
+            if len(known):
+                stack = np.array([trials[index] for index in indexes])
+                scaled, positions = features.scale(known), codes.drop_null().to_numpy()
+                yield from zip(indexes, loss_sums(scaled, features.degree, positions, stack))
 
 
 def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:
