@@ -14,7 +14,7 @@ class DeletedExperimentError(ModelyardError):
 
 
 class ParameterConflictError(ModelyardError):
-    """The run already has another value for the parameter."""
+    """The run already has another value for the parameter or tag."""
 
 
 class DatasetExistsError(ModelyardError, FileExistsError):

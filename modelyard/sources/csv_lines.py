@@ -1,8 +1,12 @@
-"""Headerless CSV with a declared schema: permissive reading, and strict checking line by line."""
+"""Headerless CSV with a declared schema: permissive reading, and strict checking line by line.
+
+Lines are split with built-in functions rather than by Spark's CSV source, which fails a whole job
+on one line with very many fields, takes "5d" or "0x1p3" for numbers and can't say what was wrong.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -10,25 +14,21 @@ from modelyard.functions.numbers import all_finite, parse_double
 from modelyard.functions.text import column, is_blank, quoted
 from modelyard.runtime import filter_in_place
 
-# Double quotes enclose a field, and stand for themselves when doubled.
-_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"'
+# A field and its comma. Double quotes enclose a field, and stand for themselves when doubled.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+# A number that is sure to parse and to be finite.
 _PLAIN_NUMBER = r"-?\d{1,300}+(?:\.\d*+)?"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files, keeping damaged rows.
+def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's columns to a batch or stream with a column ``line``, keeping damaged rows.
 
     Blank lines are skipped and extra fields dropped. An empty, missing or unparsable field is null
     in its own column only, whatever the schema says about nulls.
     """
-    fields = spark.read.schema(_as_text(schema)).options(**_DIALECT).csv(path)
-    return fields.select(*(_converted(field.name, field).alias(field.name) for field in schema))
-
-
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns to a batch or stream with a column ``line``, like ``read_csv``."""
-    return _with_fields(lines.where(~is_blank("line")), schema).drop(*_text_names(schema))
+    parsed = _with_fields(lines.where(~is_blank("line")), schema)
+    return parsed.drop("_fields", *_text_names(schema))
 
 
 def split_usable_lines(
@@ -36,8 +36,8 @@ def split_usable_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The parsed lines whose inputs are all finite, and unparsed the others that aren't blank.
 
-    Nearly all lines hold plain numbers, which one pattern can tell, so finding the others costs a
-    fraction of a second parse.
+    Nearly all lines hold plain numbers, which one pattern can tell, so finding the others costs far
+    less than parsing everything again.
     """
     fields = (_PLAIN_NUMBER if name in inputs else '[^,"]*+' for name in schema.names)
     doubtful = lines.where(~F.col("line").rlike(rf"^{','.join(fields)}\z"))
@@ -53,50 +53,54 @@ def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     too_few_fields, too_many_fields, or the fault of the leftmost bad field, which ``column_name``
     names: empty, not_a_number, not_finite or wrong_type.
     """
-    n_fields = F.size(F.split(F.regexp_replace("line", _QUOTED_FIELD, ""), ","))
     faults = ", ".join(map(_fault_sql, _text_names(schema), schema))
     reason = f"""
         CASE WHEN _is_blank THEN NULL
-             WHEN _n_fields < {len(schema)} THEN 'too_few_fields'
-             WHEN _n_fields > {len(schema)} THEN 'too_many_fields'
+             WHEN size(_fields) < {len(schema)} THEN 'too_few_fields'
+             WHEN size(_fields) > {len(schema)} THEN 'too_many_fields'
              ELSE coalesce({faults}) END"""
     faulty_field = F.expr(f"int(array_position(array({faults}), reason)) - 1")
+    column_name = F.when(F.col("reason").isNotNull(), F.get(F.lit(schema.names), faulty_field))
     verdict = F.expr("if(_is_blank, 'ignored', if(reason IS NULL, 'good', 'bad'))")
     return (
         _with_fields(lines, schema)
-        .withColumns({"_is_blank": is_blank("line"), "_n_fields": n_fields})
+        .withColumn("_is_blank", is_blank("line"))
         .withColumn("reason", F.expr(reason))
-        .withColumns({"column_name": F.get(F.lit(schema.names), faulty_field), "verdict": verdict})
-        .drop("_is_blank", "_n_fields", *_text_names(schema))
+        .withColumns({"column_name": column_name, "verdict": verdict})
+        .drop("_is_blank", "_fields", *_text_names(schema))
     )
 
 
-def _as_text(schema: StructType) -> str:
-    # Spark's own conversion takes "5d" or "0x1p3" for numbers, so fields are split as text first.
-    return ", ".join(f"{quoted(name)} string" for name in schema.names)
-
-
 def _text_names(schema: StructType) -> list[str]:
     return [f"_text{position}" for position in range(len(schema))]
 
 
-def _converted(text: str, field: StructField) -> Column:
-    if field.dataType == DoubleType():
-        return parse_double(text)
-    return column(text).try_cast(field.dataType)
-
-
 def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add each field as text under its temporary name, and converted under its own."""
+    """Add the array ``_fields``, each field as text under a temporary name, and its value."""
+    with_quotes = f"regexp_extract_all(concat(line, ','), r'{_FIELD}', 1)"
+    fields = f"""if(contains(line, '"'), {with_quotes}, split(line, ',', {len(schema) + 1}))"""
     texts = _text_names(schema)
-    fields = F.from_csv("line", ", ".join(f"{name} string" for name in texts), _DIALECT)
     return (
-        lines.withColumn("_fields", fields)
-        .select(*map(column, lines.columns), "_fields.*")
-        .withColumns({field.name: _converted(text, field) for text, field in zip(texts, schema)})
+        lines.withColumn("_fields", F.expr(fields))
+        .withColumns({name: _unquoted(f"get(_fields, {at})") for at, name in enumerate(texts)})
+        .withColumns({field.name: _converted(name, field) for name, field in zip(texts, schema)})
     )
 
 
+def _unquoted(field: str) -> Column:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') AND {field} LIKE '"%"' THEN {inner}
+             ELSE {field} END""")
+
+
+def _converted(text: str, field: StructField) -> Column:
+    if field.dataType == DoubleType():
+        return parse_double(text)
+    return column(text).try_cast(field.dataType)
+
+
 def _fault_sql(text: str, field: StructField) -> str:
     value, if_empty = quoted(field.name), "NULL" if field.nullable else "'empty'"
     if field.dataType != DoubleType():

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from modelyard.errors import DatasetExistsError, MissingDatasetError
-from modelyard.sources.csv_lines import read_csv
+from modelyard.sources.csv_lines import parse_csv_lines
 from modelyard.sources.files import Location
 
 SCHEMA_FILE = "spark_sql_schema.json"
@@ -57,7 +57,7 @@ class Dataset:
         """Read the rows with the stored schema."""
         schema = self.load_schema()
         if self.format == "csv":
-            return read_csv(self.root.spark, self.folder.path, schema)
+            return parse_csv_lines(self.read_lines(), schema).drop("line")
         self._require_complete()
         return self.root.spark.read.schema(schema).format(self.format).load(self.folder.path)
 

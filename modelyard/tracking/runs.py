@@ -49,18 +49,15 @@ class Run:
     run_id: str
     artifact_uri: str
     params: dict[str, str]
+    tags: dict[str, str]
 
     def log_params(self, params: Mapping[str, object]) -> None:
         """Log settings as text. A key may be logged again only with the same value."""
-        texts = _as_text(params)
-        for key, text in texts.items():
-            if self.params.get(key, text) != text:
-                raise ParameterConflictError(f"{key} is already {self.params[key]!r}, not {text!r}")
-        self.store.log("run_params", _entries(self, texts))
-        self.params.update(texts)
+        self._log_texts("run_params", self.params, _as_text(params))
 
-    def log_tags(self, tags: Mapping[str, str]) -> None:
-        self.store.log("run_tags", _entries(self, tags))
+    def log_tags(self, tags: Mapping[str, object]) -> None:
+        """Log notes as text, by the same rule as parameters."""
+        self._log_texts("run_tags", self.tags, _as_text(tags))
 
     def log_metrics(self, metrics: Mapping[str, float], step: int = 0) -> None:
         self._log_points((key, value, step) for key, value in metrics.items())
@@ -95,6 +92,13 @@ class Run:
         self._log(table, [record], claim=self.run_id)
         self.artifact(f"{artifact}/model.json").write_bytes(json.dumps(record).encode())
 
+    def _log_texts(self, table: str, logged: dict[str, str], texts: dict[str, str]) -> None:
+        for key, text in texts.items():
+            if logged.get(key, text) != text:
+                raise ParameterConflictError(f"{key} is already {logged[key]!r}, not {text!r}")
+        self.store.log(table, _entries(self, texts))
+        logged.update(texts)
+
     def _log_points(self, points: Iterable[tuple[str, float, int]]) -> None:
         now = _now_ms()
         records = ({"key": k, "ts_ms": now, "value": float(v), "step": s} for k, v, s in points)
@@ -128,9 +132,11 @@ def start_runs(store: RunStore, experiment: str, params: Sequence[Mapping]) -> I
     if chosen.outcome == "refused":
         raise DeletedExperimentError(f"experiment {experiment} is deleted")
     folder, user = chosen.artifact_location.rstrip("/"), store.spark.sparkContext.sparkUser()
-    texts = {uuid.uuid4().hex: _as_text(own) for own in params}
-    runs = [Run(store, run_id, f"{folder}/{run_id}/artifacts", texts[run_id]) for run_id in texts]
     tags = {"user": user, "source.name": sys.argv[0], "source.type": Source.JOB.name}
+    runs = [
+        Run(store, run_id, f"{folder}/{run_id}/artifacts", _as_text(own), dict(tags))
+        for run_id, own in ((uuid.uuid4().hex, own) for own in params)
+    ]
     shared = {
         "experiment_id": chosen.experiment_id,
         "start_time": _now_ms(),
@@ -142,7 +148,7 @@ def start_runs(store: RunStore, experiment: str, params: Sequence[Mapping]) -> I
     store.log("runs", (record | {"status": Status.RUNNING} for record in records))
     status = Status.KILLED
     try:
-        store.log("run_tags", (entry for run in runs for entry in _entries(run, tags)))
+        store.log("run_tags", (entry for run in runs for entry in _entries(run, run.tags)))
         store.log("run_params", (entry for run in runs for entry in _entries(run, run.params)))
         yield runs
         status = Status.FINISHED
