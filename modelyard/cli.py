@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from modelyard import __version__
@@ -55,14 +56,14 @@ RUN_REPORTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print its result. Failures that the library expects give status 1."""
+    """Run one command and print its result. Refused input gives a message and status 1."""
     args = build_parser().parse_args(argv)
     project = Project.from_json(args.project.read_text()) if args.project else FLOWERS
     spark = get_session(f"modelyard {args.command}")
     workspace = Workspace(spark, args.workspace, project, args.history, args.layer_format)
     try:
         result = args.handler(workspace, args)
-    except ModelyardError as error:
+    except (ModelyardError, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"modelyard {args.command}: {error}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

@@ -1,6 +1,6 @@
 """Fitted models as plain values: small enough to embed in a plan, and saved as one table row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,6 +27,11 @@ class FeatureModel:
         if not len(self.inputs) == len(self.means) == len(self.stds):
             raise ValueError("a feature model needs one mean and one deviation per input")
 
+    @classmethod
+    def unscaled(cls, inputs: Sequence[str], degree: int) -> "FeatureModel":
+        """The model that expands its inputs as they are."""
+        return cls(tuple(inputs), degree, (0.0,) * len(inputs), (1.0,) * len(inputs))
+
     @property
     def terms(self) -> tuple[Term, ...]:
         return terms(len(self.inputs), self.degree)

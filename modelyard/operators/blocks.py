@@ -15,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.runtime import cached, core_count, ship_package
+from modelyard.runtime import cached, parallelism, ship_package
 
 # No task adds up more sets of partial sums than this, and no more bytes of them are collected.
 MAX_FAN_IN = 64
 MAX_COLLECTED_BYTES = 128 * 2**20
 
-# Every task returns a whole set of sums, so a few long tasks beat many short ones.
+# Every task returns a whole set of sums, so a few long tasks beat many short ones, as long as one
+# that is lost stays cheap to recompute.
 _TASKS_PER_CORE = 4
+_MAX_SPLITS_PER_TASK = 8
+
 _SUMS_SCHEMA = "key int, sums binary"
 
 KeyedSums = Iterable[tuple[int, np.ndarray]]
@@ -72,11 +75,11 @@ class Blocks:
 def packed(rows: DataFrame) -> Iterator[Blocks]:
     """Pack and cache rows for a block of code. Lost blocks are recomputed from their lineage."""
     ship_package(rows.sparkSession)
-    cores, n_splits = core_count(rows.sparkSession), max(1, rows.rdd.getNumPartitions())
-    n_partitions = min(n_splits, _TASKS_PER_CORE * cores)
+    n_tasks, n_splits = parallelism(rows.sparkSession), max(1, rows.rdd.getNumPartitions())
+    n_partitions = min(n_splits, max(_TASKS_PER_CORE * n_tasks, n_splits // _MAX_SPLITS_PER_TASK))
     table = rows.coalesce(n_partitions).mapInArrow(_pack, "block binary")
-    if n_splits * 2 <= cores:
-        table, n_partitions = table.repartition(cores), cores
+    if n_splits * 2 <= n_tasks:
+        table, n_partitions = table.repartition(n_tasks), n_tasks
     with cached(table):
         yield Blocks(table, n_partitions)
 

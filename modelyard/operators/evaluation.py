@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import all_finite, ratio_sql
 from modelyard.functions.text import column
 from modelyard.models import ScoringModel, common_inputs
-from modelyard.operators.scoring import as_matrix, predict, predict_with_margins
+from modelyard.operators.scoring import as_matrix, predict, predict_with_margins, share_models
 from modelyard.operators.splits import stratified_sample
-from modelyard.runtime import filter_in_place, local_table, ship_package
+from modelyard.runtime import filter_in_place, local_table
 
 _MODEL_CONFUSION = "model string, truth string, prediction string, n_rows bigint"
 
@@ -40,11 +40,12 @@ def confusion_by_model(
     """
     if not models:
         return local_table(rows.sparkSession, [], _MODEL_CONFUSION)
-    inputs, by_features = common_inputs(models.values()), defaultdict(dict)
-    for name, model in models.items():
-        by_features[model.features][name] = model.classifier
+    inputs, shared = common_inputs(models.values()), share_models(rows.sparkSession, models)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_features = defaultdict(dict)
+        for name, model in shared.value.items():
+            by_features[model.features][name] = model.classifier
         for batch in batches:
             truth, values = batch[0].dictionary_encode(), as_matrix(batch.columns[1:])
             for feature_model, classifiers in by_features.items():
@@ -52,7 +53,6 @@ def confusion_by_model(
                 for name, classifier in classifiers.items():
                     yield _tally(name, truth, classifier.classes, classifier.winners(features))
 
-    ship_package(rows.sparkSession)
     return (
         rows.where(all_finite(inputs) & column(label).isNotNull())
         .select(column(label).cast("string"), *map(column, inputs))

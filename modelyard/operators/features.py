@@ -67,8 +67,13 @@ def expand(
     return expanded.withColumn(output, vector_to_array("_expanded")).drop("_packed", "_expanded")
 
 
-def fit_feature_model(rows: DataFrame, inputs: Sequence[str], degree: int = 3) -> FeatureModel:
-    """Fit the mean and sample deviation of each input. All their values must be finite."""
+def fit_feature_model(
+    rows: DataFrame, inputs: Sequence[str], degree: int = 3, allow_empty: bool = False
+) -> FeatureModel:
+    """Fit the mean and sample deviation of each input. All their values must be finite.
+
+    Having no rows is an error, unless ``allow_empty`` says that the model is only for these rows.
+    """
     term_count(len(inputs), degree)
     names = [f"_input{position}" for position in range(len(inputs))]
     values = rows.selectExpr(
@@ -80,6 +85,8 @@ def fit_feature_model(rows: DataFrame, inputs: Sequence[str], degree: int = 3) -
         profile = profile_elements(values.select(F.array(*names).alias("packed")), "packed")
     fitted = sorted(profile.select("position", "n_rows", "mean", "std").collect())
     if not fitted or not fitted[0].n_rows:
+        if allow_empty:
+            return FeatureModel.unscaled(inputs, degree)
         raise NoRowsError("there is no row to fit the feature model on")
     for name, row in zip(inputs, fitted):
         if not (math.isfinite(row.mean) and math.isfinite(row.std)):

@@ -6,11 +6,17 @@ distribute a step. Coefficients form a matrix with one row per class and the int
 
 The curvature needs the product of every two features for every two classes. A product of monomials
 is a monomial, so far fewer sums suffice: 210 instead of 1,225 for four inputs at degree 3.
+
+A row's reach is the root mean square of its features. A measurement in the wrong unit gives it a
+reach of 100,000, and a loss with a corner too sharp for any quadratic model. Such rows are shrunk
+to a limit at first. The limit is raised in stages, so training always ends on the true objective.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,8 +25,11 @@ from modelyard.functions.polynomial import monomial_rows, monomials, terms
 # Rows are worked through in chunks whose monomials stay in the processor's cache.
 _CHUNK_VALUES = 2**18
 
-_FIRST_DAMPING = 0.05
-_MAX_DAMPING = 1e6
+_FIRST_DAMPING = 0.1
+_MAX_DAMPING = 1e9
+
+_ORDINARY_REACH = 300.0
+_LIMIT_GROWTH = 100
 
 
 @dataclass(frozen=True)
@@ -39,64 +48,17 @@ class Settings:
             raise ValueError(f"c and tolerance must be positive and max_iter at least 0: {self}")
 
 
-def loss_sums(values: np.ndarray, degree: int, codes: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """A batch's log loss, its gradient and the moments behind its curvature, one row per trial.
-
-    The features are the monomials up to ``degree`` of ``values``, which has one row per record.
-    ``codes`` are the records' class positions, and ``trials`` is a stack of coefficient matrices.
-    """
-    (n_trials, n_classes, width), n_inputs = trials.shape, values.shape[1]
-    # Monomials come in the order of their degree, so the features are the first of them.
-    feature_rows = _product_rows(n_inputs, degree)[0]
-    coefficients = trials[:, :, feature_rows.argsort()].reshape(-1, width)
-    one, other = _class_pairs(n_classes)
-    loss = gradient = moments = 0.0
-    chunk_size = 1 + _CHUNK_VALUES // moment_count(n_inputs, degree)
-    for start in range(0, len(codes), chunk_size):
-        chunk = slice(start, start + chunk_size)
-        powers = monomials(values[chunk].T, 2 * degree)
-        features, is_true = powers[:width], codes[chunk] == np.arange(n_classes)[:, None]
-        margins = (coefficients @ features).reshape(n_trials, n_classes, -1)
-        margins -= margins.max(axis=1, keepdims=True)
-        p = np.exp(margins)
-        p /= (total := p.sum(axis=1, keepdims=True))
-        # The first set of moments weighs records by how far out they lie, and serves the damping.
-        reach = np.sqrt(np.einsum("ij,ij->j", features, features) / width)
-        weights = np.hstack([np.broadcast_to(reach, total.shape), p[:, one] * p[:, other]])
-        loss += np.log(total).sum(axis=(1, 2)) - margins.reshape(n_trials, -1) @ is_true.ravel()
-        gradient += np.concatenate(p - is_true) @ features.T
-        moments += weights.reshape(-1, powers.shape[1]) @ powers.T
-    sums = (loss, gradient[:, feature_rows], moments)
-    return np.hstack([each.reshape(n_trials, -1) for each in sums])
-
-
-def moment_count(n_inputs: int, degree: int) -> int:
-    """How many different products of two features there are, the constant being a feature."""
-    return math.comb(n_inputs + 2 * degree, n_inputs)
-
-
-def sums_length(n_classes: int, n_inputs: int, degree: int) -> int:
-    """The length of the array that ``loss_sums`` gives."""
-    gradient = n_classes * math.comb(n_inputs + degree, n_inputs)
-    return 1 + gradient + (1 + math.comb(n_classes, 2)) * moment_count(n_inputs, degree)
-
-
-@cache
-def _product_rows(n_inputs: int, degree: int) -> np.ndarray:
-    """For every two features, the constant being the first, the monomial that is their product."""
-    rows, features = monomial_rows(n_inputs, 2 * degree), ((), *terms(n_inputs, degree))
-    return np.array([[rows[tuple(sorted(a + b))] for b in features] for a in features])
-
+class Trial(NamedTuple):
+    """Coefficients to evaluate, and the reach that outlying rows are shrunk to."""
 
-@cache
-def _class_pairs(n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.triu_indices(n_classes, 1)
+    coefficients: np.ndarray
+    limit: float = math.inf
 
 
 class NewtonSearch:
     """The state of one training run. Feed it the ``loss_sums`` at ``trial`` until it is ``done``.
 
-    ``coefficients`` is the best point so far, and ``history`` the objective of each accepted point.
+    ``coefficients`` is the last accepted point, and ``history`` the objective at each of them.
     """
 
     def __init__(
@@ -112,22 +74,25 @@ class NewtonSearch:
             start = np.zeros((len(class_rows), len(self._products)))
             start[:, 0] = np.log(class_rows) - np.log(class_rows).mean()
         self.class_rows, self.settings = class_rows, settings
-        self.coefficients = self.trial = start
+        self.coefficients = self._start = start
+        self.trial = Trial(start, _ORDINARY_REACH)
         self.history: list[float] = []
         self.done = False
-        self._damping, self._promised, self._overshot = _FIRST_DAMPING, math.inf, False
-        self._sums = np.empty(0)
+        self._damping, self._overshot = _FIRST_DAMPING, False
+        self._objective = self._promised = math.inf
+        self._n_shrunk, self._derivatives = 0, np.empty(0)
 
     def advance(self, sums: np.ndarray) -> None:
         """Accept or reject the trial, trust the curvature more or less, and choose the next."""
         sums = self.settings.c * sums
-        objective = float(sums[0] + np.abs(self.trial[:, 1:]).sum())
-        gained = (self.history[-1] if self.history else math.inf) - objective
+        true_objective, objective = sums[:2] + np.abs(self.trial.coefficients[:, 1:]).sum()
+        gained = self._objective - objective
         if gained > 0 and np.isfinite(sums).all():
             if gained > self._promised / 2 and not self._overshot:
                 self._damping /= 4
-            self.coefficients, self._sums, self._overshot = self.trial, sums, False
-            self.history.append(objective)
+            self.coefficients, self._objective = self.trial.coefficients, objective
+            self._n_shrunk, self._derivatives, self._overshot = sums[2], sums[3:], False
+            self.history.append(float(true_objective))
         elif self.history:
             self._damping, self._overshot = self._damping * 10, True
         else:
@@ -135,29 +100,35 @@ class NewtonSearch:
         self.done = len(self.history) > self.settings.max_iter or self._damping > _MAX_DAMPING
         if not self.done:
             self._propose()
+        if self.done and self.history[-1] > self.history[0]:
+            self.coefficients, self.history = self._start, self.history[:1]
 
     def _propose(self) -> None:
-        point = self.coefficients
-        minimise = partial(_minimise_quadratic, point, self._sums[1 : 1 + point.size])
-        self.trial, self._promised = minimise(self._curvature(self._damping))
-        negligible = self.settings.tolerance * max(self.history[-1], 1e-6)
-        if self._promised <= negligible:
-            self.done = minimise(self._curvature(damping=0))[1] <= negligible
+        point, limit = self.coefficients, self.trial.limit
+        minimise = partial(_minimise_quadratic, point, self._derivatives[: point.size])
+        step_to, self._promised = minimise(self._curvature(self._damping))
+        self.trial = Trial(step_to, limit)
+        negligible = self.settings.tolerance * max(self._objective, 1e-6)
+        if self._promised > negligible or minimise(self._curvature(damping=0))[1] > negligible:
+            return
+        self.done = not self._n_shrunk
+        self.trial = Trial(point, limit * _LIMIT_GROWTH)
+        self._objective = self._promised = math.inf
 
     def _curvature(self, damping: float) -> np.ndarray:
-        """The loss's second derivatives at the best point, plus the damping's."""
+        """The loss's second derivatives at the accepted point, plus the damping's."""
         n_classes, size = len(self.coefficients), self.coefficients.size
         one, other = _class_pairs(n_classes)
-        moments = self._sums[1 + size :].reshape(1 + len(one), -1)
-        by_classes = np.zeros((n_classes, n_classes, moments.shape[1]))
-        by_classes[one, other] = by_classes[other, one] = -moments[1:]
-        # Damping limits how far margins move, above all those of outlying rows. They show no
-        # curvature while a class is unlikely for them and can then turn a step into a loss.
-        class_weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())
-        brakes = np.outer(damping * class_weights, moments[0])
+        n_moments = self._products.max() + 1
+        moments, brakes = self._derivatives[size:].reshape(2, len(one), n_moments)
+        # Rare classes have little curvature, and would hardly move if damped like common ones.
+        weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())[:, None]
+        by_pair = moments + damping * weights[one] * weights[other] * brakes
+        blocks = np.zeros((n_classes, n_classes, n_moments))
+        blocks[one, other] = blocks[other, one] = -by_pair
         # Probabilities add up to 1, so each class's own block is minus the sum of its other blocks.
-        by_classes[np.diag_indices(n_classes)] = brakes - by_classes.sum(axis=1)
-        return by_classes.take(self._products, axis=2).swapaxes(1, 2).reshape(size, size)
+        blocks[np.diag_indices(n_classes)] = -blocks.sum(axis=1)
+        return blocks.take(self._products, axis=2).swapaxes(1, 2).reshape(size, size)
 
 
 def search_batch(
@@ -166,10 +137,91 @@ def search_batch(
     """Run a whole search on one batch, for a group that is small enough to train inside a task."""
     search = NewtonSearch(np.bincount(codes), values.shape[1], degree, settings)
     while not search.done:
-        search.advance(loss_sums(values, degree, codes, search.trial[None])[0])
+        search.advance(loss_sums(values, degree, codes, [search.trial])[0])
     return search
 
 
+def loss_sums(
+    values: np.ndarray, degree: int, codes: np.ndarray, trials: Sequence[Trial]
+) -> np.ndarray:
+    """One row of sums over a batch for each trial.
+
+    It holds the true log loss, the loss with outlying rows shrunk and the number of those; then the
+    latter loss's gradient; then per pair of classes the moments behind curvature and damping. The
+    features are the monomials up to ``degree`` of ``values``, which has one row per record, and
+    ``codes`` are the records' class positions.
+    """
+    size = 1 + _CHUNK_VALUES // moment_count(values.shape[1], degree)
+    chunks = (slice(start, start + size) for start in range(0, len(codes), size))
+    return sum(_chunk_sums(values[rows], degree, codes[rows], trials) for rows in chunks)
+
+
+def moment_count(n_inputs: int, degree: int) -> int:
+    """How many different products of two features there are, the constant being a feature."""
+    return math.comb(n_inputs + 2 * degree, n_inputs)
+
+
+def sums_length(n_classes: int, n_inputs: int, degree: int) -> int:
+    """The length of a row of ``loss_sums``."""
+    gradient = n_classes * math.comb(n_inputs + degree, n_inputs)
+    return 3 + gradient + 2 * math.comb(n_classes, 2) * moment_count(n_inputs, degree)
+
+
+def _chunk_sums(
+    values: np.ndarray, degree: int, codes: np.ndarray, trials: Sequence[Trial]
+) -> np.ndarray:
+    # Arrays with three axes are indexed by trial, class (or pair of classes) and record.
+    coefficients, limits = map(np.array, zip(*trials))
+    _, n_classes, width = coefficients.shape
+    one, other = _class_pairs(n_classes)
+    is_true = codes == np.arange(n_classes)[:, None]
+    # Monomials come in the order of their degree, so the features are the first of them.
+    powers, term_rows = monomials(values.T, 2 * degree), _product_rows(values.shape[1], degree)[0]
+    features = powers[:width]
+    reach = np.sqrt(np.einsum("ij,ij->j", features, features) / width)
+    shrink = np.minimum(1, limits[:, None, None] / reach)
+    n_shrunk = np.count_nonzero(shrink < 1, axis=2)
+    margins = _times(coefficients[:, :, term_rows.argsort()], features)
+    margins -= margins.max(axis=1, keepdims=True)
+    loss, p = _loss_and_probabilities(margins * shrink, is_true)
+    true_loss = _loss_and_probabilities(margins, is_true)[0] if n_shrunk.any() else loss
+    gradient = _times((p - is_true) * shrink, features.T)[:, :, term_rows]
+    p *= shrink
+    moments = _times(p[:, one] * p[:, other], powers.T)
+    # Damping limits how far margins move, as a class shows no curvature while it is unlikely for a
+    # row. An outlying row's margins are vast, so they may move in proportion to their size.
+    far = reach > _ORDINARY_REACH
+    hold = shrink[..., far] / (1 + (margins[..., far] * shrink[..., far] / 8) ** 2)
+    far_brakes = hold[:, one] * hold[:, other] * np.sqrt(reach[far] * shrink[..., far])
+    brakes = powers @ np.where(far, 0, np.sqrt(reach)) + far_brakes @ powers[:, far].T
+    sums = (true_loss, loss, n_shrunk, gradient, moments, brakes)
+    return np.hstack([each.reshape(len(trials), -1) for each in sums])
+
+
+def _loss_and_probabilities(margins: np.ndarray, is_true: np.ndarray) -> tuple[np.ndarray, ...]:
+    odds = np.exp(margins)
+    total = odds.sum(axis=1, keepdims=True)
+    true_margins = margins.reshape(len(margins), -1) @ is_true.ravel()
+    return np.log(total).sum(axis=(1, 2)) - true_margins, odds / total
+
+
+def _times(stack: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``stack @ matrix`` as one large product, which is faster than one per trial."""
+    return (stack.reshape(-1, len(matrix)) @ matrix).reshape(*stack.shape[:2], matrix.shape[1])
+
+
+@cache
+def _product_rows(n_inputs: int, degree: int) -> np.ndarray:
+    """For every two features, the constant being the first, the monomial that is their product."""
+    rows, features = monomial_rows(n_inputs, 2 * degree), ((), *terms(n_inputs, degree))
+    return np.array([[rows[tuple(sorted(a + b))] for b in features] for a in features])
+
+
+@cache
+def _class_pairs(n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n_classes, 1)
+
+
 def _minimise_quadratic(
     start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, float]:

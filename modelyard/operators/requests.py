@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from modelyard.errors import InvalidRowsError
 from modelyard.functions.vectors import elements, has_only_finite
 from modelyard.models import ScoringModel, common_inputs
-from modelyard.operators.scoring import label_batch, predict
-from modelyard.runtime import ship_package
+from modelyard.operators.scoring import label_batch, predict, share_models
 
 _ROWS_PER_SLICE = 16_384
 
@@ -99,10 +98,7 @@ def route_requests(
     Lists are scored whole in Arrow batches, so they needn't be exploded and shuffled back together,
     and the plan doesn't grow with the number of models. All models take the same inputs.
     """
-    spark = requests.sparkSession
-    inputs = common_inputs(models.values())
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(dict(models))
+    inputs, shared = common_inputs(models.values()), share_models(requests.sparkSession, models)
 
     @F.arrow_udf("array<string>")
     def labels(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -12,16 +12,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.errors import TooLargeError
 from modelyard.functions.numbers import all_finite, double_sql
 from modelyard.functions.polynomial import Term, polynomial_sql, terms
 from modelyard.functions.text import column, quoted
 from modelyard.functions.vectors import has_only_finite
 from modelyard.models import Classifier, ScoringModel, common_inputs
 from modelyard.operators.features import scaled_names, standardize
-from modelyard.runtime import ship_package
+from modelyard.runtime import MAX_BROADCAST_BYTES, ship_package
 
 # A classifier with more features than this loops over its weights instead of writing them out.
 _MAX_WRITTEN_WEIGHTS = 128
@@ -76,12 +78,11 @@ def predict_by_choice(
 
     It is null if there is no such model or an input isn't finite.
     """
-    inputs = common_inputs(models.values())
-    ship_package(rows.sparkSession)
+    inputs, shared = common_inputs(models.values()), share_models(rows.sparkSession, models)
 
     @F.arrow_udf("string")
     def labels(choices: pa.Array, records: pa.Array) -> pa.Array:
-        return label_batch(models, choices, as_matrix(records.flatten()))
+        return label_batch(shared.value, choices, as_matrix(records.flatten()))
 
     chosen = F.when(all_finite(inputs), column(choice))
     return rows.withColumn("prediction", labels(chosen, F.struct(*map(column, inputs))))
@@ -114,6 +115,15 @@ def model_function(model: Classifier | PythonModel) -> Callable[..., Column]:
     return label
 
 
+def share_models(spark: SparkSession, models: Mapping[Hashable, ScoringModel]) -> Broadcast:
+    """Send models, and the code that applies them, to the Python workers if they are small."""
+    n_weights = sum(len(m.classifier.classes) * m.classifier.n_features for m in models.values())
+    if 8 * n_weights > MAX_BROADCAST_BYTES:
+        raise TooLargeError(f"the models have {n_weights:,} weights; use fewer of them at a time")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(dict(models))
+
+
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Numeric Arrow columns as a matrix with one row per record and NaN for nulls."""
     return np.array([values.to_numpy(zero_copy_only=False) for values in columns], dtype=float).T

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidRowsError
 from modelyard.functions.text import column, quoted
-from modelyard.runtime import broadcast_if_small, core_count
+from modelyard.runtime import broadcast_if_small, parallelism
 
 TRAIN, TEST = "train", "test"
 
@@ -137,7 +137,7 @@ def number_copies(rows: DataFrame, output: str = "copy") -> DataFrame:
     later_chunks = (
         counted.where(f"_copies > {chunk}")
         .selectExpr("*", f"explode(sequence({chunk}, _copies - 1, {chunk})) AS _first")
-        .repartition(core_count(rows.sparkSession), "_first", "_copies")
+        .repartition(parallelism(rows.sparkSession), "_first", "_copies")
     )
     numbers = F.expr(f"sequence(_first, least(_first + {chunk}, _copies) - 1)")
     chunks = counted.selectExpr("*", "0L AS _first").union(later_chunks)

@@ -28,7 +28,14 @@ from modelyard.functions.vectors import elements
 from modelyard.models import Classifier, FeatureModel
 from modelyard.operators.blocks import Blocks, KeyedSums, packed
 from modelyard.operators.features import apply_feature_model
-from modelyard.operators.newton import NewtonSearch, Settings, loss_sums, moment_count, sums_length
+from modelyard.operators.newton import (
+    NewtonSearch,
+    Settings,
+    Trial,
+    loss_sums,
+    moment_count,
+    sums_length,
+)
 from modelyard.runtime import collect_at_most
 
 MAX_NEWTON_COEFFICIENTS = 1024
@@ -165,7 +172,7 @@ def _describe(blocks: Blocks, goals: Sequence[Goal]) -> Iterator[_Problem]:
         class_rows = np.array([sizes[name] for name in classes])
         if not class_rows.any():
             raise NoRowsError("there is no labelled row to train a classifier on")
-        features = goal.features or _unchanged(max(widths))
+        features = goal.features or FeatureModel.unscaled([f"x{i}" for i in range(max(widths))], 1)
         if {len(features.inputs)} != widths:
             raise InvalidRowsError(f"the feature model takes {len(features.inputs)} inputs")
         if goal.start and goal.start.n_features != features.n_features:
@@ -173,11 +180,6 @@ def _describe(blocks: Blocks, goals: Sequence[Goal]) -> Iterator[_Problem]:
         yield _Problem(goal, features, classes, class_rows)
 
 
-def _unchanged(width: int) -> FeatureModel:
-    """The feature model whose features are its inputs."""
-    return FeatureModel(tuple(f"x{i}" for i in range(width)), 1, (0.0,) * width, (1.0,) * width)
-
-
 def _batches_by_size(problems: dict[int, _Problem]) -> Iterator[dict[int, _Problem]]:
     batch, size = {}, 0
     for index, problem in problems.items():
@@ -205,7 +207,7 @@ def _begin(problem: _Problem) -> NewtonSearch:
 
 
 def _block_sums(
-    problems: dict[int, _Problem], trials: dict[int, np.ndarray], block: pa.RecordBatch
+    problems: dict[int, _Problem], trials: dict[int, Trial], block: pa.RecordBatch
 ) -> KeyedSums:
     for part in block["part"].unique().to_pylist():
         rows = block.filter(pc.equal(block["part"], part))
@@ -219,9 +221,9 @@ def _block_sums(
             codes = pc.index_in(rows["label"], pa.array(classes))
             known = values.compress(codes.is_valid().to_numpy(zero_copy_only=False), axis=0)
             if len(known):
-                stack = np.array([trials[index] for index in indexes])
+                own = [trials[index] for index in indexes]
                 scaled, positions = features.scale(known), codes.drop_null().to_numpy()
-                yield from zip(indexes, loss_sums(scaled, features.degree, positions, stack))
+                yield from zip(indexes, loss_sums(scaled, features.degree, positions, own))
 
 
 def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:

@@ -1,8 +1,8 @@
 """Batch scoring: of the interim layer, of raw rows, of a caller's rows, and of a growing table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import ModelyardError
@@ -15,16 +15,22 @@ from modelyard.operators.scoring import model_function, predict
 from modelyard.plans.ingest import load_features, usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
-from modelyard.runtime import cached, collect_at_most
+from modelyard.runtime import broadcast_if_small, cached, collect_at_most
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
 from modelyard.tracking.registry import load_classifier, load_scoring_model
+from modelyard.tracking.store import RunStore
 
 # Every month of the years 1 to 9999, and the unknown one.
 _MAX_MONTHS = 12 * 9999 + 1
 
 
+def load_model_function(store: RunStore, run_id: str) -> Callable[..., Column]:
+    """A saved classifier as a column function from features to a label, for one's own queries."""
+    return model_function(load_classifier(store, run_id))
+
+
 def batch_score(workspace: Workspace, run_id: str, degree: int = DEFAULT_DEGREE) -> Dataset:
     """Score the interim dataset with a saved classifier and write the processed dataset.
 
@@ -72,28 +78,29 @@ def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
     """Append predictions for the rows loaded since the last call, in a folder per measuring month.
 
     ``rows`` need ``loaded_at`` and ``measured_at``. The last load time seen is committed together
-    with the predictions, so a repeated call adds nothing twice. It reaches the scan as a filter,
-    and only rows loaded at that very moment, which may have been incomplete, are compared by key.
+    with the predictions, so a repeated call adds nothing twice. Only rows loaded at that very
+    moment, when the load may have been incomplete, are compared with earlier predictions by key.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("monthly_predictions", partition_by="month")
     last, loaded_at = table.latest(), F.col("loaded_at")
-    mark = last.progress.get("loaded_through")
+    mark, call = last.progress.get("loaded_through"), last.version + 1
     recent = rows.where(loaded_at >= moment(mark)) if mark else rows
     new_mark = recent.agg(F.max(loaded_at).cast("string")).first()[0] or mark
     pending = project.usable(recent).where(loaded_at <= moment(new_mark) if new_mark else "false")
     if mark:
-        at_mark = loaded_at == moment(mark)
-        unseen = pending.where(at_mark).join(table.read().where(at_mark), project.key, "left_anti")
-        pending = pending.where(~at_mark).unionByName(unseen)
+        since_mark = table.read().where(F.col("scored_in") >= last.progress["marked_in"])
+        scored = since_mark.where(loaded_at == moment(mark)).select(column(project.key))
+        pending = pending.join(broadcast_if_small(scored), project.key, "left_anti")
     predictions = predict(pending, model).select(
         column(project.key),
         loaded_at,
         month_of("measured_at").alias("month"),
         "prediction",
-        F.lit(last.version + 1).alias("scored_in"),
+        F.lit(call).alias("scored_in"),
     )
-    table.append(predictions, loaded_through=new_mark)
+    progress = {} if new_mark == mark else {"loaded_through": new_mark, "marked_in": call}
+    table.append(predictions, **progress)
     return table
 
 

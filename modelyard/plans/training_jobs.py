@@ -15,23 +15,19 @@ from modelyard.operators.evaluation import confusion_counts, label_scores, macro
 from modelyard.operators.features import fit_feature_model
 from modelyard.operators.group_training import train_per_group
 from modelyard.operators.newton import Settings
-from modelyard.operators.scoring import model_function, predict
+from modelyard.operators.scoring import predict
 from modelyard.operators.splits import Holdout, number_copies, sides
 from modelyard.operators.training import MAX_CLASS_COUNTS, Fit, Goal, train_classifier
 from modelyard.plans.feature_jobs import feature_rows, train_features
 from modelyard.plans.ingest import load_features, usable_rows
+from modelyard.plans.scoring_jobs import load_model_function
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.runtime import collect_at_most, materialize, spread
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
-from modelyard.tracking.registry import (
-    feature_run_of,
-    load_classifier,
-    load_feature_model,
-    load_scoring_model,
-)
+from modelyard.tracking.registry import feature_run_of, load_feature_model, load_scoring_model
 from modelyard.tracking.runs import start_run
 
 
@@ -99,7 +95,7 @@ def train_from_features(
         fit = train_classifier(train, "features", "label", Goal(settings=settings))
         run.save_classifier(fit.classifier, feature_run_id)
         # Testing the saved copy makes the logged score that of the model which others will load.
-        prediction = model_function(load_classifier(store, run.run_id))("features")
+        prediction = load_model_function(store, run.run_id)("features")
         scores = _held_out_scores(test.withColumn("prediction", prediction), fit)
         score = fmean(label.f1 for label in scores if label.f1 is not None)
         run.log_metrics({"f1_score": score, "n_iter_": fit.n_iter})

@@ -103,7 +103,7 @@ def standardize_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable specimen's measurements, centred and scaled by the table's own statistics."""
     rows = usable_specimens(spark, tables_dir)
     names = [name.replace("_cm", "_z") for name in MEASUREMENTS]
-    model = fit_feature_model(rows, MEASUREMENTS, degree=1)
+    model = fit_feature_model(rows, MEASUREMENTS, degree=1, allow_empty=True)
     return standardize(rows, model, names).select("specimen_id", *names)
 
 
@@ -127,7 +127,8 @@ POLYNOMIAL_EXPAND_SQL = f"SELECT specimen_id, {sql.monomials('x', 3)} AS feature
 def features_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the feature model and apply it, showing the packed, scaled and expanded vectors."""
     rows = usable_specimens(spark, tables_dir)
-    packed, model = assemble(rows, MEASUREMENTS), fit_feature_model(rows, MEASUREMENTS)
+    model = fit_feature_model(rows, MEASUREMENTS, allow_empty=True)
+    packed = assemble(rows, MEASUREMENTS)
     staged = apply_feature_model(packed, model, "poly_features", scaled="scaled_features")
     return staged.select("specimen_id", "class", "features", "scaled_features", "poly_features")
 
@@ -169,7 +170,7 @@ def features_any_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same feature model on another table, with inputs of very different magnitudes."""
     items = read_table(spark, tables_dir, "lineitem").where(all_finite(LINE_ITEM_INPUTS))
     rows = items.select("l_orderkey", "l_linenumber", *LINE_ITEM_INPUTS)
-    return apply_feature_model(rows, fit_feature_model(rows, LINE_ITEM_INPUTS))
+    return apply_feature_model(rows, fit_feature_model(rows, LINE_ITEM_INPUTS, allow_empty=True))
 
 
 _LINE_ITEMS = f"""(
@@ -190,7 +191,7 @@ def wide_vector_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where((F.size("embedding") == EMBEDDING_WIDTH) & has_only_finite("embedding"))
         .select("vec_id", *elements("embedding", inputs))
     )
-    model = fit_feature_model(rows, inputs, degree=2)
+    model = fit_feature_model(rows, inputs, degree=2, allow_empty=True)
     return apply_feature_model(spread(rows), model).select("vec_id", "features")
 
 

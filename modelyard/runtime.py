@@ -31,24 +31,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def _application_folder(spark: SparkSession) -> Location:
-    """This process's own folder inside the shared one that ``spark.checkpoint.dir`` names.
-
-    Only a local session may go without that setting: on a cluster, a temporary folder would be
-    invisible to the other machines.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ModelyardError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    folder = Location(spark, shared) / _PROCESS_FOLDER
-    if not folder.exists():
-        folder.create_temporary()
-    return folder
-
-
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write rows to the shared folder and read them back, so that a lost executor costs nothing."""
     spark = rows.sparkSession
@@ -67,8 +49,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def core_count(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy.
+
+    A cluster that allocates executors on demand has few at first, so there the number of shuffle
+    partitions counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -76,8 +66,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Large inputs have more splits than the cluster has cores and are never shuffled.
     """
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    n_tasks = parallelism(scan.sparkSession)
+    return scan.repartition(n_tasks) if scan.rdd.getNumPartitions() * 2 <= n_tasks else scan
 
 
 def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
@@ -135,3 +125,22 @@ def ship_package(spark: SparkSession) -> None:
     target = scratch_folder(spark, "code") / _ARCHIVE_NAME
     target.write_bytes(content.getvalue())
     context.addPyFile(target.uri)
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    """This process's own folder inside the shared one that ``spark.checkpoint.dir`` names.
+
+    Only a local session may go without that setting: on a cluster, a temporary folder would be
+    invisible to the other machines.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not _is_local(spark):
+        raise ModelyardError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = Location(spark, shared or tempfile.gettempdir()) / _PROCESS_FOLDER
+    if not folder.exists():
+        folder.create_temporary()
+    return folder
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.runtime import core_count
+from modelyard.runtime import parallelism
 
 # A stream works through a backlog in batches of this size, so a failure repeats only the last one.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream: its present files first, then any that are added."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * core_count(spark)
+    batch_bytes = _BATCH_BYTES_PER_CORE * parallelism(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream wants a folder or a pattern; a one-name pattern fits files and folders alike.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 
-from modelyard.runtime import core_count, local_table, materialize, ship_package
+from modelyard.runtime import local_table, materialize, parallelism, ship_package
 from modelyard.sources.files import Location
 
 _ENTRIES = "path string, is_file boolean"
@@ -30,14 +30,14 @@ def read_files(folder: Location, spread_levels: int = 2) -> DataFrame:
     The first levels are listed one at a time and dealt out again, so that the subtrees below them
     are walked in parallel. Content is a string column that keeps every byte, even of binary files.
     """
-    spark, cores = folder.spark, core_count(folder.spark)
+    spark, n_tasks = folder.spark, parallelism(folder.spark)
     if not folder.exists():
         raise FileNotFoundError(folder.path)
     ship_package(spark)
     entries = local_table(spark, [{"path": "", "is_file": False}], _ENTRIES)
     for level in range(spread_levels + 1):
         listing = partial(_list, folder.uri, level == spread_levels)
-        entries = entries.mapInArrow(listing, _ENTRIES).repartition(cores, "path")
+        entries = entries.mapInArrow(listing, _ENTRIES).repartition(n_tasks, "path")
     reading = partial(_read, folder.uri)
     files = entries.where("is_file").mapInArrow(reading, "path string, content binary")
     return materialize(files.selectExpr("path", "string(content) AS content"))
@@ -53,7 +53,7 @@ def write_files(files: DataFrame, folder: Location) -> DataFrame:
     others = files.drop("target", "content")
     return materialize(
         files.withColumn("content", files["content"].cast("binary"))
-        .repartition(core_count(folder.spark), "target")
+        .repartition(parallelism(folder.spark), "target")
         .sortWithinPartitions("target", *others.columns)
         .mapInArrow(partial(_write, folder.uri), f"{others.schema.toDDL()}, n_bytes bigint")
     )

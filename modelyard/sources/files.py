@@ -34,9 +34,14 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._hadoop_path.getParent().toString())
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system's scheme, independent of the working directory."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with the file system's scheme."""
+        """The absolute path as a percent-encoded address."""
         return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.runtime import core_count
+from modelyard.runtime import parallelism
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.files import Location
 from modelyard.sources.table import Table
@@ -85,11 +86,15 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per key, however late its copies come.
 
     Lateness has no bound, so there is no watermark; the state holds only keys, on disk. A stream's
-    deduplication has no partial step, so copies are first thinned per source partition. A key that
-    floods the stream then reaches its one task just once per partition.
+    deduplication has no partial step, so copies are first merged within each Arrow batch. A key
+    that floods the stream then reaches its one task only once per ten thousand rows.
     """
-    salted = stream.withColumn("_source", F.spark_partition_id())
-    return salted.dropDuplicates([key, "_source"]).drop("_source").dropDuplicates([key])
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
 
 
 def _checkpointed(writer: DataStreamWriter, output: Location) -> DataStreamWriter:
@@ -103,7 +108,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Stateful shuffles aren't resized at run time, and every partition commits its own store.
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

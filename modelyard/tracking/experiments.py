@@ -31,7 +31,7 @@ def choose_experiment(store: RunStore, name: str) -> Experiment:
             outcome = "refused" if known.lifecycle_stage == DELETED else "found"
             return Experiment(**known.asDict(), outcome=outcome)
         new_id = str(_largest_id(experiments) + 1)
-        location = store.path(f"artifacts/{new_id}").path
+        location = store.path(f"artifacts/{new_id}").absolute
         experiment = Experiment(new_id, name, location, ACTIVE, "created")
         try:
             store.log("experiments", [asdict(experiment)], claim=new_id)

@@ -162,22 +162,25 @@ def model_locations(store: RunStore) -> DataFrame:
 
     They may if both runs finished and are active, and the logged degree is the saved model's.
     """
+    classifiers = store.table("classifier_models")
+    # An outer join can't broadcast its few left rows, so the runs are narrowed down first.
+    wanted = classifiers.selectExpr("explode(array(run_id, feature_run_id)) AS run_id")
+    runs, params = (store.table(t).join(wanted, "run_id", "semi") for t in ("runs", "run_params"))
 
     def run_columns(key: str, name: str, artifact: str) -> DataFrame:
         location = F.concat(without_trailing_slashes("artifact_uri"), F.lit(f"/{artifact}"))
-        return store.table("runs").select(
+        return runs.select(
             F.col("run_id").alias(key),
             location.alias(f"{name}_location"),
             _is_sound().alias(f"{name}_is_sound"),
         )
 
-    degrees = store.table("feature_models").select("run_id", "degree")
-    logged = logged_values(store.table("run_params"), {"logged_degree": "degree"})
+    degrees = store.table("feature_models").selectExpr("run_id AS feature_run_id", "degree")
+    logged = logged_values(params, {"logged_degree": "degree"})
     degree_agrees = F.col("logged_degree") == F.col("degree").cast("string")
     deployable = F.col("classifier_is_sound") & F.col("feature_is_sound") & degree_agrees
     return (
-        store.table("classifier_models")
-        .join(degrees.withColumnRenamed("run_id", "feature_run_id"), "feature_run_id", "left")
+        classifiers.join(degrees, "feature_run_id", "left")
         .join(logged.withColumnRenamed("run_id", "feature_run_id"), "feature_run_id", "left")
         .join(run_columns("feature_run_id", "feature", "feature_model"), "feature_run_id", "left")
         .join(run_columns("run_id", "classifier", "classifier"), "run_id", "left")

@@ -100,5 +100,6 @@ def test_a_tracking_folder_is_imported_and_published(run, workspace, tmp_path):
 
 
 def test_expected_failures_give_a_message_and_status_one(run, save):
+    assert "does not exist" in run("ingest-raw", "nowhere", status=1)
     assert "no run" in run("show-run", "unknown", status=1)
     assert "4 finite numbers" in run("score", 1, 2, "--classifier-run", save(), status=1)

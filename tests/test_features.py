@@ -64,9 +64,9 @@ def test_fitted_model_matches_brute_force(frame, n_inputs, degree):
 
 def test_known_scaler_gives_known_values(frame):
     # The means and deviations of a classic table of 150 flowers, and the z of its first row.
-    means = (5.843333333333333, 3.054, 3.758666666666667, 1.198666666666667)
-    stds = (0.828066127977864, 0.433594311362174, 1.764420419952262, 0.763160741700841)
-    expected = (-0.897673879196764, 1.028611280897237, -1.336794020288250, -1.308592819437957)
+    means = (5.843333333333333, 3.053999999999999, 3.758666666666667, 1.1986666666666665)
+    stds = (0.8280661279778637, 0.43359431136217375, 1.764420419952262, 0.7631607417008414)
+    expected = (-0.8976738791967642, 1.0286112808972372, -1.3367940202882502, -1.3085928194379572)
     row = frame("a double, b double, c double, d double", [(5.1, 3.5, 1.4, 0.2)])
     model = FeatureModel(tuple(row.columns), 3, means, stds)
     assert tuple(standardize(row, model, row.columns).first()) == pytest.approx(expected)
@@ -101,6 +101,12 @@ def test_fitting_needs_rows_and_finite_values(gappy, copies):
             fit_feature_model(gappy.where(f"id IN (0, {bad_id})"), ["a"] * copies, 1)
 
 
+def test_an_empty_table_can_be_transformed_by_its_own_model(gappy):
+    nothing = gappy.where("id > 9")
+    model = fit_feature_model(nothing, ["a", "b"], allow_empty=True)
+    assert features_by_id(apply_feature_model(nothing, model)) == []
+
+
 def test_accumulated_profiles_equal_fits_on_all_earlier_rows(frame):
     periods = np.repeat([1, 2, 4], [1, 30, 9])
     values = np.random.default_rng(2).normal(1e8, 3, size=40) + periods

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.operators.newton import Settings, loss_sums, search_batch, sums_length
+from modelyard.operators.newton import Settings, Trial, loss_sums, search_batch, sums_length
 from tests.brute_force import Problem
 
 
@@ -22,16 +22,17 @@ def test_sums_hold_the_loss_and_its_gradient():
     trial = np.random.default_rng(1).normal(size=(3, 20)) / 10
     nudge = np.zeros_like(trial)
     nudge[1, 7] = 1e-6
-    here, above, below = loss_sums(z, 3, codes, np.array([trial, trial + nudge, trial - nudge]))
+    here, above, below = loss_sums(z, 3, codes, [Trial(trial + k * nudge) for k in (0, 1, -1)])
     objective = Problem(z, codes, c=1).objective(trial[:, 0], trial[:, 1:])
     assert len(here) == sums_length(3, 3, 3)
     assert here[0] == pytest.approx(objective - np.abs(trial[:, 1:]).sum())
-    assert here[1 + 20 + 7] == pytest.approx((above[0] - below[0]) / 2e-6, rel=1e-5)
+    assert here[3 + 20 + 7] == pytest.approx((above[0] - below[0]) / 2e-6, rel=1e-5)
 
 
 def test_sums_of_parts_add_up_to_the_sums_of_the_whole():
     z, codes = blobs(2, 300, 4, separation=1)
-    trials = np.random.default_rng(3).normal(size=(2, 4, 10))
+    coefficients = np.random.default_rng(3).normal(size=(4, 10))
+    trials = [Trial(coefficients), Trial(coefficients, limit=2.0)]
     parts = (loss_sums(z[rows], 2, codes[rows], trials) for rows in (slice(1), slice(1, None)))
     np.testing.assert_allclose(sum(parts), loss_sums(z, 2, codes, trials), atol=1e-9)
 
@@ -61,6 +62,23 @@ def test_constant_and_repeated_inputs_do_no_harm():
     assert search.history[-1] <= 1.005 * Problem(z, codes, 2).solve().minimum
 
 
+@pytest.mark.parametrize("factor, n_outliers", [(10, 1), (30, 40), (100, 5)])
+def test_rows_in_the_wrong_unit_do_not_end_the_search_early(factor, n_outliers):
+    z, codes = blobs(7, 600, 3, separation=2)
+    z[:n_outliers] *= factor
+    search, problem = search_batch(z, 3, codes, Settings()), Problem(z, codes)
+    reached = problem.objective(search.coefficients[:, 0], search.coefficients[:, 1:])
+    assert search.history[-1] == pytest.approx(reached)
+    assert reached <= 1.005 * problem.solve().minimum
+
+
+def test_an_absurd_value_does_not_spoil_the_fit_of_the_other_rows():
+    z, codes = blobs(8, 600, 3, separation=2)
+    z[0, 1] = 1e5
+    without = Problem(z[1:], codes[1:]).solve().minimum
+    assert without <= search_batch(z, 3, codes, Settings()).history[-1] <= 1.01 * without
+
+
 def test_a_strong_penalty_removes_every_weight():
     z, codes = blobs(5, 100, 3, separation=2)
     assert not search_batch(z, 2, codes, Settings(c=1e-4)).coefficients[:, 1:].any()

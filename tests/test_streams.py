@@ -110,6 +110,16 @@ def test_invalid_input_is_set_aside_without_stopping_a_stream(workspace, deliver
     assert unusable.collect() == [(6, "b.csv", "1,2,three,4,a")]
 
 
+def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(workspace, deliver):
+    flood = deliver("score_requests", [request(1, [])] * 30_000 + [request(2, None)])
+    job = scoring.request_rejects(workspace, flood)
+    with job.running(availableNow=True) as (query,):
+        query.awaitTermination()
+        (state,) = query.recentProgress[0].stateOperators
+    assert sorted(row.request_id for row in job.read().collect()) == [1, 2]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_latest_metrics_are_compacted(workspace, deliver, monkeypatch):
     monkeypatch.setattr(monitoring, "BATCHES_PER_COMPACTION", 2)
     for step in (1, 3, 2):

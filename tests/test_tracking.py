@@ -1,7 +1,6 @@
 """Recording runs, and finding them and their models again."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -77,8 +76,8 @@ def test_saved_models_lie_where_the_report_says(store, save):
     save()
     (located,) = reports.model_locations(store).collect()
     assert located.is_deployable
-    assert Path(located.classifier_location, "model.json").exists()
-    assert Path(located.feature_location, "model.json").exists()
+    assert find_artifact(store, f"{located.classifier_location}/model.json").exists()
+    assert find_artifact(store, f"{located.feature_location}/model.json").exists()
 
 
 def test_artifacts_are_copied_with_their_tree_and_found_by_run_id(store, tmp_path):
