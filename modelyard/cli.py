@@ -200,6 +200,12 @@ def import_runs(workspace: Workspace, args: Namespace) -> str:
     return "\n".join(f"{name}: {done.quarantined.count()} refused" for name, done in merged.items())
 
 
+def archive_runs(workspace: Workspace, args: Namespace) -> str:
+    """Write all runs and models to a new folder that can serve as --history."""
+    workspace.runs.archive(args.target)
+    return args.target
+
+
 def publish(workspace: Workspace, args: Namespace) -> DataFrame:
     """Copy a tracking folder's staged model files to their runs' artifact locations."""
     files = read_files(Location(workspace.spark, args.source))
@@ -274,6 +280,7 @@ def _run_commands(command: Callable[..., ArgumentParser]) -> None:
     command(show_run, "run_id")
     command(report).add_argument("name", choices=RUN_REPORTS)
     command(import_runs, "source")
+    command(archive_runs, "target")
     command(publish, "source")
 
 

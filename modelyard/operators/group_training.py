@@ -6,17 +6,17 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.functions.numbers import all_finite
-from modelyard.functions.text import column
+from modelyard.functions.text import column, quoted
 from modelyard.models import FeatureModel
 from modelyard.operators.features import apply_feature_model
 from modelyard.operators.newton import Settings, search_batch
-from modelyard.operators.scoring import as_matrix
+from modelyard.operators.scoring import as_matrix, winning_position
 from modelyard.operators.training import Fit, Goal, max_newton_classes, train_classifiers
 from modelyard.runtime import broadcast_if_small, materialize, ship_package
 
@@ -73,18 +73,25 @@ def predict_per_group(
     The classifiers grow with the groups, so they are joined rather than put in the plan. Spark
     broadcasts them if their files are small, and otherwise splits the join's skewed partitions.
     """
-    models = classifiers.select(
-        column(group).alias("_group"), F.struct("classes", "intercepts", "weights").alias("_model")
+    n_classes = classifiers.agg(F.max(F.size("classes"))).first()[0] or 1
+    models = classifiers.selectExpr(
+        f"{quoted(group)} AS _group",
+        "classes AS _classes",
+        "intercepts AS _intercepts",
+        "flatten(weights) AS _weights",
     )
-    products = " + ".join(f"w[{i}] * _features[{i}]" for i in range(features.n_features))
-    margins = F.expr(f"zip_with(_model.weights, _model.intercepts, (w, b) -> b + {products})")
-    winner = F.expr("get(_model.classes, int(array_position(_margins, array_max(_margins))) - 1)")
+
+    def margin(k: int) -> Column:
+        width = features.n_features
+        products = (f"get(_weights, {k * width + i}) * _features[{i}]" for i in range(width))
+        return F.expr(f"get(_intercepts, {k}) + {' + '.join(products)}")
+
+    winner = winning_position(list(map(margin, range(n_classes))), all_finite(features.inputs))
     joined = rows.join(models, column(group).eqNullSafe(F.col("_group")), "left")
     return (
         apply_feature_model(joined, features, "_features")
-        .withColumn("_margins", margins)
-        .withColumn("prediction", F.when(all_finite(features.inputs), winner))
-        .drop("_group", "_model", "_features", "_margins")
+        .withColumn("prediction", F.get("_classes", winner))
+        .drop("_features", *models.columns)
     )
 
 

@@ -115,6 +115,14 @@ def model_function(model: Classifier | PythonModel) -> Callable[..., Column]:
     return label
 
 
+def winning_position(margins: Sequence[Column], usable: Column) -> Column:
+    """The position of the first largest margin, ignoring null ones; null if a row isn't usable."""
+    # Each margin appears twice and outside any branch, so Spark evaluates it once, in a method of
+    # its own that is small enough for the JIT. Adding null is what blanks out unusable rows.
+    best = F.greatest(*margins, F.lit(-math.inf)) + F.when(usable, 0.0)
+    return F.array_position(F.array(*margins), best).cast("int") - 1
+
+
 def share_models(spark: SparkSession, models: Mapping[Hashable, ScoringModel]) -> Broadcast:
     """Send models, and the code that applies them, to the Python workers if they are small."""
     n_weights = sum(len(m.classifier.classes) * m.classifier.n_features for m in models.values())
@@ -173,11 +181,7 @@ def _looped_margins(classifier: Classifier, values: Column) -> list[Column]:
 
 
 def _winner(classifier: Classifier, margins: list[Column], usable: Column) -> Column:
-    # Each margin appears twice and outside any branch, so Spark evaluates it once, in a method of
-    # its own that is small enough for the JIT. Adding null is what blanks out unusable rows.
-    best = F.greatest(*margins, F.lit(-math.inf)) + F.when(usable, 0.0)
-    position = F.array_position(F.array(*margins), best).cast("int")
-    return F.get(F.lit(list(classifier.classes)), position - 1)
+    return F.get(F.lit(list(classifier.classes)), winning_position(margins, usable))
 
 
 def _python_labels(model: PythonModel) -> Callable[[Column], Column]:

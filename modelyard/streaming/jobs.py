@@ -22,19 +22,21 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob:
     """Writers that are ready to start, and a way to read what they have written so far.
 
-    Each keeps its checkpoint inside its output, so building the same job again resumes it.
+    Each keeps its checkpoint inside its output, so building the same job again resumes it. State
+    is spread over the whole cluster, unless ``state_partitions`` says that it is small.
     """
 
     spark: SparkSession
     writers: tuple[DataStreamWriter, ...]
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     @contextmanager
     def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
         """Keep the job running for a block, by default taking each batch as soon as it can."""
         queries, trigger = [], trigger or {"processingTime": "0 seconds"}
         try:
-            with _stream_defaults(self.spark):
+            with _stream_settings(self.spark, self.state_partitions or parallelism(self.spark)):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
@@ -102,19 +104,23 @@ def _checkpointed(writer: DataStreamWriter, output: Location) -> DataStreamWrite
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+def _stream_settings(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Set the session up for streams for a block. A stream copies the settings when it starts."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # Stateful shuffles aren't resized at run time, and every partition commits its own store.
-        "spark.sql.shuffle.partitions": str(parallelism(spark)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    # Stateful shuffles aren't merged at run time, and every partition commits a store of its own.
+    settings["spark.sql.shuffle.partitions"] = str(n_partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

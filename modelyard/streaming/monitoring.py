@@ -20,6 +20,8 @@ from modelyard.tracking.registry import load_scoring_model
 
 BATCHES_PER_COMPACTION = 16
 
+_PARTITIONS_FOR_COUNTS = 4
+
 
 def daily_predictions(workspace: Workspace, requests: DataFrame, run_id: str) -> StreamJob:
     """Count, per day and predicted label, the input rows and the requests that hold any.
@@ -57,7 +59,8 @@ def monthly_quality(workspace: Workspace, rows: DataFrame, run_id: str) -> Strea
     def publish(confusion: DataFrame, _: int) -> None:
         table.replace(overall_scores(confusion, ["month"]))
 
-    return into_table(confusion_counts(dated, project.label, ["month"]), table, "complete", publish)
+    job = into_table(confusion_counts(dated, project.label, ["month"]), table, "complete", publish)
+    return replace(job, state_partitions=_PARTITIONS_FOR_COUNTS)
 
 
 def latest_metrics(workspace: Workspace, points: DataFrame) -> StreamJob:

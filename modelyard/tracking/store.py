@@ -17,6 +17,15 @@ from modelyard.sources.table import Table
 
 OBJECT_STORE_SCHEME = "s3://"
 ACTIVE, DELETED = "active", "deleted"
+TABLES = (
+    "experiments",
+    "runs",
+    "run_params",
+    "run_tags",
+    "run_metrics",
+    "feature_models",
+    "classifier_models",
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +63,14 @@ class RunStore:
         """The table that bulk imports write."""
         return Table(self.path(f"tables/{name}"))
 
+    def archive(self, folder: str) -> None:
+        """Write the current tables to a new folder, to be the history of a fresh store.
+
+        Every logged record is a file, so lookups slow down once a journal holds thousands of runs.
+        """
+        for name in TABLES:
+            self.table(name).write.parquet(f"{folder}/{name}.parquet")
+
     def quarantine(self, topic: str, rows: DataFrame) -> DataFrame:
         """Keep refused input in a new folder below ``quarantine/topic``, and read it back."""
         path = self.path(f"quarantine/{topic}/{uuid.uuid4().hex}").path

@@ -1,9 +1,14 @@
 """Reading and checking CSV lines."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from modelyard.flowers import FLOWERS, MEASUREMENTS
 from modelyard.plans.ingest import ingest_raw, quarantine_raw
+from modelyard.runtime import parse_schema
 from modelyard.sources.csv_lines import parse_csv_lines, split_usable_lines
 from tests.examples import INF, NAN
 
@@ -53,6 +58,17 @@ def test_lines_parse_like_files(delivery):
     assert as_text(parsed.collect()) == as_text(ROWS)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_whatever_the_csv_module_writes_is_read_back(lines, quoting):
+    draw, text = random.Random(0), io.StringIO()
+    fields = ["".join(draw.choices('",a é\\', k=draw.randrange(6))) or None for _ in range(900)]
+    rows = list(zip(fields[::3], fields[1::3], fields[2::3]))
+    csv.writer(text, quoting=quoting).writerows(rows)
+    schema = parse_schema("a string, b string, c string")
+    parsed = parse_csv_lines(lines(text.getvalue().splitlines()), schema)
+    assert parsed.orderBy("line_id").select(*schema.names).collect() == rows
+
+
 def test_every_line_is_either_usable_or_handed_back_unchanged(delivery):
     usable, unusable = split_usable_lines(delivery, FLOWERS.raw_schema, MEASUREMENTS)
     finite = {i for i, row in enumerate(ROWS) if None not in row[:4] and abs(sum(row[:4])) < INF}

@@ -19,9 +19,5 @@ def stated_queries():
 
 
 @pytest.mark.parametrize("query, statement", list(stated_queries()))
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_agrees_with_its_sql(spark, data_folder, scale, query, statement):
-    if scale == "odd" and not (data_folder / scale).is_dir():
-        pytest.skip("there is no copy of the tables with extra nulls and repeats")
-    folder = str(data_folder / scale)
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(statement, folder))
+def test_query_agrees_with_its_sql(spark, tables, query, statement):
+    assert_same_rows(query(spark, tables).toArrow(), run_sql(statement, tables))

@@ -120,6 +120,15 @@ def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(workspace, deli
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(workspace, deliver, save):
+    job = monitoring.monthly_quality(workspace, deliver("specimens", specimens(10)), save())
+    before = workspace.spark.conf.getAll
+    with job.running(availableNow=True) as (query,):
+        query.awaitTermination()
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 4
+    assert workspace.spark.conf.getAll == before
+
+
 def test_latest_metrics_are_compacted(workspace, deliver, monkeypatch):
     monkeypatch.setattr(monitoring, "BATCHES_PER_COMPACTION", 2)
     for step in (1, 3, 2):

@@ -72,6 +72,14 @@ def test_saved_models_load_unchanged(store, save):
         load_scoring_model(store, orphan.run_id)
 
 
+def test_an_archive_serves_as_the_history_of_a_fresh_store(store, save, tmp_path):
+    run_id = save()
+    store.archive(str(tmp_path / "archive"))
+    fresh = replace(store, folder=str(tmp_path / "fresh"), history=str(tmp_path / "archive"))
+    assert get_run(fresh, run_id) == get_run(store, run_id)
+    assert load_scoring_model(fresh, run_id) == MODEL
+
+
 def test_saved_models_lie_where_the_report_says(store, save):
     save()
     (located,) = reports.model_locations(store).collect()
