@@ -5,7 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from modelyard.operators.splits import Holdout
 from modelyard.plans import feature_jobs, ingest, layers, scoring_jobs, training_jobs
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
+from modelyard.queries.directory import all_queries
 from modelyard.session import get_session
 from modelyard.sources.catalog import stream_table
 from modelyard.sources.file_tree import read_files
@@ -212,6 +213,16 @@ def publish(workspace: Workspace, args: Namespace) -> DataFrame:
     return publish_artifacts(workspace.runs, files, workspace.object_store).published
 
 
+def query(workspace: Workspace, args: Namespace) -> DataFrame | str:
+    """Run a ready-made query on the tables in --history, or list them all."""
+    queries = all_queries()
+    if args.name is None:
+        return "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
+    if workspace.history is None:
+        raise ValueError("name the folder of tables with --history")
+    return queries[args.name](workspace.spark, workspace.history)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="modelyard", description=__doc__)
     parser.add_argument("--version", action="version", version=__version__)
@@ -279,6 +290,7 @@ def _run_commands(command: Callable[..., ArgumentParser]) -> None:
     command(experiment, "name")
     command(show_run, "run_id")
     command(report).add_argument("name", choices=RUN_REPORTS)
+    command(query).add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
     command(import_runs, "source")
     command(archive_runs, "target")
     command(publish, "source")
@@ -307,4 +319,6 @@ def _training_choices(args: Namespace) -> tuple[Settings, Holdout]:
 
 
 def _text_lines(workspace: Workspace, path: str) -> DataFrame:
+    if PurePosixPath(Location(workspace.spark, path).uri).is_relative_to(workspace.raw.folder.uri):
+        raise ValueError("deliveries must lie outside the raw dataset's own folder")
     return workspace.spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")

@@ -26,7 +26,7 @@ def confusion_counts(
     scored: DataFrame, label: str, by: Sequence[str] = (), prediction: str = "prediction"
 ) -> DataFrame:
     """One row per group, ``truth`` and ``prediction`` that occur together, with ``n_rows``."""
-    pair = (column(label).alias("truth"), column(prediction).alias("prediction"))
+    pair = (column(label).cast("string").alias("truth"), column(prediction).alias("prediction"))
     return scored.groupBy(*by, *pair).agg(F.count("*").alias("n_rows"))
 
 

@@ -70,8 +70,9 @@ def predict_per_group(
 ) -> DataFrame:
     """Add ``prediction`` by the row's own group's classifier; null without one or with bad inputs.
 
-    The classifiers grow with the groups, so they are joined rather than put in the plan. Spark
-    broadcasts them if their files are small, and otherwise splits the join's skewed partitions.
+    ``classifiers`` should be a saved table, as it is read twice. It grows with the groups, so it is
+    joined rather than put in the plan: Spark broadcasts it if its files are small, and otherwise
+    splits the join's skewed partitions.
     """
     n_classes = classifiers.agg(F.max(F.size("classes"))).first()[0] or 1
     models = classifiers.selectExpr(

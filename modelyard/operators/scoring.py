@@ -7,7 +7,7 @@ exist solely as Python code, are therefore scored on Arrow batches instead.
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -186,13 +186,12 @@ def _winner(classifier: Classifier, margins: list[Column], usable: Column) -> Co
 
 def _python_labels(model: PythonModel) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
-    def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            present = vectors.is_valid().to_numpy(zero_copy_only=False)
-            result = np.full(len(vectors), None, dtype=object)
-            if present.any():
-                matrix = vectors.flatten().to_numpy().reshape(-1, model.n_features)
-                result[present] = np.asarray(model.predict(matrix)).astype(str)
-            yield pa.array(result, pa.string())
+    def labels(vectors: pa.Array) -> pa.Array:
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        result = np.full(len(vectors), None, dtype=object)
+        if present.any():
+            matrix = vectors.flatten().to_numpy().reshape(-1, model.n_features)
+            result[present] = np.asarray(model.predict(matrix)).astype(str)
+        return pa.array(result, pa.string())
 
     return labels

@@ -99,7 +99,13 @@ def test_a_tracking_folder_is_imported_and_published(run, workspace, tmp_path):
     assert (workspace.object_store / "b/7/r/model/_SUCCESS").exists()
 
 
-def test_expected_failures_give_a_message_and_status_one(run, save):
+def test_ready_made_queries_are_listed_and_run(run, tables):
+    assert all(line.endswith(".") for line in run("query").splitlines())
+    assert "test_quota" in run("--history", tables, "query", "class_counts")
+
+
+def test_expected_failures_give_a_message_and_status_one(run, workspace, save):
+    assert "outside" in run("build-layers", "--source", workspace.raw.folder / "a.csv", status=1)
     assert "does not exist" in run("ingest-raw", "nowhere", status=1)
     assert "no run" in run("show-run", "unknown", status=1)
     assert "4 finite numbers" in run("score", 1, 2, "--classifier-run", save(), status=1)

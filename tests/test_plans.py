@@ -7,7 +7,9 @@ import pytest
 
 from modelyard import runtime
 from modelyard.errors import ModelyardError, TooLargeError
+from modelyard.operators.scoring import share_models
 from modelyard.queries import datasets, evaluation, features, jobs, scoring, splits, tracking
+from tests.examples import MODEL
 
 
 @pytest.fixture
@@ -82,6 +84,18 @@ def test_a_side_that_proves_large_is_written_out_whole(spark, monkeypatch, limit
     assert side.inputFiles() and side.count() == 100
 
 
+def test_models_are_measured_before_they_are_broadcast(spark):
+    assert share_models(spark, {"one": MODEL}).value == {"one": MODEL}
+    with pytest.raises(TooLargeError):
+        share_models(spark, dict.fromkeys(range(100_000), MODEL))
+
+
+def test_a_cluster_that_starts_small_still_gets_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert runtime.parallelism(spark) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(runtime.scratch_folder(spark, "rows").path).is_relative_to(shared)

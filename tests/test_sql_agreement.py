@@ -1,23 +1,19 @@
 """Every query that has an SQL statement beside it gives the same rows as DuckDB."""
 
-import pkgutil
-from importlib import import_module
+import inspect
 
 import pytest
 
-from modelyard import queries
+from modelyard.queries.directory import all_queries
 from tests.comparison import assert_same_rows, run_sql
 
+STATED_QUERIES = [
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def stated_queries():
-    for info in pkgutil.iter_modules(queries.__path__):
-        module = import_module(f"{queries.__name__}.{info.name}")
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), statement, id=name)
 
-
-@pytest.mark.parametrize("query, statement", list(stated_queries()))
+@pytest.mark.parametrize("query, statement", STATED_QUERIES)
 def test_query_agrees_with_its_sql(spark, tables, query, statement):
     assert_same_rows(query(spark, tables).toArrow(), run_sql(statement, tables))

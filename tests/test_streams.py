@@ -5,12 +5,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from modelyard.operators.traffic import latency_by_size
 from modelyard.sources.catalog import SCHEMAS, stream_table
 from modelyard.streaming import features, monitoring, retraining, scoring
+from modelyard.streaming.jobs import into_datasets
 from tests.comparison import assert_same_rows
 from tests.examples import NAN, ODD_SPECIMENS, csv_lines, specimens
 
@@ -129,6 +131,15 @@ def test_a_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(workspace
     assert workspace.spark.conf.getAll == before
 
 
+def test_serving_ends_with_the_first_failure_and_stops_the_other_streams(spark, workspace, deliver):
+    points = deliver("run_metrics", [("r", "loss", 0, 1.0, 0)])
+    failing = points.selectExpr("string(raise_error('out of order')) AS x")
+    outputs = {workspace.stream_output("sound"): points, workspace.stream_output("faulty"): failing}
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        into_datasets(outputs).serve()
+    assert spark.streams.active == []
+
+
 def test_latest_metrics_are_compacted(workspace, deliver, monkeypatch):
     monkeypatch.setattr(monitoring, "BATCHES_PER_COMPACTION", 2)
     for step in (1, 3, 2):
