@@ -26,7 +26,7 @@ MAX_COLLECTED_BYTES = 128 * 2**20
 _TASKS_PER_CORE = 4
 _MAX_SPLITS_PER_TASK = 8
 
-_SUMS_SCHEMA = "key int, sums binary"
+_SUMS_SCHEMA = "key int, type string, sums binary"
 
 KeyedSums = Iterable[tuple[int, np.ndarray]]
 
@@ -50,25 +50,40 @@ class Blocks:
     def sum(
         self, function: Callable[[pa.RecordBatch], KeyedSums], n_bytes: int
     ) -> dict[int, np.ndarray]:
-        """Add up, per key, the arrays that ``function`` gives for each block.
+        """Add up, per key, the arrays that ``function`` gives for each block."""
 
-        ``n_bytes`` is the size of the result. Each task sums its own blocks, and the tasks' sums
-        are merged in a tree until few enough remain to collect.
-        """
+        def of_blocks(cells: Iterator[pa.RecordBatch]) -> KeyedSums:
+            return (pair for block in _unpack(cells) for pair in function(block))
 
-        def sum_partition(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(_add_up(pair for block in _unpack(cells) for pair in function(block)))
+        return sum_by_key(self.table, of_blocks, n_bytes, self.n_partitions)
 
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(_add_up(_decode(batches)))
 
-        partial, n_sets = self.table.mapInArrow(sum_partition, _SUMS_SCHEMA), self.n_partitions
-        while n_sets > max(1, min(MAX_FAN_IN, MAX_COLLECTED_BYTES // n_bytes)):
-            n_tasks = math.ceil(n_sets * max(1 / MAX_FAN_IN, n_bytes / MAX_COLLECTED_BYTES))
-            n_sets = math.ceil(n_sets / MAX_FAN_IN)
-            slotted = partial.withColumn("slot", F.spark_partition_id() % n_sets)
-            partial = slotted.repartition(n_tasks, "key", "slot").mapInArrow(merge, _SUMS_SCHEMA)
-        return _add_up(_decode(partial.toArrow().to_batches()))
+def sum_by_key(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], KeyedSums],
+    n_bytes: int,
+    n_partitions: int | None = None,
+) -> dict[int, np.ndarray]:
+    """Add up, per key, the flat arrays that ``function`` gives for the batches of each partition.
+
+    ``n_bytes`` is the size of the result. Each task sums its own arrays, and the tasks' sums are
+    merged in a tree until few enough remain to collect.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode(_add_up(function(batches)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode(_add_up(_decode(batches)))
+
+    partial = rows.mapInArrow(sum_partition, _SUMS_SCHEMA)
+    n_sets = n_partitions or rows.rdd.getNumPartitions()
+    while n_sets > max(1, min(MAX_FAN_IN, MAX_COLLECTED_BYTES // n_bytes)):
+        n_tasks = math.ceil(n_sets * max(1 / MAX_FAN_IN, n_bytes / MAX_COLLECTED_BYTES))
+        n_sets = math.ceil(n_sets / MAX_FAN_IN)
+        slotted = partial.withColumn("slot", F.spark_partition_id() % n_sets)
+        partial = slotted.repartition(n_tasks, "key", "slot").mapInArrow(merge, _SUMS_SCHEMA)
+    return _add_up(_decode(partial.toArrow().to_batches()))
 
 
 @contextmanager
@@ -107,10 +122,11 @@ def _add_up(pairs: KeyedSums) -> dict[int, np.ndarray]:
 
 def _encode(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for key, sums in totals.items():
-        yield pa.record_batch({"key": pa.array([key], pa.int32()), "sums": [sums.tobytes()]})
+        keys = pa.array([key], pa.int32())
+        yield pa.record_batch({"key": keys, "type": [sums.dtype.str], "sums": [sums.tobytes()]})
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> KeyedSums:
     for batch in batches:
-        for key, sums in zip(batch["key"], batch["sums"]):
-            yield key.as_py(), np.frombuffer(sums.as_buffer())
+        for key, number_type, sums in zip(batch["key"], batch["type"], batch["sums"]):
+            yield key.as_py(), np.frombuffer(sums.as_buffer(), number_type.as_py())

@@ -31,14 +31,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return _application_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that a lost executor costs nothing."""
+def materialize(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, so that a lost executor costs nothing.
+
+    The shuffle files behind the rows are then of no more use, and Spark is told to release them.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows").path
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for a block. Lost partitions are recomputed from lineage."""
