@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY_TYPE = "struct<doc_id:bigint,tag:bigint>"
+
 _SHARE_STEPS = 2**40
 
 

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import chats, personal_data, quality, secret_scan
+from modelyard.llm import (
+    chats,
+    language_model,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    token_files,
+)
 from modelyard.llm.expressions import total
 from modelyard.llm.spans import span_report
+from modelyard.llm.tokenizing import tokenize
+from modelyard.runtime import scratch_folder
 from modelyard.sources.catalog import read_table
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
 
 def trusted_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that are labelled as good."""
@@ -21,6 +34,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(docs, model)
 
 
+def token_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as Huffman-coded token files; show each document as they hold it."""
+    tokens = tokenize(read_table(spark, tables_dir, "documents"), WORD_VOCABULARY, END_OF_DOCUMENT)
+    path = scratch_folder(spark, "tokens").path
+    token_files.write_token_files(tokens, path)
+    decoded = token_files.read_token_files(spark, path)
+    return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds a secret of a known format or a random-looking token."""
     docs = read_table(spark, tables_dir, "documents")
@@ -34,6 +56,33 @@ def personal_data_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return span_report(found, personal_data.RULES)
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a language model that learnt from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.head.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur twice."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def maximal_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversations that no other continues, as training text."""
     turns = chats.collapse_snapshots(read_table(spark, tables_dir, "conversations"))
