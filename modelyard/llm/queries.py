@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import (
     chats,
+    decontamination,
+    jaccard,
     language_model,
     personal_data,
     quality,
     repeats,
     secret_scan,
+    segmentation,
     token_files,
 )
 from modelyard.llm.expressions import total
@@ -18,6 +21,7 @@ from modelyard.llm.tokenizing import tokenize
 from modelyard.runtime import scratch_folder
 from modelyard.sources.catalog import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -34,6 +38,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(docs, model)
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id."""
+    return jaccard.near_duplicate_components(read_table(spark, tables_dir, "documents"))
+
+
 def token_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as Huffman-coded token files; show each document as they hold it."""
     tokens = tokenize(read_table(spark, tables_dir, "documents"), WORD_VOCABULARY, END_OF_DOCUMENT)
@@ -72,6 +81,19 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sampled_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different SentencePiece encodings of every document, each checked by decoding it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return segmentation.sample_segmentations(docs, PIECE_MODEL)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or reworded, and which."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_leaks(docs, benchmark)
+    return found.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that occur twice."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).select(
