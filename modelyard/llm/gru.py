@@ -26,7 +26,7 @@ _ADAM_DECAYS = (0.9, 0.99)
 class Shape:
     """The size of the state, and how the symbols are cut into classes of consecutive numbers."""
 
-    n_hidden: int = 24
+    n_hidden: int = 16
     n_classes: int = 32
     class_size: int = 32
 
@@ -94,7 +94,7 @@ class Network:
         for first, end in pairwise(windows):
             widths = n_lanes[first:end]
             places = starts[ranges(0, widths)] + np.repeat(np.arange(first, end), widths)
-            embedded, states = inputs[symbols[places - 1]], []
+            embedded, states = inputs.take(symbols[places - 1], axis=0), []
             for left, right in pairwise(offsets_of(widths).tolist()):
                 state = _advance(recurrent, embedded[left:right].T, state[:, : right - left]).after
                 states.append(state.T)
@@ -113,8 +113,9 @@ class Network:
         gradient = Network(self.shape, np.zeros_like(self.weights))
         d_inputs, d_recurrent, *_ = gradient.layers()
         goes_on, steps = (previous != END).astype(state.dtype), []
-        for embedded, keep in zip(inputs[previous], goes_on):
-            steps.append(_advance(recurrent, embedded.T, state * keep))
+        by_unit = np.ascontiguousarray(inputs.T)
+        for symbols, keep in zip(previous, goes_on):
+            steps.append(_advance(recurrent, by_unit.take(symbols, axis=1), state * keep))
             state = steps[-1].after
         counts = targets >= 0
         states = np.stack([step.after.T for step in steps])
@@ -143,7 +144,7 @@ class Network:
         *_, classes, members = self.layers()
         order = np.argsort(targets, kind="stable")
         target_class, target_member = np.divmod(targets[order], self.shape.class_size)
-        features = np.column_stack([states[order], np.ones(len(order), states.dtype)])
+        features = np.column_stack([states.take(order, axis=0), np.ones(len(order), states.dtype)])
         bounds = pairwise([*run_starts(target_class).tolist(), len(order)])
         runs = [(target_class[start], slice(start, end)) for start, end in bounds]
         class_logits = classes @ features.T
@@ -165,7 +166,7 @@ class Network:
 class Trainer:
     """Improves a copy of a network by Adam steps, one per window of truncated backpropagation."""
 
-    def __init__(self, start: Network, rate: float, window: int = 16, max_lanes: int = 256) -> None:
+    def __init__(self, start: Network, rate: float, window: int = 16, max_lanes: int = 512) -> None:
         self.network = Network(start.shape, start.weights.copy())
         self._rate, self._window, self._max_lanes = rate, window, max_lanes
         self._mean, self._square = np.zeros((2, len(start.weights)), start.weights.dtype)
@@ -182,7 +183,7 @@ class Trainer:
     def _windows(self, symbols: np.ndarray, n_lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         def in_lanes(values: np.ndarray, filler: int) -> np.ndarray:
             padded = np.pad(values, (0, -len(values) % n_lanes), constant_values=filler)
-            return padded.reshape(n_lanes, -1).T
+            return np.ascontiguousarray(padded.reshape(n_lanes, -1).T)
 
         previous, targets = in_lanes(np.roll(symbols, 1), END), in_lanes(symbols, -1)
         for start in range(0, len(targets), self._window):
