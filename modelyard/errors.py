@@ -25,6 +25,10 @@ class MissingDatasetError(ModelyardError, FileNotFoundError):
     """The dataset or table lacks its schema or was never written to the end."""
 
 
+class MismatchedRunsError(ModelyardError):
+    """A classifier or dataset was made with another feature model than the one it is used with."""
+
+
 class InvalidRowsError(ModelyardError, ValueError):
     """Rows can't be used, and the caller didn't allow setting them aside."""
 
@@ -35,3 +39,7 @@ class NoRowsError(ModelyardError, ValueError):
 
 class TooLargeError(ModelyardError, ValueError):
     """Something that has to fit in one process, such as a model, is beyond its size limit."""
+
+
+class ConvergenceWarning(UserWarning):
+    """Training ended before it had found the minimum. The result is the best point it reached."""

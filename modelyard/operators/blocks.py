@@ -78,7 +78,7 @@ def sum_by_key(
 
     partial = rows.mapInArrow(sum_partition, _SUMS_SCHEMA)
     n_sets = n_partitions or rows.rdd.getNumPartitions()
-    while n_sets > max(1, min(MAX_FAN_IN, MAX_COLLECTED_BYTES // n_bytes)):
+    while n_sets > max(1, min(MAX_FAN_IN, MAX_COLLECTED_BYTES // max(n_bytes, 1))):
         n_tasks = math.ceil(n_sets * max(1 / MAX_FAN_IN, n_bytes / MAX_COLLECTED_BYTES))
         n_sets = math.ceil(n_sets / MAX_FAN_IN)
         slotted = partial.withColumn("slot", F.spark_partition_id() % n_sets)

@@ -1,32 +1,42 @@
-"""One classifier per group, for groups from a single row to a large share of the table."""
+"""One classifier per group, for groups from a single row to a large share of the table.
+
+Groups are measured first. One that is proven small trains inside a single task. All others are cut
+into slices that stay where they are and take their steps together: executors sum each slice, merge
+the sums by group and solve for the group's next trial. No step's sums or trials are collected.
+"""
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+import pickle
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from modelyard.functions.numbers import all_finite
-from modelyard.functions.text import column, quoted
+from modelyard.functions.text import column
 from modelyard.models import FeatureModel
+from modelyard.operators import blocks
 from modelyard.operators.features import apply_feature_model
-from modelyard.operators.newton import Settings, search_batch
+from modelyard.operators.newton import NewtonSearch, Settings, loss_sums, search_batch
 from modelyard.operators.scoring import as_matrix, winning_position
-from modelyard.operators.training import Fit, Goal, max_newton_classes, train_classifiers
-from modelyard.runtime import broadcast_if_small, materialize, ship_package
+from modelyard.operators.skew import salted_join
+from modelyard.operators.training import Fit
+from modelyard.runtime import broadcast_if_small, cached, materialize, ship_package
 
 # About 25 MB of inputs and a few seconds of work.
 MAX_ROWS_IN_ONE_TASK = 500_000
-GROUPS_PER_WAVE = 128
 
+_SLICES_PER_TASK = 4
+_SLICE = ["_number", "_slice"]
+_SUMS = "_number bigint, _slice bigint, sums binary"
+_STATES = "_number bigint, search binary, trial binary"
 _FIT_COLUMNS = (
     "classes array<string>, class_rows array<bigint>, intercepts array<double>, "
-    "weights array<array<double>>, objective double, n_iter int"
+    "weights array<array<double>>, objective double, n_iter int, converged boolean"
 )
 
 
@@ -40,29 +50,27 @@ def train_per_group(
 ) -> DataFrame:
     """Train each group's classifier on all its labelled rows and only its own classes.
 
-    One row per group, null being one: classes, class_rows, intercepts, weights, objective and
-    n_iter. Groups are measured first. One that is proven small trains inside a single task; the
-    others stay spread over the cluster and train together, a wave at a time.
+    One row per group, null being one: classes, class_rows, intercepts, weights, objective, n_iter
+    and whether the search converged. A group's size decides where its search runs, not how.
     """
     ship_package(rows.sparkSession)
     examples = rows.where(column(label).isNotNull()).select(
-        column(group).alias("_group"),
+        _key(group),
         column(label).cast("string").alias("_label"),
         *(column(name).cast("double").alias(name) for name in features.inputs),
     )
-    group_type = examples.schema["_group"].dataType.simpleString()
-    schema = StructType.fromDDL(f"_group {group_type}, {_FIT_COLUMNS}")
-    large = broadcast_if_small(_number_large_groups(examples, features, max_rows_in_one_task))
-    is_large = F.col("_group").eqNullSafe(F.col("_large_group"))
-    trained = []
-    if n_large := large.count():
-        waves = materialize(examples.join(large, is_large).drop("_large_group"), "_wave")
-        for wave in range(math.ceil(n_large / GROUPS_PER_WAVE)):
-            own_rows, members = (table.where(f"_wave = {wave}") for table in (waves, large))
-            trained.append(_train_wave(own_rows, members, features, settings, schema))
-        examples = examples.join(large, is_large, "left_anti")
-    trained.append(_train_inside_tasks(examples, features, settings, schema))
-    return reduce(DataFrame.union, trained).withColumnRenamed("_group", group)
+    tasks, key_type = _Tasks(features, settings), examples.schema["_group"].dataType
+    schema = f"_group {key_type.simpleString()}, {_FIT_COLUMNS}"
+    sizes = examples.groupBy("_group").count().where(F.col("count") > max_rows_in_one_task)
+    n_slices = F.ceil(F.col("count") * _SLICES_PER_TASK / max_rows_in_one_task).alias("_n_slices")
+    number = F.monotonically_increasing_id().alias("_number")
+    large = broadcast_if_small(sizes.select("_group", n_slices, number))
+    small = examples.join(large, "_group", "left_anti")
+    trained = small.groupBy("_group").applyInArrow(lambda own: tasks.train_whole(own), schema)
+    if not large.isEmpty():
+        searches = _search_together(examples.join(large, "_group").drop("_group"), large, tasks)
+        trained = trained.union(searches.join(large, "_number").mapInArrow(tasks.finish, schema))
+    return trained.select(F.col("_group.value").alias(group), *trained.columns[1:])
 
 
 def predict_per_group(
@@ -71,15 +79,14 @@ def predict_per_group(
     """Add ``prediction`` by the row's own group's classifier; null without one or with bad inputs.
 
     ``classifiers`` should be a saved table, as it is read twice. It grows with the groups, so it is
-    joined rather than put in the plan: Spark broadcasts it if its files are small, and otherwise
-    splits the join's skewed partitions.
+    joined rather than put in the plan, and the rows of a large group are dealt over many tasks.
     """
     n_classes = classifiers.agg(F.max(F.size("classes"))).first()[0] or 1
-    models = classifiers.selectExpr(
-        f"{quoted(group)} AS _group",
-        "classes AS _classes",
-        "intercepts AS _intercepts",
-        "flatten(weights) AS _weights",
+    models = classifiers.select(
+        _key(group),
+        F.col("classes").alias("_classes"),
+        F.col("intercepts").alias("_intercepts"),
+        F.flatten("weights").alias("_weights"),
     )
 
     def margin(k: int) -> Column:
@@ -88,7 +95,8 @@ def predict_per_group(
         return F.expr(f"get(_intercepts, {k}) + {' + '.join(products)}")
 
     winner = winning_position(list(map(margin, range(n_classes))), all_finite(features.inputs))
-    joined = rows.join(models, column(group).eqNullSafe(F.col("_group")), "left")
+    inputs = F.struct(*map(column, features.inputs))
+    joined = salted_join(rows.select("*", _key(group)), models, "_group", inputs, "left")
     return (
         apply_feature_model(joined, features, "_features")
         .withColumn("prediction", F.get("_classes", winner))
@@ -96,58 +104,116 @@ def predict_per_group(
     )
 
 
-def _number_large_groups(examples: DataFrame, features: FeatureModel, max_rows: int) -> DataFrame:
-    number = F.row_number().over(Window.orderBy(F.desc("n_rows"), "_group")) - 1
-    return (
-        examples.groupBy("_group")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("_label").alias("n_classes"))
-        .where(f"n_rows > {max_rows} OR n_classes > {max_newton_classes(features)}")
-        .select(F.col("_group").alias("_large_group"), number.alias("_part"))
-        .withColumn("_wave", F.expr(f"_part div {GROUPS_PER_WAVE}"))
+def _key(group: str) -> Column:
+    # Inside a struct, null equals null.
+    return F.struct(column(group).alias("value")).alias("_group")
+
+
+def _search_together(examples: DataFrame, large: DataFrame, tasks: "_Tasks") -> DataFrame:
+    """The finished search of each large group. Every step's states are stored."""
+    # Dealt in turn, even equal rows fill the slices evenly. Storing them fixes where each one went.
+    in_turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % F.col("_n_slices")
+    dealt = materialize(examples.withColumn("_slice", in_turn).drop("_n_slices"))
+    packed = dealt.groupBy(*_SLICE).applyInArrow(
+        lambda own: tasks.pack(own), "_number bigint, _slice bigint, block binary"
     )
+    class_rows = dealt.groupBy("_number", "_label").count().groupBy("_number")
+    states = materialize(class_rows.applyInArrow(lambda own: tasks.begin(own), _STATES))
+    slices = large.select("_number", F.expr("explode(sequence(0, _n_slices - 1)) AS _slice"))
+    most_slices = large.agg(F.max("_n_slices")).first()[0]
+    with cached(packed.repartition(*_SLICE)) as placed:
+        while not (running := states.where("trial IS NOT NULL")).isEmpty():
+            trials = slices.join(running.drop("search"), "_number").hint("shuffle_hash")
+            sums = _merge(placed.join(trials, _SLICE).mapInArrow(tasks.sum, _SUMS), most_slices)
+            paired = states.groupBy("_number").cogroup(sums.groupBy("_number"))
+            states = materialize(paired.applyInArrow(_advance, _STATES))
+    return states.drop("trial")
 
 
-def _train_wave(
-    examples: DataFrame,
-    members: DataFrame,
-    features: FeatureModel,
-    settings: Settings,
-    schema: StructType,
-) -> DataFrame:
-    groups = dict(members.select("_part", "_large_group").collect())
-    goals = [Goal(features, settings, parts=(part,)) for part in groups]
-    fits = train_classifiers(examples, features.inputs, "_label", goals, part="_part")
-    table = _fit_table(list(groups.values()), fits, to_arrow_schema(schema))
-    return materialize(examples.sparkSession.createDataFrame(table, schema).coalesce(1))
+def _merge(sums: DataFrame, n_sets: int) -> DataFrame:
+    """Add each group's sums in a tree, until few enough are left for one task."""
 
+    def add(own: pa.Table) -> pa.Table:
+        return own.select(_SLICE)[:1].append_column("sums", [[_total(own).tobytes()]])
 
-def _train_inside_tasks(
-    examples: DataFrame, features: FeatureModel, settings: Settings, schema: StructType
-) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
+    while n_sets > blocks.MAX_FAN_IN:
+        n_sets = math.ceil(n_sets / blocks.MAX_FAN_IN)
+        slotted = sums.withColumn("_slice", F.col("_slice") % n_sets)
+        sums = slotted.groupBy(*_SLICE).applyInArrow(add, _SUMS)
+    return sums
+
+
+@dataclass(frozen=True)
+class _Tasks:
+    """What runs on the executors. Searches, trials and blocks travel between them as pickles."""
 
-    def train(group: pa.Table) -> pa.Table:
-        scaled = features.scale(as_matrix([group[name] for name in features.inputs]))
+    features: FeatureModel
+    settings: Settings
+
+    def train_whole(self, group: pa.Table) -> pa.Table:
         classes = group["_label"].unique().sort()
         codes = pc.index_in(group["_label"], classes).to_numpy()
-        search = search_batch(scaled, features.degree, codes, settings)
-        fit = Fit.from_search(classes.to_pylist(), search)
-        return _fit_table([group["_group"][0].as_py()], [fit], arrow_schema)
+        search = search_batch(self._scaled(group), self.features.degree, codes, self.settings)
+        return _fit_table(group["_group"][:1], [Fit.from_search(classes.to_pylist(), search)])
+
+    def pack(self, rows: pa.Table) -> pa.Table:
+        block = (rows["_label"].combine_chunks().dictionary_encode(), self._scaled(rows))
+        return rows.select(_SLICE)[:1].append_column("block", [[pickle.dumps(block)]])
+
+    def begin(self, class_rows: pa.Table) -> pa.Table:
+        ordered, n_inputs = class_rows.sort_by("_label"), len(self.features.inputs)
+        sizes = ordered["count"].to_numpy()
+        search = NewtonSearch(sizes, n_inputs, self.features.degree, self.settings)
+        return _state(ordered["_number"], ordered["_label"].to_pylist(), search)
 
-    return examples.groupBy("_group").applyInArrow(train, schema)
+    def sum(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, cells in enumerate(zip(batch["block"], batch["trial"])):
+                (labels, scaled), (classes, trial) = map(_unpickle, cells)
+                codes = pc.index_in(labels, pa.array(classes)).to_numpy()
+                sums = loss_sums(scaled, self.features.degree, codes, [trial]).tobytes()
+                yield batch.select(_SLICE).slice(row, 1).append_column("sums", pa.array([sums]))
 
+    def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = [Fit.from_search(*_unpickle(search)) for search in batch["search"]]
+            yield from _fit_table(batch["_group"], fits).to_batches()
 
-def _fit_table(groups: Sequence, fits: Sequence[Fit], schema: pa.Schema) -> pa.Table:
-    records = [
+    def _scaled(self, rows: pa.Table) -> np.ndarray:
+        return self.features.scale(as_matrix([rows[name] for name in self.features.inputs]))
+
+
+def _advance(state: pa.Table, sums: pa.Table) -> pa.Table:
+    classes, search = _unpickle(state["search"][0])
+    if not search.done:
+        search.advance(_total(sums))
+    return _state(state["_number"], classes, search)
+
+
+def _state(numbers: pa.ChunkedArray, classes: list[str], search: NewtonSearch) -> pa.Table:
+    trial = pa.array([None if search.done else pickle.dumps((classes, search.trial))], pa.binary())
+    saved = [pickle.dumps((classes, search))]
+    return pa.table({"_number": numbers[:1], "search": saved, "trial": trial})
+
+
+def _total(sums: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(cell.as_buffer()) for cell in sums["sums"])
+
+
+def _unpickle(cell: pa.BinaryScalar) -> tuple:
+    return pickle.loads(cell.as_buffer())
+
+
+def _fit_table(groups: pa.Array | pa.ChunkedArray, fits: list[Fit]) -> pa.Table:
+    return pa.table(
         {
-            "_group": group,
-            "classes": fit.classifier.classes,
-            "class_rows": fit.class_rows,
-            "intercepts": fit.classifier.intercepts,
-            "weights": fit.classifier.weights,
-            "objective": fit.objective,
-            "n_iter": fit.n_iter,
+            "_group": groups,
+            "classes": [fit.classifier.classes for fit in fits],
+            "class_rows": [fit.class_rows for fit in fits],
+            "intercepts": [fit.classifier.intercepts for fit in fits],
+            "weights": [fit.classifier.weights for fit in fits],
+            "objective": [fit.objective for fit in fits],
+            "n_iter": pa.array([fit.n_iter for fit in fits], pa.int32()),
+            "converged": [fit.converged for fit in fits],
         }
-        for group, fit in zip(groups, fits)
-    ]
-    return pa.Table.from_pylist(records, schema)
+    )

@@ -5,11 +5,16 @@ Training minimises ``c * summed log loss + sum of |weights|`` by a damped proxim
 distribute a step. Coefficients form a matrix with one row per class and the intercept in column 0.
 
 The curvature needs the product of every two features for every two classes. A product of monomials
-is a monomial, so far fewer sums suffice: 210 instead of 1,225 for four inputs at degree 3.
+is a monomial, so far fewer sums suffice: 210 instead of 1,225 for four inputs at degree 3. A step
+moves a panel of as many classes as fit a fixed budget, and panels take turns.
 
 A row's reach is the root mean square of its features. A measurement in the wrong unit gives it a
-reach of 100,000, and a loss with a corner too sharp for any quadratic model. Such rows are shrunk
-to a limit at first. The limit is raised in stages, so training always ends on the true objective.
+reach of 100,000, and a loss with a corner too sharp for any quadratic model. The search therefore
+goes through stages in which that corner is rounded off less and less. The stages only choose the
+way: the result is the point with the best true objective, and only that can end the search.
+
+If equal outliers carry different labels, such as a sentinel value of 999999999, their margins have
+to cancel. Terms that are too large for doubles to do so then keep a weight of 0.
 """
 
 import math
@@ -20,16 +25,24 @@ from typing import NamedTuple
 
 import numpy as np
 
+from modelyard.errors import TooLargeError
 from modelyard.functions.polynomial import monomial_rows, monomials, terms
 
+# A panel's curvature takes at most 32 MB and its sums 16 MB, unless two classes alone need more.
+PANEL_COEFFICIENTS = 2048
+PANEL_MOMENTS = 2**20
+MAX_FEATURES = 4096
+
 # Rows are worked through in chunks whose monomials stay in the processor's cache.
 _CHUNK_VALUES = 2**18
 
 _FIRST_DAMPING = 0.1
+_MIN_DAMPING = 1e-9
 _MAX_DAMPING = 1e9
 
 _ORDINARY_REACH = 300.0
 _LIMIT_GROWTH = 100
+_MAX_ROUNDING_NATS = 8
 
 
 @dataclass(frozen=True)
@@ -49,16 +62,23 @@ class Settings:
 
 
 class Trial(NamedTuple):
-    """Coefficients to evaluate, and the reach that outlying rows are shrunk to."""
+    """Coefficients to evaluate, and the reach that outlying rows are shrunk to.
+
+    Curvature is summed for the classes of the ``panel``, by default all. ``pinned`` marks the
+    columns that stay 0, and so don't count towards a row's reach.
+    """
 
     coefficients: np.ndarray
     limit: float = math.inf
+    panel: np.ndarray | None = None
+    pinned: np.ndarray | bool = False
 
 
 class NewtonSearch:
     """The state of one training run. Feed it the ``loss_sums`` at ``trial`` until it is ``done``.
 
-    ``coefficients`` is the last accepted point, and ``history`` the objective at each of them.
+    ``coefficients`` is the best point so far, and ``history`` its true objective after each step. A
+    search that runs out of steps or stops making progress is done without having ``converged``.
     """
 
     def __init__(
@@ -69,18 +89,19 @@ class NewtonSearch:
         settings: Settings,
         start: np.ndarray | None = None,
     ) -> None:
-        self._products = _product_rows(n_inputs, degree)
+        self._expansion = (n_inputs, degree)
+        self._panels = _deal_panels(class_rows, panel_size(len(class_rows), n_inputs, degree))
         if start is None:
-            start = np.zeros((len(class_rows), len(self._products)))
+            start = np.zeros((len(class_rows), math.comb(n_inputs + degree, degree)))
             start[:, 0] = np.log(class_rows) - np.log(class_rows).mean()
         self.class_rows, self.settings = class_rows, settings
-        self.coefficients = self._start = start
-        self.trial = Trial(start, _ORDINARY_REACH)
+        self.coefficients = self._point = start
         self.history: list[float] = []
-        self.done = False
+        self.done = self.converged = False
+        self._pinned, self._earlier_stakes = np.zeros(start.shape[1], bool), 0
         self._damping, self._overshot = _FIRST_DAMPING, False
-        self._objective = self._promised = math.inf
-        self._n_shrunk, self._derivatives = 0, np.empty(0)
+        self._n_settled, self._turn, self._gap, self._sums = 0, -1, math.inf, np.empty(0)
+        self._stay(_ORDINARY_REACH)
 
     def advance(self, sums: np.ndarray) -> None:
         """Accept or reject the trial, trust the curvature more or less, and choose the next."""
@@ -90,45 +111,89 @@ class NewtonSearch:
         if gained > 0 and np.isfinite(sums).all():
             if gained > self._promised / 2 and not self._overshot:
                 self._damping /= 4
-            self.coefficients, self._objective = self.trial.coefficients, objective
-            self._n_shrunk, self._derivatives, self._overshot = sums[2], sums[3:], False
-            self.history.append(float(true_objective))
+            self._record(float(true_objective), has_moved=gained < math.inf)
+            self._point, self._objective, self._sums = self.trial.coefficients, objective, sums[3:]
+            # By duality, the stage's minimum less the shrunk rows' entropy is below the true one.
+            self._gap = sums[0] - sums[1] + sums[2]
+            self._turn, self._overshot = self._turn + 1, False
         elif self.history:
             self._damping, self._overshot = self._damping * 10, True
         else:
             raise FloatingPointError("some features are not finite, or too large to train on")
-        self.done = len(self.history) > self.settings.max_iter or self._damping > _MAX_DAMPING
-        if not self.done:
+        if self._damping > _MAX_DAMPING:
+            self._damping = _FIRST_DAMPING
+            self._end_stage(is_solved=False)
+        else:
             self._propose()
-        if self.done and self.history[-1] > self.history[0]:
-            self.coefficients, self.history = self._start, self.history[:1]
+        self.done |= len(self.history) > self.settings.max_iter
+
+    def _record(self, objective: float, has_moved: bool) -> None:
+        best = self.history[-1] if self.history else math.inf
+        if has_moved or not self.history:
+            self.history.append(min(objective, best))
+            if objective < best:
+                self.coefficients = self.trial.coefficients
 
     def _propose(self) -> None:
-        point, limit = self.coefficients, self.trial.limit
-        minimise = partial(_minimise_quadratic, point, self._derivatives[: point.size])
-        step_to, self._promised = minimise(self._curvature(self._damping))
-        self.trial = Trial(step_to, limit)
-        negligible = self.settings.tolerance * max(self._objective, 1e-6)
-        if self._promised > negligible or minimise(self._curvature(damping=0))[1] > negligible:
-            return
-        self.done = not self._n_shrunk
-        self.trial = Trial(point, limit * _LIMIT_GROWTH)
+        panel = self._panel(self._turn)
+        gradient = self._sums[: self._point.size].reshape(self._point.shape)[panel]
+        penalty = np.where(self._pinned, math.inf, np.arange(len(self._pinned)) > 0)
+        minimise = partial(_minimise_quadratic, self._point[panel], gradient, penalty)
+        moved, negligible = self._point.copy(), self._negligible() / len(self._panels)
+        moved[panel], self._promised = minimise(self._curvature(self._damping))
+        if self._promised > negligible or minimise(self._curvature(_MIN_DAMPING))[1] > negligible:
+            self.trial = self.trial._replace(coefficients=moved, panel=self._panel(self._turn + 1))
+            self._n_settled = 0
+        elif self._n_settled + 1 < len(self._panels):
+            self._n_settled += 1
+            self._stay(self.trial.limit)
+        else:
+            self._end_stage(is_solved=True)
+
+    def _end_stage(self, is_solved: bool) -> None:
+        # An outlier's doubt fades from stage to stage, unless equal rows carry different labels.
+        stakes, earlier = self._sums[self._point.size :][: len(self._pinned)], self._earlier_stakes
+        lasting = stakes * (2 * np.minimum(stakes, earlier) > np.maximum(stakes, earlier))
+        bearable = max(self.settings.c * _MAX_ROUNDING_NATS, self._negligible())
+        too_large = (np.finfo(float).eps * lasting > bearable) & ~self._pinned
+        self._earlier_stakes, self._n_settled = stakes, 0
+        if too_large.any():
+            self._pinned = self._pinned | too_large
+            self._point, self._damping = self._point * ~too_large, _FIRST_DAMPING
+            self._stay(_ORDINARY_REACH)
+        elif self._gap > self._negligible():
+            self._stay(self.trial.limit * _LIMIT_GROWTH)
+        else:
+            self.done, self.converged = True, is_solved
+
+    def _stay(self, limit: float) -> None:
+        """Ask for the sums at the accepted point again, for the next panel or stage."""
+        self.trial = Trial(self._point, limit, self._panel(self._turn + 1), self._pinned)
         self._objective = self._promised = math.inf
 
+    def _negligible(self) -> float:
+        return self.settings.tolerance * max(self._objective, 1e-6)
+
+    def _panel(self, turn: int) -> np.ndarray:
+        return self._panels[turn % len(self._panels)]
+
     def _curvature(self, damping: float) -> np.ndarray:
-        """The loss's second derivatives at the accepted point, plus the damping's."""
-        n_classes, size = len(self.coefficients), self.coefficients.size
-        one, other = _class_pairs(n_classes)
-        n_moments = self._products.max() + 1
-        moments, brakes = self._derivatives[size:].reshape(2, len(one), n_moments)
+        """The loss's second derivatives within the panel, plus the damping's."""
+        panel, products = self._panel(self._turn), _product_rows(*self._expansion)
+        sizes = _with_rest(self.class_rows[None, :, None], panel[None], np.add).ravel()
+        one, other = _class_pairs(len(sizes))
+        n_moments = products.max() + 1
+        by_pairs = self._sums[self._point.size + len(products) :]
+        moments, brakes = by_pairs.reshape(2, len(one), n_moments)
         # Rare classes have little curvature, and would hardly move if damped like common ones.
-        weights = np.sqrt(np.maximum(self.class_rows, 1) / self.class_rows.sum())[:, None]
+        weights = np.sqrt(np.maximum(sizes, 1) / sizes.sum())[:, None]
         by_pair = moments + damping * weights[one] * weights[other] * brakes
-        blocks = np.zeros((n_classes, n_classes, n_moments))
+        blocks = np.zeros((len(sizes), len(sizes), n_moments))
         blocks[one, other] = blocks[other, one] = -by_pair
         # Probabilities add up to 1, so each class's own block is minus the sum of its other blocks.
-        blocks[np.diag_indices(n_classes)] = -blocks.sum(axis=1)
-        return blocks.take(self._products, axis=2).swapaxes(1, 2).reshape(size, size)
+        blocks[np.diag_indices(len(sizes))] = -blocks.sum(axis=1)
+        entries = blocks[: len(panel), : len(panel)].take(products, axis=2)
+        return entries.swapaxes(1, 2).reshape(len(panel) * len(products), -1)
 
 
 def search_batch(
@@ -146,55 +211,89 @@ def loss_sums(
 ) -> np.ndarray:
     """One row of sums over a batch for each trial.
 
-    It holds the true log loss, the loss with outlying rows shrunk and the number of those; then the
-    latter loss's gradient; then per pair of classes the moments behind curvature and damping. The
+    It holds the true log loss, the loss with outlying rows shrunk and the entropy of those rows;
+    then the latter loss's gradient; then the stakes, the outlying rows' absolute features weighted
+    by their doubt; then per pair of classes the moments behind curvature and damping. The
     features are the monomials up to ``degree`` of ``values``, which has one row per record, and
     ``codes`` are the records' class positions.
     """
-    size = 1 + _CHUNK_VALUES // moment_count(values.shape[1], degree)
+    size = 1 + _CHUNK_VALUES // _moment_count(values.shape[1], degree)
     chunks = (slice(start, start + size) for start in range(0, len(codes), size))
     return sum(_chunk_sums(values[rows], degree, codes[rows], trials) for rows in chunks)
 
 
-def moment_count(n_inputs: int, degree: int) -> int:
-    """How many different products of two features there are, the constant being a feature."""
-    return math.comb(n_inputs + 2 * degree, n_inputs)
+def panel_size(n_classes: int, n_inputs: int, degree: int) -> int:
+    """How many classes a step moves."""
+    width = math.comb(n_inputs + degree, degree)
+    if width - 1 > MAX_FEATURES:
+        raise TooLargeError(f"training takes up to {MAX_FEATURES:,} features, not {width - 1:,}")
+    n_pairs = PANEL_MOMENTS // _moment_count(n_inputs, degree)
+    return min(n_classes, max(2, min(PANEL_COEFFICIENTS // width, math.isqrt(2 * n_pairs))))
 
 
 def sums_length(n_classes: int, n_inputs: int, degree: int) -> int:
     """The length of a row of ``loss_sums``."""
-    gradient = n_classes * math.comb(n_inputs + degree, n_inputs)
-    return 3 + gradient + 2 * math.comb(n_classes, 2) * moment_count(n_inputs, degree)
+    width = math.comb(n_inputs + degree, degree)
+    n_pairs = math.comb(min(panel_size(n_classes, n_inputs, degree) + 1, n_classes), 2)
+    return 3 + (n_classes + 1) * width + 2 * n_pairs * _moment_count(n_inputs, degree)
+
+
+def _moment_count(n_inputs: int, degree: int) -> int:
+    """How many different products of two features there are, the constant being a feature."""
+    return math.comb(n_inputs + 2 * degree, n_inputs)
+
+
+def _deal_panels(class_rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """Panels of one size that cover all classes. The largest classes fill half of every one."""
+    largest, others = np.split(np.argsort(-class_rows, kind="stable"), [size // 2])
+    n_seats = size - len(largest)
+    turns = np.resize(others, (math.ceil(len(others) / n_seats), n_seats))
+    return [np.sort(np.append(largest, guests)) for guests in turns]
+
+
+def _with_rest(values: np.ndarray, panels: np.ndarray, merge: np.ufunc) -> np.ndarray:
+    """Each trial's values for its panel's classes, then for all other classes as one, if any."""
+    if panels.shape[1] == values.shape[1]:
+        return values
+    seats, others = panels[:, :, None], values.copy()
+    np.put_along_axis(others, seats, 0, axis=1)
+    rest = merge.reduce(others, axis=1, keepdims=True)
+    return np.hstack([np.take_along_axis(values, seats, axis=1), rest])
 
 
 def _chunk_sums(
     values: np.ndarray, degree: int, codes: np.ndarray, trials: Sequence[Trial]
 ) -> np.ndarray:
     # Arrays with three axes are indexed by trial, class (or pair of classes) and record.
-    coefficients, limits = map(np.array, zip(*trials))
+    coefficients, limits = (np.array(each) for each in list(zip(*trials))[:2])
     _, n_classes, width = coefficients.shape
-    one, other = _class_pairs(n_classes)
+    panels = np.array([range(n_classes) if each.panel is None else each.panel for each in trials])
     is_true = codes == np.arange(n_classes)[:, None]
     # Monomials come in the order of their degree, so the features are the first of them.
     powers, term_rows = monomials(values.T, 2 * degree), _product_rows(values.shape[1], degree)[0]
     features = powers[:width]
-    reach = np.sqrt(np.einsum("ij,ij->j", features, features) / width)
+    counted = np.array([np.ones(width) - each.pinned for each in trials])[:, term_rows.argsort()]
+    reach = np.sqrt(counted @ np.square(features) / width)[:, None]
     shrink = np.minimum(1, limits[:, None, None] / reach)
-    n_shrunk = np.count_nonzero(shrink < 1, axis=2)
+    far = (reach > _ORDINARY_REACH).any(axis=(0, 1))
     margins = _times(coefficients[:, :, term_rows.argsort()], features)
     margins -= margins.max(axis=1, keepdims=True)
     loss, p = _loss_and_probabilities(margins * shrink, is_true)
-    true_loss = _loss_and_probabilities(margins, is_true)[0] if n_shrunk.any() else loss
+    true_loss = _loss_and_probabilities(margins, is_true)[0] if (shrink < 1).any() else loss
     gradient = _times((p - is_true) * shrink, features.T)[:, :, term_rows]
-    p *= shrink
+    far_p, far_shrink = p[..., far], shrink[..., far]
+    entropy = -(far_p * np.log(far_p + np.finfo(float).tiny) * (far_shrink < 1)).sum(axis=(1, 2))
+    stakes = ((far_p * (1 - far_p)).sum(axis=1) @ np.abs(features[:, far]).T)[:, term_rows]
+    p = _with_rest(p, panels, np.add) * shrink
+    one, other = _class_pairs(p.shape[1])
     moments = _times(p[:, one] * p[:, other], powers.T)
     # Damping limits how far margins move, as a class shows no curvature while it is unlikely for a
     # row. An outlying row's margins are vast, so they may move in proportion to their size.
-    far = reach > _ORDINARY_REACH
-    hold = shrink[..., far] / (1 + (margins[..., far] * shrink[..., far] / 8) ** 2)
-    far_brakes = hold[:, one] * hold[:, other] * np.sqrt(reach[far] * shrink[..., far])
-    brakes = powers @ np.where(far, 0, np.sqrt(reach)) + far_brakes @ powers[:, far].T
-    sums = (true_loss, loss, n_shrunk, gradient, moments, brakes)
+    hold = far_shrink / (1 + (margins[..., far] * far_shrink / 8) ** 2)
+    hold = _with_rest(hold, panels, np.maximum)
+    far_brakes = hold[:, one] * hold[:, other] * np.sqrt(reach[..., far] * far_shrink)
+    brakes = _times(np.where(far, 0, np.sqrt(reach)), powers.T) + far_brakes @ powers[:, far].T
+    sums = (true_loss, loss, entropy, gradient, stakes, moments, brakes)
     return np.hstack([each.reshape(len(trials), -1) for each in sums])
 
 
@@ -223,23 +322,26 @@ def _class_pairs(n_classes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _minimise_quadratic(
-    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
+    start: np.ndarray, gradient: np.ndarray, penalty: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Minimise the loss's quadratic model plus the L1 penalty; give the point and the decrease.
+    """Minimise the loss's quadratic model plus each column's L1 penalty; give point and decrease.
 
     With the weights' signs fixed this is a linear system. Each turn solves it and follows that
     direction, stopping weights at exactly 0 where they would change sign. Alters ``curvature``.
     """
-    penalty = np.tile(np.arange(start.shape[1]) > 0, len(start)).astype(float)
-    # A small ridge keeps the system solvable if features are constant or copies of each other.
-    np.fill_diagonal(curvature, curvature.diagonal() * (1 + 1e-9) + 1e-10)
-    point, decrease = start.flatten(), 0.0
+    # Units that give every coefficient about the same curvature, and a small ridge, keep the system
+    # solvable if features are vast, constant or copies of each other. Powers of two round nothing.
+    units = np.exp2(-np.rint(np.log2(np.maximum(curvature.diagonal(), 1e-10)) / 2))
+    curvature *= np.outer(units, units)
+    np.fill_diagonal(curvature, curvature.diagonal() + 1e-11 + 1e-10 * units**2)
+    penalty = np.tile(penalty, len(start)) * units
+    point, gradient, decrease = start.ravel() / units, gradient.ravel() * units, 0.0
     for _ in range(4 * point.size):
         free = np.flatnonzero((point != 0) | (np.abs(gradient) > penalty * (1 + 1e-9)))
         while True:
-            here, slope, rows = point[free], gradient[free], curvature[free]
+            here, slope, system = point[free], gradient[free], curvature[np.ix_(free, free)]
             signs = penalty[free] * np.sign(np.where(here != 0, here, -slope))
-            step = np.linalg.solve(system := rows[:, free], -slope - signs)
+            step = np.linalg.solve(system, -slope - signs)
             shrinking = step * signs < 0
             wrong_way = shrinking & (here == 0)
             if not wrong_way.any():
@@ -252,8 +354,8 @@ def _minimise_quadratic(
         changes = np.vecdot(slope + moves @ system / 2, moves)
         changes += (np.abs(candidates) - np.abs(here)) @ penalty[free]
         best = changes.argmin()
-        point[free], gradient = candidates[best], gradient + moves[best] @ rows
+        point[free], gradient = candidates[best], gradient + moves[best] @ curvature[free]
         decrease -= changes[best]
         if len(lengths) == 1 and -changes[best] <= 0.01 * decrease:
             break
-    return point.reshape(start.shape), decrease
+    return (point * units).reshape(start.shape), decrease

@@ -4,11 +4,9 @@ On a large table the cost of training is the number of passes over it. Polynomia
 strongly correlated, so a first-order solver needs hundreds; Newton steps need about eight. Each
 pass sums loss, gradient and curvature per partition, and several classifiers (folds, degrees,
 penalties, sites) share one pass. Only the raw inputs are cached: tasks expand them as they go.
-
-Curvature grows with the square of the number of coefficients, so wide classifiers go to Spark's
-``LogisticRegression`` instead, with the same objective.
 """
 
+import warnings
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,29 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.errors import InvalidRowsError, NoRowsError, TooLargeError
+from modelyard.errors import ConvergenceWarning, InvalidRowsError, NoRowsError
 from modelyard.functions.text import column
-from modelyard.functions.vectors import elements
 from modelyard.models import Classifier, FeatureModel
 from modelyard.operators.blocks import Blocks, KeyedSums, packed
-from modelyard.operators.features import apply_feature_model
-from modelyard.operators.newton import (
-    NewtonSearch,
-    Settings,
-    Trial,
-    loss_sums,
-    moment_count,
-    sums_length,
-)
+from modelyard.operators.newton import NewtonSearch, Settings, Trial, loss_sums, sums_length
 from modelyard.runtime import collect_at_most
 
-MAX_NEWTON_COEFFICIENTS = 1024
-MAX_NEWTON_MOMENTS = 10_000
 MAX_CLASS_COUNTS = 1_000_000
 
 # Classifiers share a pass until their sums reach this size.
@@ -71,12 +56,14 @@ class Fit:
     classifier: Classifier
     class_rows: tuple[int, ...]
     history: tuple[float, ...]
+    converged: bool
 
     @classmethod
     def from_search(cls, classes: Sequence[str], search: NewtonSearch) -> "Fit":
         intercepts, weights = search.coefficients[:, 0], search.coefficients[:, 1:]
         classifier = Classifier.from_lists(classes, intercepts.tolist(), weights.tolist())
-        return cls(classifier, tuple(search.class_rows.tolist()), tuple(search.history))
+        class_rows = tuple(search.class_rows.tolist())
+        return cls(classifier, class_rows, tuple(search.history), search.converged)
 
     @property
     def objective(self) -> float:
@@ -96,22 +83,11 @@ class _Problem:
     classes: tuple[str, ...]
     class_rows: np.ndarray
 
-    @property
-    def is_narrow(self) -> bool:
-        return len(self.classes) <= max_newton_classes(self.features)
-
     @property
     def sums_bytes(self) -> int:
         return 8 * sums_length(len(self.classes), len(self.features.inputs), self.features.degree)
 
 
-def max_newton_classes(features: FeatureModel) -> int:
-    """Up to how many classes a classifier on these features is trained by Newton steps."""
-    if moment_count(len(features.inputs), features.degree) > MAX_NEWTON_MOMENTS:
-        return 0
-    return MAX_NEWTON_COEFFICIENTS // (1 + features.n_features)
-
-
 def train_classifier(
     rows: DataFrame, inputs: str | Sequence[str], label: str, goal: Goal = Goal()
 ) -> Fit:
@@ -129,7 +105,8 @@ def train_classifiers(
     """Train one classifier per goal, minimising ``c * summed log loss + sum of |weights|``.
 
     ``inputs`` names numeric columns or one array column, with finite values only. ``part`` names
-    an integer column that goals select rows by. Rows without a label or part are ignored.
+    an integer column that goals select rows by. Rows without a label or part are ignored. A search
+    that doesn't converge gives a ``ConvergenceWarning``.
     """
     values = column(inputs) if isinstance(inputs, str) else F.array(*map(column, inputs))
     examples = rows.select(
@@ -138,12 +115,14 @@ def train_classifiers(
         values.cast("array<double>").alias("values"),
     ).where("part IS NOT NULL AND label IS NOT NULL")
     with packed(examples) as blocks:
-        problems = dict(enumerate(_describe(blocks, goals)))
-        narrow = {index: problem for index, problem in problems.items() if problem.is_narrow}
         fits = {}
-        for batch in _batches_by_size(narrow):
+        for batch in _batches_by_size(dict(enumerate(_describe(blocks, goals)))):
             fits |= _train_together(blocks, batch)
-    return [fits.get(i) or _train_wide(examples, problem) for i, problem in problems.items()]
+    for fit in fits.values():
+        if not fit.converged:
+            message = f"training stopped after {fit.n_iter} steps without converging"
+            warnings.warn(message, ConvergenceWarning, stacklevel=2)
+    return list(fits.values())
 
 
 def _count_rows(block: pa.RecordBatch) -> pa.Table:
@@ -224,29 +203,3 @@ def _block_sums(
                 own = [trials[index] for index in indexes]
                 scaled, positions = features.scale(known), codes.drop_null().to_numpy()
                 yield from zip(indexes, loss_sums(scaled, features.degree, positions, own))
-
-
-def _train_wide(examples: DataFrame, problem: _Problem) -> Fit:
-    goal, classes = problem.goal, list(problem.classes)
-    if goal.start:
-        raise TooLargeError("the classifier is too wide to continue training from")
-    if goal.parts is not None:
-        examples = examples.where(F.col("part").isin(*goal.parts))
-    code = (F.array_position(F.lit(classes), F.col("label")) - 1).alias("_code")
-    unpacked = examples.select(code, *elements("values", problem.features.inputs))
-    expanded = apply_feature_model(unpacked, problem.features, "_features")
-    # Spark minimises the mean loss plus regParam times the penalty: this objective over c * n.
-    scale = goal.settings.c * int(problem.class_rows.sum())
-    model = LogisticRegression(
-        labelCol="_code",
-        family="multinomial",
-        elasticNetParam=1.0,
-        regParam=1 / scale,
-        standardization=False,
-        maxIter=goal.settings.max_iter,
-        tol=goal.settings.tolerance**2,
-    ).fit(expanded.select("_code", array_to_vector(F.col("_features")).alias("features")))
-    weights = model.coefficientMatrix.toArray().tolist()
-    classifier = Classifier.from_lists(classes, model.interceptVector.toArray().tolist(), weights)
-    history = tuple(scale * objective for objective in model.summary.objectiveHistory)
-    return Fit(classifier, tuple(problem.class_rows.tolist()), history)

@@ -100,7 +100,7 @@ class Problem:
         By duality, any probabilities whose residuals the penalty can balance have an entropy that
         no objective goes below.
         """
-        settings = Settings(self.c, tolerance=1e-12)
+        settings = Settings(self.c, tolerance=1e-15)
         found = search_batch(self.z, self.degree, self.codes, settings).coefficients
         self.intercepts, self.weights = found[:, 0], found[:, 1:]
         is_true = np.eye(len(self.classes))[self.codes]

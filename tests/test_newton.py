@@ -5,6 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from modelyard.errors import TooLargeError
+from modelyard.operators import newton
 from modelyard.operators.newton import Settings, Trial, loss_sums, search_batch, sums_length
 from tests.brute_force import Problem
 
@@ -52,7 +54,7 @@ def test_search_ends_near_the_proven_minimum(seed, n_rows, n_classes, separation
     reached = problem.objective(search.coefficients[:, 0], search.coefficients[:, 1:])
     assert search.history[-1] == pytest.approx(reached)
     assert search.history == sorted(search.history, reverse=True)
-    assert reached <= 1.005 * problem.solve().minimum + 1e-9
+    assert search.converged and reached <= 1.005 * problem.solve().minimum + 1e-9
 
 
 def test_constant_and_repeated_inputs_do_no_harm():
@@ -79,6 +81,36 @@ def test_an_absurd_value_does_not_spoil_the_fit_of_the_other_rows():
     assert without <= search_batch(z, 3, codes, Settings()).history[-1] <= 1.01 * without
 
 
+@pytest.mark.parametrize("sentinel, usable_degree", [(99_999, 3), (999_999, 2), (999_999_999, 1)])
+@pytest.mark.parametrize("c", [0.1, 1])
+def test_sentinel_rows_with_different_labels_are_trained_on(sentinel, usable_degree, c):
+    z, codes = blobs(8, 600, 4, separation=2)
+    z[:5], codes[:5] = 1000, [0, 0, 1, 1, 2]
+    # Moving the rows further out along their line hardly changes the minimum.
+    nearer = search_batch(z, usable_degree, codes, Settings(c)).history[-1]
+    z[:5] = sentinel
+    search = search_batch(z, 3, codes, Settings(c))
+    intercepts, weights = search.coefficients[:, 0], search.coefficients[:, 1:]
+    reached = Problem(z, codes, 3, c).objective(intercepts, weights)
+    assert search.converged and search.history[-1] == pytest.approx(reached, rel=0.005)
+    assert Problem(z[5:], codes[5:], 3, c).solve().minimum <= reached <= 1.01 * nearer
+
+
+@pytest.mark.parametrize("budget", [20, 50])
+def test_panels_that_take_turns_reach_the_same_minimum(budget, monkeypatch):
+    z, codes = blobs(9, 1500, 12, separation=1)
+    minimum = Problem(z, codes, 2).solve().minimum
+    monkeypatch.setattr(newton, "PANEL_COEFFICIENTS", budget)
+    search = search_batch(z, 2, codes, Settings())
+    assert len(loss_sums(z, 2, codes, [search.trial])[0]) == sums_length(12, 3, 2)
+    assert search.converged and search.history[-1] <= 1.005 * minimum
+
+
+def test_too_many_features_are_refused():
+    with pytest.raises(TooLargeError):
+        sums_length(2, 100, 2)
+
+
 def test_a_strong_penalty_removes_every_weight():
     z, codes = blobs(5, 100, 3, separation=2)
     assert not search_batch(z, 2, codes, Settings(c=1e-4)).coefficients[:, 1:].any()
@@ -86,7 +118,8 @@ def test_a_strong_penalty_removes_every_weight():
 
 def test_search_stops_at_the_iteration_limit():
     z, codes = blobs(6, 400, 3, separation=2)
-    assert len(search_batch(z, 2, codes, Settings(max_iter=2)).history) == 3
+    search = search_batch(z, 2, codes, Settings(max_iter=2))
+    assert len(search.history) == 3 and not search.converged
 
 
 @pytest.mark.parametrize("choice", [{"c": 0}, {"c": np.inf}, {"max_iter": -1}, {"tolerance": 0}])
