@@ -61,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     project = Project.from_json(args.project.read_text()) if args.project else FLOWERS
     spark = get_session(f"modelyard {args.command}")
-    workspace = Workspace(spark, args.workspace, project, args.history, args.layer_format)
+    options = (args.history, args.layer_format, args.object_root)
+    workspace = Workspace(spark, args.workspace, project, *options)
     try:
         result = args.handler(workspace, args)
     except (ModelyardError, ValueError, FileNotFoundError, AnalysisException) as error:
@@ -120,6 +121,11 @@ def import_features(workspace: Workspace, args: Namespace) -> str:
     return feature_jobs.import_spark_ml(workspace, args.source)
 
 
+def import_model(workspace: Workspace, args: Namespace) -> str:
+    """Pair a classifier with a feature model, by run id or address; print the id of the new run."""
+    return scoring_jobs.import_model(workspace, args.classifier, args.features)
+
+
 def train_classifier(workspace: Workspace, args: Namespace) -> str:
     """Train and test a classifier on the interim dataset and print the id of its run."""
     choices = (args.degree, *_training_choices(args))
@@ -147,7 +153,7 @@ def batch_score(workspace: Workspace, args: Namespace) -> Location:
 
 def score_raw(workspace: Workspace, args: Namespace) -> DataFrame:
     """Score the raw dataset directly, keeping the true label beside the prediction."""
-    return scoring_jobs.score_raw(workspace, args.run_id, args.strict)
+    return scoring_jobs.score_raw(workspace, args.run_id, args.strict, args.feature_run)
 
 
 def score_new(workspace: Workspace, args: Namespace) -> Location:
@@ -164,7 +170,7 @@ def rescore(workspace: Workspace, args: Namespace) -> DataFrame:
 
 def score(workspace: Workspace, args: Namespace) -> str:
     """Print the label of one row of numbers."""
-    model = load_scoring_model(workspace.runs, args.classifier_run)
+    model = load_scoring_model(workspace.runs, args.classifier_run, args.feature_run)
     return scoring_jobs.score_rows(workspace.spark, model, [args.values]).first().prediction
 
 
@@ -230,6 +236,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--history", help="read-only folder of earlier run and model tables")
     parser.add_argument("--project", type=Path, help="JSON file; the flower project by default")
     parser.add_argument("--layer-format", choices=("json", "parquet"), default="json")
+    parser.add_argument("--object-root", help="what stands for s3:// in artifact locations")
     parser.add_argument("--output", help="write a resulting table here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="how many rows of a table to show")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -263,8 +270,9 @@ def _training_commands(command: Callable[..., ArgumentParser]) -> None:
     _with_strict(_with_degree(command(train_features))).add_argument("--experiment")
     command(export_features, "run_id")
     command(import_features, "source")
+    command(import_model, "classifier", "features")
     training = _with_training_choices(command(train_classifier))
-    training.add_argument("--feature-run", help="the run that built the interim dataset")
+    training.add_argument("--feature-run", help="the model behind features built elsewhere")
     cycle = _with_training_choices(command(retrain, "source"))
     cycle.add_argument("--fit-on", choices=("all", "train"), default="all")
     command(evaluate, "run_id", "source")
@@ -273,10 +281,10 @@ def _training_commands(command: Callable[..., ArgumentParser]) -> None:
 def _scoring_commands(command: Callable[..., ArgumentParser]) -> None:
     batch = command(batch_score, "run_id")
     batch.add_argument("degree", type=int, nargs="?", default=DEFAULT_DEGREE)
-    _with_strict(command(score_raw, "run_id"))
+    _with_feature_run(_with_strict(command(score_raw, "run_id")))
     command(score_new, "run_id", "source")
     command(rescore, "run_id", "source")
-    single = command(score)
+    single = _with_feature_run(command(score))
     single.add_argument("values", type=float, nargs="+", help="one number per input")
     single.add_argument("--classifier-run", default=DEPLOYED_CLASSIFIER_RUN)
     streaming = command(stream)
@@ -306,6 +314,11 @@ def _with_strict(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _with_feature_run(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--feature-run", help="by default the one that the classifier names")
+    return parser
+
+
 def _with_training_choices(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("-C", type=float, default=Settings.c, help="smaller keeps fewer terms")
     parser.add_argument("--max-iter", type=int, default=Settings.max_iter)

@@ -28,18 +28,30 @@ def elements(name: str, outputs: Sequence[str]) -> list[Column]:
     ]
 
 
-def stored_vector_values(name: str) -> Column:
-    """All values of a stored ``struct<type, size, indices, values>``; null if it is malformed."""
-    kind, size, indices, values = (
-        f"{quoted(name)}.{field}" for field in ("type", "size", "indices", "values")
-    )
-    # A sparse vector has a run of zeros before each entry and one more after the last.
-    gaps = f"transform({indices}, (at, i) -> bigint(at) - coalesce(get({indices}, i - 1), -1) - 1)"
-    last_gap = f"bigint({size}) - coalesce(try_element_at({indices}, -1), -1) - 1"
-    runs = f"zip_with({gaps}, {values}, (gap, x) -> array_append(array_repeat(0D, int(gap)), x))"
+def stored_vector_size(name: str) -> Column:
+    """The length of a stored ``struct<type, size, indices, values>``; null if it is malformed."""
+    kind, size, indices, values = _stored_fields(name)
     return F.expr(f"""
-        CASE WHEN {kind} = {_DENSE} THEN {values}
+        CASE WHEN {kind} = {_DENSE} THEN array_size({values})
              WHEN {kind} = {_SPARSE} AND array_size({indices}) = array_size({values})
-                  AND forall(array_append({gaps}, {last_gap}), gap -> gap >= 0)
-             THEN concat(flatten({runs}), array_repeat(0D, int({last_gap})))
+                  AND forall({_gaps(name)}, gap -> gap >= 0) THEN {size}
         END""")
+
+
+def stored_vector_values(name: str) -> Column:
+    """All values of a stored vector. Check its size first: a sparse one may claim any length."""
+    kind, _, _, values = _stored_fields(name)
+    entry = f"if(i < array_size({values}), array({values}[i]), array())"
+    runs = f"transform({_gaps(name)}, (gap, i) -> concat(array_repeat(0D, int(gap)), {entry}))"
+    return F.expr(f"if({kind} = {_DENSE}, {values}, flatten({runs}))")
+
+
+def _stored_fields(name: str) -> list[str]:
+    return [f"{quoted(name)}.{field}" for field in ("type", "size", "indices", "values")]
+
+
+def _gaps(name: str) -> str:
+    """A sparse vector's runs of zeros: one before each entry, and one after the last."""
+    _, size, indices, _ = _stored_fields(name)
+    gap = f"bigint(at) - coalesce(get({indices}, i - 1), -1) - 1"
+    return f"transform(array_append({indices}, {size}), (at, i) -> {gap})"

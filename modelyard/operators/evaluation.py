@@ -6,6 +6,7 @@ scanned once and a dominant class or group adds nothing to the shuffle.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import all_finite, ratio_sql
 from modelyard.functions.text import column
 from modelyard.models import ScoringModel, common_inputs
-from modelyard.operators.scoring import as_matrix, predict, predict_with_margins, share_models
+from modelyard.operators.scoring import (
+    NamedModels,
+    as_matrix,
+    in_batches,
+    predict,
+    predict_with_margins,
+    share_models,
+)
 from modelyard.operators.splits import stratified_sample
 from modelyard.runtime import filter_in_place, local_table
 
@@ -33,7 +41,7 @@ def confusion_counts(
 def confusion_by_model(
     rows: DataFrame, models: Mapping[str, ScoringModel], label: str
 ) -> DataFrame:
-    """Confusion counts of any number of models, told apart by ``model``, from a single scan.
+    """Confusion counts of a batch of models, told apart by ``model``, from a single scan.
 
     Uses the labelled rows with finite inputs. Models that share a feature model share its work,
     and only counts leave a batch.
@@ -121,17 +129,22 @@ def score_models(rows: DataFrame, models: Sequence[ScoringModel], label: str) ->
     return sorted(scores, key=lambda score: int(score.model))
 
 
-def rank_models(rows: DataFrame, models: Mapping[str, ScoringModel], label: str) -> DataFrame:
+def rank_models(rows: DataFrame, models: NamedModels, label: str) -> DataFrame:
     """Per run_id: degree, n_rows, n_correct, macro_f1 and ``place``, best first.
 
     Scores that agree to nine decimals tie, so that the order of a sum can't decide a place; the
-    smaller run id then goes first.
+    smaller run id then goes first. A classifier without a feature model has no score and comes
+    last. The rows are scanned once per batch of models.
     """
-    entrants = ({"run_id": run_id, "degree": m.features.degree} for run_id, m in models.items())
-    scores = overall_scores(confusion_by_model(rows, models, label), ["model"])
+    entrants, counts = [], []
+    for batch in in_batches(models):
+        degrees = ({"run_id": name, "degree": m and m.features.degree} for name, m in batch.items())
+        entrants.append(local_table(rows.sparkSession, degrees, "run_id string, degree int"))
+        counts.append(confusion_by_model(rows, {name: m for name, m in batch.items() if m}, label))
+    scores = overall_scores(reduce(DataFrame.union, counts), ["model"])
     ranking = Window.orderBy(F.round("macro_f1", 9).desc(), "run_id")
     return (
-        local_table(rows.sparkSession, entrants, "run_id string, degree int")
+        reduce(DataFrame.union, entrants)
         .join(scores.withColumnRenamed("model", "run_id"), "run_id", "left")
         .select("run_id", "degree", "n_rows", "n_correct", "macro_f1")
         .fillna(0, ["n_rows", "n_correct"])

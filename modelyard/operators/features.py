@@ -4,6 +4,7 @@ Fitting is one aggregation. Applying a model is a projection with its numbers as
 needs no join, shuffle or Python worker and runs unchanged on a stream.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -12,13 +13,14 @@ from typing import Literal
 
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidRowsError, NoRowsError
 from modelyard.functions.numbers import double_sql
 from modelyard.functions.polynomial import monomial_sql, term_count, terms
 from modelyard.functions.text import column, quoted
+from modelyard.functions.vectors import has_only_finite
 from modelyard.models import FeatureModel
 from modelyard.operators.moments import profile_columns, profile_elements
 
@@ -61,10 +63,17 @@ def expand(
     if term_count(len(inputs), degree) <= _MAX_WRITTEN_TERMS:
         products = (monomial_sql(term, operands) for term in terms(len(inputs), degree))
         return rows.withColumn(output, F.expr(f"array({', '.join(products)})"))
-    packed = rows.withColumn("_packed", array_to_vector(F.expr(f"array({', '.join(operands)})")))
+    values = rows.withColumn("_values", F.expr(f"array({', '.join(operands)})"))
     expansion = PolynomialExpansion(degree=degree, inputCol="_packed", outputCol="_expanded")
-    expanded = expansion.transform(packed)
-    return expanded.withColumn(output, vector_to_array("_expanded")).drop("_packed", "_expanded")
+    expanded = expansion.transform(values.withColumn("_packed", array_to_vector(F.col("_values"))))
+    # Spark ML skips terms with a factor of 0, which is right only if all other factors are finite.
+    factors = F.from_json(F.lit(json.dumps(terms(len(inputs), degree))), "array<array<int>>")
+    multiplied_out = F.transform(
+        factors, lambda term: F.aggregate(term, F.lit(1.0), lambda x, i: x * F.col("_values")[i])
+    )
+    result = F.when(has_only_finite("_values"), vector_to_array("_expanded"))
+    finished = expanded.withColumn(output, result.otherwise(multiplied_out))
+    return finished.drop("_values", "_packed", "_expanded")
 
 
 def fit_feature_model(
@@ -84,9 +93,16 @@ def fit_feature_model(
     else:
         profile = profile_elements(values.select(F.array(*names).alias("packed")), "packed")
     fitted = sorted(profile.select("position", "n_rows", "mean", "std").collect())
+    if allow_empty and not (fitted and fitted[0].n_rows):
+        return FeatureModel.unscaled(inputs, degree)
+    return feature_model_from_profile(fitted, inputs, degree)
+
+
+def feature_model_from_profile(
+    fitted: Sequence[Row], inputs: Sequence[str], degree: int
+) -> FeatureModel:
+    """The feature model of each input's n_rows, mean and std."""
     if not fitted or not fitted[0].n_rows:
-        if allow_empty:
-            return FeatureModel.unscaled(inputs, degree)
         raise NoRowsError("there is no row to fit the feature model on")
     for name, row in zip(inputs, fitted):
         if not (math.isfinite(row.mean) and math.isfinite(row.std)):

@@ -1,10 +1,14 @@
 """Count, mean, sample deviation and range of numeric columns, in one pass with partial sums."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import double_sql, ratio_sql
@@ -20,6 +24,8 @@ MOMENTS = {
     "max_value": "max({x})",
 }
 
+_POSITION = itemgetter("position")
+
 
 def profile_columns(
     rows: DataFrame,
@@ -69,6 +75,19 @@ def profile_elements(rows: DataFrame, values: str, by: Sequence[str] = ()) -> Da
     )
 
 
+def merge_profiles(profiles: Iterable[Row]) -> list[Row]:
+    """Merge collected profiles of groups into one per position: n_rows, mean and std."""
+    merged = []
+    for position, parts in groupby(sorted(profiles, key=_POSITION), _POSITION):
+        sizes, means, stds = np.array([(part.n_rows, part.mean, part.std) for part in parts]).T
+        # Taken about the first mean, equal values keep a deviation of exactly 0.
+        mean = means[0] + sizes @ (means - means[0]) / sizes.sum()
+        squares = (sizes - 1) @ stds**2 + sizes @ (means - mean) ** 2
+        std = math.sqrt(squares / max(sizes.sum() - 1, 1))
+        merged.append(Row(position=position, n_rows=int(sizes.sum()), mean=float(mean), std=std))
+    return merged
+
+
 def accumulate_profiles(profiles: DataFrame, period: str) -> DataFrame:
     """Turn per-period profiles into profiles of all rows up to each period, without the rows.
 

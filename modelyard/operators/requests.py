@@ -6,6 +6,8 @@ number per model input. An invalid request fails whole.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, pairwise
 from numbers import Real
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from modelyard.errors import InvalidRowsError
 from modelyard.functions.vectors import elements, has_only_finite
 from modelyard.models import ScoringModel, common_inputs
-from modelyard.operators.scoring import label_batch, predict, share_models
+from modelyard.operators.scoring import NamedModels, in_batches, label_batch, predict, share_models
 
 _ROWS_PER_SLICE = 16_384
 
@@ -90,32 +92,46 @@ def failed_requests(requests: DataFrame, width: int) -> DataFrame:
 
 
 def route_requests(
-    requests: DataFrame, models: Mapping[str, ScoringModel], default_run_id: str
+    requests: DataFrame, models: NamedModels, default_run_id: str, width: int
 ) -> DataFrame:
     """Answer each request with the model that its ``model_run_id`` names, or the default if null.
 
-    Adds ``status`` (ok, unknown_model or bad_input) and ``predictions``, one label per input row.
-    Lists are scored whole in Arrow batches, so they needn't be exploded and shuffled back together,
-    and the plan doesn't grow with the number of models. All models take the same inputs.
+    Adds ``status`` (ok, unknown_model, no_feature_model or bad_input) and ``predictions``, one
+    label per input row. Lists are scored whole in Arrow batches, so they needn't be exploded and
+    shuffled back together. The models take ``width`` inputs and come by ascending id. Each batch of
+    them serves its own range of ids, so no task holds more than one batch.
     """
-    inputs, shared = common_inputs(models.values()), share_models(requests.sparkSession, models)
+    run_id, answers = F.col("model_run_id"), []
+    waiting = requests.withColumn("model_run_id", F.coalesce(run_id, F.lit(default_run_id)))
+    for batch, later in pairwise(chain(in_batches(models), [None])):
+        is_own = run_id < min(later) if later else F.lit(True)
+        answers.append(_route_among(waiting.where(is_own), batch, width))
+        waiting = waiting.where(~is_own)
+    return reduce(DataFrame.union, answers)
+
+
+def _route_among(
+    requests: DataFrame, models: Mapping[str, ScoringModel | None], width: int
+) -> DataFrame:
+    whole = {run_id: model for run_id, model in models.items() if model}
+    if whole and len(common_inputs(whole.values())) != width:
+        raise ValueError(f"expected models that take {width} inputs")
+    shared = share_models(requests.sparkSession, whole)
 
     @F.arrow_udf("array<string>")
     def labels(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for run_ids, lists in batches:
-            yield _label_lists(shared.value, len(inputs), run_ids, lists)
+            yield _label_lists(shared.value, width, run_ids, lists)
 
     status = (
         F.when(~F.col("model_run_id").isin(list(models)), "unknown_model")
-        .when(is_valid_request(len(inputs)), "ok")
+        .when(~F.col("model_run_id").isin(list(whole)), "no_feature_model")
+        .when(is_valid_request(width), "ok")
         .otherwise("bad_input")
     )
     accepted_input = F.when(F.col("status") == "ok", F.col("input_data"))
-    return (
-        requests.withColumn("model_run_id", F.coalesce("model_run_id", F.lit(default_run_id)))
-        .withColumn("status", status)
-        .withColumn("predictions", labels("model_run_id", accepted_input))
-    )
+    judged = requests.withColumn("status", status)
+    return judged.withColumn("predictions", labels("model_run_id", accepted_input))
 
 
 def _label_lists(

@@ -7,12 +7,12 @@ exist solely as Python code, are therefore scored on Arrow batches instead.
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +25,15 @@ from modelyard.models import Classifier, ScoringModel, common_inputs
 from modelyard.operators.features import scaled_names, standardize
 from modelyard.runtime import MAX_BROADCAST_BYTES, ship_package
 
+MAX_MODELS_PER_BATCH = 10_000
+MAX_PYTHON_MODEL_BYTES = 128 * 2**20
+
 # A classifier with more features than this loops over its weights instead of writing them out.
 _MAX_WRITTEN_WEIGHTS = 128
 
+# Run ids with their models; None for a classifier that can't score, as it has no feature model.
+NamedModels = Iterable[tuple[str, ScoringModel | None]]
+
 
 class PythonModel(Protocol):
     """Any picklable object that labels a matrix with one row per record."""
@@ -93,9 +99,10 @@ def model_function(model: Classifier | PythonModel) -> Callable[..., Column]:
 
     The function takes one array column or one scalar column per feature, and is fastest when they
     are given by name. Null or non-finite features give null; another number of features than the
-    model's fails.
+    model's fails. A Python model is measured, and broadcast once if it is small enough.
     """
     width = model.n_features
+    in_python = None if isinstance(model, Classifier) else _python_labels(model)
 
     def label(*features: Column | str) -> Column:
         if len(features) not in (1, width):
@@ -106,8 +113,8 @@ def model_function(model: Classifier | PythonModel) -> Callable[..., Column]:
         size = F.array_size(values)
         refusal = F.raise_error(F.format_string(f"the model takes {width} features, not %d", size))
         usable = F.when(size != width, refusal).otherwise(has_only_finite(values))
-        if not isinstance(model, Classifier):
-            return _python_labels(model)(F.when(usable, values))
+        if in_python:
+            return in_python(F.when(usable, values))
         if operands and width <= _MAX_WRITTEN_WEIGHTS:
             return _winner(model, _written_margins(model, terms(width, 1), operands), usable)
         return _winner(model, _looped_margins(model, values), usable)
@@ -123,11 +130,22 @@ def winning_position(margins: Sequence[Column], usable: Column) -> Column:
     return F.array_position(F.array(*margins), best).cast("int") - 1
 
 
+def in_batches(models: NamedModels) -> Iterator[dict[str, ScoringModel | None]]:
+    """Any number of models in their order, in batches that are small enough to share."""
+    batch, n_bytes = {}, 0
+    for name, model in models:
+        size = _weight_bytes(model) if model else 0
+        if batch and (len(batch) >= MAX_MODELS_PER_BATCH or n_bytes + size > MAX_BROADCAST_BYTES):
+            yield batch
+            batch, n_bytes = {}, 0
+        batch[name], n_bytes = model, n_bytes + size
+    yield batch
+
+
 def share_models(spark: SparkSession, models: Mapping[Hashable, ScoringModel]) -> Broadcast:
     """Send models, and the code that applies them, to the Python workers if they are small."""
-    n_weights = sum(len(m.classifier.classes) * m.classifier.n_features for m in models.values())
-    if 8 * n_weights > MAX_BROADCAST_BYTES:
-        raise TooLargeError(f"the models have {n_weights:,} weights; use fewer of them at a time")
+    if (n_bytes := sum(map(_weight_bytes, models.values()))) > MAX_BROADCAST_BYTES:
+        raise TooLargeError(f"the models take {n_bytes:,} bytes; use fewer of them at a time")
     ship_package(spark)
     return spark.sparkContext.broadcast(dict(models))
 
@@ -184,14 +202,24 @@ def _winner(classifier: Classifier, margins: list[Column], usable: Column) -> Co
     return F.get(F.lit(list(classifier.classes)), winning_position(margins, usable))
 
 
+def _weight_bytes(model: ScoringModel) -> int:
+    return 8 * len(model.classifier.classes) * model.classifier.n_features
+
+
 def _python_labels(model: PythonModel) -> Callable[[Column], Column]:
+    if len(pickled := cloudpickle.dumps(model)) > MAX_PYTHON_MODEL_BYTES:
+        raise TooLargeError(f"the model takes {len(pickled):,} bytes, too many for every worker")
+    shared = SparkSession.active().sparkContext.broadcast(pickled)
+
     @F.arrow_udf("string")
-    def labels(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        result = np.full(len(vectors), None, dtype=object)
-        if present.any():
-            matrix = vectors.flatten().to_numpy().reshape(-1, model.n_features)
-            result[present] = np.asarray(model.predict(matrix)).astype(str)
-        return pa.array(result, pa.string())
+    def labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = cloudpickle.loads(shared.value)
+        for vectors in batches:
+            present = vectors.is_valid().to_numpy(zero_copy_only=False)
+            result = np.full(len(vectors), None, dtype=object)
+            if present.any():
+                matrix = vectors.flatten().to_numpy().reshape(-1, own.n_features)
+                result[present] = np.asarray(own.predict(matrix)).astype(str)
+            yield pa.array(result, pa.string())
 
     return labels

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidRowsError
 from modelyard.functions.text import column, quoted
-from modelyard.runtime import broadcast_if_small, parallelism
+from modelyard.runtime import broadcast_if_small, materialize, parallelism, try_broadcast
 
 TRAIN, TEST = "train", "test"
 
@@ -33,8 +33,10 @@ class Holdout:
     test_share: float = 0.25
     seed: int = 0
 
-    def split(self, rows: DataFrame, label: str, key: str) -> DataFrame:
-        return stratified_split(rows, label, [key], self.test_share, self.seed)
+    def split(
+        self, rows: DataFrame, label: str, key: str, sizes: DataFrame | None = None
+    ) -> DataFrame:
+        return stratified_split(rows, label, [key], self.test_share, self.seed, sizes)
 
 
 def sides(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,13 +70,20 @@ def with_test_quotas(
 
 
 def stratified_split(
-    rows: DataFrame, label: str, key: Sequence[str], test_share: float = 0.25, seed: int = 0
+    rows: DataFrame,
+    label: str,
+    key: Sequence[str],
+    test_share: float = 0.25,
+    seed: int = 0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``: test for exactly each class's quota of rows, else train; null if unlabelled.
 
-    ``key`` must identify a row. The result depends only on the keys, labels and seed.
+    ``key`` must identify a row. The result depends only on the keys, labels and seed. A caller
+    that has counted the classes already saves a scan by passing ``sizes``: label and count.
     """
-    quotas = with_test_quotas(_class_sizes(rows, label), "_class", "_n_rows", test_share)
+    sizes = _class_sizes(rows, label) if sizes is None else sizes.toDF("_class", "_n_rows").dropna()
+    quotas = with_test_quotas(sizes, "_class", "_n_rows", test_share)
     dealt = _deal(rows, label, _ticket(key, seed), quotas, ["test_quota"])
     return dealt.withColumn("split", F.get(F.lit([TEST, TRAIN]), "_part")).drop("_part")
 
@@ -128,9 +137,20 @@ def stable_side(key: Sequence[str], test_share: float = 0.25, seed: int = 0) ->
 def number_copies(rows: DataFrame, output: str = "copy") -> DataFrame:
     """Number equal rows from 0, which gives a keyless table a key whatever its order or layout.
 
-    Copies are counted before the shuffle and written out again after it. A row with very many
-    copies is written out in chunks by many tasks.
+    ``rows`` should be a stored table. Only their hashes are shuffled to find those that repeat. If
+    these prove few enough to broadcast, all other rows stay where they are.
     """
+    content = F.xxhash64(*map(column, rows.columns))
+    repeated = try_broadcast(rows.groupBy(content.alias("_hash")).count().where("count > 1"))
+    if repeated is None:
+        return materialize(_number_all(rows, output))
+    is_repeated = content == F.col("_hash")
+    single, copied = (rows.join(repeated, is_repeated, how) for how in ("anti", "semi"))
+    return materialize(_number_all(copied, output)).union(single.withColumn(output, F.lit(0)))
+
+
+def _number_all(rows: DataFrame, output: str) -> DataFrame:
+    """Count copies before the shuffle and write them out after it, a flood by many tasks."""
     values = [column(name) for name in rows.columns]
     counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
     chunk = f"{_COPIES_PER_CHUNK}L"

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.errors import ModelyardError
+from modelyard.errors import MismatchedRunsError, ModelyardError
 from modelyard.functions.text import column
 from modelyard.interop import feature_model_from_spark_ml, feature_model_to_spark_ml
 from modelyard.models import FeatureModel
@@ -70,6 +70,13 @@ def logged_degree(workspace: Workspace, feature_run_id: str) -> int:
     return int(text)
 
 
+def require_same_features(workspace: Workspace, *run_ids: str | None) -> None:
+    """Fail unless the runs saved equal feature models. None stands for a run that isn't known."""
+    known = sorted(set(run_ids) - {None})
+    if len(known) > 1 and len({load_feature_model(workspace.runs, run) for run in known}) > 1:
+        raise MismatchedRunsError(f"runs {' and '.join(known)} build different features")
+
+
 def build_features(workspace: Workspace, run_id: str, strict: bool = False) -> Dataset:
     """Apply a saved feature model to the raw dataset; write the interim dataset of its degree."""
     degree = logged_degree(workspace, run_id)
@@ -79,7 +86,7 @@ def build_features(workspace: Workspace, run_id: str, strict: bool = False) -> D
     target = workspace.interim(degree)
     target.require_absent()
     usable = usable_raw_rows(workspace, "build_features", strict)
-    target.write(feature_rows(usable, model, [workspace.project.label]))
+    target.write(feature_rows(usable, model, [workspace.project.label]), built_by=run_id)
     return target
 
 

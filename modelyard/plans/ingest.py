@@ -65,14 +65,19 @@ def ingest_features(
     return dataset
 
 
-def load_features(workspace: Workspace, degree: int = DEFAULT_DEGREE) -> DataFrame:
-    """The interim dataset with vectors as arrays, plus each row's ``line`` and ``is_object``."""
+def load_features(
+    workspace: Workspace, degree: int = DEFAULT_DEGREE, width: int | None = None
+) -> DataFrame:
+    """The interim dataset with vectors as arrays, ``line``, ``is_object`` and ``features_size``.
+
+    A job that can only use vectors of one ``width`` names it, so that no other is written out.
+    """
     dataset = workspace.interim(degree)
     if dataset.format == "json":
-        return read_json_lines(dataset)
+        return read_json_lines(dataset, width)
     values = F.when(F.col("features").isNotNull(), vector_to_array(F.col("features")))
-    rows = dataset.read().withColumn("features", values)
-    return rows.selectExpr("*", "string(NULL) AS line", "true AS is_object")
+    added = ("string(NULL) AS line", "true AS is_object", "array_size(features) AS features_size")
+    return dataset.read().withColumn("features", values).selectExpr("*", *added)
 
 
 def quarantine_raw(workspace: Workspace, lines: DataFrame) -> CheckedDelivery:
@@ -94,10 +99,10 @@ def check_feature_files(
     lines: DataFrame, project: Project, degree: int = DEFAULT_DEGREE
 ) -> DataFrame:
     """Count each file's lines by the first reason why a classifier can't train on them, if any."""
-    problem = feature_problem(term_count(len(project.inputs), degree), project.label)
+    width = term_count(len(project.inputs), degree)
     return (
-        parse_json_lines(spread(lines), project.feature_schema)
-        .select("file_name", problem.alias("problem"))
+        parse_json_lines(spread(lines), project.feature_schema, width)
+        .select("file_name", feature_problem(width, project.label).alias("problem"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from modelyard.errors import MissingDatasetError
-from modelyard.plans.feature_jobs import build_features, logged_degree
+from modelyard.plans.feature_jobs import build_features, logged_degree, require_same_features
 from modelyard.plans.ingest import ingest_raw
 from modelyard.plans.scoring_jobs import batch_score
 from modelyard.plans.workspace import Workspace
 from modelyard.sources.datasets import Dataset
+from modelyard.tracking.registry import feature_run_of
 
 LAYERS = ("raw", "interim", "processed")
 
@@ -34,13 +35,19 @@ def build_layers(
 
     Marked layers are not touched. Whatever a stopped build left of an unmarked layer is moved to
     ``set_aside/leftovers`` first, where it can't mix with the new files and can still be inspected.
-    ``lines`` are the delivered CSV lines, needed only while the raw layer is missing.
+    ``lines`` are the delivered CSV lines, needed only while the raw layer is missing. The
+    classifier and a marked interim layer must both belong to the feature run.
     """
     if target not in LAYERS:
         raise ValueError(f"the target layer is one of {', '.join(LAYERS)}, not {target!r}")
     if lines is None and not workspace.raw.is_complete():
         raise MissingDatasetError("the raw layer is missing, and no lines were given to build it")
     degree = logged_degree(workspace, feature_run_id)
+    if target != "raw" and workspace.interim(degree).is_complete():
+        require_same_features(workspace, feature_run_id, workspace.interim(degree).built_by())
+    if target == "processed" and not workspace.processed(degree).is_complete():
+        trained_on = feature_run_of(workspace.runs, classifier_run_id)
+        require_same_features(workspace, feature_run_id, trained_on)
     recipes = {
         "raw": (workspace.raw, lambda: ingest_raw(workspace, lines)),
         "interim": (workspace.interim(degree), lambda: build_features(workspace, feature_run_id)),

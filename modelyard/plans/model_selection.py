@@ -25,7 +25,7 @@ from modelyard.operators.newton import Settings
 from modelyard.operators.scoring import predict, predict_by_choice
 from modelyard.operators.splits import Holdout, sides, stratified_folds
 from modelyard.operators.training import Goal, train_classifier, train_classifiers
-from modelyard.plans.training_jobs import TrainingRun, run_params
+from modelyard.plans.training_jobs import TrainingRun, log_fit, run_params
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.runtime import local_table, materialize
@@ -67,7 +67,7 @@ def sweep_penalties(
     with start_runs(store, project.classifier_experiment, params) as runs:
         fits = train_classifiers(project.labelled(rows), project.inputs, project.label, goals)
         for run, fit in zip(runs, fits):
-            run.log_metrics({"objective": fit.objective, "n_iter_": fit.n_iter})
+            log_fit(run, fit, objective=fit.objective)
             run.save_classifier(fit.classifier, feature_run_id)
     return {c: TrainingRun(run.run_id, fit) for c, run, fit in zip(strengths, runs, fits)}
 
@@ -94,7 +94,7 @@ def search_degrees(
         scores = score_models(test, models, project.label)
         best = max(range(len(degrees)), key=lambda i: (scores[i].macro_f1, -degrees[i]))
         for run, fit, score in zip(runs, fits, scores):
-            run.log_metrics({"f1_score": score.macro_f1, "n_iter_": fit.n_iter})
+            log_fit(run, fit, f1_score=score.macro_f1)
         runs[best].save_scoring_model(models[best])
     return [
         DegreeTrial(

@@ -1,6 +1,6 @@
 """Batch scoring: of the interim layer, of raw rows, of a caller's rows, and of a growing table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from modelyard.functions.text import column
 from modelyard.models import ScoringModel
 from modelyard.operators.requests import rows_from_caller
 from modelyard.operators.scoring import model_function, predict
+from modelyard.plans.feature_jobs import require_same_features
 from modelyard.plans.ingest import load_features, usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
@@ -19,11 +20,15 @@ from modelyard.runtime import broadcast_if_small, cached, collect_at_most
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
-from modelyard.tracking.registry import load_classifier, load_scoring_model
+from modelyard.tracking.registry import feature_run_of, load_classifier, load_scoring_model
+from modelyard.tracking.runs import start_run
 from modelyard.tracking.store import RunStore
 
+IMPORTED_MODELS = "imported_models"
+
 # Every month of the years 1 to 9999, and the unknown one.
 _MAX_MONTHS = 12 * 9999 + 1
+_MAX_LOAD_DAYS = 100_000
 
 
 def load_model_function(store: RunStore, run_id: str) -> Callable[..., Column]:
@@ -31,20 +36,32 @@ def load_model_function(store: RunStore, run_id: str) -> Callable[..., Column]:
     return model_function(load_classifier(store, run_id))
 
 
+def import_model(workspace: Workspace, classifier: str, features: str) -> str:
+    """Save a classifier and a feature model, each given by run id or address, under one new run."""
+    model = load_scoring_model(workspace.runs, classifier, features)
+    params = {"degree": model.features.degree, "classifier": classifier, "features": features}
+    with start_run(workspace.runs, IMPORTED_MODELS, params) as run:
+        run.save_scoring_model(model)
+    return run.run_id
+
+
 def batch_score(workspace: Workspace, run_id: str, degree: int = DEFAULT_DEGREE) -> Dataset:
     """Score the interim dataset with a saved classifier and write the processed dataset.
 
     It holds the inputs and ``prediction``. Broken lines and vectors that don't fit are set aside.
+    A dataset that was built by another feature model than the classifier's is refused.
     """
     classifier = load_classifier(workspace.runs, run_id)
     inputs = [column(name) for name in workspace.project.inputs]
     if classifier.n_features != term_count(len(inputs), degree):
         raise ModelyardError(f"classifier {run_id} doesn't take features of degree {degree}")
+    if built_by := workspace.interim(degree).built_by():
+        require_same_features(workspace, built_by, feature_run_of(workspace.runs, run_id))
     target = workspace.processed(degree)
     target.require_absent()
     fits = F.col("problem").isNull()
     scored = (
-        load_features(workspace, degree)
+        load_features(workspace, degree, classifier.n_features)
         .withColumn("problem", feature_problem(classifier.n_features))
         .withColumn("features", F.when(fits, F.col("features")))
         .select(
@@ -61,9 +78,11 @@ def batch_score(workspace: Workspace, run_id: str, degree: int = DEFAULT_DEGREE)
     return target
 
 
-def score_raw(workspace: Workspace, run_id: str, strict: bool = False) -> DataFrame:
+def score_raw(
+    workspace: Workspace, run_id: str, strict: bool = False, feature_run_id: str | None = None
+) -> DataFrame:
     """The raw dataset's usable rows with a saved classifier's ``prediction`` beside their label."""
-    model = load_scoring_model(workspace.runs, run_id)
+    model = load_scoring_model(workspace.runs, run_id, feature_run_id)
     return predict(usable_raw_rows(workspace, "score_raw", strict), model)
 
 
@@ -77,30 +96,37 @@ def score_rows(
 def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
     """Append predictions for the rows loaded since the last call, in a folder per measuring month.
 
-    ``rows`` need ``loaded_at`` and ``measured_at``. The last load time seen is committed together
-    with the predictions, so a repeated call adds nothing twice. Only rows loaded at that very
-    moment, when the load may have been incomplete, are compared with earlier predictions by key.
+    ``rows`` need ``loaded_at`` and ``measured_at``. Each load day's number of rows and a checksum
+    of their keys are committed together with the predictions, so a repeated call adds nothing
+    twice. Only days for which these have changed are compared with earlier predictions by key. A
+    row is therefore scored however late it becomes visible.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("monthly_predictions", partition_by="month")
-    last, loaded_at = table.latest(), F.col("loaded_at")
-    mark, call = last.progress.get("loaded_through"), last.version + 1
-    recent = rows.where(loaded_at >= moment(mark)) if mark else rows
-    new_mark = recent.agg(F.max(loaded_at).cast("string")).first()[0] or mark
-    pending = project.usable(recent).where(loaded_at <= moment(new_mark) if new_mark else "false")
-    if mark:
-        since_mark = table.read().where(F.col("scored_in") >= last.progress["marked_in"])
-        scored = since_mark.where(loaded_at == moment(mark)).select(column(project.key))
+    last, key, usable = table.latest(), column(project.key), project.usable(rows)
+    day = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit("unknown"))
+    by_day = usable.groupBy(day).agg(F.array(F.count("*"), F.bit_xor(F.xxhash64(key))))
+    seen = last.progress.get("load_days", {})
+    states = collect_at_most(by_day, _MAX_LOAD_DAYS, "load days")
+    changed = {name: state for name, state in states if seen.get(name) != state}
+
+    def loaded_on(days: Collection[str]) -> Column:
+        # The comparison is the part that can skip files.
+        is_dated = days and "unknown" not in days
+        return day.isin(*days) & (F.col("loaded_at") >= moment(min(days)) if is_dated else True)
+
+    pending = usable.where(loaded_on(changed))
+    if reopened := changed.keys() & seen.keys():
+        scored = table.read().where(loaded_on(reopened)).select(key)
         pending = pending.join(broadcast_if_small(scored), project.key, "left_anti")
     predictions = predict(pending, model).select(
-        column(project.key),
-        loaded_at,
+        key,
+        "loaded_at",
         month_of("measured_at").alias("month"),
         "prediction",
-        F.lit(call).alias("scored_in"),
+        F.lit(last.version + 1).alias("scored_in"),
     )
-    progress = {} if new_mark == mark else {"loaded_through": new_mark, "marked_in": call}
-    table.append(predictions, **progress)
+    table.append(predictions, load_days=seen | changed)
     return table
 
 

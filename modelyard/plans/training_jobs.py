@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from modelyard.errors import UnknownRunError
 from modelyard.functions.polynomial import term_count
 from modelyard.functions.text import column
-from modelyard.models import Classifier, ScoringModel
+from modelyard.models import Classifier, FeatureModel, ScoringModel
 from modelyard.operators.evaluation import confusion_counts, label_scores, macro_f1
-from modelyard.operators.features import fit_feature_model
+from modelyard.operators.features import feature_model_from_profile, fit_feature_model
 from modelyard.operators.group_training import train_per_group
+from modelyard.operators.moments import merge_profiles, profile_columns
 from modelyard.operators.newton import Settings
 from modelyard.operators.scoring import predict
 from modelyard.operators.splits import Holdout, number_copies, sides
 from modelyard.operators.training import MAX_CLASS_COUNTS, Fit, Goal, train_classifier
-from modelyard.plans.feature_jobs import feature_rows, train_features
+from modelyard.plans.feature_jobs import feature_rows, require_same_features
 from modelyard.plans.ingest import load_features, usable_rows
 from modelyard.plans.scoring_jobs import load_model_function
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
-from modelyard.runtime import collect_at_most, materialize, spread
+from modelyard.runtime import collect_at_most, local_table, materialize, spread
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
 from modelyard.tracking.registry import feature_run_of, load_feature_model, load_scoring_model
-from modelyard.tracking.runs import start_run
+from modelyard.tracking.runs import Run, start_run
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,12 @@ def run_params(settings: Settings, **others: object) -> dict[str, object]:
     return {"penalty": "l1", "return_type": "string", **chosen, **others}
 
 
+def log_fit(run: Run, fit: Fit, **metrics: float) -> None:
+    """Log some metrics, the number of steps, and as a tag whether the search converged."""
+    run.log_metrics({**metrics, "n_iter_": fit.n_iter})
+    run.log_tags({"converged": fit.converged})
+
+
 def train_from_features(
     workspace: Workspace,
     degree: int = DEFAULT_DEGREE,
@@ -85,20 +92,23 @@ def train_from_features(
 ) -> EvaluatedRun:
     """Train, test, track and save a classifier from the interim dataset.
 
-    Lines that can't be trained on are set aside. ``feature_run_id`` names the run that built the
-    features; with it the classifier can later score raw rows too.
+    Lines that can't be trained on are set aside. The classifier names the run that built the
+    features, so it can score raw rows too. For features built elsewhere, that is
+    ``feature_run_id``.
     """
     project, store = workspace.project, workspace.runs
+    built_by = workspace.interim(degree).built_by()
+    require_same_features(workspace, feature_run_id, built_by)
     with start_run(store, project.classifier_experiment, run_params(settings)) as run:
         vectors = _trainable_vectors(workspace, degree)
         train, test = sides(holdout.split(vectors, "label", "row_key"))
         fit = train_classifier(train, "features", "label", Goal(settings=settings))
-        run.save_classifier(fit.classifier, feature_run_id)
+        run.save_classifier(fit.classifier, feature_run_id or built_by)
         # Testing the saved copy makes the logged score that of the model which others will load.
         prediction = load_model_function(store, run.run_id)("features")
         scores = _held_out_scores(test.withColumn("prediction", prediction), fit)
         score = fmean(label.f1 for label in scores if label.f1 is not None)
-        run.log_metrics({"f1_score": score, "n_iter_": fit.n_iter})
+        log_fit(run, fit, f1_score=score)
     return EvaluatedRun(run.run_id, fit, score, scores)
 
 
@@ -122,21 +132,20 @@ def retrain_and_score(
     identity = [project.key, project.label]
     usable = usable_rows(workspace, rows, "retrain_and_score")
     usable = usable.select(*map(column, (*identity, *project.inputs)))
-    split = holdout.split(usable, project.label, project.key)
-    train, test = sides(split)
-    fitted_rows = {"all": usable, "train": train}[fit_on]
-    feature_run_id = train_features(workspace, degree=degree, rows=fitted_rows)
-    features = load_feature_model(store, feature_run_id)
-    interim.write(feature_rows(spread(usable), features, identity))
+    with start_run(store, project.feature_experiment, {"degree": degree}) as feature_run:
+        split, fitted = _split_and_fit_features(project, usable, degree, holdout, fit_on)
+        feature_run.save_feature_model(fitted)
+    features = load_feature_model(store, feature_run.run_id)
+    interim.write(feature_rows(spread(usable), features, identity), built_by=feature_run.run_id)
     with start_run(store, project.classifier_experiment, run_params(settings)) as run:
         # Expanding the inputs again in each task is far cheaper than reading the features back.
-        fit = _fit(project, train, Goal(features, settings))
-        run.save_classifier(fit.classifier, feature_run_id)
+        fit = _fit(project, sides(split)[0], Goal(features, settings))
+        run.save_classifier(fit.classifier, feature_run.run_id)
         reloaded = load_scoring_model(store, run.run_id)
-        score = macro_f1(predict(test, reloaded), project.label)
-        run.log_metrics({"f1_score": score, "n_iter_": fit.n_iter})
-    processed.write(predict(split.fillna("unlabelled", "split"), reloaded))
-    return Retraining(feature_run_id, run.run_id, score, interim, processed)
+        processed.write(predict(split.fillna("unlabelled", "split"), reloaded), built_by=run.run_id)
+        score = macro_f1(sides(processed.read())[1], project.label)
+        log_fit(run, fit, f1_score=score)
+    return Retraining(feature_run.run_id, run.run_id, score, interim, processed)
 
 
 def train_final(
@@ -151,7 +160,7 @@ def train_final(
     with start_run(workspace.runs, project.classifier_experiment, params) as run:
         features = fit_feature_model(labelled, project.inputs, degree)
         fit = _fit(project, labelled, Goal(features, settings))
-        run.log_metrics({"objective": fit.objective, "n_iter_": fit.n_iter})
+        log_fit(run, fit, objective=fit.objective)
         run.save_scoring_model(ScoringModel(features, fit.classifier))
     return TrainingRun(run.run_id, fit)
 
@@ -166,7 +175,7 @@ def continue_training(
         goal = Goal(earlier.features, settings, start=earlier.classifier)
         fit = _fit(project, project.labelled(rows), goal)
         run.log_series("objective", fit.history)
-        run.log_metrics({"n_iter_": fit.n_iter})
+        log_fit(run, fit)
         run.save_classifier(fit.classifier, feature_run_of(store, run_id))
     return TrainingRun(run.run_id, fit)
 
@@ -222,20 +231,36 @@ def _fit(project: Project, rows: DataFrame, goal: Goal) -> Fit:
     return train_classifier(rows, project.inputs, project.label, goal)
 
 
+def _split_and_fit_features(
+    project: Project, rows: DataFrame, degree: int, holdout: Holdout, fit_on: str
+) -> tuple[DataFrame, FeatureModel]:
+    """One aggregation by class gives both the sizes to split by and the moments of all rows."""
+    if fit_on not in ("all", "train"):
+        raise ValueError(f"fit_on is 'all' or 'train', not {fit_on!r}")
+    by_class = profile_columns(rows, project.inputs, [project.label])
+    profiles = collect_at_most(by_class, MAX_CLASS_COUNTS, "classes and inputs")
+    counts = ({"label": row[0], "n_rows": row.n_rows} for row in profiles if row.position == 0)
+    sizes = local_table(rows.sparkSession, counts, f"label {by_class.dtypes[0][1]}, n_rows bigint")
+    split = holdout.split(rows, project.label, project.key, sizes)
+    if fit_on == "train":
+        return split, fit_feature_model(sides(split)[0], project.inputs, degree)
+    return split, feature_model_from_profile(merge_profiles(profiles), project.inputs, degree)
+
+
 def _trainable_vectors(workspace: Workspace, degree: int) -> DataFrame:
     """Parse the interim dataset once into label, features and a key that no file layout affects."""
     label, width = workspace.project.label, term_count(len(workspace.project.inputs), degree)
     is_trainable = F.col("problem").isNull()
     parsed = (
-        load_features(workspace, degree)
+        load_features(workspace, degree, width)
         .withColumn("problem", feature_problem(width, label))
         .withColumn("line", F.when(~is_trainable, F.col("line")))
         .select(column(label).alias("label"), "features", "problem", "line")
     )
-    keyed = number_copies(parsed).withColumn("row_key", F.xxhash64("label", "features", "copy"))
-    stored = materialize(keyed.drop("copy"))
-    workspace.set_aside(stored.where(~is_trainable).drop("row_key"), "train_from_features")
-    return stored.where(is_trainable).select("row_key", "label", "features")
+    stored = materialize(parsed)
+    workspace.set_aside(stored.where(~is_trainable), "train_from_features")
+    numbered = number_copies(stored.where(is_trainable).select("label", "features"))
+    return numbered.withColumn("row_key", F.xxhash64("label", "features", "copy")).drop("copy")
 
 
 def _held_out_scores(tested: DataFrame, fit: Fit) -> list[LabelScore]:

@@ -59,7 +59,7 @@ def json_vector_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the older feature lines and load them by name, with every vector in full."""
     workspace = scratch_workspace(spark, tables_dir)
     ingest_features(workspace, read_table(spark, tables_dir, "feature_lines"))
-    return load_features(workspace).drop("line", "is_object")
+    return load_features(workspace).drop("line", "is_object", "features_size")
 
 
 JSON_VECTOR_SCAN_SQL = f"""
@@ -97,8 +97,8 @@ def spread_feature_columns(
     """The stored vectors that have the degree's width, as one scalar column per element."""
     names = [f"f{index}" for index in range(term_count(len(MEASUREMENTS), degree))]
     lines = spread(read_table(spark, tables_dir, "feature_lines"))
-    parsed = parse_json_lines(lines, FLOWERS.feature_schema[-1:])
-    fitting = filter_in_place(parsed, F.size("features") == len(names))
+    parsed = parse_json_lines(lines, FLOWERS.feature_schema[-1:], len(names))
+    fitting = filter_in_place(parsed, F.col("features").isNotNull())
     return fitting.select("line_id", *elements("features", names))
 
 

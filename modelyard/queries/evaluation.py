@@ -24,7 +24,7 @@ from modelyard.queries.inputs import (
     tracked_runs,
     usable_specimens,
 )
-from modelyard.tracking.registry import load_scoring_models
+from modelyard.tracking.registry import each_scoring_model
 
 _SCORED = sql.scored(sql.LABELLED)
 _KNOWN_CLASSES = f"(SELECT * FROM {_SCORED} WHERE list_contains(classes, class))"
@@ -86,7 +86,7 @@ def approx_macro_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All saved classifiers ranked by macro F1, each with its own feature model."""
-    models = load_scoring_models(tracked_runs(spark, tables_dir))
+    models = each_scoring_model(tracked_runs(spark, tables_dir))
     return rank_models(labelled_specimens(spark, tables_dir), models, "class")
 
 
@@ -101,7 +101,7 @@ STORED_MODEL_LEADERBOARD_SQL = f"""
 def champion_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which predictions the challenger would change, and how many for better and for worse."""
     run_ids = (DEPLOYED_CLASSIFIER_RUN, CHALLENGER_RUN)
-    old, new = map(load_scoring_models(tracked_runs(spark, tables_dir), run_ids).get, run_ids)
+    old, new = map(dict(each_scoring_model(tracked_runs(spark, tables_dir), run_ids)).get, run_ids)
     return compare_models(usable_specimens(spark, tables_dir), old, new, "class")
 
 

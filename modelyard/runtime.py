@@ -109,9 +109,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Evaluate one side of a join: broadcast if it proves small, else written for a shuffle."""
+    small = try_broadcast(side)
+    return materialize(side) if small is None else small
+
+
+def try_broadcast(side: DataFrame) -> DataFrame | None:
+    """One side of a join, evaluated and marked for broadcast; None if it proves too large."""
     head = side.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(side)
+        return None
     return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 

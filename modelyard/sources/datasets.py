@@ -4,15 +4,17 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from modelyard.errors import DatasetExistsError, MissingDatasetError
+from modelyard.errors import DatasetExistsError, MismatchedRunsError, MissingDatasetError
 from modelyard.sources.csv_lines import parse_csv_lines
 from modelyard.sources.files import Location
 
 SCHEMA_FILE = "spark_sql_schema.json"
 COMPLETION_MARKER = "_SUCCESS"
+_ORIGIN_FILE = "origin.json"
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -53,6 +55,11 @@ class Dataset:
         """Declare the dataset's schema, replacing an older declaration."""
         self.schema_file.write_bytes(schema.json().encode())
 
+    def built_by(self) -> str | None:
+        """The run whose model made the rows, if the job that wrote them named one."""
+        origin = self.schema_file.parent / _ORIGIN_FILE
+        return json.loads(origin.read_text())["run_id"] if origin.exists() else None
+
     def read(self) -> DataFrame:
         """Read the rows with the stored schema."""
         schema = self.load_schema()
@@ -64,21 +71,25 @@ class Dataset:
     def read_lines(self) -> DataFrame:
         """Read the files unparsed into a column ``line``, for jobs that keep damaged lines."""
         self._require_complete()
-        return self.root.spark.read.text(self.folder.path).toDF("line")
+        # A carriage return ends a line only together with a line feed.
+        lines = self.root.spark.read.text(self.folder.path, lineSep="\n")
+        return lines.select(F.rtrim("value", F.lit("\r")).alias("line"))
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, built_by: str | None = None) -> None:
         """Write a new dataset and its schema. An existing one is left unchanged."""
-        self._write(rows, self.format, rows.schema)
+        self._write(rows, self.format, rows.schema, built_by)
 
     def write_lines(self, lines: DataFrame, schema: StructType) -> None:
         """Lay the column ``line`` out unchanged as a new dataset that is declared as ``schema``."""
-        self._write(lines.select("line"), "text", schema)
+        self._write(lines.select("line"), "text", schema, built_by=None)
 
-    def write_stream(self, rows: DataFrame) -> DataStreamWriter:
+    def write_stream(self, rows: DataFrame, built_by: str | None = None) -> DataStreamWriter:
         """Declare the schema and return a writer that appends a stream exactly once."""
         if self.folder.exists() and not (self.folder / _STREAM_LOG).exists():
             raise DatasetExistsError(f"dataset {self.name} was not written by a stream")
-        self.save_schema(rows.schema)
+        if self.folder.exists() and self.built_by() not in (None, built_by):
+            raise MismatchedRunsError(f"dataset {self.name} was built by run {self.built_by()}")
+        self._describe(rows.schema, built_by)
         return rows.writeStream.format(self.format).option("path", self.folder.path)
 
     def require_absent(self) -> None:
@@ -87,14 +98,21 @@ class Dataset:
             raise DatasetExistsError(f"dataset {self.name} already exists at {self.folder}")
 
     def _require_complete(self) -> None:
-        # CSV files come from outside and have no marker.
-        if self.format != "csv" and not self.is_complete():
+        if not self.is_complete():
             raise MissingDatasetError(f"dataset {self.name} has no {COMPLETION_MARKER} marker")
 
-    def _write(self, rows: DataFrame, file_format: str, schema: StructType) -> None:
+    def _describe(self, schema: StructType, built_by: str | None) -> None:
+        self.save_schema(schema)
+        if built_by != self.built_by():
+            origin = json.dumps({"run_id": built_by})
+            (self.schema_file.parent / _ORIGIN_FILE).write_bytes(origin.encode())
+
+    def _write(
+        self, rows: DataFrame, file_format: str, schema: StructType, built_by: str | None
+    ) -> None:
         self.require_absent()
         # The schema goes first and the marker last, so a marked dataset is always readable.
-        self.save_schema(schema)
+        self._describe(schema, built_by)
         rows.write.format(file_format).mode("errorifexists").save(self.folder.path)
         if not self.is_complete():
             (self.folder / COMPLETION_MARKER).write_bytes(b"")

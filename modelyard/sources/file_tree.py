@@ -48,21 +48,27 @@ def write_files(files: DataFrame, folder: Location) -> DataFrame:
 
     Gives the other columns and ``n_bytes``, the size written. A retried task writes the same bytes
     again, and of several rows with one target the greatest in the other columns wins every time.
+    A target that another needs as a folder is not written, and has no size.
     """
     ship_package(folder.spark)
-    others = files.drop("target", "content")
+    others, n_tasks = files.drop("target", "content"), parallelism(folder.spark)
+    depths = files.selectExpr("target", "explode(sequence(0, regexp_count(target, '/'))) AS depth")
+    folders = depths.selectExpr("substring_index(target, '/', depth) target", "true is_folder")
+    # A bare scheme such as s3a:// stands for a whole object store, and is no path to Hadoop.
+    root = folder.path if folder.path.endswith("://") else folder.uri
     return materialize(
         files.withColumn("content", files["content"].cast("binary"))
-        .repartition(parallelism(folder.spark), "target")
+        .repartition(n_tasks, "target")
+        .join(folders.distinct().hint("shuffle_hash"), "target", "left")
         .sortWithinPartitions("target", *others.columns)
-        .mapInArrow(partial(_write, folder.uri), f"{others.schema.toDDL()}, n_bytes bigint")
+        .mapInArrow(partial(_write, root), f"{others.schema.toDDL()}, n_bytes bigint")
     )
 
 
 def _connect(uri: str) -> tuple[FileSystem, str]:
     # Hadoop and Arrow have different schemes for S3.
     file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return file_system, f"{root.rstrip('/')}/"
+    return file_system, root and f"{root.rstrip('/')}/"
 
 
 def _list(uri: str, recursive: bool, batches: Batches) -> Batches:
@@ -91,12 +97,16 @@ def _write(uri: str, batches: Batches) -> Batches:
     last_folder = None
     for batch in batches:
         sizes = []
-        for target, content in zip(batch["target"].to_pylist(), batch["content"]):
+        targets, clashes = batch["target"].to_pylist(), batch["is_folder"].to_pylist()
+        for target, is_folder, content in zip(targets, clashes, batch["content"]):
+            if is_folder:
+                sizes.append(None)
+                continue
             path = root + "/".join(_ESCAPED_SEGMENTS.get(part, part) for part in target.split("/"))
             if (folder := posixpath.dirname(path)) != last_folder:
                 file_system.create_dir(last_folder := folder)
             with file_system.open_output_stream(path, compression=None) as stream:
                 stream.write(content.as_buffer())
                 sizes.append(stream.tell())
-        others = batch.drop_columns(["target", "content"])
+        others = batch.drop_columns(["target", "content", "is_folder"])
         yield others.append_column("n_bytes", pa.array(sizes, pa.int64()))

@@ -17,7 +17,7 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.removesuffix('/')}/{name}")
 
     def __str__(self) -> str:
         return self.path

@@ -3,44 +3,58 @@
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from modelyard.functions.text import column, is_blank, quoted
-from modelyard.functions.vectors import has_only_finite, stored_vector_values
+from modelyard.functions.vectors import has_only_finite, stored_vector_size, stored_vector_values
 from modelyard.sources.datasets import Dataset
 
 FEATURE_PROBLEMS = ("blank", "broken", "no_vector", "wrong_width", "not_finite", "unlabelled")
 
+# Written out, a vector of this size takes 128 MB.
+MAX_VECTOR_SIZE = 2**24
 
-def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns and ``is_object`` to rows with a column ``line``.
 
-    Vectors become full arrays, or null if they are neither dense nor sparse. A line that isn't
-    exactly one complete JSON object has ``is_object`` false and nulls in all the schema's columns.
+def parse_json_lines(lines: DataFrame, schema: StructType, width: int | None = None) -> DataFrame:
+    """Add the schema's columns, ``is_object`` and each vector's ``NAME_size`` to rows of ``line``.
+
+    Vectors become full arrays. They are null if they are neither dense nor sparse, if they don't
+    have the ``width`` asked for, or if no row could hold them. A line that isn't exactly one
+    complete JSON object has ``is_object`` false and nulls in all the schema's columns.
     """
-    vectors = {field.name for field in schema if isinstance(field.dataType, VectorUDT)}
-    stored = StructType(
-        [StructField(f.name, VectorUDT.sqlType()) if f.name in vectors else f for f in schema]
-    )
-    # The parser ignores whatever follows a line's first value. Inside an envelope it has to get
-    # through the whole line to reach "end", which checks completeness without a second parse.
+    vectors = [field.name for field in schema if isinstance(field.dataType, VectorUDT)]
+    stored = [StructField(f.name, VectorUDT.sqlType()) if f.name in vectors else f for f in schema]
+    # The parser ignores whatever follows a line's first value. In an array it has to get through
+    # the whole line to a seal, which as the line's own hash can't be forged by the line.
     envelope = F.from_json(
-        F.concat(F.lit('{"row":'), "line", F.lit(',"end":true}')),
-        StructType([StructField("row", stored), StructField("end", BooleanType())]),
+        F.concat(F.lit("["), "line", F.lit(',{"_seal":'), F.xxhash64("line"), F.lit("}]")),
+        ArrayType(StructType(stored).add("_seal", LongType())),
         {"allowSingleQuotes": "false"},
     )
+    is_sealed = "array_size(_rows) = 2 AND get(_rows, 1)._seal = xxhash64(line)"
+    # Reading "NaN" as a number also lets a bare NaN through, so such lines get a strict parse too.
+    is_doubtful = " OR ".join(f"contains(line, '{word}')" for word in ("NaN", "Infinity", "INF"))
+    is_strict = f"NOT ({is_doubtful}) OR json_object_keys(line) IS NOT NULL"
+
+    def values(name: str) -> Column:
+        size = column(f"{name}_size")
+        fits = size <= MAX_VECTOR_SIZE if width is None else size == width
+        return F.when(fits, stored_vector_values(name))
+
     return (
-        lines.withColumn("_envelope", envelope)
-        .selectExpr("*", "if(_envelope.end, _envelope.row, NULL) AS _row")
+        lines.withColumn("_rows", envelope)
+        .selectExpr("*", f"if({is_sealed} AND ({is_strict}), get(_rows, 0), NULL) AS _row")
         .selectExpr(*map(quoted, lines.columns), "_row.*", "_row IS NOT NULL AS is_object")
-        .withColumns({name: stored_vector_values(name) for name in vectors})
+        .drop("_seal")
+        .withColumns({f"{name}_size": stored_vector_size(name) for name in vectors})
+        .withColumns({name: values(name) for name in vectors})
     )
 
 
-def read_json_lines(dataset: Dataset) -> DataFrame:
-    """Parse the lines of a dataset that aren't blank, keeping ``line`` and ``is_object``."""
+def read_json_lines(dataset: Dataset, width: int | None = None) -> DataFrame:
+    """``parse_json_lines`` on those lines of a dataset that aren't blank."""
     schema = dataset.load_schema()
-    return parse_json_lines(dataset.read_lines().where(~is_blank("line")), schema)
+    return parse_json_lines(dataset.read_lines().where(~is_blank("line")), schema, width)
 
 
 def feature_problem(width: int, label: str | None = None, features: str = "features") -> Column:
@@ -48,11 +62,11 @@ def feature_problem(width: int, label: str | None = None, features: str = "featu
 
     Without ``label`` the line is judged for scoring, which needs none.
     """
-    values = column(features)
+    values, size = column(features), column(f"{features}_size")
     problem = (
         F.when(~F.col("is_object"), F.when(is_blank("line"), "blank").otherwise("broken"))
-        .when(values.isNull(), "no_vector")
-        .when(F.size(values) != width, "wrong_width")
+        .when(size.isNull(), "no_vector")
+        .when(size != width, "wrong_width")
         .when(~has_only_finite(values), "not_finite")
     )
     return problem.when(column(label).isNull(), "unlabelled") if label else problem

@@ -13,6 +13,8 @@ from modelyard.errors import MissingDatasetError
 from modelyard.functions.text import column
 from modelyard.sources.files import Location
 
+MERGED_AT_ONCE = 16
+
 _WRITE_ID = "write_id"
 
 
@@ -56,30 +58,47 @@ class Table:
         commit = self._load(version) if version else self.latest()
         if not commit.version:
             raise MissingDatasetError(f"there is no table at {self.folder}")
-        schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
-            return self.folder.spark.createDataFrame([], schema).limit(0)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*((self.folder / name).path for name in commit.folders))
-        return rows.select(*map(column, schema.names))
+        return self._read_folders(commit.folders, StructType.fromJson(commit.schema))
 
     def append(self, rows: DataFrame, **progress) -> None:
         """Add rows to the table."""
         self._commit(rows, progress, keep=lambda old, written: True)
 
+    def append_merging(self, rows: DataFrame, **progress) -> None:
+        """Add rows to a table without partitions that grows by many small writes.
+
+        Folders merge as the digits of a counter carry: every 16th write takes in the 15 before it,
+        every 256th also the 15 merged ones before those. A million writes leave at most 75 folders,
+        and no row is written more than five times.
+        """
+        last, n_merged = self.latest(), 0
+        number = last.version + 1
+        while number % MERGED_AT_ONCE == 0:
+            number, n_merged = number // MERGED_AT_ONCE, n_merged + MERGED_AT_ONCE - 1
+        if merged := last.folders[::-1][:n_merged]:
+            rows = self._read_folders(merged, rows.schema).union(rows)
+        self._commit(rows, progress, keep=lambda old, written: old not in merged)
+
     def replace(self, rows: DataFrame, **progress) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._commit(rows, progress, keep=lambda old, written: False)
 
     def replace_partitions(self, rows: DataFrame, **progress) -> None:
         """Replace the partitions that ``rows`` occur in, and leave the others' files alone."""
-        self._commit(rows, progress, keep=lambda old, written: old not in written)
+        self._commit(rows, progress, keep=lambda old, written: _partition_of(old) not in written)
+
+    def _read_folders(self, names: list[str], schema: StructType) -> DataFrame:
+        if not names:
+            return self.folder.spark.createDataFrame([], schema).limit(0)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / name).path for name in names))
+        return rows.select(*map(column, schema.names))
 
     def _commit(self, rows: DataFrame, progress: dict, keep: Callable[[str, set], bool]) -> None:
         before = self.latest()
         added = self._write_folders(rows)
         written = set(map(_partition_of, added))
-        kept = [name for name in before.folders if keep(_partition_of(name), written)]
+        kept = [name for name in before.folders if keep(name, written)]
         commit = Commit(
             before.version + 1, rows.schema.jsonValue(), kept + added, before.progress | progress
         )
@@ -91,7 +110,9 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet((self.folder / leaf).path)
             return [leaf]
-        writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
+        # Rebalancing gathers each partition's rows into few files, and still splits a large one.
+        gathered = rows.hint("rebalance", self.partition_by)
+        writer = gathered.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
         writer.partitionBy(self.partition_by, _WRITE_ID).parquet(self.folder.path)
         return self.folder.glob(f"{self.partition_by}=*/{leaf}")
 

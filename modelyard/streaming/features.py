@@ -25,7 +25,8 @@ def continuous_features(
         {
             workspace.interim(model.degree): feature_rows(usable, model, [*keep, project.label]),
             workspace.stream_output("unusable_lines"): unusable,
-        }
+        },
+        built_by=run_id,
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.runtime import parallelism
+from modelyard.runtime import configured, parallelism
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.files import Location
 from modelyard.sources.table import Table
@@ -59,9 +59,12 @@ class StreamJob:
         return self.read()
 
 
-def into_datasets(outputs: Mapping[Dataset, DataFrame]) -> StreamJob:
+def into_datasets(outputs: Mapping[Dataset, DataFrame], built_by: str | None = None) -> StreamJob:
     """A job that appends each stream to its dataset exactly once. The first is the main output."""
-    writers = (_checkpointed(to.write_stream(rows), to.folder) for to, rows in outputs.items())
+    writers = (
+        _checkpointed(dataset.write_stream(rows, built_by), dataset.folder)
+        for dataset, rows in outputs.items()
+    )
     main = next(iter(outputs))
     return StreamJob(main.root.spark, tuple(writers), main.read)
 
@@ -81,7 +84,7 @@ def is_committed(table: Table, batch_id: int) -> bool:
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     if not is_committed(table, batch_id):
-        table.append(rows, batch_id=batch_id)
+        table.append_merging(rows, batch_id=batch_id)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -113,14 +116,5 @@ def _stream_settings(spark: SparkSession, n_partitions: int) -> Iterator[None]:
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     # Stateful shuffles aren't merged at run time, and every partition commits a store of its own.
     settings["spark.sql.shuffle.partitions"] = str(n_partitions)
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with configured(spark, settings):
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.periods import month_of
 from modelyard.operators.evaluation import confusion_counts, overall_scores
-from modelyard.operators.requests import route_requests
+from modelyard.operators.requests import answer_requests, is_valid_request
 from modelyard.operators.scoring import predict
 from modelyard.plans.workspace import Workspace
-from modelyard.streaming.jobs import StreamJob, first_deliveries, into_table
+from modelyard.streaming.jobs import StreamJob, first_deliveries, into_table, is_committed
 from modelyard.tracking.metrics import latest_points
 from modelyard.tracking.registry import load_scoring_model
 
@@ -28,26 +28,24 @@ def daily_predictions(workspace: Workspace, requests: DataFrame, run_id: str) ->
 
     Each valid request counts once, on the day it was sent or else received.
     """
-    models = {run_id: load_scoring_model(workspace.runs, run_id)}
-    answered = route_requests(requests.withColumn("model_run_id", F.lit(run_id)), models, run_id)
-    labels = F.col("predictions")
-    tallies = F.transform(
-        F.array_distinct(labels),
-        lambda label: F.struct(
-            label.alias("prediction"),
-            (F.size(labels) - F.size(F.array_remove(labels, label))).alias("n_rows"),
-        ),
-    )
-    day = F.coalesce("sent_at", "received_at").cast("date")
-    per_request = answered.select("request_id", day.alias("day"), tallies.alias("tallies"))
-    counts = (
-        first_deliveries(per_request, "request_id")
-        .select("day", F.inline("tallies"))
-        .groupBy("day", "prediction")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_requests"))
-    )
-    table = workspace.table("daily_predictions")
-    return into_table(counts, table, "complete", lambda current, _: table.replace(current))
+    model, table = load_scoring_model(workspace.runs, run_id), workspace.table("daily_predictions")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(table, batch_id):
+            # The ids of a repeated batch only reach the stream's state if the batch is read.
+            batch.count()
+            return
+        answers = answer_requests(batch, model).groupBy("request_id", "day", "prediction")
+        counts = answers.agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_requests"))
+        if table.exists():
+            counts = counts.drop("request_id").unionByName(table.read())
+        totals = (F.sum(name).alias(name) for name in ("n_rows", "n_requests"))
+        table.replace(counts.groupBy("day", "prediction").agg(*totals), batch_id=batch_id)
+
+    day = F.coalesce("sent_at", "received_at").cast("date").alias("day")
+    valid = requests.where(is_valid_request(len(model.features.inputs)))
+    once = first_deliveries(valid.select("request_id", day, "input_data"), "request_id")
+    return into_table(once, table, "append", add)
 
 
 def monthly_quality(workspace: Workspace, rows: DataFrame, run_id: str) -> StreamJob:

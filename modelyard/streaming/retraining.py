@@ -19,7 +19,7 @@ from modelyard.operators.requests import answer_requests, failed_requests
 from modelyard.operators.splits import TEST, TRAIN, Holdout, sides, stable_side
 from modelyard.operators.training import Goal, train_classifier
 from modelyard.plans.feature_jobs import train_features
-from modelyard.plans.training_jobs import run_params
+from modelyard.plans.training_jobs import log_fit, run_params
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.runtime import local_table
@@ -48,6 +48,12 @@ class RetrainingPolicy:
     settings: Settings = Settings()
     holdout: Holdout = Holdout()
 
+    def reason_to_wait(self, sizes: Counter, last_n_train: int) -> str | None:
+        if sizes[TEST] < max(1, self.min_test_rows):
+            return "too_few_test_rows"
+        has_grown = sizes[TRAIN] >= max(1, self.min_growth * last_n_train)
+        return None if has_grown else "too_little_growth"
+
 
 def deployments(workspace: Workspace) -> Table:
     """One row per retraining, with its score, the incumbent's, and whether it took over."""
@@ -68,7 +74,8 @@ def continuous_retraining(
     """Collect labelled rows, retrain as they grow, and deploy a model that beats the incumbent.
 
     Both are judged on held-out rows. A row keeps its side for ever, so no model that this job has
-    trained is ever tested on its own training rows.
+    trained is ever tested on its own training rows. A batch that starts no training is committed
+    to ``labelled_rows`` with the reason as ``waiting``.
     """
     project, decisions = workspace.project, deployments(workspace)
     examples = workspace.table("labelled_rows")
@@ -77,14 +84,12 @@ def continuous_retraining(
 
     def consider(batch: DataFrame, batch_id: int) -> None:
         sizes = Counter(examples.latest().progress.get("sizes"))
+        last_size = decisions.latest().progress.get("n_train", 0)
         if not is_committed(examples, batch_id):
             sizes.update(dict(batch.groupBy("split").count().collect()))
-            examples.append(batch, batch_id=batch_id, sizes=dict(sizes))
-        if is_committed(decisions, batch_id):
-            return
-        last_size = decisions.latest().progress.get("n_train", 0)
-        has_grown = sizes[TRAIN] >= max(1, policy.min_growth * last_size)
-        if has_grown and sizes[TEST] >= max(1, policy.min_test_rows):
+            waiting = policy.reason_to_wait(sizes, last_size)
+            examples.append_merging(batch, batch_id=batch_id, sizes=dict(sizes), waiting=waiting)
+        if not (is_committed(decisions, batch_id) or policy.reason_to_wait(sizes, last_size)):
             incumbent = deployed_run(workspace, initial_run_id)
             decision = _challenge(workspace, examples.read(), incumbent, policy)
             decision["generation"] = decisions.latest().version + 1
@@ -140,7 +145,7 @@ def _challenge(
         run.save_classifier(fit.classifier, feature_run_id)
         rivals = [ScoringModel(goal.features, fit.classifier), load_scoring_model(store, incumbent)]
         new, old = score_models(test, rivals, project.label)
-        run.log_metrics({"f1_score": new.macro_f1, "n_iter_": fit.n_iter})
+        log_fit(run, fit, f1_score=new.macro_f1)
     return {
         "run_id": run.run_id,
         "n_train": sum(fit.class_rows),

@@ -20,7 +20,7 @@ from modelyard.streaming.jobs import (
     into_datasets,
     into_table,
 )
-from modelyard.tracking.registry import load_scoring_model, load_scoring_models
+from modelyard.tracking.registry import each_scoring_model, load_scoring_model
 
 
 def online_scoring(workspace: Workspace, requests: DataFrame, run_id: str) -> StreamJob:
@@ -58,7 +58,8 @@ def routed_scoring(
     Serves ``run_ids``, or by default every classifier that is saved when the job is built.
     """
     served = None if run_ids is None else {default_run_id, *run_ids}
-    routed = route_requests(requests, load_scoring_models(workspace.runs, served), default_run_id)
+    models = each_scoring_model(workspace.runs, served)
+    routed = route_requests(requests, models, default_run_id, len(workspace.project.inputs))
     answers = routed.select("request_id", "model_run_id", "status", "predictions")
     output = workspace.stream_output("routed_answers")
     return into_datasets({output: first_deliveries(answers, "request_id")})

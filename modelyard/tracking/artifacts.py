@@ -19,10 +19,11 @@ _DESTINATION = r"^s3://([^/]+)/(.*)$"
 
 @dataclass(frozen=True)
 class Publication:
-    """One row per published file, and one per run whose files had nowhere to go."""
+    """The published files, the runs with nowhere to go, and the files whose key is a folder."""
 
     published: DataFrame
     skipped_runs: DataFrame
+    clashes: DataFrame
 
 
 def find_artifact(store: RunStore, uri: str) -> Location:
@@ -38,7 +39,8 @@ def publish_artifacts(store: RunStore, files: DataFrame, object_store: Location)
 
     The destination is the ``s3://BUCKET/PREFIX`` of the run's record; runs without one are reported
     in the store's quarantine. Executors write the files, spread by destination rather than by run.
-    If two files claim one key, the greater path wins.
+    If two files claim one key, the greater path wins. Keys ``m`` and ``m/a`` can't both be files in
+    a file system, so ``m`` is reported there too.
     """
     uri = F.col("artifact_uri")
     destinations = run_records(files).select(
@@ -58,4 +60,9 @@ def publish_artifacts(store: RunStore, files: DataFrame, object_store: Location)
         .groupBy("run_id", "artifact_uri")
         .agg(F.count("*").alias("n_files"))
     )
-    return Publication(write_files(objects, object_store), store.quarantine("artifacts", skipped))
+    written = write_files(objects, object_store)
+    return Publication(
+        written.where("n_bytes IS NOT NULL"),
+        store.quarantine("artifacts", skipped),
+        store.quarantine("artifact_clashes", written.where("n_bytes IS NULL").drop("n_bytes")),
+    )

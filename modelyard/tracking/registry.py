@@ -1,68 +1,78 @@
-"""Loading saved models by run id."""
+"""Loading saved models by run id, or from the address of their artifact folder.
 
-from collections.abc import Collection
+An address is a path, a URI or ``runs:/RUN_ID/PATH``. Unlike a run id, it holds a slash.
+"""
+
+import json
+from collections.abc import Collection, Iterator, Mapping
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from modelyard.errors import UnknownRunError
 from modelyard.models import Classifier, FeatureModel, ScoringModel
-from modelyard.runtime import collect_at_most
+from modelyard.tracking.artifacts import find_artifact
+from modelyard.tracking.runs import MODEL_FILE
 from modelyard.tracking.store import RunStore
 
-# A model takes a few kilobytes, so this many are still a small broadcast.
-MAX_LOADED_MODELS = 10_000
-
 
-def load_feature_model(store: RunStore, run_id: str) -> FeatureModel:
-    return _feature_model(store, _saved(store, "feature_models", [run_id])[run_id])
+def load_feature_model(store: RunStore, source: str) -> FeatureModel:
+    return _feature_model(store, _saved(store, "feature_models", source))
 
 
-def load_classifier(store: RunStore, run_id: str) -> Classifier:
-    return _classifier(_saved(store, "classifier_models", [run_id])[run_id])
+def load_classifier(store: RunStore, source: str) -> Classifier:
+    return _classifier(_saved(store, "classifier_models", source))
 
 
-def feature_run_of(store: RunStore, classifier_run_id: str) -> str | None:
+def feature_run_of(store: RunStore, source: str) -> str | None:
     """The run whose feature model feeds a saved classifier, if it names one."""
-    return _saved(store, "classifier_models", [classifier_run_id])[classifier_run_id].feature_run_id
+    return _saved(store, "classifier_models", source)["feature_run_id"]
 
 
-def load_scoring_model(store: RunStore, run_id: str) -> ScoringModel:
-    """A saved classifier together with the feature model that it names."""
-    return load_scoring_models(store, [run_id])[run_id]
+def load_scoring_model(store: RunStore, source: str, features: str | None = None) -> ScoringModel:
+    """A saved classifier with the feature model ``features``, by default the one that it names."""
+    saved = _saved(store, "classifier_models", source)
+    if not (features := features or saved["feature_run_id"]):
+        raise UnknownRunError(f"classifier {source} names no feature model, and none was given")
+    return ScoringModel(load_feature_model(store, features), _classifier(saved))
 
 
-def load_scoring_models(
+def each_scoring_model(
     store: RunStore, run_ids: Collection[str] | None = None
-) -> dict[str, ScoringModel]:
-    """The given classifiers with their feature models, or else all that name a feature model."""
-    classifiers = _saved(store, "classifier_models", run_ids)
-    feature_runs = {run_id: row.feature_run_id for run_id, row in classifiers.items()}
-    if run_ids is not None and None in feature_runs.values():
-        raise UnknownRunError(f"not all of the classifiers {sorted(run_ids)} name a feature model")
-    rows = _saved(store, "feature_models", set(feature_runs.values()) - {None})
-    features = {run_id: _feature_model(store, row) for run_id, row in rows.items()}
-    return {
-        run_id: ScoringModel(features[feature_run], _classifier(classifiers[run_id]))
-        for run_id, feature_run in sorted(feature_runs.items())
-        if feature_run is not None
-    }
-
-
-def _saved(store: RunStore, table: str, run_ids: Collection[str] | None) -> dict[str, Row]:
-    rows = store.table(table)
-    if run_ids is not None:
-        rows = rows.where(F.col("run_id").isin(list(run_ids)))
-    saved = {row.run_id: row for row in collect_at_most(rows, MAX_LOADED_MODELS, "models to load")}
-    if missing := sorted(set(run_ids or ()) - saved.keys()):
-        raise UnknownRunError(f"{table} has no run {', '.join(missing)}")
-    return saved
-
+) -> Iterator[tuple[str, ScoringModel | None]]:
+    """The given or else all classifiers by ascending run id; None if one names no feature model.
 
-def _feature_model(store: RunStore, row: Row) -> FeatureModel:
-    inputs = tuple(row.inputs or store.default_inputs)
-    return FeatureModel(inputs, row.degree, tuple(row.means), tuple(row.stds), row.n_rows)
-
-
-def _classifier(row: Row) -> Classifier:
-    return Classifier.from_lists(row.classes, row.intercepts, row.weights)
+    They are fetched a partition at a time, so there may be any number of them.
+    """
+    classifiers, missing = store.table("classifier_models"), set(run_ids or ())
+    if run_ids is not None:
+        classifiers = classifiers.where(F.col("run_id").isin(list(run_ids)))
+    features = store.table("feature_models").select(
+        F.col("run_id").alias("feature_run_id"), F.struct("*").alias("features")
+    )
+    paired = classifiers.join(features, "feature_run_id", "left")
+    for row in paired.orderBy("run_id").toLocalIterator():
+        missing.discard(row.run_id)
+        feature_model = row.features and _feature_model(store, row.features)
+        yield row.run_id, feature_model and ScoringModel(feature_model, _classifier(row))
+    if missing:
+        raise UnknownRunError(f"classifier_models has no run {', '.join(sorted(missing))}")
+
+
+def _saved(store: RunStore, table: str, source: str) -> Mapping:
+    if "/" in source:
+        if not (file := find_artifact(store, source) / MODEL_FILE).exists():
+            raise UnknownRunError(f"there is no saved model at {source}")
+        return json.loads(file.read_text())
+    if not (rows := store.table(table).where(F.col("run_id") == source).collect()):
+        raise UnknownRunError(f"{table} has no run {source}")
+    return rows[0]
+
+
+def _feature_model(store: RunStore, saved: Mapping) -> FeatureModel:
+    inputs = tuple(saved["inputs"] or store.default_inputs)
+    moments = (saved["means"], saved["stds"])
+    return FeatureModel(inputs, saved["degree"], *map(tuple, moments), saved["n_rows"])
+
+
+def _classifier(saved: Mapping) -> Classifier:
+    return Classifier.from_lists(saved["classes"], saved["intercepts"], saved["weights"])

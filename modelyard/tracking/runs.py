@@ -21,6 +21,7 @@ from modelyard.tracking.metrics import latest_points
 from modelyard.tracking.store import ACTIVE, RunStore
 
 MAX_KEYS_PER_RUN = 100_000
+MODEL_FILE = "model.json"
 
 
 class Status(IntEnum):
@@ -88,9 +89,9 @@ class Run:
         self.save_classifier(model.classifier, self.run_id)
 
     def _save(self, table: str, artifact: str, record: dict) -> None:
-        # The table row is what Spark jobs load; the JSON copy serves readers without Spark.
+        # The table row is loaded by run id; the JSON copy by address, or without Spark.
         self._log(table, [record], claim=self.run_id)
-        self.artifact(f"{artifact}/model.json").write_bytes(json.dumps(record).encode())
+        self.artifact(f"{artifact}/{MODEL_FILE}").write_bytes(json.dumps(record).encode())
 
     def _log_texts(self, table: str, logged: dict[str, str], texts: dict[str, str]) -> None:
         for key, text in texts.items():

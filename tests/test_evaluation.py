@@ -44,7 +44,7 @@ def test_many_models_are_ranked_by_their_own_scores(frame):
         run_id: brute_force.macro_f1(truth, brute_force.predictions(model, values))
         for run_id, model in models.items()
     }
-    ranked = rank_models(rows, models, "class").orderBy("place").toPandas().set_index("run_id")
+    ranked = rank_models(rows, models.items(), "class").sort("place").toPandas().set_index("run_id")
     assert ranked.macro_f1.to_dict() == pytest.approx(scores)
     assert list(ranked.place) == list(range(1, 32))
     assert (ranked.macro_f1.diff().dropna() < 1e-9).all()
@@ -53,8 +53,8 @@ def test_many_models_are_ranked_by_their_own_scores(frame):
 
 def test_ranking_copes_with_no_rows_and_no_models(frame):
     nothing = frame(SPECIMENS, [])
-    assert rank_models(nothing, {"only": MODEL}, "class").collect() == [("only", 3, 0, 0, None, 1)]
-    assert rank_models(nothing, {}, "class").collect() == []
+    assert rank_models(nothing, [("one", MODEL)], "class").collect() == [("one", 3, 0, 0, None, 1)]
+    assert rank_models(nothing, [], "class").collect() == []
 
 
 def test_estimates_are_exact_when_every_class_is_drawn_whole(frame):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from modelyard.errors import InvalidRowsError, NoRowsError
+from modelyard.flowers import MEASUREMENTS
 from modelyard.models import FeatureModel
 from modelyard.operators.features import (
     apply_feature_model,
@@ -15,7 +16,7 @@ from modelyard.operators.features import (
 )
 from modelyard.operators.moments import accumulate_profiles, profile_columns, profile_elements
 from tests import brute_force
-from tests.examples import INF, NAN
+from tests.examples import INF, MEASURED, NAN
 
 
 @pytest.fixture
@@ -129,3 +130,11 @@ def test_elements_are_profiled_per_group_with_null_as_one(frame):
         (None, 0): (1, 7, 0, 7, 7),
         (None, 1): (1, 0, 0, 0, 0),
     }
+
+
+@pytest.mark.parametrize("degree", [5, 6])
+def test_a_missing_factor_spoils_a_term_at_every_width(frame, degree):
+    values = [(None, 2.0, 3.0, 0.0), (1.0, 2.0, 3.0, 0.0)]
+    rows = expand(frame(MEASURED, values, partitions=1), MEASUREMENTS, degree).sort(*MEASUREMENTS)
+    expected = brute_force.expand(np.array(values, dtype=float), degree)
+    np.testing.assert_allclose([row.features for row in rows.collect()], expected)

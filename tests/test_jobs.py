@@ -7,27 +7,37 @@ from pathlib import Path
 import pytest
 
 from modelyard.errors import (
+    ConvergenceWarning,
     DatasetExistsError,
     InvalidRowsError,
+    MismatchedRunsError,
     MissingDatasetError,
     ModelyardError,
     UnknownRunError,
 )
 from modelyard.flowers import FLOWERS, MEASUREMENTS
+from modelyard.operators.newton import Settings
 from modelyard.plans.feature_jobs import build_features, train_features
 from modelyard.plans.ingest import ingest_features, ingest_raw
 from modelyard.plans.layers import build_layers
 from modelyard.plans.model_selection import backtest, search_degrees, sweep_penalties
-from modelyard.plans.scoring_jobs import batch_score, score_new_rows, score_raw, upsert_predictions
+from modelyard.plans.scoring_jobs import (
+    batch_score,
+    import_model,
+    score_new_rows,
+    score_raw,
+    upsert_predictions,
+)
 from modelyard.plans.training_jobs import (
     continue_training,
     load_group_model,
     retrain_and_score,
+    train_final,
     train_from_features,
     train_group_classifiers,
 )
 from modelyard.tracking import reports
-from modelyard.tracking.registry import load_feature_model, load_scoring_model, load_scoring_models
+from modelyard.tracking.registry import each_scoring_model, load_feature_model, load_scoring_model
 from modelyard.tracking.runs import Status, get_run
 from tests import brute_force
 from tests.examples import ODD_SPECIMENS, OTHER_MODEL, SPECIMENS, csv_lines, random_model, specimens
@@ -70,10 +80,10 @@ def test_from_raw_lines_to_tracked_models_and_predictions(workspace, delivery, l
     assert sorted(row.line for row in workspace.read_set_aside("build_features").collect()) == (
         UNUSABLE_LINES
     )
-    run = train_from_features(workspace, degree=2, feature_run_id=feature_run)
+    run = train_from_features(workspace, degree=2)
     record = get_run(workspace.runs, run.run_id)
     expected = {"C": "0.1", "penalty": "l1", "max_iter": "2000", "return_type": "string"}
-    assert record.params == expected
+    assert record.params == expected and record.tags["converged"] == "True"
     assert record.metrics == {"f1_score": run.macro_f1, "n_iter_": run.fit.n_iter}
     assert sum(score.n_test for score in run.label_scores) == 50 and run.macro_f1 > 0.8
     assert reports.audit_runs(workspace.runs).collect() == []
@@ -121,6 +131,56 @@ def test_only_layers_without_their_marker_are_built(workspace, delivery, save):
     assert files_of(workspace.raw) | files_of(workspace.processed()) == untouched
 
 
+def test_runs_that_do_not_belong_together_are_refused(workspace, delivery, save):
+    run_id, equal, other = save(), save(OTHER_MODEL), save(random_model(3, 2, seed=0))
+    with pytest.raises(MismatchedRunsError):
+        build_layers(workspace, delivery, run_id, other)
+    assert not workspace.raw.folder.exists()
+    build_layers(workspace, delivery, run_id, run_id, "interim")
+    with pytest.raises(MismatchedRunsError):
+        build_layers(workspace, delivery, other, other)
+    with pytest.raises(MismatchedRunsError):
+        batch_score(workspace, other)
+    with pytest.raises(MismatchedRunsError):
+        train_from_features(workspace, feature_run_id=other)
+    assert batch_score(workspace, equal).read().count() == 200
+
+
+def test_an_unmarked_raw_layer_is_never_read(workspace, delivery, save):
+    Path(ingest_raw(workspace, delivery).folder.path, "_SUCCESS").unlink()
+    with pytest.raises(MissingDatasetError, match="marker"):
+        build_features(workspace, save())
+    assert not workspace.interim().folder.exists()
+
+
+def test_models_are_loaded_by_address_in_another_workspace(workspace, delivery, tmp_path):
+    home = replace(workspace, object_root=str(tmp_path / "store"))
+    abroad = replace(home, folder=str(tmp_path / "abroad"))
+    for each in (home, abroad):
+        ingest_raw(each, delivery)
+    build_features(home, train_features(home, degree=1))
+    expected = sorted(score_raw(home, train_from_features(home, degree=1).run_id).collect())
+    located = reports.model_locations(home.runs).first()
+    classifier, features = located.classifier_location, located.feature_location
+    assert sorted(score_raw(abroad, classifier, feature_run_id=features).collect()) == expected
+    imported = import_model(abroad, classifier, features)
+    assert sorted(score_raw(abroad, imported).collect()) == expected
+    with pytest.raises(UnknownRunError):
+        score_raw(abroad, classifier)
+
+
+def test_artifact_locations_can_name_the_real_object_store(workspace):
+    store = replace(workspace, object_root="s3a://").runs
+    assert (store.locate("s3://bucket/runs/") / "model").path == "s3a://bucket/runs/model"
+
+
+def test_a_search_that_does_not_converge_says_so(workspace, rows):
+    with pytest.warns(ConvergenceWarning, match="after 2 steps"):
+        run = train_final(workspace, rows, settings=Settings(max_iter=2))
+    record = get_run(workspace.runs, run.run_id)
+    assert (record.tags["converged"], record.metrics["n_iter_"]) == ("False", 2)
+
+
 def test_the_full_cycle_can_keep_test_rows_out_of_the_feature_model(workspace, rows):
     cycle = retrain_and_score(workspace, rows, degree=2, fit_on="train")
     scored = cycle.predictions.read().toPandas()
@@ -143,7 +203,7 @@ def test_every_degree_gets_a_run_and_the_best_is_saved(workspace, rows):
     trials = search_degrees(workspace, rows, (2, 1))
     logged = reports.run_overview(workspace.runs).select("run_id", "degree", "f1_score").collect()
     assert sorted(logged) == sorted((t.run_id, str(t.degree), t.macro_f1) for t in trials)
-    assert list(load_scoring_models(workspace.runs)) == [t.run_id for t in trials if t.is_best]
+    assert [*dict(each_scoring_model(workspace.runs))] == [t.run_id for t in trials if t.is_best]
 
 
 def test_continued_training_logs_every_step_and_keeps_the_old_model(workspace, rows, save):
@@ -152,7 +212,7 @@ def test_continued_training_logs_every_step_and_keeps_the_old_model(workspace, r
     run = continue_training(workspace, rows, earlier)
     logged = workspace.runs.table("run_metrics").where("key = 'objective'").orderBy("step")
     assert tuple(point.value for point in logged.collect()) == run.fit.history
-    assert load_scoring_models(workspace.runs) == {
+    assert dict(each_scoring_model(workspace.runs)) == {
         earlier: model,
         run.run_id: replace(model, classifier=run.fit.classifier),
     }
@@ -195,6 +255,14 @@ def test_each_new_row_is_scored_once_into_the_month_it_was_measured(workspace, f
     assert table.folder.glob("month=*") == ["month=2024-01", "month=2024-02", "month=unknown"]
 
 
+def test_rows_that_become_visible_after_later_ones_are_scored_once(workspace, rows, save):
+    run_id, half = save(), rows.where("specimen_id % 2 = 0")
+    for visible in (half, rows, half, rows):
+        table = score_new_rows(workspace, visible, run_id)
+    scored = sorted(table.read().select("specimen_id", "scored_in").collect())
+    assert scored == [(key, 1 + key % 2) for key in (-4, *range(400))]
+
+
 def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(workspace, frame, save):
     old, new = save(), save(OTHER_MODEL)
     rows = frame(SPECIMENS, [specimen(1, 1, 1), *(specimen(key, 2, 2) for key in (2, 3, 4))])

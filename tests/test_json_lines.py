@@ -36,6 +36,16 @@ CASES = [
     (DENSE[:-1], None, "broken"),
     (DENSE[:20], None, "broken"),
     (DENSE + DENSE, None, "broken"),
+    (f"{DENSE},{DENSE}", None, "broken"),
+    (DENSE + ',"x":1', None, "broken"),
+    (DENSE + ',"end":true}garbage', None, "broken"),
+    (DENSE + ',{"_seal":0}]}', None, "broken"),
+    (DENSE + "]}", None, "broken"),
+    (DENSE + '],"rows":[' + DENSE, None, "broken"),
+    (DENSE[:-1] + ',"note":[1', None, "broken"),
+    (with_vector('"type":1,"values":[NaN,1,2]'), None, "broken"),
+    ('{"note":-Infinity,' + DENSE[1:], None, "broken"),
+    (with_vector('"type":0,"size":2147483647,"indices":[],"values":[]'), None, "wrong_width"),
     (f"[{DENSE}]", None, "broken"),
     (DENSE.replace('"', "'"), None, "broken"),
     ("null", None, "broken"),
@@ -64,3 +74,9 @@ def test_a_field_of_the_wrong_type_is_null_on_its_own(lines):
     line = r'{"sepal_length_cm":true,"sepal_width_cm":"NaN","petal_width_cm":2,"class":"é "}'
     row = parse_json_lines(lines([line]), FLOWERS.feature_schema).first()
     assert repr(row[2:7]) == repr(("é ", None, NAN, None, 2.0))
+
+
+def test_a_vector_of_another_width_is_measured_but_not_written_out(lines):
+    wide = with_vector('"type":0,"size":4,"indices":[],"values":[]')
+    parsed = parse_json_lines(lines([DENSE, wide]), FLOWERS.feature_schema, width=3)
+    assert dict(parsed.select("features_size", "features").collect()) == {3: [1, 2.5, -3], 4: None}

@@ -7,9 +7,11 @@ import pytest
 
 from modelyard import runtime
 from modelyard.errors import ModelyardError, TooLargeError
-from modelyard.operators.scoring import share_models
+from modelyard.operators.scoring import model_function, share_models
+from modelyard.operators.splits import number_copies
+from modelyard.plans.training_jobs import retrain_and_score
 from modelyard.queries import datasets, evaluation, features, jobs, scoring, splits, tracking
-from tests.examples import MODEL
+from tests.examples import MODEL, SPECIMENS, specimens
 
 
 @pytest.fixture
@@ -70,6 +72,27 @@ def test_filtered_lines_are_parsed_only_once(plan):
     assert plan(datasets.spread_feature_columns).count("from_json(") == 1
 
 
+def test_the_full_cycle_scans_its_source_six_times(spark, frame, workspace):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    retrain_and_score(workspace, frame(SPECIMENS, specimens(90)).mapInArrow(counting, SPECIMENS), 1)
+    assert n_read.value == 6 * 90
+
+
+def test_rows_without_copies_are_numbered_where_they_lie(spark, capsys):
+    stored = runtime.materialize(spark.range(100).selectExpr("greatest(id, 2) AS value"))
+    numbered = number_copies(stored)
+    numbered.explain("formatted")
+    moved = set(numbered.inputFiles()) - set(stored.inputFiles())
+    assert "Exchange" not in operators(capsys.readouterr().out)
+    assert sorted(spark.read.parquet(*moved).collect()) == [(2, 0), (2, 1), (2, 2)]
+
+
 def test_nothing_is_collected_beyond_its_limit(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooLargeError):
@@ -90,6 +113,12 @@ def test_models_are_measured_before_they_are_broadcast(spark):
         share_models(spark, dict.fromkeys(range(100_000), MODEL))
 
 
+def test_a_python_model_is_measured_before_it_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.scoring.MAX_PYTHON_MODEL_BYTES", 100)
+    with pytest.raises(TooLargeError):
+        model_function(scoring.CautiousModel(MODEL.classifier, min_lead=1.0))
+
+
 def test_a_cluster_that_starts_small_still_gets_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

@@ -148,7 +148,7 @@ def test_failed_requests_name_their_first_bad_row(requests):
 
 
 def test_requests_are_routed_to_the_model_they_name(requests):
-    routed = route_requests(requests, {"main": MODEL, "other": OTHER_MODEL}, "main")
+    routed = route_requests(requests, [("main", MODEL), ("other", OTHER_MODEL)], "main", 4)
     answers = routed.orderBy("request_id").select("model_run_id", "status", "predictions").collect()
     assert answers[:3] == [
         ("main", "ok", ["short", "long"]),

@@ -118,7 +118,9 @@ def test_stable_side_of_a_row_ignores_the_other_rows(rows):
     assert abs(len(everything) - len(LABELS) / 4) < 2.5 * len(LABELS) ** 0.5
 
 
-def test_copies_are_numbered_even_when_one_row_floods_the_table(spark):
+@pytest.mark.parametrize("limit", [1, 100])
+def test_copies_are_numbered_even_when_one_row_floods_the_table(spark, monkeypatch, limit):
+    monkeypatch.setattr("modelyard.runtime.MAX_BROADCAST_ROWS", limit)
     value = "CASE WHEN id > 3 THEN 'flood' WHEN id = 3 THEN 'single' END AS value"
     values = spark.range(30_004).selectExpr(value)
     numbered = number_copies(values).toPandas().groupby("value", dropna=False)["copy"]

@@ -64,6 +64,7 @@ def test_a_second_write_fails_and_changes_nothing(frame, root):
 def test_a_schema_is_never_inferred(root, tmp_path):
     (tmp_path / "data/raw/flowers").mkdir(parents=True)
     (tmp_path / "data/raw/flowers/delivered.data").write_bytes(b"1,2,3,4,a\r\n\r\n")
+    (tmp_path / "data/raw/flowers/_SUCCESS").touch()
     dataset = Dataset(root, "raw/flowers", "csv")
     with pytest.raises(MissingDatasetError, match="schema"):
         dataset.read()
@@ -71,6 +72,12 @@ def test_a_schema_is_never_inferred(root, tmp_path):
     assert dataset.read().collect() == [(1.0, 2.0, 3.0, 4.0, "a")]
 
 
+def test_a_carriage_return_inside_a_line_does_not_end_it(lines, root):
+    dataset = Dataset(root, "raw/flowers", "csv")
+    dataset.write_lines(lines(["1,2,3,4,a\rb"]), FLOWERS.raw_schema)
+    assert dataset.read().collect() == [(1.0, 2.0, 3.0, 4.0, "a\rb")]
+
+
 def test_an_unfinished_dataset_is_never_read(frame, root):
     dataset = Dataset(root, "interim/rows/3")
     with pytest.raises(Exception, match="stopped midway"):
@@ -97,6 +104,16 @@ def test_a_table_keeps_its_versions_and_progress(frame, root):
     assert (table.latest().version, table.latest().progress) == (6, {"last": 5})
 
 
+def test_commits_stay_small_over_many_merging_appends(frame, root, monkeypatch):
+    monkeypatch.setattr("modelyard.sources.table.MERGED_AT_ONCE", 3)
+    table, n_folders = Table(root / "table"), []
+    for number in range(10):
+        table.append_merging(frame(MONTHLY, [(number, "a")], partitions=1))
+        n_folders.append(len(table.latest().folders))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(row.id for row in table.read().collect()) == list(range(10))
+
+
 def test_only_the_partitions_written_to_are_replaced(frame, root):
     table = Table(root / "table", partition_by="month")
     table.append(frame(MONTHLY, []))
@@ -141,3 +158,8 @@ def test_a_written_path_cannot_leave_its_folder(frame, root, tmp_path):
     write_files(files, root / "tree")
     assert [path.name for path in tmp_path.iterdir()] == ["tree"]
     assert len(list(filter(Path.is_file, tmp_path.rglob("*")))) == 2
+
+
+def test_a_file_that_another_needs_as_its_folder_is_reported(frame, root):
+    files = frame("id int, target string, content string", [(1, "a/m", "x"), (2, "a/m/b/c", "yy")])
+    assert dict(write_files(files, root / "tree").collect()) == {1: None, 2: 2}

@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from modelyard.operators.evaluation import rank_models
 from modelyard.operators.traffic import latency_by_size
 from modelyard.sources.catalog import SCHEMAS, stream_table
 from modelyard.streaming import features, monitoring, retraining, scoring
 from modelyard.streaming.jobs import into_datasets
+from modelyard.tracking.registry import each_scoring_model
+from modelyard.tracking.runs import start_run
 from tests.comparison import assert_same_rows
-from tests.examples import NAN, ODD_SPECIMENS, csv_lines, specimens
+from tests.examples import MODEL, NAN, ODD_SPECIMENS, csv_lines, specimens, threshold_model
 
 SHORT, LONG = [1.0, 2.0, 3.0, 4.0], [9.0, 2.0, 3.0, 4.0]
 JANUARY, DECEMBER = datetime(2024, 1, 1, 23), datetime(2024, 12, 1)
@@ -174,6 +177,30 @@ def test_scoring_switches_to_a_better_model_without_stopping(workspace, deliver,
     assert (before.n_answers, after.n_answers, after.n_train + after.n_test) == (1, 2, 440)
     assert after.is_promoted and after.macro_f1 > after.incumbent_macro_f1
     assert workspace.table("labelled_rows").read().count() == 450
+    assert workspace.table("labelled_rows").latest().progress["waiting"] == "too_little_growth"
+
+
+def test_any_number_of_models_are_served_and_ranked(workspace, deliver, frame, save, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.scoring.MAX_MODELS_PER_BATCH", 2)
+    expected = {save(threshold_model(name, "c")): ("ok", [name]) for name in "abde"}
+    with start_run(workspace.runs, "saved") as orphan:
+        orphan.save_classifier(MODEL.classifier, feature_run_id=None)
+    best, *_ = expected
+    expected[orphan.run_id] = ("no_feature_model", None)
+    rows = frame(SCHEMAS["specimens"], specimens(60))
+    ranked = rank_models(rows, each_scoring_model(workspace.runs), "class").sort("place").collect()
+    assert (ranked[0].run_id, ranked[-1].run_id, len(ranked)) == (best, orphan.run_id, 5)
+    expected |= dict.fromkeys(("", "8", "z"), ("unknown_model", None))
+    calls = [(key, None, None, JANUARY, run_id, [SHORT]) for key, run_id in enumerate(expected)]
+    answers = scoring.routed_scoring(workspace, deliver("score_requests", calls), best).catch_up()
+    assert {row.model_run_id: row[2:] for row in answers.collect()} == expected
+
+
+def test_daily_counts_are_scored_without_python(workspace, deliver, save, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", None)
+    requests = deliver("score_requests", DELIVERIES["score_requests"][1])
+    counts = monitoring.daily_predictions(workspace, requests, save()).catch_up()
+    assert sorted(counts.drop("day").collect()) == [("long", 3, 2), ("short", 1, 1)]
 
 
 def test_every_answered_request_is_timed(workspace, deliver, save):

@@ -14,7 +14,7 @@ from modelyard.tracking import reports
 from modelyard.tracking.artifacts import find_artifact
 from modelyard.tracking.experiments import choose_experiment
 from modelyard.tracking.metrics import summarise_series
-from modelyard.tracking.registry import load_classifier, load_scoring_model, load_scoring_models
+from modelyard.tracking.registry import each_scoring_model, load_classifier, load_scoring_model
 from modelyard.tracking.runs import Status, get_info, get_param, get_run, start_run
 from tests import brute_force
 from tests.examples import INF, MODEL, NAN, random_model
@@ -66,7 +66,7 @@ def test_saved_models_load_unchanged(store, save):
     run_id = save(model)
     with start_run(store, "trial") as orphan:
         orphan.save_classifier(MODEL.classifier, feature_run_id=None)
-    assert load_scoring_models(store) == {run_id: model}
+    assert dict(each_scoring_model(store)) == {run_id: model, orphan.run_id: None}
     assert load_classifier(store, orphan.run_id) == MODEL.classifier
     with pytest.raises(UnknownRunError, match="feature model"):
         load_scoring_model(store, orphan.run_id)
