@@ -53,7 +53,7 @@ def map_chunks(
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows that hold at most ``max_bytes`` in a column, apart from their first row."""
+    """Runs of whole rows with at most ``max_bytes`` in a column, not counting their first row."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
         for start, end in pairwise([*run_starts(ends // max_bytes), len(batch)]):

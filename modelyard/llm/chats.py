@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.expressions import running
-from modelyard.llm.skew import salted_join
+from modelyard.operators.skew import salted_join
 from modelyard.runtime import materialize
 
 TURNS_PER_BLOCK = 1024
@@ -39,8 +39,8 @@ def collapse_snapshots(log: DataFrame) -> DataFrame:
     ``log`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
     has ``conv_id``, ``position`` (from 0), ``role``, ``text`` and ``n_copies``: of equal
     conversations, the one with the smallest id stands for all. Only the order of the turn numbers
-    matters. Null numbers come last, ties are ordered by role and text, and repeated rows count once.
-    A null role is ``unknown`` and a null text empty. Rows without a ``conv_id`` belong to no
+    matters. Null numbers come last, ties are ordered by role and text, and repeated rows count
+    once. A null role is ``unknown`` and a null text empty. Rows without a ``conv_id`` belong to no
     conversation and are left out.
     """
     turns = materialize(_number_turns(log))
@@ -73,7 +73,8 @@ def render(turns: DataFrame, template: Template = Template(), max_turns: int = 1
         return F.concat(turn["text"], F.lit(template.closing))
 
     def written(turn: Column) -> Column:
-        return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator), body(turn))
+        header = F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
+        return F.concat(header, body(turn))
 
     def loss_span(turn: Column, end: Column) -> Column:
         span = F.struct((end - F.length(body(turn))).alias("start"), end.alias("end"))

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.skew import salted_join
+from modelyard.operators.skew import salted_join
 from modelyard.runtime import materialize
 
 
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) flatten even
     a long chain in a logarithmic number of turns, and no step gathers a node's neighbours.
     """
-    ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     edges = materialize(ordered.where("node != root").distinct())
     while not _are_stars(edges):
         edges = materialize(_large_star(materialize(_small_star(edges))))
@@ -25,7 +25,8 @@ def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The smallest node that each of ``n_nodes`` reaches by links between ``one`` and ``other``."""
     roots = np.arange(n_nodes)
     while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        lower, higher = np.sort([roots[one], roots[other]], axis=0)
+        np.minimum.at(roots, higher, lower)
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots
@@ -33,7 +34,8 @@ def local_roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points_down)")
-    degrees = ends.groupBy("node").agg(F.bool_or("points_down").alias("is_leaf"), F.count("*").alias("n"))
+    is_leaf = F.bool_or("points_down").alias("is_leaf")
+    degrees = ends.groupBy("node").agg(is_leaf, F.count("*").alias("n"))
     return degrees.where("is_leaf AND n > 1").count() == 0
 
 

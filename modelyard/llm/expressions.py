@@ -27,7 +27,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def double_reach(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+            partial,
+            lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own)),
         )
 
     def scan(start: Column) -> Column:

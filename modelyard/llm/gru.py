@@ -120,7 +120,8 @@ class Network:
         counts = targets >= 0
         states = np.stack([step.after.T for step in steps])
         d_states = np.zeros_like(states)
-        log_probabilities, d_states[counts] = self._predict(states[counts], targets[counts], gradient)
+        log_probabilities, slopes = self._predict(states[counts], targets[counts], gradient)
+        d_states[counts] = slopes
         d_embedded, d_state = np.empty((3 * n_hidden, *previous.shape), state.dtype), 0
         for time, (before, gates, recalled, proposal, _) in reversed(list(enumerate(steps))):
             update, reset = gates[:n_hidden], gates[n_hidden:]
@@ -150,7 +151,8 @@ class Network:
         class_logits = classes @ features.T
         member_logits = np.hstack([members[each] @ features[run].T for each, run in runs])
         result = np.empty(len(order), states.dtype)
-        result[order] = _softmax(class_logits, target_class) + _softmax(member_logits, target_member)
+        result[order] = _softmax(class_logits, target_class)
+        result[order] += _softmax(member_logits, target_member)
         if gradient is None:
             return result, None
         *_, d_classes, d_members = gradient.layers()
@@ -180,7 +182,7 @@ class Trainer:
             _, gradient, state = self.network.backpropagate(previous, targets, state)
             self._descend(gradient / (self._window * n_lanes))
 
-    def _windows(self, symbols: np.ndarray, n_lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _windows(self, symbols: np.ndarray, n_lanes: int) -> Iterator[tuple[np.ndarray, ...]]:
         def in_lanes(values: np.ndarray, filler: int) -> np.ndarray:
             padded = np.pad(values, (0, -len(values) % n_lanes), constant_values=filler)
             return np.ascontiguousarray(padded.reshape(n_lanes, -1).T)

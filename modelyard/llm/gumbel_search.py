@@ -34,7 +34,7 @@ class Sample(NamedTuple):
 
 
 class _Hypotheses(NamedTuple):
-    """Each follows the path of an earlier turn, its ``parent``, to ``position`` and takes ``edge``."""
+    """Each follows the path of the earlier turn ``parent`` to ``position`` and takes ``edge``."""
 
     text: np.ndarray
     key: np.ndarray
@@ -72,7 +72,8 @@ def sample_without_replacement(lattice: Lattice, seeds: np.ndarray, n_samples: i
         margin = log_probability - threshold
         exact = np.log(-np.expm1(-np.exp(np.clip(margin, -_HORIZON, _HORIZON))))
         inclusion = np.where(margin < -_HORIZON, margin, exact)
-        samples.append(Sample(exists, lattice.piece.take(edges), offsets, log_probability, inclusion))
+        pieces = lattice.piece.take(edges)
+        samples.append(Sample(exists, pieces, offsets, log_probability, inclusion))
     return samples
 
 
@@ -138,7 +139,8 @@ class _Search:
         lattice = self._lattice
         spent = np.concatenate([[0], -np.cumsum(lattice.log_p.take(paths.edges))])
         first = np.searchsorted(paths.positions, resume)
-        end = np.minimum(np.searchsorted(spent, spent[first] + _HORIZON), paths.offsets[best.text + 1])
+        horizon = np.searchsorted(spent, spent[first] + _HORIZON)
+        end = np.minimum(horizon, paths.offsets[best.text + 1])
         steps, heir = ranges(first, end - first), owners(end - first)
         nodes = lattice.source[paths.edges[steps]]
         degrees = lattice.first_edges[nodes + 1] - lattice.first_edges[nodes]

@@ -31,7 +31,7 @@ def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """
     used = np.flatnonzero(counts)
     if not (1 <= max_bits <= MAX_CODE_BITS and len(used) <= 2**max_bits):
-        raise ValueError(f"can't code {len(used):,} ids in {max_bits} bits (at most {MAX_CODE_BITS})")
+        raise ValueError(f"can't code {len(used):,} ids in {max_bits} of {MAX_CODE_BITS} bits")
     rarest_first = used[np.argsort(counts[used], kind="stable")]
     leaves = counts[rarest_first].astype(np.int64)
     items, levels = leaves[:0], []

@@ -24,7 +24,7 @@ from modelyard.llm import documents
 from modelyard.llm.batches import Columns, map_partitions, owners
 from modelyard.llm.components import connected_components, local_roots
 from modelyard.llm.shingles import Similarity, linkable_sets, shingle_sets
-from modelyard.llm.skew import salted_join
+from modelyard.operators.skew import salted_join
 from modelyard.runtime import broadcast_if_small, materialize
 
 GROUP_SHINGLES = 2**16
@@ -63,20 +63,23 @@ def drop_near_duplicates(
 
 
 def _assign_keepers(docs: DataFrame, similarity: Similarity, group_shingles: int) -> DataFrame:
-    """Each ``row`` with the ``size`` of its set and the ``keeper``, the first row of its component."""
+    """Each ``row`` with the ``size`` of its set and the ``keeper``, its component's first row."""
     texts = documents.keyed_texts(docs)
     rows = materialize(shingle_sets(texts, similarity, with_shingles=False))
     first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row"))
-    different = materialize(rows.groupBy("digest", "size").agg(first.alias("row"), F.count("*").alias("count")))
+    count = F.count("*").alias("count")
+    different = materialize(rows.groupBy("digest", "size").agg(first.alias("row"), count))
     wanted = materialize(linkable_sets(texts, different, similarity).select("row"))
     wanted_texts = texts.join(broadcast_if_small(wanted), "row", "left_semi")
     sets = shingle_sets(wanted_texts, similarity, with_shingles=True).drop("row")
     groups = _form_groups(materialize(sets.dropDuplicates(["digest"])), similarity, group_shingles)
     roots = connected_components(_links(groups, similarity)).toDF("digest", "root")
-    members = different.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    keepers = members.groupBy("root").agg(first.alias("keeper"), F.count("*").alias("count"))
+    root = F.coalesce("root", "digest")
+    members = different.join(roots, "digest", "left").withColumn("root", root)
+    keepers = members.groupBy("root").agg(first.alias("keeper"), count)
     by_set = salted_join(members, keepers.drop("count"), "root", "digest", sizes=keepers)
-    by_row = salted_join(rows, by_set.select("digest", "keeper"), "digest", "row", "left", different)
+    named = by_set.select("digest", "keeper")
+    by_row = salted_join(rows, named, "digest", "row", "left", sizes=different)
     return by_row.withColumn("keeper", F.coalesce("keeper", "row"))
 
 
@@ -86,7 +89,8 @@ def _elect_leaders(sets: DataFrame) -> DataFrame:
     A set's smallest hashes are a sample that similar sets mostly share. Each names its most typical
     holder, the one whose whole sample is most widely held, and a set follows the majority.
     """
-    votes = sets.select("digest", "size", F.explode(F.slice("shingles", 1, _N_VOTES)).alias("shingle"))
+    sample = F.slice("shingles", 1, _N_VOTES)
+    votes = sets.select("digest", "size", F.explode(sample).alias("shingle"))
     holders = votes.groupBy("shingle").count()
     weighed = salted_join(votes, holders, "shingle", "digest", sizes=holders)
     typical = weighed.groupBy("digest").agg(
@@ -94,7 +98,8 @@ def _elect_leaders(sets: DataFrame) -> DataFrame:
         F.collect_list("shingle").alias("sample"),
     )
     nominees = typical.select(F.explode("sample").alias("shingle"), "typicality", "digest")
-    named = nominees.groupBy("shingle").agg(F.max(F.struct("typicality", "digest")).alias("nominee"))
+    most_typical = F.max(F.struct("typicality", "digest"))
+    named = nominees.groupBy("shingle").agg(most_typical.alias("nominee"))
     cast = salted_join(votes, named, "shingle", "digest", sizes=holders)
     tally = cast.groupBy("digest", "size", "nominee").count().groupBy("digest", "size")
     return tally.agg(F.max_by("nominee.digest", F.struct("count", "nominee")).alias("leader"))
@@ -108,7 +113,8 @@ def _form_groups(sets: DataFrame, similarity: Similarity, group_shingles: int) -
     """
     leaders = materialize(_elect_leaders(sets))
     n_parts = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / group_shingles)
-    followings = leaders.groupBy("leader").agg(F.count("*").alias("count"), n_parts.alias("n_parts"))
+    totals = (F.count("*").alias("count"), n_parts.alias("n_parts"))
+    followings = leaders.groupBy("leader").agg(*totals)
     leading = followings.join(sets.selectExpr("digest AS leader", "shingles AS model"), "leader")
     followers = sets.join(leaders.drop("size"), "digest")
     n_common = F.size(F.array_intersect("shingles", "model")).cast("long")
@@ -135,13 +141,15 @@ def _links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of connected sets, enough of them to connect every two that link."""
     to_leaders = groups.where("family.is_linked").select(F.explode("members.digest"), "leader")
     loose = groups.where("NOT family.is_linked AND size(members) > 1")
-    opened = _qualifying_queries(groups, similarity).join(groups, "group").select("queries", "members")
+    to_open = _qualifying_queries(groups, similarity)
+    opened = to_open.join(groups, "group").select("queries", "members")
     blocks = opened.union(loose.select("members", "members"))
-    return to_leaders.union(map_partitions(blocks, partial(_compare, similarity), "a binary, b binary"))
+    compared = map_partitions(blocks, partial(_compare, similarity), "one binary, other binary")
+    return to_leaders.union(compared)
 
 
 def _qualifying_queries(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``group``, the ``queries`` whose overlap with its union allows a link, in bounded lists."""
+    """Per ``group``, bounded lists of ``queries`` whose overlap with its union allows a link."""
     queries = groups.select(F.col("group").alias("home"), F.inline("members"))
     asked = _candidate_families(groups, similarity).join(queries, "digest")
     sent = asked.join(groups.select("family", "group"), "family")
@@ -164,12 +172,14 @@ def _candidate_families(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
     def rarest(member: Column) -> Column:
         held = F.array_intersect("shared", member["shingles"])
-        last = F.slice(held, _min_overlap(member["shingles"], similarity), F.size(member["shingles"]))
+        own = member["shingles"]
+        last = F.slice(held, _min_overlap(own, similarity), F.size(own))
         return member.withField("shingles", last)
 
     probes = ranked.select("group", F.inline(F.transform("members", rarest)))
     single = probes.select("group", "digest", F.explode("shingles").alias("shingle"))
-    columns = single.join(cells, ["group", "shingle"]).selectExpr("digest", "family AS own", "column")
+    located = single.join(cells, ["group", "shingle"])
+    columns = located.selectExpr("digest", "family AS own", "column")
     holders = cells.select("column", "family").distinct()
     found = columns.distinct().join(holders, "column").where("family > own")
     return materialize(found.select("digest", "family").distinct())
@@ -200,7 +210,7 @@ def _is_link[Numbers](n_common: Numbers, both_sizes: Numbers, similarity: Simila
 
 
 def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Compare each list of queries with its group at once; give one pair per newly connected set."""
+    """Compare each list of queries with its whole group; give a pair per newly connected set."""
     for batch in batches:
         for queries, members in zip(*batch.columns):
             sides = [side.values.field("shingles") for side in (queries, members)]

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from modelyard.llm import documents
 from modelyard.llm.batches import Columns, chunks, list_array, map_partitions, offsets_of, row_sums
 from modelyard.llm.gru import END, Network, Shape, Trainer
-from modelyard.llm.skew import salted_join
 from modelyard.llm.words import Words
 from modelyard.operators.blocks import KeyedSums, sum_by_key
+from modelyard.operators.skew import salted_join
 from modelyard.runtime import materialize
 
 SMOOTHING = 0.5
@@ -68,13 +68,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, shape: Shape = Shape(), n_rounds: int = 4, n_epochs: int = 1, rate: float = 0.02
+    docs: DataFrame,
+    shape: Shape = Shape(),
+    n_parts: int = 4,
+    n_epochs: int = 1,
+    rate: float = 0.02,
 ) -> LanguageModel:
     """Count all words, then train the network on every token of every document.
 
-    An epoch is cut into ``n_rounds`` parts by id. In each, every task trains the current network on
-    its own documents, and the results are averaged by their numbers of tokens. A null text is empty,
-    and repeated rows count again. Without documents, every token is unseen and has probability 1.
+    An epoch is cut into ``n_parts`` by id. In each, every task trains the current network on
+    its own documents, and the results are averaged by their numbers of tokens. A null text is
+    empty, and repeated rows count again. Without documents, every token is unseen and has
+    probability 1.
     """
     texts = documents.texts(docs)
     per_batch = map_partitions(texts.select("text"), _count_words, "word binary, count bigint")
@@ -82,27 +87,28 @@ def train_language_model(
     head = _collect_head(counts, texts.count())
     network = Network.untrained(shape, head.symbol_shares(shape.n_symbols))
     listed = pa.concat_arrays([head.words[: shape.n_symbols - _FIRST_WORD]])
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_rounds))
-    for done in range(n_epochs * n_rounds):
-        train = partial(_train, network, listed, rate * (1 - done / (n_epochs * n_rounds)))
-        own = texts.where(part == done % n_rounds).select("text")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts))
+    for done in range(n_epochs * n_parts):
+        train = partial(_train, network, listed, rate * (1 - done / (n_epochs * n_parts)))
+        own = texts.where(part == done % n_parts).select("text")
         if sums := sum_by_key(own, train, 2 * network.weights.nbytes):
             network = Network(shape, (sums[0][:-1] / sums[0][-1]).astype(np.float32))
     return LanguageModel(network, head, counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The log10 probability of each whole text: its ``score``, and its ``base_score`` by counts alone.
+    """Each whole text's log10 probability: its ``score``, and its ``base_score`` by counts alone.
 
-    Also gives ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. A null or empty
-    text is just its end. Every input row gives one row, also if it is repeated or its id is null.
-    Other columns are ignored.
+    Also gives ``doc_id``, ``n_tokens`` and ``n_known``, the tokens seen in training. A null or
+    empty text is just its end. Every input row gives one row, also if it is repeated or its id is
+    null. Other columns are ignored.
     """
     head, network = docs.sparkSession.sparkContext.broadcast(model.head), model.network
     partly_scored = map_partitions(
         documents.texts(docs),
         lambda batches: (_score(network, head.value, batch) for batch in batches if len(batch)),
-        "doc_id bigint, gain double, n_tokens bigint, n_known bigint, base double, rare array<binary>",
+        "doc_id bigint, gain double, n_tokens bigint, n_known bigint, base double, "
+        "rare array<binary>",
     )
     scored = materialize(partly_scored.withColumn("line", F.monotonically_increasing_id()))
     # Words beyond the head were scored as unseen, and now get what their counts add.
@@ -142,7 +148,8 @@ def _collect_head(counts: DataFrame, n_documents: int) -> Head:
 def _symbols(ranks: np.ndarray, offsets: np.ndarray, n_symbols: int) -> np.ndarray:
     """The documents' symbols with their ends, from the words' ranks in the head or -1."""
     is_listed = (ranks >= 0) & (ranks < n_symbols - _FIRST_WORD)
-    symbols = np.where(is_listed, ranks + _FIRST_WORD, _OTHER).astype(np.min_scalar_type(-n_symbols))
+    narrow = np.min_scalar_type(-n_symbols)
+    symbols = np.where(is_listed, ranks + _FIRST_WORD, _OTHER).astype(narrow)
     return np.insert(symbols, offsets[1:], END)
 
 

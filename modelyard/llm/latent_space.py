@@ -27,6 +27,9 @@ N_TERMS = 2**15
 NO_TERM = N_TERMS
 
 _OVERSAMPLING = 8
+# A direction that weighs more than this many blocks is scaled down to it. Otherwise the few
+# directions of function words would rule every cosine.
+_MAX_STRENGTH = 2.0
 _FIT_BYTES_PER_TASK = 2**20
 
 
@@ -103,9 +106,9 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
     """The leading singular vectors of the blocks of a stored table of ``text`` and ``weight``.
 
-    The matrix A has a row per block: its TF-IDF vector at unit length, times the root of its weight.
-    It is never built. Tasks apply AᵀA to a thin matrix, first to find the range from random vectors
-    and then to solve within that range (Halko, Martinsson and Tropp, 2011).
+    The matrix A has a row per block: its TF-IDF vector at unit length, times the root of its
+    weight. It is never built. Tasks apply AᵀA to a thin matrix, first to find the range from random
+    vectors and then to solve within that range (Halko, Martinsson and Tropp, 2011).
     """
     ship_package(texts.sparkSession)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -118,9 +121,10 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0
         return sums.get(0, np.zeros(thin.size)).reshape(thin.T.shape).T * idf[:, None].astype(float)
 
     sketch = apply_gram(np.random.default_rng(seed).normal(size=(len(idf), rank + _OVERSAMPLING)))
-    basis = sketch @ _whitening(sketch.T @ sketch)
-    # Dividing by the singular values keeps the few directions of function words from ruling cosines.
-    directions = basis @ _whitening(basis.T @ apply_gram(basis))[:, :rank]
+    values, vectors = _leading_eigenpairs(sketch.T @ sketch)
+    basis = sketch @ (vectors / np.sqrt(values))
+    values, vectors = _leading_eigenpairs(basis.T @ apply_gram(basis))
+    directions = basis @ (vectors / np.sqrt(np.maximum(values, _MAX_STRENGTH)))[:, :rank]
     return LatentSpace(idf, (directions * idf[:, None]).astype(np.float32))
 
 
@@ -129,15 +133,17 @@ def _gram_sums(idf: np.ndarray, thin: Broadcast, batches: Iterator[pa.RecordBatc
         passages = Passages.of(chunk["text"])
         weights = np.repeat(chunk["weight"].to_numpy(), np.bincount(passages.text) + 1)
         scales = weights / np.maximum(np.square(idf)[passages.blocks].sum(axis=1), 1e-20)
-        terms, projected = passages.blocks.ravel(), _add_rows(thin.value, passages.blocks).T * scales
+        terms = passages.blocks.ravel()
+        projected = _add_rows(thin.value, passages.blocks).T * scales
         rows = [np.bincount(terms, np.repeat(row, BLOCK_WORDS), len(idf)) for row in projected]
         yield 0, np.concatenate(rows, dtype=np.float32)
 
 
-def _whitening(gram: np.ndarray) -> np.ndarray:
-    """The eigenvectors over the roots of their values, largest first; zeros beyond the rank."""
+def _leading_eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues that rise above rounding errors, largest first, and their vectors."""
     values, vectors = np.linalg.eigh(gram)
-    return (vectors / np.sqrt(np.where(values > 1e-10 * values[-1], values, np.inf)))[:, ::-1]
+    kept = np.flatnonzero(values > 1e-10 * values.max(initial=0))[::-1]
+    return values[kept], vectors[:, kept]
 
 
 def _add_rows(table: np.ndarray, blocks: np.ndarray) -> np.ndarray:

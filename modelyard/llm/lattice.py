@@ -21,7 +21,7 @@ _BLANK_MARK = "▁"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each id's bytes and log weight, the ids of ordinary pieces, and the id of each single byte."""
+    """Each id's bytes and log weight, the ids of ordinary pieces, and the id of each byte."""
 
     spellings: pa.Array
     scores: np.ndarray
@@ -47,7 +47,7 @@ class Vocabulary:
             spellings[piece] = bytes([byte])
         is_plain = model.normalize("ﬁ  A\n") == f"{_BLANK_MARK}ﬁ{2 * _BLANK_MARK}A\n"
         if len(byte_ids) != 256 or not is_plain or any(re.search(b"[^ ] ", s) for s in spellings):
-            raise ValueError("the model needs byte fallback, no normalization and pieces within words")
+            raise ValueError("expected byte fallback, no normalization and pieces within words")
         scores = np.array(model.get_score(ids))
         if (scores == np.rint(scores)).all():
             zipf = 1 / np.arange(1, len(ordinary) + 1)
@@ -59,7 +59,8 @@ class Vocabulary:
         """The bytes that each row of ids spells, without the blank that encoding puts first."""
         data, ends = flat_bytes(self.spellings.take(ids))
         spelt = binary_array(data, ends[offsets])
-        return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        trimmed = pc.binary_replace_slice(spelt, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelt, " "), trimmed, spelt)
 
     def matches(
         self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
@@ -86,7 +87,7 @@ class Vocabulary:
 
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """The state after each state and byte, 0 being start and dead end, and each state's piece."""
+        """The state after each state and byte (0 is start and dead end), and each state's piece."""
         spellings, states = self.spellings.take(self.ordinary).to_pylist(), {b"": 0}
         for spelling in spellings:
             for end in range(len(spelling)):
@@ -122,7 +123,8 @@ class Lattice:
     def _connect(self, words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """Lay out the edges. Gives each word's first node, and where each level of nodes begins.
 
-        A level holds the nodes with the same number of bytes left, those of the longest words first.
+        A level holds the nodes with the same number of bytes left, those of the longest words
+        first.
         """
         data, offsets = flat_bytes(words)
         lengths = np.diff(offsets)

@@ -113,7 +113,9 @@ RULES = (
         _scored(0.4, _PHONE_CUES),
     ),
     Rule(
-        "ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _scored(0.4, "ssn|social security", _is_issued_ssn)
+        "ssn",
+        r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+        _scored(0.4, "ssn|social security", _is_issued_ssn),
     ),
     Rule("routing", r"\b[0-9]{9}\b", _scored(0.3, "routing|aba|bank", passes_routing_check)),
 )
@@ -123,7 +125,8 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     """``doc_id`` and the ``spans`` of personal data in each whole text, with their scores.
 
     Every input row gives one row, also if it is repeated or its id is null. A null or empty text
-    has no spans. Spans with the same start follow the order of ``RULES``. Other columns are ignored.
+    has no spans. Spans with the same start follow the order of ``RULES``. Other columns are
+    ignored.
     """
     return docs.select(documents.doc_id(), _spans(min_score).alias("spans"))
 

@@ -33,7 +33,7 @@ _UNITS_PER_NAT = 10_000
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per bucket of n-grams, the log of how much likelier it is in trusted text than in the corpus."""
+    """Per bucket of n-grams, the log of how much likelier it is in trusted text than overall."""
 
     log_ratios: np.ndarray
 
@@ -60,11 +60,13 @@ def fit_quality_model(
     ids = trusted.select(documents.doc_id()).dropna().distinct()
     target = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(True))
     marked = documents.texts(docs).join(F.broadcast(target), "doc_id", "left")
-    ngrams = marked.select("trusted", F.explode(ngram_buckets(F.col("text"), n_buckets)).alias("at"))
+    buckets = ngram_buckets(F.col("text"), n_buckets)
+    ngrams = marked.select("trusted", F.explode(buckets).alias("bucket"))
+    counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count("trusted"))
     raw, wanted = np.zeros((2, n_buckets))
-    for bucket, n_raw, n_wanted in ngrams.groupBy("at").agg(F.count("*"), F.count("trusted")).collect():
+    for bucket, n_raw, n_wanted in counts.collect():
         raw[bucket], wanted[bucket] = n_raw, n_wanted
-    # Scaled to the target's size, the corpus is smoothed as much: thin evidence gives ratios near 0.
+    # At the target's size the corpus is smoothed as much, so thin evidence gives ratios near 0.
     expected = raw * wanted.sum() / max(raw.sum(), 1)
     return QualityModel(np.log((wanted + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)))
 
@@ -80,7 +82,9 @@ def judge_quality(
     and other columns are ignored.
     """
     measured = documents.texts(docs).select(
-        "doc_id", _counts(F.col("text")).alias("counts"), model.score(F.col("text")).alias("log_ratio")
+        "doc_id",
+        _counts(F.col("text")).alias("counts"),
+        model.score(F.col("text")).alias("log_ratio"),
     )
     failed = _fails(F.col("counts"))
     kept = ~failed & (F.col("log_ratio") >= min_score)

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
+"""Ready-made queries over a folder of documents, labels, benchmark items and conversations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +91,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or reworded, and which."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     found = decontamination.find_leaks(docs, benchmark)
-    return found.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+    n_leaks = F.size("leaks").cast("long").alias("n_leaks")
+    return found.select("doc_id", "contaminated", n_leaks, "leaks")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,10 +42,11 @@ _ROW = f"row {documents.ROW_KEY_TYPE}"
 def remove_repeats(docs: DataFrame, length: int = 200, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts anywhere else.
 
-    Gives ``doc_id``, ``n_bytes``, the ``removed`` spans as byte offsets with exclusive ends, and the
-    ``kept`` bytes, which may end inside a character. All occurrences go, so ties need no rule and
-    repeated rows empty each other. Strings never cross documents, and a shorter, empty or null text
-    stays as it is. Every input row gives one row, also if its id is null. Other columns are ignored.
+    Gives ``doc_id``, ``n_bytes``, the ``removed`` spans as byte offsets with exclusive ends, and
+    the ``kept`` bytes, which may end inside a character. All occurrences go, so ties need no rule
+    and repeated rows empty each other. Strings never cross documents, and a shorter, empty or null
+    text stays as it is. Every input row gives one row, also if its id is null. Other columns are
+    ignored.
 
     A bucket of over ``max_bucket`` anchors is sorted in parts, whose different windows are then
     compared by their 128-bit digests.
@@ -63,7 +64,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_bucket: int = MAX_BUC
 
 
 def _with_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    return texts.join(windows, "row", "left").withColumn("windows", F.coalesce("windows", F.array()))
+    joined = texts.join(windows, "row", "left")
+    return joined.withColumn("windows", F.coalesce("windows", F.array()))
 
 
 def _size_buckets(texts: DataFrame, length: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +98,8 @@ def _excerpts(texts: DataFrame, length: int) -> DataFrame:
 
     def cut_out(chunk: pa.RecordBatch) -> Iterator[Columns]:
         data, offsets = flat_bytes(chunk["text"])
-        found, content, alone = find_anchors(data, offsets, length), data.tobytes(), chunk["windows"]
+        found = find_anchors(data, offsets, length)
+        content, alone = data.tobytes(), chunk["windows"]
         starts = np.repeat(offsets[:-1], alone.value_lengths())
         is_alone = np.isin(found.first, starts + alone.flatten().field("first").to_numpy())
         firsts, ends = found.first.tolist(), (found.last + length).tolist()
@@ -161,7 +164,8 @@ def _compare_windows(buckets: pa.RecordBatch, length: int) -> Iterator[Columns]:
     yield buckets["row"].take(excerpt), *run, pa.nulls(len(excerpt)), np.ones_like(excerpt)
     for window, is_wanted in enumerate(((copies > 0) & is_part).T):
         if len(excerpt := np.flatnonzero(is_wanted)):
-            digests = [xxhash.xxh3_128_digest(data[i : i + length]) for i in offsets[excerpt] + window]
+            starts = offsets[excerpt] + window
+            digests = [xxhash.xxh3_128_digest(data[start : start + length]) for start in starts]
             at = first[excerpt] + window
             yield buckets["row"].take(excerpt), at, at, digests, copies[excerpt, window]
 
@@ -187,7 +191,8 @@ def _count_copies(
 def _cut(length: int, chunk: pa.RecordBatch) -> Columns:
     texts, removed, kept = chunk["text"].cast(pa.large_binary()).to_pylist(), [], []
     bounds = np.cumsum(chunk["windows"].value_lengths())[:-1]
-    firsts, lasts = (np.split(each.to_numpy(), bounds) for each in chunk["windows"].flatten().flatten())
+    runs = chunk["windows"].flatten()
+    firsts, lasts = (np.split(runs.field(name).to_numpy(), bounds) for name in ("first", "last"))
     for text, first, last in zip(texts, firsts, lasts):
         # Between two runs of unique windows lies a run of repeated ones, or nothing.
         starts, stops = np.append(0, last + 1), np.append(first, len(text) - length + 1)

@@ -123,7 +123,8 @@ def find_secrets(
     """``doc_id`` and the ``spans`` of secrets in each whole text.
 
     Every input row gives one row, also if it is repeated or its id is null. A null or empty text
-    has no spans. Spans with the same start follow the order of the rules. Other columns are ignored.
+    has no spans. Spans with the same start follow the order of the rules. Other columns are
+    ignored.
     """
     spans = find_spans(documents.text(), model.rules(), min_score)
     return docs.select(documents.doc_id(), spans.alias("spans"))

@@ -22,7 +22,8 @@ from modelyard.llm.tokenizing import read_vocabulary
 _CHUNK_BYTES = 2**21
 _SAMPLE_FIELDS = ("ids", "log_probability", "log_inclusion")
 _SEGMENTED = (
-    "doc_id bigint, samples array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>, "
+    "doc_id bigint, "
+    "samples array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>, "
     "round_trips boolean"
 )
 
@@ -30,7 +31,7 @@ _SEGMENTED = (
 def sample_segmentations(
     docs: DataFrame, model: str, n_samples: int = 2, sharpness: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """``doc_id`` with ``n_samples`` different encodings of its whole text, drawn without replacement.
+    """``doc_id`` with ``n_samples`` encodings of its whole text, drawn without replacement.
 
     An encoding's probability is proportional to the product of its pieces' weights to the power of
     ``sharpness``. Each of the ``samples`` has its ``ids``, that ``log_probability`` and its
@@ -70,13 +71,17 @@ def _share(rows: DataFrame, model: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Vocabulary.from_model(read_vocabulary(model)))
 
 
-def _encode(vocabulary: Broadcast, n_samples: int, sharpness: float, chunk: pa.RecordBatch) -> Columns:
+def _encode(
+    vocabulary: Broadcast, n_samples: int, sharpness: float, chunk: pa.RecordBatch
+) -> Columns:
     lattice = Lattice(chunk["text"], vocabulary.value, sharpness)
     samples = sample_without_replacement(lattice, chunk["seed"].to_numpy().view("u8"), n_samples)
     texts, round_trips, by_turn = chunk["text"].cast(pa.large_binary()), True, []
     for exists, pieces, offsets, *scores in samples:
-        round_trips &= ~exists | np.asarray(pc.equal(vocabulary.value.decode(pieces, offsets), texts))
-        by_turn.append(pa.StructArray.from_arrays([list_array(pieces, offsets), *scores], _SAMPLE_FIELDS))
+        decoded = vocabulary.value.decode(pieces, offsets)
+        round_trips &= ~exists | np.asarray(pc.equal(decoded, texts))
+        fields = [list_array(pieces, offsets), *scores]
+        by_turn.append(pa.StructArray.from_arrays(fields, _SAMPLE_FIELDS))
     exists = np.column_stack([sample.exists for sample in samples])
     text, turn = np.nonzero(exists)
     by_text = pa.concat_arrays(by_turn).take(turn * len(chunk) + text)

@@ -47,7 +47,7 @@ class Similarity:
 
 
 def shingle_sets(texts: DataFrame, similarity: Similarity, with_shingles: bool) -> DataFrame:
-    """Each ``row``'s set: its ``digest`` (null if empty), ``size`` and maybe ascending ``shingles``."""
+    """Each ``row``'s set: ``digest`` (null if empty), ``size`` and maybe ascending ``shingles``."""
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         shingles, offsets = _shingle(chunk["text"], similarity.shingle_words)
@@ -108,12 +108,13 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
 
 
 def _post_prefixes(texts: pa.Array, similarity: Similarity, n_buckets: int) -> Columns:
-    """Per bucket, the shingles of the sets' prefixes and their holders: the digests' first halves."""
+    """Per bucket, the shingles of the sets' prefixes, and half of each holder's digest."""
     shingles, offsets = _shingle(texts, similarity.shingle_words)
     different = {digest: i for i, digest in enumerate(_digests(shingles, offsets)) if digest}
     chosen = np.fromiter(different.values(), np.int64)
     sizes = np.diff(offsets)[chosen]
-    n_spare, margin = sizes * (100 - similarity.percent) // 100, -(-sizes * _PREFIX_MARGIN_PERCENT // 100)
+    n_spare = sizes * (100 - similarity.percent) // 100
+    margin = -(-sizes * _PREFIX_MARGIN_PERCENT // 100)
     lengths = np.minimum(n_spare + margin, sizes)
     holders = np.repeat(np.frombuffer(b"".join(different), ">i8")[::2].astype(np.int64), lengths)
     prefixes = shingles[ranges(offsets[chosen], lengths)]
@@ -124,7 +125,8 @@ def _post_prefixes(texts: pa.Array, similarity: Similarity, n_buckets: int) -> C
     buckets = np.where(posted == _SHARED, holders, posted) % n_buckets
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     bounds = np.append(run_starts(buckets[order]), len(order))
-    return buckets[order[bounds[:-1]]], *(list_array(each[order], bounds) for each in (posted, holders))
+    lists = (list_array(each[order], bounds) for each in (posted, holders))
+    return buckets[order[bounds[:-1]]], *lists
 
 
 def _is_shared(shingles: np.ndarray, holders: np.ndarray) -> np.ndarray:
@@ -138,6 +140,7 @@ def _is_shared(shingles: np.ndarray, holders: np.ndarray) -> np.ndarray:
 
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
-    shingles, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("shingles", "holders"))
+    shingles = pc.list_flatten(bucket["shingles"]).to_numpy()
+    holders = pc.list_flatten(bucket["holders"]).to_numpy()
     counts = (_is_shared(shingles, holders) | (shingles == _SHARED)) & (holders != _SHARED)
     return pa.table(np.unique(holders[counts], return_counts=True), ["holder", "n"])

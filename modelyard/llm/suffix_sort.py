@@ -21,13 +21,13 @@ _HIGH_BYTES = np.array([2**64 - 2 ** (64 - 8 * n_bytes) for n_bytes in range(8)]
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The suffixes in ascending ``order``, and how many bytes each ``shares`` with the one before."""
+    """The suffixes in ascending ``order``, and how many bytes each ``shares`` with the previous."""
 
     order: np.ndarray
     shares: np.ndarray
 
     def classes(self, depth: int) -> np.ndarray:
-        """A number per suffix, which two have in common if they start with the same ``depth`` bytes."""
+        """A number per suffix, equal for those that start with the same ``depth`` bytes."""
         classes = np.empty(len(self.order), np.int64)
         classes[self.order] = np.cumsum(self.shares < depth)
         return classes

@@ -64,7 +64,8 @@ def write_token_files(
     n_shards = min(max(math.ceil(counts.sum() / tokens_per_shard), 1), MAX_SHARDS)
     # Coding comes before sorting, so that the shuffle moves a third of the bytes.
     coded = _encode(stored, code).withColumn("tie", F.xxhash64("bits"))
-    ordered = coded.repartitionByRange(n_shards, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ranged = coded.repartitionByRange(n_shards, "doc_id", "tie")
+    ordered = ranged.sortWithinPartitions("doc_id", "tie")
     placed = map_partitions(ordered.drop("tie"), _place, _PLACED)
     placed.write.parquet((folder / "shards").path, compression="none")
     sizes = dict(_read_shards(folder).groupBy("shard").agg(F.sum("n_tokens")).collect())

@@ -53,7 +53,8 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list, by
         for i in range(len(text) - length + 1):
             if seen[text[i : i + length]] > 1:
                 is_removed[i : i + length] = [True] * length
-        runs = [list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(text)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
