@@ -136,7 +136,7 @@ def _gram_sums(idf: np.ndarray, thin: Broadcast, batches: Iterator[pa.RecordBatc
         terms = passages.blocks.ravel()
         projected = _add_rows(thin.value, passages.blocks).T * scales
         rows = [np.bincount(terms, np.repeat(row, BLOCK_WORDS), len(idf)) for row in projected]
-        yield 0, np.concatenate(rows, dtype=np.float32)
+        yield 0, np.array(rows, np.float32).ravel()
 
 
 def _leading_eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
