@@ -7,9 +7,9 @@
    only groups in which that bound can be high enough.
 5. Groups in which it is are opened, and their members compared exactly.
 
-All sets that link with their leader form one family. They are connected already and are never
-compared with each other, so the work on a huge cluster of near copies grows with its size and not
-with its pairs. The result is the components of all links, not a list of the links.
+Where a leader's following fills several groups, those who link with it form one family. They are
+connected already and are never compared with each other, so the work on a huge cluster of near
+copies grows with its size and not with its pairs. The result is the components of all links.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,7 @@ GROUP_SHINGLES = 2**16
 
 # A set counts as this large at least, which bounds a group's members as well as its shingles.
 _MIN_WEIGHT = 256
-_N_VOTES = 32
+_N_VOTES = 16
 
 
 def near_duplicate_components(
@@ -65,14 +65,13 @@ def drop_near_duplicates(
 def _assign_keepers(docs: DataFrame, similarity: Similarity, group_shingles: int) -> DataFrame:
     """Each ``row`` with the ``size`` of its set and the ``keeper``, its component's first row."""
     texts = documents.keyed_texts(docs)
-    rows = materialize(shingle_sets(texts, similarity, with_shingles=False))
+    sampled = materialize(shingle_sets(texts, similarity, smallest=_N_VOTES))
+    rows, count = sampled.drop("shingles"), F.count("*").alias("count")
     first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row"))
-    count = F.count("*").alias("count")
-    different = materialize(rows.groupBy("digest", "size").agg(first.alias("row"), count))
-    wanted = materialize(linkable_sets(texts, different, similarity).select("row"))
-    wanted_texts = texts.join(broadcast_if_small(wanted), "row", "left_semi")
-    sets = shingle_sets(wanted_texts, similarity, with_shingles=True).drop("row")
-    groups = _form_groups(materialize(sets.dropDuplicates(["digest"])), similarity, group_shingles)
+    described = (first.alias("row"), count, F.any_value("shingles").alias("sample"))
+    different = materialize(sampled.groupBy("digest", "size").agg(*described))
+    seats = _assign_seats(materialize(linkable_sets(texts, different, similarity)), group_shingles)
+    groups = _form_groups(texts.join(broadcast_if_small(seats), "row").drop("row"), similarity)
     roots = connected_components(_links(groups, similarity)).toDF("digest", "root")
     root = F.coalesce("root", "digest")
     members = different.join(roots, "digest", "left").withColumn("root", root)
@@ -84,53 +83,67 @@ def _assign_keepers(docs: DataFrame, similarity: Similarity, group_shingles: int
 
 
 def _elect_leaders(sets: DataFrame) -> DataFrame:
-    """Each set's ``leader``: a set that it probably resembles, or itself.
+    """Each set's ``row`` and its ``leader``, the row of a set that it probably resembles.
 
-    A set's smallest hashes are a sample that similar sets mostly share. Each names its most typical
-    holder, the one whose whole sample is most widely held, and a set follows the majority.
+    Each sampled shingle names its most typical holder: the one whose whole sample is most widely
+    held, and then the one with most copies. A set follows the majority of its sample.
     """
-    sample = F.slice("shingles", 1, _N_VOTES)
-    votes = sets.select("digest", "size", F.explode(sample).alias("shingle"))
+    votes = sets.selectExpr("row", "size", "count AS copies", "explode(sample) AS shingle")
     holders = votes.groupBy("shingle").count()
-    weighed = salted_join(votes, holders, "shingle", "digest", sizes=holders)
-    typical = weighed.groupBy("digest").agg(
-        F.sum(F.floor(16 * F.log2("count"))).alias("typicality"),
-        F.collect_list("shingle").alias("sample"),
+    weighed = salted_join(votes, holders, "shingle", "row", sizes=holders).groupBy("row", "copies")
+    nominee = F.struct(F.sum(F.floor(16 * F.log2("count"))), "copies", "row").alias("nominee")
+    typical = weighed.agg(nominee, F.collect_list("shingle").alias("sample"))
+    nominees = typical.select(F.explode("sample").alias("shingle"), "nominee")
+    named = nominees.groupBy("shingle").agg(F.max("nominee").alias("nominee"))
+    cast = salted_join(votes, named, "shingle", "row", sizes=holders)
+    tally = cast.groupBy("row", "size", "nominee").count().groupBy("row", "size")
+    return tally.agg(F.max_by("nominee.row", F.struct("count", "nominee")).alias("leader"))
+
+
+def _assign_seats(sets: DataFrame, group_shingles: int) -> DataFrame:
+    """Each ``row``'s ``leader``, and which of the following's ``parts`` it sits in or ``leads``."""
+    leaders = materialize(_elect_leaders(sets))
+    n_parts = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / group_shingles)
+    totals = (F.count("*").alias("count"), n_parts.alias("n_parts"))
+    split = leaders.groupBy("leader").agg(*totals).where("n_parts > 1")
+    followers = salted_join(leaders, split, "leader", "row", "left", sizes=split).selectExpr(
+        "row", "leader", "array(pmod(xxhash64(row), n_parts)) AS parts", "false AS leads"
     )
-    nominees = typical.select(F.explode("sample").alias("shingle"), "typicality", "digest")
-    most_typical = F.max(F.struct("typicality", "digest"))
-    named = nominees.groupBy("shingle").agg(most_typical.alias("nominee"))
-    cast = salted_join(votes, named, "shingle", "digest", sizes=holders)
-    tally = cast.groupBy("digest", "size", "nominee").count().groupBy("digest", "size")
-    return tally.agg(F.max_by("nominee.digest", F.struct("count", "nominee")).alias("leader"))
+    heads = split.selectExpr("leader", "leader", "sequence(0, n_parts - 1)", "true")
+    return materialize(followers.union(heads))
 
 
-def _form_groups(sets: DataFrame, similarity: Similarity, group_shingles: int) -> DataFrame:
+def _form_groups(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """One stored row per ``group``, with its ``members``, their ``union`` and its ``family``.
 
-    A group either ``is_linked`` to its leader with every member, or it is a family of its own.
-    Families are ordered, the linked and large ones last.
+    Each part of a split following makes two groups. The one whose members link with the leader has
+    the leader's digest as its ``hub``, and shares a family with the like groups of all other parts.
+    Any other group is a family of its own. Families are ordered, those with a hub last.
     """
-    leaders = materialize(_elect_leaders(sets))
-    n_parts = F.ceil(F.sum(F.greatest("size", F.lit(_MIN_WEIGHT))) / group_shingles)
-    totals = (F.count("*").alias("count"), n_parts.alias("n_parts"))
-    followings = leaders.groupBy("leader").agg(*totals)
-    leading = followings.join(sets.selectExpr("digest AS leader", "shingles AS model"), "leader")
-    followers = sets.join(leaders.drop("size"), "digest")
-    n_common = F.size(F.array_intersect("shingles", "model")).cast("long")
-    placed = salted_join(followers, leading, "leader", "digest", sizes=followings).groupBy(
-        "leader",
-        "count",
-        _is_link(n_common, F.col("size") + F.size("model"), similarity).alias("is_linked"),
-        F.pmod(F.xxhash64("digest"), F.col("n_parts")).alias("part"),
+    sets = shingle_sets(seated, similarity).withColumn("part", F.explode("parts"))
+    member, head = F.struct("digest", "shingles"), F.col("head")
+    parts = sets.groupBy("leader", "part").agg(
+        F.collect_set(F.when(~F.col("leads"), member)).alias("followers"),
+        F.any_value(F.when(F.col("leads"), member), True).alias("head"),
     )
-    group = F.xxhash64("leader", "is_linked", "part")
-    name = F.when(F.col("is_linked"), F.xxhash64("leader")).otherwise(group).alias("name")
+
+    def follows_closely(follower: Column) -> Column:
+        pair = (follower["shingles"], head["shingles"])
+        n_common, *sizes = (F.array_size(s).cast("long") for s in (F.array_intersect(*pair), *pair))
+        return head.isNotNull() & _is_link(n_common, sum(sizes), similarity)
+
+    close = F.filter("followers", follows_closely)
+    loose = F.filter("followers", lambda follower: ~follows_closely(follower))
+    halves = F.stack(F.lit(2), head["digest"], close, F.lit(None), loose).alias("hub", "members")
+    group, has_hub = F.xxhash64("leader", "part", "hub"), F.col("hub").isNotNull()
+    name = F.when(has_hub, F.xxhash64("hub")).otherwise(group)
     return materialize(
-        placed.agg(F.collect_list(F.struct("digest", "shingles")).alias("members")).select(
+        parts.select("leader", "part", halves)
+        .where("size(members) > 0")
+        .select(
             group.alias("group"),
-            F.struct("is_linked", "count", name).alias("family"),
-            "leader",
+            F.struct(has_hub.alias("has_hub"), name.alias("name")).alias("family"),
+            "hub",
             "members",
             F.array_distinct(F.flatten("members.shingles")).alias("union"),
         )
@@ -139,20 +152,24 @@ def _form_groups(sets: DataFrame, similarity: Similarity, group_shingles: int) -
 
 def _links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of connected sets, enough of them to connect every two that link."""
-    to_leaders = groups.where("family.is_linked").select(F.explode("members.digest"), "leader")
-    loose = groups.where("NOT family.is_linked AND size(members) > 1")
-    to_open = _qualifying_queries(groups, similarity)
-    opened = to_open.join(groups, "group").select("queries", "members")
+    to_leaders = groups.where("family.has_hub").select(F.explode("members.digest"), "hub")
+    loose = groups.where("NOT family.has_hub AND size(members) > 1")
+    candidates = _candidate_families(groups, similarity)
+    named = candidates.selectExpr("explode(array(own, family)) AS family").distinct()
+    involved = groups.join(broadcast_if_small(named), "family", "left_semi")
+    to_open = _qualifying_queries(candidates, involved, similarity)
+    opened = to_open.join(involved, "group").select("queries", "members")
     blocks = opened.union(loose.select("members", "members"))
     compared = map_partitions(blocks, partial(_compare, similarity), "one binary, other binary")
     return to_leaders.union(compared)
 
 
-def _qualifying_queries(groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _qualifying_queries(
+    candidates: DataFrame, groups: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Per ``group``, bounded lists of ``queries`` whose overlap with its union allows a link."""
     queries = groups.select(F.col("group").alias("home"), F.inline("members"))
-    asked = _candidate_families(groups, similarity).join(queries, "digest")
-    sent = asked.join(groups.select("family", "group"), "family")
+    sent = candidates.join(queries, "digest").join(groups.select("family", "group"), "family")
     unions = groups.select("group", "union")
     bound = F.size(F.array_intersect("union", "shingles"))
     qualifying = sent.join(unions, "group").where(bound >= _min_overlap("shingles", similarity))
@@ -161,7 +178,7 @@ def _qualifying_queries(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidate_families(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``digest`` with every later ``family`` that holds one of its rarest shingles.
+    """Each ``digest`` with every ``family`` after its ``own`` that has one of its rarest shingles.
 
     A set's most frequent shingles, one fewer than a link needs, can't make one and are never looked
     up. That keeps boilerplate from pairing all who carry it.
@@ -182,7 +199,7 @@ def _candidate_families(groups: DataFrame, similarity: Similarity) -> DataFrame:
     columns = located.selectExpr("digest", "family AS own", "column")
     holders = cells.select("column", "family").distinct()
     found = columns.distinct().join(holders, "column").where("family > own")
-    return materialize(found.select("digest", "family").distinct())
+    return materialize(found.select("digest", "own", "family").distinct())
 
 
 def _shared_cells(groups: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm import documents
 from modelyard.llm.batches import (
     GOLDEN,
     Columns,
+    binary_array,
     list_array,
     map_chunks,
     mix,
@@ -46,17 +46,23 @@ class Similarity:
             raise ValueError(f"shingles need a word, and percent must be 1 to 100: {self}")
 
 
-def shingle_sets(texts: DataFrame, similarity: Similarity, with_shingles: bool) -> DataFrame:
-    """Each ``row``'s set: ``digest`` (null if empty), ``size`` and maybe ascending ``shingles``."""
+def shingle_sets(
+    texts: DataFrame, similarity: Similarity, smallest: int | None = None
+) -> DataFrame:
+    """Replace ``text`` by its set's ``digest`` (null if empty), ``size`` and sorted ``shingles``.
+
+    With ``smallest``, only so many shingles are listed: a sample that similar sets mostly share.
+    """
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         shingles, offsets = _shingle(chunk["text"], similarity.shingle_words)
-        yield from (chunk["row"], _digests(shingles, offsets), np.diff(offsets))
-        if with_shingles:
-            yield list_array(shingles, offsets)
+        sizes = np.diff(offsets)
+        n_listed = sizes.clip(max=smallest)
+        listed = list_array(shingles[ranges(offsets[:-1], n_listed)], offsets_of(n_listed))
+        return *chunk.drop_columns("text").columns, _digests(shingles, offsets), sizes, listed
 
-    schema = f"row {documents.ROW_KEY_TYPE}, digest binary, size bigint"
-    return map_chunks(texts, describe, schema + ", shingles array<bigint>" * with_shingles)
+    kept = texts.drop("text").schema.toNullable().toDDL()
+    return map_chunks(texts, describe, f"{kept}, digest binary, size long, shingles array<long>")
 
 
 def linkable_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,11 +81,14 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
         lambda chunk: _post_prefixes(chunk["text"], similarity, n_buckets),
         "bucket bigint, shingles array<bigint>, holders array<bigint>",
     )
-    counted = postings.groupBy("bucket").applyInArrow(_count_shared, "holder bigint, n bigint")
-    shared = counted.groupBy(F.unhex(F.lpad(F.hex("holder"), 16, "0")).alias("holder"))
+    counted = postings.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_shared(bucket, n_buckets),
+        "bucket bigint, holders array<bigint>, counts array<bigint>",
+    )
+    shared = counted.groupBy("bucket").applyInArrow(_add_counts, "holder binary, n_shared bigint")
     margin = F.ceil(F.ceil(F.col("size") * percent / 100) * _PREFIX_MARGIN_PERCENT / 100)
     suffices = (F.substring("digest", 1, 8) == F.col("holder")) & (F.col("n_shared") >= margin)
-    return sets.join(shared.agg(F.sum("n").alias("n_shared")), suffices, "left_semi")
+    return sets.join(shared, suffices, "left_semi")
 
 
 def _shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +131,19 @@ def _post_prefixes(texts: pa.Array, similarity: Similarity, n_buckets: int) -> C
     witnesses = np.unique(prefixes[is_shared])
     posted = np.concatenate([np.where(is_shared, _SHARED, prefixes), witnesses])
     holders = np.concatenate([holders, np.full(len(witnesses), _SHARED)])
-    buckets = np.where(posted == _SHARED, holders, posted) % n_buckets
+    return _by_bucket(np.where(posted == _SHARED, holders, posted), n_buckets, posted, holders)
+
+
+def _by_bucket(keys: np.ndarray, n_buckets: int, *columns: np.ndarray) -> list:
+    """One row per bucket of the keys, with a list of each column's values."""
+    buckets = keys % n_buckets
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     bounds = np.append(run_starts(buckets[order]), len(order))
-    lists = (list_array(each[order], bounds) for each in (posted, holders))
-    return buckets[order[bounds[:-1]]], *lists
+    return [buckets[order[bounds[:-1]]], *(list_array(each[order], bounds) for each in columns)]
+
+
+def _values(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(lists).to_numpy() for lists in bucket.columns[1:]]
 
 
 def _is_shared(shingles: np.ndarray, holders: np.ndarray) -> np.ndarray:
@@ -139,8 +156,16 @@ def _is_shared(shingles: np.ndarray, holders: np.ndarray) -> np.ndarray:
     return result
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    shingles = pc.list_flatten(bucket["shingles"]).to_numpy()
-    holders = pc.list_flatten(bucket["holders"]).to_numpy()
-    counts = (_is_shared(shingles, holders) | (shingles == _SHARED)) & (holders != _SHARED)
-    return pa.table(np.unique(holders[counts], return_counts=True), ["holder", "n"])
+def _count_shared(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    shingles, holders = _values(bucket)
+    is_shared = (_is_shared(shingles, holders) | (shingles == _SHARED)) & (holders != _SHARED)
+    holders, counts = np.unique(holders[is_shared], return_counts=True)
+    by_holder = _by_bucket(holders, n_buckets, holders, counts)
+    return pa.table(by_holder, ["bucket", "holders", "counts"])
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    holders, counts = _values(bucket)
+    different, which = np.unique(holders, return_inverse=True)
+    halves = binary_array(different.astype(">i8"), np.arange(len(different) + 1)).cast(pa.binary())
+    return pa.table({"holder": halves, "n_shared": np.bincount(which, counts).astype(np.int64)})

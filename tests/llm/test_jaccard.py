@@ -35,6 +35,19 @@ def test_components_agree_with_all_pairs(docs, monkeypatch, percent, group_shing
     assert sorted(found.collect()) == brute_force.near_duplicates(texts, percent)
 
 
+def test_a_flood_of_near_copies_is_never_compared_pairwise(spark, docs, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def counting(similarity, batches):
+        n_compared.add(sum(map(len, batches)))
+        return []
+
+    monkeypatch.setattr("modelyard.llm.jaccard._compare", counting)
+    rows = [(key, edited(prose(200, 1), 1, key)) for key in range(1000)]
+    assert {row.component_id for row in near_duplicate_components(docs(rows)).collect()} == {0}
+    assert n_compared.value == 0
+
+
 def test_odd_rows_link_by_their_text(docs):
     rows = [*ODD_DOCUMENTS, (9, edited(prose(60, 1), 1, 0)), (10, edited(prose(30_000, 5), 99, 0))]
     named = {(None, prose(60, 1)): 9, rows[-1]: 7}
