@@ -88,6 +88,18 @@ class LatentSpace:
         return vectors
 
 
+@dataclass(frozen=True)
+class SharedSpace:
+    """A space as it travels: the ``basis`` that fitting broadcast, and a small ``rotation``."""
+
+    idf: np.ndarray
+    basis: Broadcast
+    rotation: np.ndarray
+
+    def load(self) -> LatentSpace:
+        return LatentSpace(self.idf, self.basis.value @ self.rotation)
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The log of how few of all blocks of all texts hold each term."""
 
@@ -103,40 +115,51 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.append(np.log((counts[NO_TERM] + 2) / (counts[:NO_TERM] + 1)), 0).astype(np.float32)
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
+def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> SharedSpace:
     """The leading singular vectors of the blocks of a stored table of ``text`` and ``weight``.
 
     The matrix A has a row per block: its TF-IDF vector at unit length, times the root of its
-    weight. It is never built. Tasks apply AᵀA to a thin matrix, first to find the range from random
-    vectors and then to solve within that range (Halko, Martinsson and Tropp, 2011).
+    weight. It is never built. Tasks first apply AᵀA to random vectors, which finds a basis Q of its
+    range, and then add up the small matrix (AQ)ᵀAQ (Halko, Martinsson and Tropp, 2011).
     """
     ship_package(texts.sparkSession)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     spread = texts.repartition(math.ceil(n_bytes / _FIT_BYTES_PER_TASK))
-
-    def apply_gram(thin: np.ndarray) -> np.ndarray:
-        weighted = texts.sparkSession.sparkContext.broadcast(thin.astype(np.float32) * idf[:, None])
-        sums = sum_by_key(spread, partial(_gram_sums, idf, weighted), 4 * thin.size)
-        weighted.destroy()
-        return sums.get(0, np.zeros(thin.size)).reshape(thin.T.shape).T * idf[:, None].astype(float)
-
-    sketch = apply_gram(np.random.default_rng(seed).normal(size=(len(idf), rank + _OVERSAMPLING)))
+    width = rank + _OVERSAMPLING
+    sums = sum_by_key(spread, partial(_sketch, idf, width, seed), 4 * width * len(idf))
+    sketch = sums.get(0, np.zeros(width * len(idf))).reshape(width, -1).T.astype(float)
     values, vectors = _leading_eigenpairs(sketch.T @ sketch)
-    basis = sketch @ (vectors / np.sqrt(values))
-    values, vectors = _leading_eigenpairs(basis.T @ apply_gram(basis))
-    directions = basis @ (vectors / np.sqrt(np.maximum(values, _MAX_STRENGTH)))[:, :rank]
-    return LatentSpace(idf, (directions * idf[:, None]).astype(np.float32))
+    weighted = (sketch @ (vectors / np.sqrt(values)) * idf[:, None]).astype(np.float32)
+    basis = texts.sparkSession.sparkContext.broadcast(weighted)
+    core = sum_by_key(spread, partial(_core, idf, basis), 8 * width**2).get(0, np.zeros(0))
+    values, vectors = _leading_eigenpairs(core.reshape(len(values), len(values)))
+    rotation = vectors / np.sqrt(np.maximum(values, _MAX_STRENGTH))
+    return SharedSpace(idf, basis, rotation[:, :rank].astype(np.float32))
 
 
-def _gram_sums(idf: np.ndarray, thin: Broadcast, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+def _rows(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per chunk, its blocks and the square of the factor that makes each a row of A."""
     for chunk in chunks(batches):
         passages = Passages.of(chunk["text"])
         weights = np.repeat(chunk["weight"].to_numpy(), np.bincount(passages.text) + 1)
-        scales = weights / np.maximum(np.square(idf)[passages.blocks].sum(axis=1), 1e-20)
-        terms = passages.blocks.ravel()
-        projected = _add_rows(thin.value, passages.blocks).T * scales
-        rows = [np.bincount(terms, np.repeat(row, BLOCK_WORDS), len(idf)) for row in projected]
-        yield 0, np.array(rows, np.float32).ravel()
+        squares = np.square(idf)[passages.blocks].sum(axis=1)
+        yield passages.blocks, weights / np.maximum(squares, 1e-20)
+
+
+def _sketch(idf: np.ndarray, width: int, seed: int, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+    # Every task draws the same random vectors, so they needn't be sent.
+    probes = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
+    probes *= idf[:, None]
+    for blocks, scales in _rows(idf, batches):
+        terms, projected = blocks.ravel(), _add_rows(probes, blocks).T * scales
+        sums = [np.bincount(terms, np.repeat(row, BLOCK_WORDS), len(idf)) for row in projected]
+        yield 0, (np.array(sums, np.float32) * idf).ravel()
+
+
+def _core(idf: np.ndarray, basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+    for blocks, scales in _rows(idf, batches):
+        projected = _add_rows(basis.value, blocks)
+        yield 0, (projected.T * scales @ projected).ravel()
 
 
 def _leading_eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
