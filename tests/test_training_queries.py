@@ -1,13 +1,17 @@
 """The training queries, against exact minimisers computed from the same tables."""
 
 import math
+import shutil
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from modelyard.flowers import DEPLOYED_CLASSIFIER_RUN, DEPLOYED_FEATURE_RUN
+from modelyard.operators.newton import Settings, search_batch
 from modelyard.queries import jobs, splits, training
 from modelyard.queries.datasets import JSON_VECTOR_SCAN_SQL
 from tests import brute_force
@@ -102,6 +106,32 @@ def test_warm_start_retrain(spark, tables, labelled, deployed_z):
     assert run.history[run.n_iter] == run.final_objective == min(run.history)
 
 
+@pytest.mark.filterwarnings("error::modelyard.errors.ConvergenceWarning")
+def test_sentinel_specimens_with_three_labels_do_not_ruin_training(
+    spark, data_folder, tmp_path, deployed_z
+):
+    small = data_folder / "sf0.001"
+    for name in ("feature_models", "classifier_models"):
+        shutil.copy(small / f"{name}.parquet", tmp_path)
+    rows = brute_force.labelled(brute_force.read(small, "specimens")).copy()
+    site, common = rows.site_id.mode()[0], rows["class"].value_counts().index[:3]
+    # Spoilt on purpose for the test.
+    spoilt = rows[(rows.site_id == site) & rows["class"].isin(common)].groupby("class").head(2)
+    rows.loc[spoilt.index[:5], INPUTS] = 999_999_999
+    schema = pq.read_schema(small / "specimens.parquet")
+    pq.write_table(pa.Table.from_pandas(rows, schema), tmp_path / "specimens.parquet")
+    warm = training.warm_start_retrain(spark, str(tmp_path)).sort("class").toPandas()
+    own = training.site_classifiers(spark, str(tmp_path)).sort("class").toPandas()
+    for model, used in (
+        (warm.assign(objective=warm.final_objective), rows[rows["class"].isin(warm["class"])]),
+        (own[own.site_id == site], rows[rows.site_id == site]),
+    ):
+        problem = Problem(deployed_z(used), used["class"])
+        linear = search_batch(problem.z, 1, problem.codes, Settings()).history[-1]
+        reached = problem.objective(model.intercept, model.weights)
+        assert reached == pytest.approx(model.objective.iloc[0]) and reached <= 1.01 * linear
+
+
 def test_degree_search(spark, tables, labelled, split):
     trials, (train, test) = training.degree_search(spark, tables).toPandas(), split
     assert list(trials.n_features) == [4, 14, 34, 69]
