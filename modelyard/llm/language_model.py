@@ -30,6 +30,8 @@ SMOOTHING = 0.5
 # The head takes at most 8 MB.
 MAX_HEAD_WORDS = 2**17
 MAX_HEAD_WORD_BYTES = 48
+# No more words than this can have its inverse as their share, and only those compete for the head.
+_MAX_CONTENDERS = 2**22
 
 _OTHER, _FIRST_WORD = END + 1, END + 2
 
@@ -112,8 +114,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scored = materialize(partly_scored.withColumn("line", F.monotonically_increasing_id()))
     # Words beyond the head were scored as unseen, and now get what their counts add.
-    rare = scored.select("line", F.explode("rare").alias("word"))
-    seen = salted_join(rare, model.counts, "word", spread_by="line").groupBy("line")
+    rare = _with_short_keys(scored.select("line", F.explode("rare").alias("word")))
+    seen = salted_join(rare, _with_short_keys(model.counts), "word", "line").groupBy("line")
     extra = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("extra")
     completed = scored.join(seen.agg(F.count("*").alias("n_rare"), extra), "line", "left")
     base = F.col("base") + F.coalesce("extra", F.lit(0.0))
@@ -126,6 +128,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_short_keys(rows: DataFrame) -> DataFrame:
+    """Replace each long word by a blank and its digest, which is no other word."""
+    digest = F.concat(F.lit(b" "), F.unhex(F.sha2("word", 256)))
+    is_long = F.length("word") > MAX_HEAD_WORD_BYTES
+    return rows.withColumn("word", F.when(is_long, digest).otherwise(F.col("word")))
+
+
 def _words(chunk: pa.RecordBatch) -> Words:
     return Words.of(pc.ascii_lower(chunk["text"]))
 
@@ -139,7 +148,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _collect_head(counts: DataFrame, n_documents: int) -> Head:
     n_words, n_different = counts.agg(F.sum("count"), F.count("*")).first()
     short = counts.where(F.length("word") <= MAX_HEAD_WORD_BYTES)
-    top = short.orderBy(F.desc("count"), "word").limit(MAX_HEAD_WORDS).toArrow()
+    contenders = short.where(F.col("count") >= (n_words or 0) / _MAX_CONTENDERS)
+    top = contenders.orderBy(F.desc("count"), "word").limit(MAX_HEAD_WORDS).toArrow()
     words = top["word"].combine_chunks().cast(pa.large_binary())
     totals = ((n_words or 0) + n_documents, n_different + (n_documents > 0))
     return Head(words, top["count"].to_numpy(), n_documents, *totals)
