@@ -4,7 +4,6 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -73,7 +72,8 @@ class Dataset:
         self._require_complete()
         # A carriage return ends a line only together with a line feed.
         lines = self.root.spark.read.text(self.folder.path, lineSep="\n")
-        return lines.select(F.rtrim("value", F.lit("\r")).alias("line"))
+        trimmed = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+        return lines.selectExpr(f"{trimmed} AS line")
 
     def write(self, rows: DataFrame, built_by: str | None = None) -> None:
         """Write a new dataset and its schema. An existing one is left unchanged."""
