@@ -25,7 +25,7 @@ from modelyard.llm.batches import Columns, map_partitions, owners
 from modelyard.llm.components import connected_components, local_roots
 from modelyard.llm.shingles import Similarity, linkable_sets, shingle_sets
 from modelyard.operators.skew import salted_join
-from modelyard.runtime import broadcast_if_small, materialize
+from modelyard.runtime import broadcast_if_small, filter_in_place, materialize
 
 GROUP_SHINGLES = 2**16
 
@@ -154,27 +154,28 @@ def _links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of connected sets, enough of them to connect every two that link."""
     to_leaders = groups.where("family.has_hub").select(F.explode("members.digest"), "hub")
     loose = groups.where("NOT family.has_hub AND size(members) > 1")
-    candidates = _candidate_families(groups, similarity)
-    named = candidates.selectExpr("explode(array(own, family)) AS family").distinct()
-    involved = groups.join(broadcast_if_small(named), "family", "left_semi")
-    to_open = _qualifying_queries(candidates, involved, similarity)
-    opened = to_open.join(involved, "group").select("queries", "members")
-    blocks = opened.union(loose.select("members", "members"))
+    blocks = _open_groups(groups, similarity).union(loose.select("members", "members"))
     compared = map_partitions(blocks, partial(_compare, similarity), "one binary, other binary")
     return to_leaders.union(compared)
 
 
-def _qualifying_queries(
-    candidates: DataFrame, groups: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Per ``group``, bounded lists of ``queries`` whose overlap with its union allows a link."""
-    queries = groups.select(F.col("group").alias("home"), F.inline("members"))
-    sent = candidates.join(queries, "digest").join(groups.select("family", "group"), "family")
-    unions = groups.select("group", "union")
-    bound = F.size(F.array_intersect("union", "shingles"))
-    qualifying = sent.join(unions, "group").where(bound >= _min_overlap("shingles", similarity))
-    lists = qualifying.groupBy("group", "home")
-    return lists.agg(F.collect_list(F.struct("digest", "shingles")).alias("queries"))
+def _open_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """A group's ``members`` with those ``queries`` of another that its union could link with."""
+    candidates = _candidate_families(groups, similarity)
+    named = candidates.selectExpr("explode(array(own, family)) AS family").distinct()
+    involved = groups.join(broadcast_if_small(named), "family", "left_semi")
+    sets = involved.select(F.col("group").alias("home"), F.inline("members"))
+    asking = candidates.join(sets, "digest").groupBy("home", "family")
+    lists = asking.agg(F.collect_list(F.struct("digest", "shingles")).alias("queries"))
+    sent = lists.join(involved.select("family", "group"), "family").drop("family")
+
+    def may_link(query: Column) -> Column:
+        bound = F.size(F.array_intersect("union", query["shingles"]))
+        return bound >= _min_overlap(query["shingles"], similarity)
+
+    met = salted_join(sent, involved, "group", spread_by="home")
+    bounded = met.select(F.filter("queries", may_link).alias("queries"), "members")
+    return filter_in_place(bounded, F.size("queries") > 0)
 
 
 def _candidate_families(groups: DataFrame, similarity: Similarity) -> DataFrame:
