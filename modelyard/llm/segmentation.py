@@ -19,7 +19,8 @@ from modelyard.llm.gumbel_search import sample_without_replacement
 from modelyard.llm.lattice import Lattice, Vocabulary
 from modelyard.llm.tokenizing import read_vocabulary
 
-_CHUNK_BYTES = 2**21
+# A chunk's lattice and paths take about a hundred times its size.
+_CHUNK_BYTES = 2**20
 _SAMPLE_FIELDS = ("ids", "log_probability", "log_inclusion")
 _SEGMENTED = (
     "doc_id bigint, "
