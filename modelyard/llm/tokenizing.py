@@ -1,28 +1,40 @@
 """Texts to token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from modelyard.errors import TooLargeError
 from modelyard.llm import documents
-from modelyard.llm.batches import Columns, binary_array, flat_bytes, map_chunks
+from modelyard.llm.batches import (
+    Columns,
+    binary_array,
+    chunks,
+    flat_bytes,
+    map_partitions,
+    offsets_of,
+)
 from modelyard.llm.words import Words
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
-# About 150 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 1_000_000
+# In each Python worker; enough for over a million words.
+MAX_REMEMBERED_BYTES = 64 * 2**20
 
 ID_TYPE = np.dtype("<u4")
 
-_PROBE = "  It's one\ttext,\n\nin  2 lines. "
+_MARKS = ".,;:!?)#$%&*"
+_PROBE = "  It's one\ttext,\n\nin  2 Lines... " + "".join(f"a{m}b{m}{m}'s " for m in _MARKS)
+_SEPARATOR = "~"
+_REMEMBERED = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 
 def read_vocabulary(name: str) -> bytes:
@@ -41,47 +53,69 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(read_vocabulary(vocabulary)))
 
-    def encode(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = encoder.value.encode(chunk["text"])
-        ended = np.insert(ids, offsets[1:], end_id)
-        return chunk["doc_id"], binary_array(ended, offsets + np.arange(len(offsets)))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            parts = list(chunks([batch]))
+            for part, (data, ends) in zip(parts, encoder.value.encode([p["text"] for p in parts])):
+                offsets = ends // ID_TYPE.itemsize
+                ended = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
+                yield part["doc_id"], binary_array(ended, offsets + np.arange(len(offsets)))
 
-    return map_chunks(documents.texts(docs), encode, "doc_id bigint, ids binary")
+    return map_partitions(documents.texts(docs), encode, "doc_id bigint, ids binary")
 
 
 @dataclass
 class _Encoder:
-    """A worker's tokenizer. If it drops white space, each different word is encoded only once."""
+    """A worker's tokenizer. If words don't affect each other, each is encoded only once."""
 
     definition: bytes
-    remembered: dict[str, bytes] = field(default_factory=dict)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and each text's offset among them."""
-        if self._drops_white_space:
-            words = Words.of(texts)
-            coded = words.spellings().dictionary_encode()
-            different = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            data, word_offsets = flat_bytes(self._recall(different.tolist()).take(coded.indices))
-            offsets = word_offsets[words.offsets]
-        else:
-            data, offsets = flat_bytes(pa.array(self._encode_each(texts.to_pylist()), pa.binary()))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-
-    def _recall(self, words: list[str]) -> pa.Array:
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            # Frequent words come early, so the older half is the one worth keeping.
-            self.remembered = dict(islice(self.remembered.items(), MAX_REMEMBERED_WORDS // 2))
-        new = [word for word in words if word not in self.remembered]
-        self.remembered.update(zip(new, self._encode_each(new)))
-        return pa.array(list(map(self.remembered.get, words)), pa.large_binary())
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
+    remembered: pa.Table = field(default_factory=_REMEMBERED.empty_table)
+
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts, the bytes of all its ids and each text's offset among them."""
+        if not self._works_by_word:
+            yield from (flat_bytes(self._encode_each(texts.to_pylist())) for texts in parts)
+            return
+        spellings, offsets = zip(*((w.spellings(), w.offsets) for w in map(_split, parts)))
+        coded = pa.concat_arrays(spellings).dictionary_encode()
+        ids, first = self._recall(coded.dictionary.cast(pa.large_string())), 0
+        for own in offsets:
+            data, word_offsets = flat_bytes(ids.take(coded.indices.slice(first, own[-1])))
+            yield data, word_offsets[own]
+            first += own[-1]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        places = np.array(pc.index_in(words, self.remembered["word"]).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.remembered) + np.arange(len(new))
+        learnt = pa.table([new, self._encode_words(new)], schema=_REMEMBERED)
+        known = pa.concat_tables([self.remembered, learnt])
+        # Frequent words come early, so a full memory is left as it is.
+        if known.nbytes <= MAX_REMEMBERED_BYTES:
+            self.remembered = known
+        return known["ids"].take(places).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.ChunkedArray:
+        """One call for many words is far cheaper. It fails only if a word holds the separator."""
+        encoded = []
+        for some in batched(words.to_numpy(zero_copy_only=False), 256):
+            ids = flat_bytes(self._encode_each([f" {_SEPARATOR} ".join([*some, ""])]))[0]
+            is_end = ids.view(ID_TYPE) == self._separator
+            if len(ends := np.flatnonzero(is_end)) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                encoded.append(binary_array(ids.view(ID_TYPE)[~is_end], offsets))
+            else:
+                encoded.append(self._encode_each(some))
+        return pa.chunked_array(encoded, pa.large_binary())
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
+        lists = [
+            encoding.ids
             for some in batched(texts, 256)
             for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return binary_array(ids, offsets_of(list(map(len, lists))))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -93,5 +127,28 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
+    def _separator(self) -> int:
+        """The separator's id, or -1 if it isn't one token."""
+        ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        return ids[0] if len(ids) == 1 else -1
+
+    @cached_property
+    def _works_by_word(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + " ".join(added)
+        words = _split(pa.array([probe])).spellings().cast(pa.large_string()).to_pylist()
+        whole, *pieces = self._encode_each([probe, *words]).to_pylist()
+        return whole == b"".join(pieces)
+
+
+def _split(texts: pa.Array) -> Words:
+    """Words without their capital, and cut before marks, which leaves fewer different ones."""
+    words = Words.of(texts)
+    data, starts = words.data.copy(), words.edges[::2]
+    data[starts[(data[starts] - ord("A") < 26) & (data[starts + 1] < 0x80)]] |= 32
+    signs = np.flatnonzero(data - ord("!") < 32)
+    is_mark = np.isin(data[signs], list(_MARKS.encode()))
+    cuts = signs[is_mark & ((data[signs - 1] | 32) - ord("a") < 26)]
+    places = np.searchsorted(words.edges, cuts)
+    edges = np.insert(words.edges, np.repeat(places, 2), np.repeat(cuts, 2))
+    return Words(data, edges, words.offsets + np.searchsorted(places, 2 * words.offsets))

@@ -1,5 +1,6 @@
 """Tokenizing, the Huffman code, and exact round trips through token files."""
 
+import random
 from itertools import accumulate, product
 
 import numpy as np
@@ -17,11 +18,11 @@ from modelyard.llm.tokenizing import read_vocabulary, tokenize
 from tests.llm.examples import ODD_DOCUMENTS, bag
 
 
-def expected_tokens(vocabulary: str) -> list[tuple]:
+def expected_tokens(vocabulary: str, rows: list[tuple] = ODD_DOCUMENTS) -> list[tuple]:
     tokenizer = Tokenizer.from_buffer(read_vocabulary(vocabulary))
     return [
         (key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1])
-        for key, text in ODD_DOCUMENTS
+        for key, text in rows
     ]
 
 
@@ -68,6 +69,13 @@ def test_a_vocabulary_that_keeps_white_space_gets_whole_texts(odd_docs):
     assert bag(unpacked(tokens)) == bag(expected_tokens("byte_bpe_50k.json"))
 
 
+def test_remembering_words_changes_no_id(docs):
+    pieces = [*" \n\t\x1c\xa0.,'!#|~0aAJİΣß\u030c\u0301", "'s", "<|endoftext|>", "<|Endoftext|>"]
+    rows = [(key, "".join(random.Random(key).choices(pieces, k=25))) for key in range(3000)]
+    tokens = tokenize(docs(rows), "word_bpe_49k.json", end_id=1).collect()
+    assert bag(unpacked(tokens)) == bag(expected_tokens("word_bpe_49k.json", rows))
+
+
 def test_files_hold_every_id_in_the_order_of_the_documents(spark, odd_docs, tmp_path):
     tokens, path = tokenize(odd_docs, "word_bpe_49k.json", end_id=1), str(tmp_path / "tokens")
     write_token_files(tokens, path, tokens_per_shard=20_000)
