@@ -1,11 +1,14 @@
 """Quality rules: counts of length and repetition, and a likelihood ratio against trusted text.
 
-The ratio compares two multinomials over hashed unigrams and bigrams (Xie et al., 2023): one of the
-trusted documents and one of the whole corpus. Fitting is a single aggregation into a fixed number
-of buckets, and judging a single projection. Both use built-in functions, and no text is shuffled.
+The ratio compares two multinomials over hashed n-grams (Xie et al., 2023): one of the trusted
+documents and one of the whole corpus. The n-grams are words, pairs of words, and the last two
+characters of each word, which show decoration whatever word it is on. Fitting is one aggregation
+into a fixed number of buckets, and judging one projection. No text is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,11 +24,8 @@ REPEAT_WINDOW = 8
 # Text like the trusted kind scores a little above 0, and text made of foreign n-grams below -1.
 MIN_NATS_PER_NGRAM = -0.25
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_BLANKS = "\t\n\x0b\x0c\r"
 _SYMBOL = "[#*$%&|<>]"
-# Runs of ASCII punctuation are tokens of their own, so decoration shows whatever word it is on.
-_PUNCTUATION = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
-_TOKEN = rf"[a-zA-Z0-9\x80-\x{{10FFFF}}]+|[{_PUNCTUATION}]+"
 _PSEUDO_COUNT = 5.0
 # Log ratios are added up as integers, so a verdict never depends on the order of a sum.
 _UNITS_PER_NAT = 10_000
@@ -37,33 +37,30 @@ class QualityModel:
 
     log_ratios: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """The log-likelihood ratio in nats per n-gram; 0 for a text that has none."""
+    def score(self, ngrams: Column) -> Column:
+        """The log-likelihood ratio in nats per hashed n-gram; 0 without any."""
         table = integer_table(np.rint(self.log_ratios * _UNITS_PER_NAT).astype(int))
-
-        def mean(buckets: Column) -> Column:
-            units = total(buckets, lambda bucket: table[bucket])
-            return units / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
-
-        return let(ngram_buckets(text, len(self.log_ratios)), mean)
+        units = total(ngrams, lambda ngram: table[ngram.bitwiseAND(len(self.log_ratios) - 1)])
+        return units / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, n_buckets: int = 2**15, max_trusted: int = 100_000
+    docs: DataFrame, trusted: DataFrame, bucket_bits: int = 15, max_trusted: int = 100_000
 ) -> QualityModel:
     """Count the n-grams of all documents, and of those whose ``doc_id`` is in ``trusted``.
 
-    Of more than ``max_trusted`` ids, those with the smallest hashes are the target, which bounds
-    the broadcast. Null and repeated ids in ``trusted`` change nothing. Without any trusted text
-    every ratio is 0, so that only the counting rules reject documents.
+    Of more than ``max_trusted`` ids, a sample by hash is the target, which bounds the broadcast.
+    Null and repeated ids in ``trusted`` change nothing. Without any trusted text every ratio is 0,
+    so that only the counting rules reject documents.
     """
     ids = trusted.select(documents.doc_id()).dropna().distinct()
-    target = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(True))
+    sampled = documents.sample(ids, max_trusted / max(ids.count(), 1))
+    target = sampled.orderBy("doc_id").limit(max_trusted).withColumn("trusted", F.lit(True))
     marked = documents.texts(docs).join(F.broadcast(target), "doc_id", "left")
-    buckets = ngram_buckets(F.col("text"), n_buckets)
-    ngrams = marked.select("trusted", F.explode(buckets).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count("*"), F.count("trusted"))
-    raw, wanted = np.zeros((2, n_buckets))
+    ngrams = marked.select("trusted", F.explode(hashed_ngrams(F.col("text"))).alias("ngram"))
+    by_bucket = ngrams.groupBy(F.col("ngram").bitwiseAND(2**bucket_bits - 1))
+    counts = by_bucket.agg(F.count("*"), F.count("trusted"))
+    raw, wanted = np.zeros((2, 2**bucket_bits))
     for bucket, n_raw, n_wanted in counts.collect():
         raw[bucket], wanted[bucket] = n_raw, n_wanted
     # At the target's size the corpus is smoothed as much, so thin evidence gives ratios near 0.
@@ -81,38 +78,53 @@ def judge_quality(
     repeated or its id is null. A null or empty text has no words and fails. Texts are read whole,
     and other columns are ignored.
     """
-    measured = documents.texts(docs).select(
-        "doc_id",
-        _counts(F.col("text")).alias("counts"),
-        model.score(F.col("text")).alias("log_ratio"),
-    )
-    failed = _fails(F.col("counts"))
-    kept = ~failed & (F.col("log_ratio") >= min_score)
-    return measured.select(
-        "doc_id", "counts.*", failed.alias("base_failed"), kept.alias("kept"), "log_ratio"
-    )
+    measures = _measure(documents.text(), model).alias("measures")
+    measured = docs.select(documents.doc_id(), measures)
+    failed = _fails(F.col("measures.counts")).alias("base_failed")
+    kept = _passes(F.col("measures"), min_score).alias("kept")
+    return measured.select("doc_id", "measures.counts.*", failed, kept, "measures.log_ratio")
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_NATS_PER_NGRAM
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    text = documents.text()
-    return docs.where(~let(_counts(text), _fails) & (model.score(text) >= min_score))
+    measures = _measure(documents.text(), model)
+    return docs.where(let(measures, lambda measured: _passes(measured, min_score)))
+
+
+def hashed_ngrams(text: Column) -> Column:
+    """The hashes of all n-grams of a text."""
+    return _with_words(text, lambda words, ngrams, n_blanks: ngrams)
+
+
+def _with_words(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """``body(words, ngrams, n_blanks)``. The n-grams start with the pairs, in the words' order."""
+
+    def without(blank: str, own: Column) -> Column:
+        return F.when(own.contains(blank), F.replace(own, F.lit(blank), F.lit(" "))).otherwise(own)
+
+    def hashed(words: Column, n_blanks: Column) -> Column:
+        def ngrams(singles: Column) -> Column:
+            seconds = F.slice(singles, 2, F.size(singles))
+            pairs = F.transform(seconds, lambda second, i: F.hash(singles[i]).bitwiseXOR(second))
+            endings = F.transform(words, lambda word: F.bitwise_not(F.hash(word.substr(-2, 2))))
+            return F.concat(pairs, singles, endings)
 
+        every = let(F.transform(words, lambda word: F.hash(word)), ngrams)
+        return let(every, lambda bound: body(words, bound, n_blanks))
 
-def ngram_buckets(text: Column, n_buckets: int) -> Column:
-    """The bucket of every token of a text, and of every two neighbouring tokens."""
+    def split(pieces: Column) -> Column:
+        return let(F.array_remove(pieces, ""), lambda words: hashed(words, F.size(pieces) - 1))
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(n_buckets))
+    # Splitting at one character is several times faster than matching words with a pattern.
+    for blank in _OTHER_BLANKS:
+        text = let(text, partial(without, blank))
+    return let(F.split(text, " "), split)
 
-    def buckets(tokens: Column) -> Column:
-        seconds = F.slice(tokens, 2, F.size(tokens))
-        bigrams = F.transform(seconds, lambda second, i: bucket(tokens[i], second))
-        return F.concat(F.transform(tokens, lambda token: bucket(token)), bigrams)
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), buckets)
+def _passes(measures: Column, min_score: float) -> Column:
+    return ~_fails(measures["counts"]) & (measures["log_ratio"] >= min_score)
 
 
 def _fails(counts: Column) -> Column:
@@ -120,44 +132,60 @@ def _fails(counts: Column) -> Column:
     return (counts["n_words"] < MIN_WORDS) | is_repetitive
 
 
-def _counts(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+def _measure(text: Column, model: QualityModel) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_OTHER_BLANKS}]"))
 
-    def count(words: Column) -> Column:
+    def measure(words: Column, ngrams: Column, n_blanks: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": total(words, F.length),
+            "word_chars": F.length(text) - n_blanks,
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(words, ngrams),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
+        named = F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
+        return F.struct(named.alias("counts"), model.score(ngrams).alias("log_ratio"))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), count)
+    return _with_words(text, measure)
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, pairs: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+    def window(start: Column) -> Column:
+        spelt = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(spelt.alias("words"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return own["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+    def sketch(start: Column) -> Column:
+        return F.xxhash64(*(pairs[start + offset] for offset in range(0, REPEAT_WINDOW - 1, 3)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def suspects(sketches: Column) -> Column:
+        packed = F.transform(sketches, lambda own, start: F.shiftleft(own, 32) + start)
+        twins = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+        return F.transform(twins, lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"))
 
     def covered(at: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
         return total(F.transform(at, lambda start, i: F.least(start - F.get(at, i - 1), width)))
 
+    def count(sketches: Column) -> Column:
+        # Only windows with equal sketches are spelt out and compared, and most texts have none.
+        repeated = _with_twins(F.transform(suspects(sketches), window), lambda own: own["words"])
+        all_differ = F.size(F.array_distinct(sketches)) == n_windows
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
     n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
-    spelt_out = F.transform(
-        starts, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("words"), i.alias("start"))
-    )
-    # Different hashes prove that nothing repeats, which spares most texts the exact comparison.
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*window(i)))))
-    exact = let(let(F.sort_array(spelt_out), repeated_starts), covered)
-    return F.when(n_windows < 2, 0).when(n_hashes == n_windows, 0).otherwise(exact)
+    every_sketch = F.transform(F.sequence(F.lit(0), n_windows - 1), sketch)
+    return F.when(n_windows < 2, 0).otherwise(let(every_sketch, count))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, which decides their order, is also another's."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from modelyard.llm import documents
-from modelyard.llm.quality import drop_low_quality, fit_quality_model, judge_quality, ngram_buckets
+from modelyard.llm.quality import drop_low_quality, fit_quality_model, hashed_ngrams, judge_quality
 from tests.llm import brute_force
 from tests.llm.examples import ODD_DOCUMENTS, bag, prose
 
@@ -50,16 +50,17 @@ def test_unseen_prose_stays_with_its_columns_and_junk_goes(corpus, model):
 
 def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(docs):
     rows = docs([(0, "a b a."), (1, "a, b ## c")])
-    buckets = dict(rows.select("doc_id", ngram_buckets(documents.text(), 64)).collect())
+    hashed = rows.select("doc_id", hashed_ngrams(documents.text())).collect()
+    buckets = {key: [ngram % 64 for ngram in ngrams] for key, ngrams in hashed}
     target, raw = Counter(buckets[0]), Counter(buckets[0] + buckets[1])
-    ratios = [np.log((target[at] + 5) / (raw[at] * 7 / 16 + 5)) for at in buckets[1]]
-    judged = judge_quality(rows, fit_quality_model(rows, rows.where("doc_id = 0"), n_buckets=64))
-    assert (len(buckets[0]), len(buckets[1])) == (7, 9)
+    ratios = [np.log((target[at] + 5) / (raw[at] * 8 / 19 + 5)) for at in buckets[1]]
+    judged = judge_quality(rows, fit_quality_model(rows, rows.where("doc_id = 0"), bucket_bits=6))
+    assert (len(buckets[0]), len(buckets[1])) == (8, 11)
     assert judged.where("doc_id = 1").first().log_ratio == pytest.approx(np.mean(ratios), abs=1e-4)
 
 
 def test_without_trusted_text_every_score_ties_with_zero_and_stays(docs, odd_docs):
-    neutral = fit_quality_model(docs([]), docs([]), n_buckets=8)
+    neutral = fit_quality_model(docs([]), docs([]), bucket_bits=3)
     assert judge_quality(docs([]), neutral).collect() == []
     kept = drop_low_quality(odd_docs, neutral, min_score=0.0).collect()
     assert Counter(row.doc_id for row in kept) == {None: 1, 4: 2, 5: 2, 7: 1}
