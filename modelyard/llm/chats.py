@@ -4,7 +4,8 @@ A service that logs the whole history at every request leaves each prefix of a c
 conversation of its own. Every turn gets a rolling 128-bit hash of the conversation up to it, and
 an anti-join removes the conversations whose last hash is an earlier hash of another.
 
-Turns are only ever grouped in blocks, so no task holds all of an endless conversation.
+All of that is done on digests. Texts are shuffled once, and in blocks, so no task holds all of an
+endless conversation.
 """
 
 import operator
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.expressions import running
 from modelyard.operators.skew import salted_join
-from modelyard.runtime import materialize
+from modelyard.runtime import broadcast_if_small, materialize
 
 TURNS_PER_BLOCK = 1024
 
+_BLOCK = ["conv_id", "part"]
+_ORDER = ["turn", "role", "digest"]
 _HALVES = ("high", "low")
 
 
@@ -37,35 +40,39 @@ def collapse_snapshots(log: DataFrame) -> DataFrame:
     """The turns of the conversations that no other one begins with.
 
     ``log`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, ``position`` (from 0), ``role``, ``text`` and ``n_copies``: of equal
-    conversations, the one with the smallest id stands for all. Only the order of the turn numbers
-    matters. Null numbers come last, ties are ordered by role and text, and repeated rows count
-    once. A null role is ``unknown`` and a null text empty. Rows without a ``conv_id`` belong to no
-    conversation and are left out.
+    has ``conv_id``, ``position`` (from 0), ``role``, ``text``, ``n_copies`` and ``part``. Of equal
+    conversations, the one with the smallest id stands for all. ``part`` is 0, or for a conversation
+    of over ``TURNS_PER_BLOCK`` rows the number of the turn's block.
+
+    Only the order of the turn numbers matters. Null numbers come last, ties are ordered by role and
+    the text's MD5, and repeated rows count once. A null role is ``unknown`` and a null text empty.
+    Rows without a ``conv_id`` belong to no conversation and are left out.
     """
-    turns = materialize(_number_turns(log))
-    content = (F.col("position"), F.length("role"), F.col("role"), F.col("text"))
-    hashes = (F.xxhash64(F.lit(half), *content).alias(half) for half in _HALVES)
-    own = turns.select("conv_id", "block", "position", "is_last", *hashes)
+    turns = _in_blocks(log)
+    numbered = materialize(_number(turns.drop("text").distinct()))
+    hashes = (F.xxhash64(F.lit(half), "position", "role", "digest").alias(half) for half in _HALVES)
+    own = numbered.select(*_BLOCK, "position", "is_last", *hashes)
     prefixes = _accumulate(own, ["position"], _HALVES, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     key = ["position", *_HALVES]
     whole = prefixes.where("is_last").groupBy(*key)
     different = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT is_last").select(*key).distinct()
     maximal = different.join(continued, key, "left_anti").select("conv_id", "n_copies")
-    kept = salted_join(turns, maximal, "conv_id", spread_by="position")
-    return kept.select("conv_id", "position", "role", "text", "n_copies")
+    blocks = numbered.groupBy(*_BLOCK).agg(F.min("position").alias("first"))
+    kept = turns.join(salted_join(blocks, maximal, "conv_id", spread_by="part"), _BLOCK).distinct()
+    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(*_ORDER))
+    position = (F.col("first") + place - 1).alias("position")
+    return kept.select("conv_id", position, "role", "text", "n_copies", "part")
 
 
-def render(turns: DataFrame, template: Template = Template(), max_turns: int = 1024) -> DataFrame:
+def render(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """The result of ``collapse_snapshots`` as text, with the spans that a model is trained on.
 
-    A conversation is one row, with ``part`` 0. One of more than ``max_turns`` turns goes on in
-    further parts, whose texts concatenate to the whole. ``loss_spans`` holds the code-point offsets
-    of what the trained role said, each with its closing mark.
+    There is one row per ``part``, and in their order a conversation's parts concatenate to the
+    whole. ``loss_spans`` holds the code-point offsets of what the trained role said, each with its
+    closing mark.
     """
-    part = F.floor(F.col("position") / max_turns).alias("part")
-    gathered = turns.groupBy("conv_id", part, "n_copies").agg(
+    gathered = turns.groupBy(*_BLOCK, "n_copies").agg(
         F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns")
     )
 
@@ -91,20 +98,28 @@ def render(turns: DataFrame, template: Template = Template(), max_turns: int = 1
     )
 
 
-def _number_turns(log: DataFrame) -> DataFrame:
-    turn = F.col("turn").cast("long")
-    distinct = log.where(F.col("conv_id").isNotNull()).select(
+def _in_blocks(log: DataFrame) -> DataFrame:
+    """The turns with their ``part`` and ``digest``. A flood of repeated rows is merged at once."""
+    turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.floor(turn / TURNS_PER_BLOCK), F.lit(2**63 - 1)).alias("block"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).distinct()
-    ones = distinct.withColumn("number", F.lit(1))
-    counted = _accumulate(ones, ["turn", "role", "text"], ("number",), F.sum, operator.add)
+    )
+    sizes = turns.groupBy("conv_id").count()
+    long = broadcast_if_small(sizes.where(F.col("count") > TURNS_PER_BLOCK))
+    part = F.floor(F.col("turn") / TURNS_PER_BLOCK)
+    cut = turns.join(long, "conv_id", "left_semi").distinct().withColumn("part", part)
+    whole = turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0))
+    return cut.union(whole).withColumn("digest", F.unhex(F.md5("text")))
+
+
+def _number(turns: DataFrame) -> DataFrame:
+    ones = turns.withColumn("number", F.lit(1))
+    counted = _accumulate(ones, _ORDER, ("number",), F.sum, operator.add)
     position = (F.col("number") - 1).alias("position")
     is_last = (F.col("number") == F.col("number_overall")).alias("is_last")
-    return counted.select("conv_id", "block", position, is_last, "role", "text")
+    return counted.select(*_BLOCK, position, is_last, "role", "digest")
 
 
 def _accumulate(
@@ -118,16 +133,15 @@ def _accumulate(
 
     A total is that within the turn's block, combined with that of all blocks before it.
     """
-    block = ["conv_id", "block"]
     conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = turns.groupBy(*block).agg(*(aggregate(name).alias(name) for name in names))
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = turns.groupBy(*_BLOCK).agg(*(aggregate(name).alias(name) for name in names))
     carried = totals.select(
-        *block,
+        *_BLOCK,
         *(F.coalesce(aggregate(n).over(earlier), F.lit(0)).alias(f"{n}_carried") for n in names),
         *(aggregate(name).over(conversation).alias(f"{name}_overall") for name in names),
     )
-    return turns.join(carried, block).withColumns(
+    return turns.join(carried, _BLOCK).withColumns(
         {name: combine(F.col(f"{name}_carried"), aggregate(name).over(so_far)) for name in names}
     )

@@ -115,10 +115,12 @@ def maximal_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MAXIMAL_CHATS_SQL = """
 WITH turns AS (
-  SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) - 1 AS i,
-    text || '<|im_end|>' || chr(10) AS body
+  SELECT *, text || '<|im_end|>' || chr(10) AS body,
+    row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, md5(text)) AS i
   FROM (
-    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text,
+      if(count(*) OVER (PARTITION BY conv_id) > 1024,
+         floor(coalesce(turn, 9223372036854775807) / 1024)::BIGINT, 0) AS part
     FROM conversations WHERE conv_id IS NOT NULL)),
 different AS (
   SELECT history, min(conv_id) AS conv_id, count(*) AS n_copies
@@ -128,7 +130,7 @@ different AS (
 maximal AS (
   SELECT conv_id, n_copies FROM different
   QUALIFY NOT starts_with(lead(history, 1, '') OVER (ORDER BY history), history))
-SELECT conv_id, i // 1024 AS part, count(*) AS n_turns, n_copies,
+SELECT conv_id, part, count(*) AS n_turns, n_copies,
   string_agg('<|im_start|>' || role || chr(10) || body, '' ORDER BY i) AS text,
   sum(CASE role WHEN 'assistant' THEN length(body) ELSE 0 END)::BIGINT AS n_loss_chars
 FROM turns JOIN maximal USING (conv_id)

@@ -23,14 +23,14 @@ def test_only_maximal_conversations_stay(frame, monkeypatch, block):
         if not any(other[: len(own)] == own and other != own for other in logged)
         for position, turn in enumerate(own)
     ]
-    assert bag(chats.collapse_snapshots(frame(LOG, rows)).collect()) == bag(expected)
+    assert bag(chats.collapse_snapshots(frame(LOG, rows)).drop("part").collect()) == bag(expected)
 
 
 def test_odd_rows_have_a_defined_place(frame):
     rows = [(1, None, "bot", "last"), (1, 0, "me", "b"), (1, 0, "me", "a"), (1, 0, "me", "a")]
     rows += [(1, 5, None, None), (None, 0, "me", "lost"), (2, 9, "me", "a")]
     rows += [(3, 0, "bot", "😀" * 10**5)]
-    log = frame(LOG, rows).selectExpr("*", "0 AS position", "0 AS block", "0 AS high")
+    log = frame(LOG, rows).selectExpr("*", "0 AS position", "0 AS part", "0 AS high")
     first, third = chats.render(chats.collapse_snapshots(log), PLAIN).sort("conv_id").collect()
     assert first == (1, 0, 4, 1, "<me>a;<me>b;<unknown>;<bot>last;", [(27, 32)])
     assert third.loss_spans == [(5, 10**5 + 6)]
