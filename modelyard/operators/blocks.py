@@ -19,7 +19,7 @@ from modelyard.runtime import cached, parallelism, ship_package
 
 # No task adds up more sets of partial sums than this, and no more bytes of them are collected.
 MAX_FAN_IN = 64
-MAX_COLLECTED_BYTES = 128 * 2**20
+MAX_COLLECTED_BYTES = 32 * 2**20
 
 # Every task returns a whole set of sums, so a few long tasks beat many short ones, as long as one
 # that is lost stays cheap to recompute.
