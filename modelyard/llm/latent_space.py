@@ -127,12 +127,10 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0
     spread = texts.repartition(math.ceil(n_bytes / _FIT_BYTES_PER_TASK))
     width = rank + _OVERSAMPLING
     sums = sum_by_key(spread, partial(_sketch, idf, width, seed), 4 * width * len(idf))
-    sketch = sums.get(0, np.zeros(width * len(idf))).reshape(width, -1).T.astype(float)
-    values, vectors = _leading_eigenpairs(sketch.T @ sketch)
-    weighted = (sketch @ (vectors / np.sqrt(values)) * idf[:, None]).astype(np.float32)
-    basis = texts.sparkSession.sparkContext.broadcast(weighted)
+    sketch = sums.get(0, np.zeros(width * len(idf), np.float32)).reshape(width, -1).T
+    basis = texts.sparkSession.sparkContext.broadcast(weighted := _weighted_basis(sketch, idf))
     core = sum_by_key(spread, partial(_core, idf, basis), 8 * width**2).get(0, np.zeros(0))
-    values, vectors = _leading_eigenpairs(core.reshape(len(values), len(values)))
+    values, vectors = _leading_eigenpairs(core.reshape(2 * weighted.shape[1:]))
     rotation = vectors / np.sqrt(np.maximum(values, _MAX_STRENGTH))
     return SharedSpace(idf, basis, rotation[:, :rank].astype(np.float32))
 
@@ -162,6 +160,17 @@ def _core(idf: np.ndarray, basis: Broadcast, batches: Iterator[pa.RecordBatch])
         yield 0, (projected.T * scales @ projected).ravel()
 
 
+def _weighted_basis(sketch: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns, times ``idf``. Only slices are held as doubles."""
+    slices = np.array_split(sketch, 16)
+    values, vectors = _leading_eigenpairs(sum(part.T @ part.astype(float) for part in slices))
+    basis = np.empty((len(sketch), len(values)), np.float32)
+    for part, target in zip(slices, np.array_split(basis, len(slices))):
+        target[:] = part @ (vectors / np.sqrt(values))
+    basis *= idf[:, None]
+    return basis
+
+
 def _leading_eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues that rise above rounding errors, largest first, and their vectors."""
     values, vectors = np.linalg.eigh(gram)
