@@ -33,6 +33,8 @@ def map_partitions(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on between tasks, and would keep its peak while the JVM needs the room.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
