@@ -54,8 +54,10 @@ def collapse_snapshots(log: DataFrame) -> DataFrame:
     own = numbered.select(*_BLOCK, "position", "is_last", *hashes)
     prefixes = _accumulate(own, ["position"], _HALVES, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     key = ["position", *_HALVES]
-    whole = prefixes.where("is_last").groupBy(*key)
-    different = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    # With the position as an aggregate, Spark can't move the join before the merging of copies.
+    merged = (F.min("conv_id"), F.count("*"), F.max("position"))
+    whole = prefixes.where("is_last").groupBy(*_HALVES).agg(*merged)
+    different = whole.toDF(*_HALVES, "conv_id", "n_copies", "position")
     continued = prefixes.where("NOT is_last").select(*key).distinct()
     maximal = different.join(continued, key, "left_anti").select("conv_id", "n_copies")
     blocks = numbered.groupBy(*_BLOCK).agg(F.min("position").alias("first"))
