@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     project = Project.from_json(args.project.read_text()) if args.project else FLOWERS
     spark = get_session(f"modelyard {args.command}")
-    options = (args.history, args.layer_format, args.object_root)
+    options = (args.history, args.layer_format, args.stand_in)
     workspace = Workspace(spark, args.workspace, project, *options)
     try:
         result = args.handler(workspace, args)
@@ -216,7 +216,7 @@ def archive_runs(workspace: Workspace, args: Namespace) -> str:
 def publish(workspace: Workspace, args: Namespace) -> DataFrame:
     """Copy a tracking folder's staged model files to their runs' artifact locations."""
     files = read_files(Location(workspace.spark, args.source))
-    return publish_artifacts(workspace.runs, files, workspace.object_store).published
+    return publish_artifacts(workspace.runs, files).published
 
 
 def query(workspace: Workspace, args: Namespace) -> DataFrame | str:
@@ -236,7 +236,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--history", help="read-only folder of earlier run and model tables")
     parser.add_argument("--project", type=Path, help="JSON file; the flower project by default")
     parser.add_argument("--layer-format", choices=("json", "parquet"), default="json")
-    parser.add_argument("--object-root", help="what stands for s3:// in artifact locations")
+    parser.add_argument("--stand-in", help="a folder that stands for all artifact locations")
     parser.add_argument("--output", help="write a resulting table here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="how many rows of a table to show")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -23,8 +23,7 @@ class Workspace:
     that jobs keep up to date, ``tracking/`` the runs, and ``set_aside/`` whatever a job could not
     use. ``history`` is a read-only folder of earlier tracking tables. ``layer_format`` is that of
     the interim and processed layers: JSON is readable anywhere, Parquet is smaller and much faster.
-    ``object_root`` takes the place of ``s3://`` in artifact locations: ``s3a://`` for the real
-    store, or any folder. By default it is the workspace's ``objects/``.
+    Artifacts go to their runs' real locations, unless the folder ``stand_in`` is to hold them all.
     """
 
     spark: SparkSession
@@ -32,24 +31,19 @@ class Workspace:
     project: Project
     history: str | None = None
     layer_format: Literal["json", "parquet"] = "json"
-    object_root: str | None = None
+    stand_in: str | None = None
 
     @property
     def root(self) -> Location:
         return Location(self.spark, self.folder)
 
-    @property
-    def object_store(self) -> Location:
-        """The folder that stands for ``s3://`` in artifact locations."""
-        return Location(self.spark, self.object_root) if self.object_root else self.root / "objects"
-
     @property
     def runs(self) -> RunStore:
         return RunStore(
             self.spark,
             folder=(self.root / "tracking").path,
             history=self.history,
-            object_store=self.object_store.path,
+            stand_in=self.stand_in,
             default_inputs=self.project.inputs,
         )
 

@@ -14,9 +14,12 @@ from modelyard.tracking.store import RunStore
 def scratch_workspace(
     spark: SparkSession, tables_dir: str, layer_format: str = "json"
 ) -> Workspace:
-    """An empty workspace in the shared folder, with the tables' runs and models as its history."""
+    """An empty workspace in the shared folder, with the tables' runs and models as its history.
+
+    A folder inside it stands for all artifact locations, so that a query writes nowhere else.
+    """
     folder = scratch_folder(spark, "workspace").path
-    return Workspace(spark, folder, FLOWERS, history=tables_dir, layer_format=layer_format)
+    return Workspace(spark, folder, FLOWERS, tables_dir, layer_format, stand_in=f"{folder}/objects")
 
 
 def tracked_runs(spark: SparkSession, tables_dir: str) -> RunStore:

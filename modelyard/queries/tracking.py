@@ -118,8 +118,7 @@ RUN_METRICS_APPEND_SQL = rf"""
 def publish_run_artifacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every run's staged model files to its artifact location; list what was written."""
     files = read_table(spark, tables_dir, "store_files")
-    workspace = scratch_workspace(spark, tables_dir)
-    return publish_artifacts(workspace.runs, files, workspace.object_store).published
+    return publish_artifacts(scratch_workspace(spark, tables_dir).runs, files).published
 
 
 PUBLISH_RUN_ARTIFACTS_JOB_SQL = f"""

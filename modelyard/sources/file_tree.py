@@ -65,6 +65,11 @@ def write_files(files: DataFrame, folder: Location) -> DataFrame:
     )
 
 
+def contained(path: str) -> str:
+    """A relative path in a spelling that can't leave the folder it is appended to."""
+    return "/".join(_ESCAPED_SEGMENTS.get(part, part) for part in path.split("/"))
+
+
 def _connect(uri: str) -> tuple[FileSystem, str]:
     # Hadoop and Arrow have different schemes for S3.
     file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -102,7 +107,7 @@ def _write(uri: str, batches: Batches) -> Batches:
             if is_folder:
                 sizes.append(None)
                 continue
-            path = root + "/".join(_ESCAPED_SEGMENTS.get(part, part) for part in target.split("/"))
+            path = root + contained(target)
             if (folder := posixpath.dirname(path)) != last_folder:
                 file_system.create_dir(last_folder := folder)
             with file_system.open_output_stream(path, compression=None) as stream:

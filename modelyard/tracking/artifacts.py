@@ -34,8 +34,8 @@ def find_artifact(store: RunStore, uri: str) -> Location:
     return store.locate(get_info(store, run_id)["artifact_uri"]) / path
 
 
-def publish_artifacts(store: RunStore, files: DataFrame, object_store: Location) -> Publication:
-    """Copy every staged file to ``object_store/BUCKET/KEY``, keeping its folders and name.
+def publish_artifacts(store: RunStore, files: DataFrame) -> Publication:
+    """Copy every staged file to its bucket and key in the object store, keeping its folders and name.
 
     The destination is the ``s3://BUCKET/PREFIX`` of the run's record; runs without one are reported
     in the store's quarantine. Executors write the files, spread by destination rather than by run.
@@ -60,7 +60,7 @@ def publish_artifacts(store: RunStore, files: DataFrame, object_store: Location)
         .groupBy("run_id", "artifact_uri")
         .agg(F.count("*").alias("n_files"))
     )
-    written = write_files(objects, object_store)
+    written = write_files(objects, store.object_store)
     return Publication(
         written.where("n_bytes IS NOT NULL"),
         store.quarantine("artifacts", skipped),

@@ -1,6 +1,7 @@
 """The tracking tables: experiments, runs, run_params, run_metrics, run_tags and saved models."""
 
 import io
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from modelyard.errors import ModelyardError
 from modelyard.runtime import arrow_table, local_table, parse_schema
 from modelyard.sources.catalog import SCHEMAS, read_table
+from modelyard.sources.file_tree import contained
 from modelyard.sources.files import Location
 from modelyard.sources.table import Table
 
-OBJECT_STORE_SCHEME = "s3://"
+OBJECT_STORE_SCHEME, HADOOP_OBJECT_STORE_SCHEME = "s3://", "s3a://"
 ACTIVE, DELETED = "active", "deleted"
 TABLES = (
     "experiments",
@@ -35,14 +37,14 @@ class RunStore:
     ``history`` is a read-only folder of earlier tables. Under ``folder``, jobs log to a journal of
     small Parquet files, which needs no Spark job and lets any number of them log at once. Bulk
     imports write a whole table there, which then stands in for the one in ``history``.
-    ``object_store`` is a folder that stands for ``s3://``; without it, such locations are used as
-    they are. ``default_inputs`` are the inputs of older feature models that don't name their own.
+    ``stand_in`` is a folder that stands for all artifact locations; without it, the real ones are
+    used. ``default_inputs`` are the inputs of older feature models that don't name their own.
     """
 
     spark: SparkSession
     folder: str | None = None
     history: str | None = None
-    object_store: str | None = None
+    stand_in: str | None = None
     default_inputs: tuple[str, ...] = ()
 
     def table(self, name: str) -> DataFrame:
@@ -82,11 +84,21 @@ class RunStore:
             raise ModelyardError("this run store is read-only")
         return Location(self.spark, self.folder) / name
 
+    @property
+    def object_store(self) -> Location:
+        """Where the buckets of ``s3://`` are."""
+        return Location(self.spark, self.stand_in or HADOOP_OBJECT_STORE_SCHEME)
+
     def locate(self, uri: str) -> Location:
-        """Where the files of an artifact location really are."""
-        if self.object_store and uri.startswith(OBJECT_STORE_SCHEME):
-            return Location(self.spark, self.object_store) / uri.removeprefix(OBJECT_STORE_SCHEME)
-        return Location(self.spark, uri)
+        """Where the files of an artifact location are. No address can leave a stand-in folder."""
+        path = uri.removeprefix(OBJECT_STORE_SCHEME)
+        is_object = path != uri
+        if not self.stand_in:
+            return self.object_store / path if is_object else Location(self.spark, uri)
+        if not is_object:
+            # No bucket's name starts with an underscore, so other schemes get such folders.
+            path = re.sub(r"^(?:([A-Za-z][\w+.-]*):/{0,2})?", r"_\1/", uri, count=1)
+        return self.object_store / contained(path).replace(":", "%3A")
 
     def _journal(self, name: str) -> Location:
         return self.path(f"journal/{name}")

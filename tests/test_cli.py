@@ -77,7 +77,7 @@ def test_commands_on_tables(run, data_folder):
         run("report", name)
 
 
-def test_a_tracking_folder_is_imported_and_published(run, workspace, tmp_path):
+def test_a_tracking_folder_is_imported_and_published(run, tmp_path):
     # A tracking folder made up for the test.
     shared = "experiment_id: '7'\nlifecycle_stage: active\n"
     contents = {
@@ -95,8 +95,8 @@ def test_a_tracking_folder_is_imported_and_published(run, workspace, tmp_path):
     record = json.loads(run("show-run", "r"))
     assert (record["params"], record["metrics"]) == ({"degree": "3"}, {"f1_score": 0.9})
     assert (run("experiment", "older"), run("experiment", "newer")) == ("7", "8")
-    run("publish", tmp_path / "older")
-    assert (workspace.object_store / "b/7/r/model/_SUCCESS").exists()
+    run("--stand-in", tmp_path / "objects", "publish", tmp_path / "older")
+    assert (tmp_path / "objects/b/7/r/model/_SUCCESS").exists()
 
 
 def test_ready_made_queries_are_listed_and_run(run, tables):

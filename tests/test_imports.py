@@ -1,5 +1,6 @@
 """Merging a tracking folder into the tables, and publishing its staged files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -121,7 +122,7 @@ def test_no_experiment_name_or_id_is_imported_twice(store, folder):
     assert sorted(row.path[0] for row in merged.quarantined.collect()) == ["1", "2", "4"]
 
 
-def test_staged_files_are_published_and_homeless_runs_reported(workspace, store, folder):
+def test_staged_files_are_published_and_homeless_runs_reported(store, folder, tmp_path):
     files = folder(
         {
             "0/a/meta.yaml": "artifact_uri: 's3://bucket/runs/a//'\nstatus: cut o",
@@ -132,9 +133,9 @@ def test_staged_files_are_published_and_homeless_runs_reported(workspace, store,
             "0/c/staged/y": "has no record",
         }
     )
-    objects = Path(workspace.object_store.path)
+    objects = tmp_path / "objects"
     for _ in range(2):
-        done = publish_artifacts(store, files, workspace.object_store)
+        done = publish_artifacts(replace(store, stand_in=str(objects)), files)
         assert dict(done.published.select("object_key", "n_bytes").collect()) == {
             "runs/a/model/_SUCCESS": 0,
             "runs/a/model/Blüte 1.json": 6,

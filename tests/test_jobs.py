@@ -154,7 +154,7 @@ def test_an_unmarked_raw_layer_is_never_read(workspace, delivery, save):
 
 
 def test_models_are_loaded_by_address_in_another_workspace(workspace, delivery, tmp_path):
-    home = replace(workspace, object_root=str(tmp_path / "store"))
+    home = replace(workspace, stand_in=str(tmp_path / "store"))
     abroad = replace(home, folder=str(tmp_path / "abroad"))
     for each in (home, abroad):
         ingest_raw(each, delivery)
@@ -169,9 +169,18 @@ def test_models_are_loaded_by_address_in_another_workspace(workspace, delivery,
         score_raw(abroad, classifier)
 
 
-def test_artifact_locations_can_name_the_real_object_store(workspace):
-    store = replace(workspace, object_root="s3a://").runs
+def test_artifact_locations_are_the_real_ones_by_default(workspace):
+    store = workspace.runs
     assert (store.locate("s3://bucket/runs/") / "model").path == "s3a://bucket/runs/model"
+    assert store.locate("/mnt/runs").path == "/mnt/runs"
+
+
+def test_a_stand_in_folder_holds_all_locations_apart(workspace, tmp_path):
+    store = replace(workspace, stand_in=str(tmp_path)).runs
+    addresses = ("s3://a/b", "s3://a//b", "/a/b", "a/b", "file:/a/b", "hdfs://a:1/b", "s3://../..")
+    paths = {Path(store.locate(address).path).resolve() for address in addresses}
+    assert len(paths) == len(addresses)
+    assert all(path.is_relative_to(tmp_path) for path in paths)
 
 
 def test_a_search_that_does_not_converge_says_so(workspace, rows):
