@@ -14,6 +14,7 @@ from modelyard import __version__
 from modelyard.errors import DeletedExperimentError, ModelyardError
 from modelyard.flowers import DEPLOYED_CLASSIFIER_RUN, DEPLOYED_FEATURE_RUN, FLOWERS
 from modelyard.operators.evaluation import confusion_counts, label_scores, with_macro_f1
+from modelyard.operators.lineage import trace_feature_files
 from modelyard.operators.newton import Settings
 from modelyard.operators.scoring import predict
 from modelyard.operators.splits import Holdout
@@ -26,10 +27,10 @@ from modelyard.sources.catalog import stream_table
 from modelyard.sources.file_tree import read_files
 from modelyard.sources.files import Location
 from modelyard.streaming import features, monitoring, retraining, scoring
-from modelyard.tracking import imports, reports
+from modelyard.tracking import exports, handover, imports, reports
 from modelyard.tracking.artifacts import publish_artifacts
 from modelyard.tracking.experiments import choose_experiment
-from modelyard.tracking.registry import load_scoring_model
+from modelyard.tracking.registry import each_feature_model, load_scoring_model
 from modelyard.tracking.runs import get_run
 
 # Each stream's job, the table that it follows, and the run it uses unless told otherwise.
@@ -111,6 +112,13 @@ def build_features(workspace: Workspace, args: Namespace) -> Location:
     return feature_jobs.build_features(workspace, args.run_id, args.strict).folder
 
 
+def trace_features(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Find which saved feature model built each of some JSON feature files."""
+    lines, models = _text_lines(workspace, args.source), each_feature_model(workspace.runs)
+    traced = trace_feature_files(lines, workspace.project.inputs, models)
+    return traced.orderBy(traced["is_source"].desc(), "file_name", "run_id")
+
+
 def export_features(workspace: Workspace, args: Namespace) -> str:
     """Save a run's feature model in Spark ML's format and print its address."""
     return feature_jobs.export_spark_ml(workspace, args.run_id)
@@ -207,6 +215,16 @@ def import_runs(workspace: Workspace, args: Namespace) -> str:
     return "\n".join(f"{name}: {done.quarantined.count()} refused" for name, done in merged.items())
 
 
+def export_runs(workspace: Workspace, args: Namespace) -> str:
+    """Export all runs as a table of tracking files, and count what was set aside."""
+    spark, store = workspace.spark, workspace.runs
+    done = exports.export_everything(store, Location(spark, args.target))
+    outcomes = {"exported": done.files, "set_aside": done.set_aside}
+    if args.tree:
+        outcomes["not_in_tree"] = exports.lay_out(store, done.files, Location(spark, args.tree))
+    return json.dumps({name: files.count() for name, files in outcomes.items()})
+
+
 def archive_runs(workspace: Workspace, args: Namespace) -> str:
     """Write all runs and models to a new folder that can serve as --history."""
     workspace.runs.archive(args.target)
@@ -219,6 +237,13 @@ def publish(workspace: Workspace, args: Namespace) -> DataFrame:
     return publish_artifacts(workspace.runs, files).published
 
 
+def publish_models(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Write all saved models to their runs' artifact locations; show refused ones first."""
+    done = handover.publish_models(workspace.runs)
+    listed = done.published.unionByName(done.refused, allowMissingColumns=True)
+    return listed.orderBy(listed["reason"].asc_nulls_last(), "run_id", "kind")
+
+
 def query(workspace: Workspace, args: Namespace) -> DataFrame | str:
     """Run a ready-made query on the tables in --history, or list them all."""
     queries = all_queries()
@@ -262,6 +287,7 @@ def _data_commands(command: Callable[..., ArgumentParser]) -> None:
     building.add_argument("--classifier-run", default=DEPLOYED_CLASSIFIER_RUN)
     command(ingest_raw, "source")
     command(check_raw, "source")
+    command(trace_features, "source")
     _with_strict(command(build_features, "run_id"))
     _with_degree(command(preview)).add_argument("layer", choices=layers.LAYERS)
 
@@ -300,8 +326,10 @@ def _run_commands(command: Callable[..., ArgumentParser]) -> None:
     command(report).add_argument("name", choices=RUN_REPORTS)
     command(query).add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
     command(import_runs, "source")
+    command(export_runs, "target").add_argument("--tree", help="also lay the files out here")
     command(archive_runs, "target")
     command(publish, "source")
+    command(publish_models)
 
 
 def _with_degree(parser: ArgumentParser) -> ArgumentParser:

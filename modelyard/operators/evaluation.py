@@ -39,12 +39,12 @@ def confusion_counts(
 
 
 def confusion_by_model(
-    rows: DataFrame, models: Mapping[str, ScoringModel], label: str
+    rows: DataFrame, models: Mapping[str, ScoringModel], label: str, unlabelled: bool = False
 ) -> DataFrame:
     """Confusion counts of a batch of models, told apart by ``model``, from a single scan.
 
-    Uses the labelled rows with finite inputs. Models that share a feature model share its work,
-    and only counts leave a batch.
+    Uses the labelled rows with finite inputs, and if asked the ``unlabelled`` ones too. Models that
+    share a feature model share its work, and only counts leave a batch.
     """
     if not models:
         return local_table(rows.sparkSession, [], _MODEL_CONFUSION)
@@ -55,14 +55,15 @@ def confusion_by_model(
         for name, model in shared.value.items():
             by_features[model.features][name] = model.classifier
         for batch in batches:
-            truth, values = batch[0].dictionary_encode(), as_matrix(batch.columns[1:])
+            truth = batch[0].dictionary_encode(null_encoding="encode")
+            values = as_matrix(batch.columns[1:])
             for feature_model, classifiers in by_features.items():
                 features = feature_model.expand(values)
                 for name, classifier in classifiers.items():
                     yield _tally(name, truth, classifier.classes, classifier.winners(features))
 
     return (
-        rows.where(all_finite(inputs) & column(label).isNotNull())
+        rows.where(all_finite(inputs) & (column(label).isNotNull() | unlabelled))
         .select(column(label).cast("string"), *map(column, inputs))
         .mapInArrow(count, _MODEL_CONFUSION)
         .groupBy("model", "truth", "prediction")
@@ -129,6 +130,28 @@ def score_models(rows: DataFrame, models: Sequence[ScoringModel], label: str) ->
     return sorted(scores, key=lambda score: int(score.model))
 
 
+def count_predictions(rows: DataFrame, models: NamedModels, label: str) -> DataFrame:
+    """Per run_id and ``prediction`` that its model can make: n_predicted and n_correct, maybe 0.
+
+    All rows with finite inputs count, labelled or not. They are scanned once per batch of models.
+    """
+    parts = []
+    for batch in in_batches(models):
+        zeros = (
+            {"model": name, "prediction": known, "n_rows": 0}
+            for name, model in batch.items()
+            for known in model.classifier.classes
+        )
+        parts.append(local_table(rows.sparkSession, zeros, _MODEL_CONFUSION))
+        parts.append(confusion_by_model(rows, batch, label, unlabelled=True))
+    correct = F.when(F.col("truth") == F.col("prediction"), F.col("n_rows")).otherwise(0)
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy(F.col("model").alias("run_id"), "prediction")
+        .agg(F.sum("n_rows").alias("n_predicted"), F.sum(correct).alias("n_correct"))
+    )
+
+
 def rank_models(rows: DataFrame, models: NamedModels, label: str) -> DataFrame:
     """Per run_id: degree, n_rows, n_correct, macro_f1 and ``place``, best first.
 

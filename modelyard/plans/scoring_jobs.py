@@ -10,6 +10,7 @@ from modelyard.functions.periods import moment, month_of
 from modelyard.functions.polynomial import term_count
 from modelyard.functions.text import column
 from modelyard.models import ScoringModel
+from modelyard.operators.evaluation import count_predictions
 from modelyard.operators.requests import rows_from_caller
 from modelyard.operators.scoring import model_function, predict
 from modelyard.plans.feature_jobs import require_same_features
@@ -86,6 +87,22 @@ def score_raw(
     return predict(usable_raw_rows(workspace, "score_raw", strict), model)
 
 
+def try_out_models(workspace: Workspace, pairs: DataFrame) -> DataFrame:
+    """Count what models that are known only by address predict for the raw dataset's usable rows.
+
+    ``pairs`` has ``run_id``, ``classifier_location`` and ``feature_location``. Each gives one row
+    per ``prediction`` that it can make, with ``n_predicted`` and ``n_correct``.
+    """
+    store, addresses = workspace.runs, ("classifier_location", "feature_location")
+    models = (
+        (run_id, load_scoring_model(store, classifier, features))
+        for run_id, classifier, features in pairs.select("run_id", *addresses).toLocalIterator()
+    )
+    rows = usable_raw_rows(workspace, "try_out_models")
+    counts = count_predictions(rows, models, workspace.project.label).join(pairs, "run_id")
+    return counts.select("run_id", "prediction", *addresses, "n_predicted", "n_correct")
+
+
 def score_rows(
     spark: SparkSession, model: ScoringModel, rows: Sequence[Sequence[float]]
 ) -> DataFrame:

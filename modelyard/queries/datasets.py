@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from modelyard.flowers import FLOWERS, MEASUREMENTS
 from modelyard.functions.polynomial import term_count
 from modelyard.functions.vectors import elements
+from modelyard.operators.lineage import trace_feature_files
 from modelyard.operators.requests import request_rows
 from modelyard.plans.ingest import (
     check_feature_files,
@@ -16,10 +17,11 @@ from modelyard.plans.ingest import (
 )
 from modelyard.project import DEFAULT_DEGREE
 from modelyard.queries import sql_fragments as sql
-from modelyard.queries.inputs import scratch_workspace, specimens
+from modelyard.queries.inputs import scratch_workspace, specimens, tracked_runs
 from modelyard.runtime import filter_in_place, spread
 from modelyard.sources.catalog import read_table
 from modelyard.sources.json_lines import parse_json_lines
+from modelyard.tracking.registry import each_feature_model
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +93,32 @@ FEATURE_FILE_CHECK_SQL = f"""
     GROUP BY file_name"""
 
 
+def feature_dataset_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each feature file, how well each saved feature model explains it and which built it."""
+    lines = spread(read_table(spark, tables_dir, "feature_lines"))
+    models = each_feature_model(tracked_runs(spark, tables_dir))
+    return trace_feature_files(lines, MEASUREMENTS, models)
+
+
+_CHECKED_LINES = f"""(
+    SELECT file_name, x, features AS stored FROM {sql.usable(sql.FEATURE_ROWS)}
+    WHERE {sql.all_finite("features")})"""
+
+FEATURE_DATASET_LINEAGE_SQL = f"""
+    WITH compared AS (
+        SELECT file_name, run_id, x, CASE WHEN len(stored) = len(features) THEN list_max(
+                   list_transform(stored, lambda v, i: abs(v - features[i]))) END AS difference
+        FROM {sql.featurized_by_each(_CHECKED_LINES)})
+    SELECT *, n_matching > 0 AND row_number() OVER (
+                  PARTITION BY file_name ORDER BY n_matching DESC, run_id) = 1 AS is_source
+    FROM (SELECT file_name, run_id, count(x) AS n_checked, count(difference) AS n_same_width,
+                 count(*) FILTER (WHERE difference <= 1e-4) AS n_matching,
+                 max(difference) AS max_difference
+          FROM (SELECT DISTINCT file_name, run_id FROM feature_lines, feature_models)
+          LEFT JOIN compared USING (file_name, run_id)
+          GROUP BY file_name, run_id)"""
+
+
 def spread_feature_columns(
     spark: SparkSession, tables_dir: str, degree: int = DEFAULT_DEGREE
 ) -> DataFrame:

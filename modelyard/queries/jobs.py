@@ -1,6 +1,6 @@
 """The project's batch jobs run end to end, each showing what it wrote."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from modelyard.flowers import DEPLOYED_CLASSIFIER_RUN, DEPLOYED_FEATURE_RUN
 from modelyard.plans.feature_jobs import build_features, train_features
 from modelyard.plans.ingest import ingest_features, ingest_raw
 from modelyard.plans.layers import build_layers
-from modelyard.plans.scoring_jobs import batch_score, score_raw
+from modelyard.plans.scoring_jobs import batch_score, score_raw, try_out_models
 from modelyard.plans.training_jobs import retrain_and_score, train_from_features
 from modelyard.plans.workspace import Workspace
 from modelyard.queries import sql_fragments as sql
 from modelyard.queries.inputs import scratch_workspace, specimens
 from modelyard.runtime import local_table
 from modelyard.sources.catalog import read_table
+from modelyard.tracking.handover import publish_models
 from modelyard.tracking.registry import load_feature_model
 from modelyard.tracking.runs import get_info, get_param
 
@@ -105,6 +106,33 @@ def score_from_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCORE_FROM_RAW_JOB_SQL = f"SELECT {sql.INPUTS}, class, prediction FROM {sql.scored(_USABLE_RAW)}"
 
 
+def handover_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the saved models; score raw rows in a workspace that has only their addresses."""
+    home = scratch_workspace(spark, tables_dir)
+    pairs = publish_models(home.runs).pairs()
+    abroad = replace(_with_raw_layer(spark, tables_dir), history=None, stand_in=home.stand_in)
+    return try_out_models(abroad, pairs).withColumnRenamed("prediction", "class")
+
+
+HANDOVER_MODELS_JOB_SQL = f"""
+    WITH published AS (
+        SELECT run_id, kind, rtrim(artifact_uri, '/') || '/' || kind AS address
+        FROM (SELECT run_id, 'classifier' AS kind FROM classifier_models
+              UNION ALL SELECT run_id, 'feature_model' FROM feature_models)
+        JOIN runs USING (run_id)
+        QUALIFY count(*) OVER (PARTITION BY address) = 1),
+    known AS (
+        SELECT m.run_id, unnest(classes) AS prediction, c.address AS classifier_location,
+               f.address AS feature_location
+        FROM classifier_models m
+        JOIN published c ON c.run_id = m.run_id AND c.kind = 'classifier'
+        JOIN published f ON f.run_id = m.feature_run_id AND f.kind = 'feature_model')
+    SELECT run_id, prediction AS class, classifier_location, feature_location,
+           count(line_id) AS n_predicted, count(*) FILTER (WHERE s.class = prediction) AS n_correct
+    FROM known LEFT JOIN {sql.scored(_USABLE_RAW, "true")} s USING (run_id, prediction)
+    GROUP BY run_id, prediction, classifier_location, feature_location"""
+
+
 def build_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build all three layers from nothing, then ask again, which finds nothing to do."""
     workspace = scratch_workspace(spark, tables_dir)

@@ -63,6 +63,13 @@ def featurized(rows: str) -> str:
               FROM {rows} r JOIN feature_models f ON f.run_id = '{DEPLOYED_FEATURE_RUN}'))"""
 
 
+def featurized_by_each(rows: str) -> str:
+    """One row per row and saved feature model, with its ``run_id`` and ``features``."""
+    return f"""(
+        SELECT *, CASE degree {_BY_DEGREE} END AS features
+        FROM (SELECT r.*, f.run_id, f.degree, {_SAVED_Z} AS z FROM {rows} r, feature_models f))"""
+
+
 def classified(rows: str) -> str:
     """Add ``margins`` and ``prediction`` to rows with features and a classifier's columns."""
     return f"""(

@@ -1,4 +1,4 @@
-"""Importing a tracking folder, and reports over the tracked runs."""
+"""Importing and exporting a tracking folder, and reports over the tracked runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,7 @@ from modelyard.queries.inputs import scratch_workspace, tracked_runs
 from modelyard.sources.catalog import read_table
 from modelyard.tracking import reports
 from modelyard.tracking.artifacts import publish_artifacts
+from modelyard.tracking.exports import describe_files, export_everything
 from modelyard.tracking.imports import (
     import_metrics,
     import_params,
@@ -132,6 +133,12 @@ PUBLISH_RUN_ARTIFACTS_JOB_SQL = f"""
     WHERE bucket <> ''"""
 
 
+def export_tracking_folder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export all experiments and runs as the files of a tracking folder; show them as read back."""
+    workspace = scratch_workspace(spark, tables_dir)
+    return describe_files(export_everything(workspace.runs, workspace.root / "export").files)
+
+
 def run_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run with its experiment, parameters, tags and latest metrics."""
     return reports.run_overview(tracked_runs(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""The files of a tracking folder, as rows of ``path`` and ``content``, parsed into tables.
+"""The files of a tracking folder, as rows of ``path`` and ``content``, and their formats.
 
 A run's files lie under ``EXPERIMENT/RUN/``: its record in ``meta.yaml``, one file per key below
 ``params/``, ``tags/`` and ``metrics/``, and model files waiting for upload below ``staged/``.
@@ -37,6 +37,13 @@ _OPTIONAL_FIELDS = ("end_time", "user_id", "source_type")
 # A metric line: time in milliseconds, value and step.
 _POINT = rf"^\s*{INTEGER_PATTERN}\s+(?:{DECIMAL_PATTERN}|nan|-?inf)\s+{INTEGER_PATTERN}\s*\z"
 
+# Text that needs no quotes in a record, unless YAML would take it for null or a truth value.
+_PLAIN = r"^[\p{L}/](?:[\p{L}\d_./:@'+-]*[\p{L}\d_/])?\z"
+_KEYWORD = r"(?i)^(?:null|true|false|yes|no|on|off|y|n)\z"
+# What single quotes on one line can't hold, and the double-quoted form with escapes that can.
+_NEEDS_ESCAPES = r"['\x00-\x1f]"
+_ESCAPED = r'(?s)^"[^\\]*\\.*"\z'
+
 
 def files_below(files: DataFrame, section: str) -> DataFrame:
     """The files ``EXPERIMENT/RUN/section/KEY``, with run_folder, run_id and key added.
@@ -83,6 +90,16 @@ def metric_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def record_text(fields: Mapping[str, str]) -> Column:
+    """The columns ``fields`` as the ``content`` of a record: lines ``field: value``, by field."""
+
+    def line(name: str) -> Column:
+        value = _quoted(name) if fields[name] == "string" else F.col(name).cast("string")
+        return F.concat(F.lit(f"{name}: "), F.coalesce(value, F.lit("null")), F.lit("\n"))
+
+    return F.concat(*map(line, sorted(fields))).alias("content")
+
+
 def _run_folder() -> Column:
     return F.substring_index("path", "/", 2)
 
@@ -105,6 +122,21 @@ def _first_value(field: str) -> Column:
     return F.expr(rf"get(regexp_extract_all(content, r'(?md)^{field}: (.*?)\r?$', 1), 0)")
 
 
+def _quoted(name: str) -> Column:
+    text = F.col(name)
+    as_json = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    is_plain = text.rlike(_PLAIN) & ~text.rlike(_KEYWORD) & (name != "experiment_id")
+    return (
+        F.when(is_plain, text)
+        .when(text.rlike(_NEEDS_ESCAPES), F.replace(as_json, F.lit("'"), F.lit(r"\u0027")))
+        .otherwise(F.concat(F.lit("'"), text, F.lit("'")))
+    )
+
+
 def _unquoted(name: str) -> Column:
     inner = f"substring({name}, 2, length({name}) - 2)"
-    return F.expr(rf"if({name} LIKE '\'%\'', {inner}, nullif({name}, 'null'))")
+    unescaped = F.expr(f"get(from_json('[' || {name} || ']', 'array<string>'), 0)")
+    return F.coalesce(
+        F.when(F.col(name).rlike(_ESCAPED), unescaped),
+        F.expr(rf"if({name} LIKE '\'%\'', {inner}, nullif({name}, 'null'))"),
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import UnknownRunError
 from modelyard.models import Classifier, FeatureModel, ScoringModel
+from modelyard.runtime import parse_schema
+from modelyard.sources.catalog import SCHEMAS
 from modelyard.tracking.artifacts import find_artifact
 from modelyard.tracking.runs import MODEL_FILE
 from modelyard.tracking.store import RunStore
@@ -36,6 +38,12 @@ def load_scoring_model(store: RunStore, source: str, features: str | None = None
     return ScoringModel(load_feature_model(store, features), _classifier(saved))
 
 
+def each_feature_model(store: RunStore) -> Iterator[tuple[str, FeatureModel]]:
+    """All feature models with their run ids, fetched a partition at a time."""
+    for row in store.table("feature_models").toLocalIterator():
+        yield row.run_id, _feature_model(store, row)
+
+
 def each_scoring_model(
     store: RunStore, run_ids: Collection[str] | None = None
 ) -> Iterator[tuple[str, ScoringModel | None]]:
@@ -62,7 +70,10 @@ def _saved(store: RunStore, table: str, source: str) -> Mapping:
     if "/" in source:
         if not (file := find_artifact(store, source) / MODEL_FILE).exists():
             raise UnknownRunError(f"there is no saved model at {source}")
-        return json.loads(file.read_text())
+        saved = json.loads(file.read_text())
+        if not saved.keys() >= set(parse_schema(SCHEMAS[table]).names) - {"run_id"}:
+            raise UnknownRunError(f"the model at {source} is not one of the {table}")
+        return saved
     if not (rows := store.table(table).where(F.col("run_id") == source).collect()):
         raise UnknownRunError(f"{table} has no run {source}")
     return rows[0]
