@@ -9,12 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.runtime import parse_schema, ship_package
 
 CHUNK_BYTES = 4 * 2**20
+# A little under two chunks, because a batch ends with the row that goes beyond its limit.
+BATCH_BYTES = 15 * CHUNK_BYTES // 8
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +26,16 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 Columns = Iterable[pa.Array | np.ndarray | list]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python from now on, unless it has a limit of its own.
+
+    A task holds several copies of its batch outside the JVM's heap, and pools keep that memory for
+    later stages. Operators that work chunk by chunk gain nothing from larger batches.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
