@@ -74,7 +74,8 @@ class Vocabulary:
         alive, states = np.arange(len(starts)), np.zeros(len(starts), np.int64)
         lacks_piece, found, length = np.ones(len(starts), bool), [], 0
         while len(alive):
-            states = children.take(states * 256 + data.take(starts[alive] + length))
+            cells = states * 256 + data.take(starts[alive] + length)
+            states = children.take(cells, mode="clip").astype(np.int64)
             length += 1
             pieces = piece_at.take(states)
             hits = np.flatnonzero(pieces >= 0)
@@ -87,12 +88,18 @@ class Vocabulary:
 
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """The state after each state and byte (0 is start and dead end), and each state's piece."""
+        """The state after each state and byte (0 is start and dead end), and each state's piece.
+
+        Leaves are numbered last and have no row. Lookups beyond the rows meet one closing 0.
+        """
         spellings, states = self.spellings.take(self.ordinary).to_pylist(), {b"": 0}
         for spelling in spellings:
-            for end in range(len(spelling)):
-                states.setdefault(spelling[: end + 1], len(states))
-        children = np.zeros(256 * len(states), np.int32)
+            for end in range(1, len(spelling)):
+                states.setdefault(spelling[:end], len(states))
+        n_rows = len(states)
+        for spelling in spellings:
+            states.setdefault(spelling, len(states))
+        children = np.zeros(256 * n_rows + 1, np.min_scalar_type(len(states)))
         children[[256 * states[p[:-1]] + p[-1] for p in states if p]] = range(1, len(states))
         piece_at = np.full(len(states), -1, np.int32)
         piece_at[[states[spelling] for spelling in spellings]] = self.ordinary
