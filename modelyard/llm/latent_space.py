@@ -62,6 +62,17 @@ class Passages:
     def words_of(self, text: int) -> np.ndarray:
         return self.words[self.offsets[text] : self.offsets[text + 1]]
 
+    def text_at(self, words: np.ndarray) -> np.ndarray:
+        """The text that holds each of some positions in ``words``."""
+        return np.searchsorted(self.offsets, words, "right") - 1
+
+    def locate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each position's text, its block within the text, and the last passage that holds it."""
+        text = self.text_at(words)
+        block = (words - self.offsets[text]) // BLOCK_WORDS
+        first, end = np.searchsorted(self.text, [text, text + 1])
+        return text, block, np.minimum(first + block, end - 1)
+
     def first_blocks(self, passages: np.ndarray) -> np.ndarray:
         # Every text has one block more than it has passages.
         return passages + self.text[passages]
@@ -83,9 +94,13 @@ class LatentSpace:
         """The unit vectors of a range of passages; zeros for one without words."""
         first = passages.first_blocks(np.arange(start, end))
         blocks = _add_rows(self.term_vectors, passages.blocks[first[0] : first[-1] + 2])
-        vectors = (blocks[:-1] + blocks[1:]).take(first - first[0], axis=0)
-        vectors /= np.sqrt(np.maximum(np.vecdot(vectors, vectors), 1e-20))[:, None]
-        return vectors
+        return _to_unit_length((blocks[:-1] + blocks[1:]).take(first - first[0], axis=0))
+
+    def embed_each(self, passages: Passages, chosen: np.ndarray) -> np.ndarray:
+        """Like ``embed``, for passages that lie anywhere and may repeat."""
+        first, back = np.unique(passages.first_blocks(chosen), return_inverse=True)
+        halves = (_add_rows(self.term_vectors, passages.blocks[first + half]) for half in (0, 1))
+        return _to_unit_length(sum(halves))[back]
 
 
 @dataclass(frozen=True)
@@ -186,6 +201,11 @@ def _add_rows(table: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
+    vectors /= np.sqrt(np.maximum(np.vecdot(vectors, vectors), 1e-20))[:, None]
+    return vectors
+
+
 def _different(terms: np.ndarray) -> np.ndarray:
     terms.sort(axis=1)
     terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = NO_TERM

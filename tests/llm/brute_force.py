@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 
@@ -71,6 +71,21 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     ]
 
 
+def quoted_items(texts: list[str], items: list[str], size: int) -> dict[int, list[int]]:
+    """For each text that shares a run of words with any item, all such items."""
+
+    def runs(text: str) -> list[tuple[str, ...]]:
+        found = words(text, lower=True)
+        return [tuple(found[i : i + size]) for i in range(len(found) - size + 1)]
+
+    holders = defaultdict(set)
+    for key, item in enumerate(items):
+        for run in runs(item):
+            holders[run].add(key)
+    quoted = (sorted({key for run in runs(text) for key in holders[run]}) for text in texts)
+    return {key: own for key, own in enumerate(quoted) if own}
+
+
 def common_subsequence(one: list, other: list) -> int:
     best = [0] * (len(other) + 1)
     for item in one:
