@@ -27,7 +27,7 @@ class Shape:
     """The size of the state, and how the symbols are cut into classes of consecutive numbers."""
 
     n_hidden: int = 16
-    n_classes: int = 32
+    n_classes: int = 64
     class_size: int = 32
 
     @property

@@ -1,8 +1,9 @@
 """How probable each document is under a recurrent language model trained on the corpus.
 
-Tokens are the words in ASCII lower case, then one end. The network has a symbol for the end, for
-each of the most frequent words and for all other words together. Those share their symbol's
-probability by their smoothed counts, so every word of any vocabulary has a probability.
+Tokens are the words in ASCII lower case, then one end. The network has a symbol for the end and for
+each of the most frequent words. All other words are hashed into groups, which it reads and predicts
+like words. A group's words share its probability by their smoothed counts, so every word of any
+vocabulary has a probability, and its place in the text matters.
 
 The table of counts grows with the corpus. Only its head is broadcast; the rest is joined.
 """
@@ -33,7 +34,7 @@ MAX_HEAD_WORD_BYTES = 48
 # No more words than this can have its inverse as their share, and only those compete for the head.
 _MAX_CONTENDERS = 2**22
 
-_OTHER, _FIRST_WORD = END + 1, END + 2
+_FIRST_WORD = END + 1
 
 
 @dataclass(frozen=True)
@@ -51,22 +52,50 @@ class Head:
         """The sum of all smoothed counts, with one more token that stands for unseen words."""
         return self.n_tokens + SMOOTHING * (self.n_different + 1)
 
-    def symbol_shares(self, n_symbols: int) -> np.ndarray:
-        shares = np.zeros(n_symbols)
-        listed = self.counts[: n_symbols - _FIRST_WORD] + SMOOTHING
-        shares[END] = self.n_documents + SMOOTHING
-        shares[_FIRST_WORD : _FIRST_WORD + len(listed)] = listed
-        shares[_OTHER] = max(self.mass - shares.sum(), SMOOTHING)
-        return shares / shares.sum()
+
+@dataclass(frozen=True)
+class Alphabet:
+    """The network's symbols: the end, then the ``listed`` words, then the groups of all others."""
+
+    listed: pa.Array
+    n_groups: int
+    n_symbols: int
+
+    @classmethod
+    def of(cls, head: Head, n_symbols: int) -> "Alphabet":
+        """Groups take half of the symbols, unless the whole head fits beside one of them."""
+        fits = _FIRST_WORD + len(head.words) < n_symbols
+        listed = head.words if fits else head.words[: n_symbols // 2 - _FIRST_WORD]
+        n_others = head.n_different - 1 - len(listed)
+        n_groups = max(min(n_others, n_symbols - _FIRST_WORD - len(listed)), 1)
+        return cls(pa.concat_arrays([listed]), n_groups, n_symbols)
+
+    def of_words(self, words: Words, ranks: np.ndarray) -> np.ndarray:
+        """Each word's symbol, given its rank in the head or -1."""
+        symbols = (ranks + _FIRST_WORD).astype(np.min_scalar_type(-self.n_symbols))
+        others = np.flatnonzero((ranks < 0) | (ranks >= len(self.listed)))
+        edges = words.edges.reshape(-1, 2).take(others, axis=0).ravel()
+        hashes = Words(words.data, edges, offsets_of([len(others)])).hashes()
+        symbols[others] = _FIRST_WORD + len(self.listed) + hashes % self.n_groups
+        return symbols
+
+    def of_texts(self, words: Words, ranks: np.ndarray) -> np.ndarray:
+        """The documents' symbols with their ends."""
+        return np.insert(self.of_words(words, ranks), words.offsets[1:], END)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network, and the stored table of every training ``word`` and its ``count``."""
+    """A network, and the stored table of every training ``word`` and its ``count``.
+
+    ``shares`` has, per symbol, the summed probability of its tokens by counts alone.
+    """
 
     network: Network
     head: Head
     counts: DataFrame
+    alphabet: Alphabet
+    shares: np.ndarray
 
 
 def train_language_model(
@@ -87,15 +116,16 @@ def train_language_model(
     per_batch = map_partitions(texts.select("text"), _count_words, "word binary, count bigint")
     counts = materialize(per_batch.groupBy("word").agg(F.sum("count").alias("count")))
     head = _collect_head(counts, texts.count())
-    network = Network.untrained(shape, head.symbol_shares(shape.n_symbols))
-    listed = pa.concat_arrays([head.words[: shape.n_symbols - _FIRST_WORD]])
+    alphabet = Alphabet.of(head, shape.n_symbols)
+    shares = _symbol_shares(counts, head, alphabet)
+    network = Network.untrained(shape, shares)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts))
     for done in range(n_epochs * n_parts):
-        train = partial(_train, network, listed, rate * (1 - done / (n_epochs * n_parts)))
+        train = partial(_train, network, alphabet, rate * (1 - done / (n_epochs * n_parts)))
         own = texts.where(part == done % n_parts).select("text")
         if sums := sum_by_key(own, train, 2 * network.weights.nbytes):
             network = Network(shape, (sums[0][:-1] / sums[0][-1]).astype(np.float32))
-    return LanguageModel(network, head, counts)
+    return LanguageModel(network, head, counts, alphabet, shares)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,10 +135,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty text is just its end. Every input row gives one row, also if it is repeated or its id is
     null. Other columns are ignored.
     """
-    head, network = docs.sparkSession.sparkContext.broadcast(model.head), model.network
+    head = docs.sparkSession.sparkContext.broadcast(model.head)
+    score = partial(_score, model.network, model.alphabet, model.shares)
     partly_scored = map_partitions(
         documents.texts(docs),
-        lambda batches: (_score(network, head.value, batch) for batch in batches if len(batch)),
+        lambda batches: (score(head.value, batch) for batch in batches if len(batch)),
         "doc_id bigint, gain double, n_tokens bigint, n_known bigint, base double, "
         "rare array<binary>",
     )
@@ -155,36 +186,50 @@ def _collect_head(counts: DataFrame, n_documents: int) -> Head:
     return Head(words, top["count"].to_numpy(), n_documents, *totals)
 
 
-def _symbols(ranks: np.ndarray, offsets: np.ndarray, n_symbols: int) -> np.ndarray:
-    """The documents' symbols with their ends, from the words' ranks in the head or -1."""
-    is_listed = (ranks >= 0) & (ranks < n_symbols - _FIRST_WORD)
-    narrow = np.min_scalar_type(-n_symbols)
-    symbols = np.where(is_listed, ranks + _FIRST_WORD, _OTHER).astype(narrow)
-    return np.insert(symbols, offsets[1:], END)
+def _symbol_shares(counts: DataFrame, head: Head, alphabet: Alphabet) -> np.ndarray:
+    """Each symbol's smoothed count over the total. Every group has a token for its unseen words."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> KeyedSums:
+        for chunk in chunks(batches, "word"):
+            words = Words.of(chunk["word"])
+            symbols = alphabet.of_words(words, _ranks(words.spellings(), alphabet.listed))
+            yield 0, np.bincount(symbols, chunk["count"].to_numpy() + SMOOTHING, alphabet.n_symbols)
+
+    masses = np.zeros(alphabet.n_symbols)
+    masses += sum_by_key(counts, add_up, masses.nbytes).get(0, 0)
+    masses[END] = head.n_documents + SMOOTHING
+    total, first_group = masses.sum() + SMOOTHING, _FIRST_WORD + len(alphabet.listed)
+    masses[first_group : first_group + alphabet.n_groups] += SMOOTHING
+    return masses / total
+
+
+def _ranks(spellings: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(spellings, known).fill_null(-1).to_numpy()
 
 
 def _train(
-    start: Network, listed: pa.Array, rate: float, batches: Iterator[pa.RecordBatch]
+    start: Network, alphabet: Alphabet, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> KeyedSums:
     trainer, n_tokens = Trainer(start, rate), 0
     for words in map(_words, chunks(batches)):
-        ranks = pc.index_in(words.spellings(), listed).fill_null(-1).to_numpy()
-        symbols = _symbols(ranks, words.offsets, start.shape.n_symbols)
+        symbols = alphabet.of_texts(words, _ranks(words.spellings(), alphabet.listed))
         trainer.learn(symbols)
         n_tokens += len(symbols)
     if n_tokens:
         yield 0, np.append(trainer.network.weights.astype(float), 1.0) * n_tokens
 
 
-def _score(network: Network, head: Head, batch: pa.RecordBatch) -> Columns:
+def _score(
+    network: Network, alphabet: Alphabet, shares: np.ndarray, head: Head, batch: pa.RecordBatch
+) -> Columns:
     """The network's gain over the counts, and the score by the counts that the head holds."""
-    n_symbols, symbols, per_chunk = network.shape.n_symbols, [], []
+    symbols, per_chunk = [], []
     by_rank = np.log10((np.append(head.counts, 0) + SMOOTHING) / head.mass)
-    by_symbol = np.log10(np.maximum(head.symbol_shares(n_symbols), np.finfo(float).tiny))
+    by_symbol = np.log10(np.maximum(shares, np.finfo(float).tiny))
     for words in map(_words, chunks([batch])):
         spellings = words.spellings()
-        ranks = pc.index_in(spellings, head.words).fill_null(-1).to_numpy()
-        symbols.append(_symbols(ranks, words.offsets, n_symbols))
+        ranks = _ranks(spellings, head.words)
+        symbols.append(alphabet.of_texts(words, ranks))
         n_rare, n_tokens = row_sums(ranks < 0, words.offsets), words.counts + 1
         columns = {
             "n_tokens": n_tokens,

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelyard.llm import gru, language_model
 from modelyard.llm.batches import offsets_of
 from modelyard.llm.gru import END, Network, Shape
 from modelyard.llm.language_model import score_documents, train_language_model
+from modelyard.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.examples import ODD_DOCUMENTS
 
@@ -76,6 +78,32 @@ def test_word_order_is_learnt_from_all_tasks(docs):
     assert jumbled.score < ordered.base_score < 4 * ordered.score < 0
 
 
+def test_the_order_of_words_without_a_symbol_of_their_own_is_learnt(docs):
+    common, rare = [f"common{i}" for i in range(70)], [f"rare{i}" for i in range(20)]
+    training = docs((key, " ".join(6 * common + 5 * rare)) for key in range(40))
+    model = train_language_model(training, Shape(8, 8, 8))
+    held_out = docs(enumerate(" ".join(common + order) for order in (rare, rare[::-1])))
+    ordered, backwards = sorted(score_documents(held_out, model).collect())
+    assert ordered.base_score == pytest.approx(backwards.base_score)
+    assert ordered.score > backwards.score + 5
+
+
+def test_the_words_of_each_symbol_share_all_of_its_probability(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_HEAD_WORDS", 10)
+    seen, unseen = [f"seen{i}" for i in range(30)], [f"unseen{i}" for i in range(30)]
+    training = docs((size, " ".join(seen[:size])) for size in range(1, 31))
+    model = train_language_model(training, SMALL, n_parts=1)
+    ranks = np.array([*range(10), *[-1] * 50])
+    symbols = model.alphabet.of_words(Words.of(pa.array(seen + unseen)), ranks).tolist()
+    within = {}
+    for row in score_documents(docs(enumerate(seen + unseen)), model).collect():
+        symbol = symbols[row.doc_id]
+        whole = np.exp(step_by_step(model.network, [symbol, END]))
+        # The unseen words of a group are one token.
+        within.setdefault(symbol, {})[min(row.doc_id, len(seen))] = 10**row.score / whole
+    assert [sum(own.values()) for own in within.values()] == pytest.approx([1] * 5, rel=1e-4)
+
+
 def test_a_model_of_no_documents_knows_no_token(docs):
     model = train_language_model(docs([]), SMALL, n_parts=1)
     assert score_documents(docs([]), model).collect() == []
