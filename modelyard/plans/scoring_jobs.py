@@ -21,7 +21,12 @@ from modelyard.runtime import broadcast_if_small, cached, collect_at_most
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
-from modelyard.tracking.registry import feature_run_of, load_classifier, load_scoring_model
+from modelyard.tracking.registry import (
+    each_published_model,
+    feature_run_of,
+    load_classifier,
+    load_scoring_model,
+)
 from modelyard.tracking.runs import start_run
 from modelyard.tracking.store import RunStore
 
@@ -93,11 +98,8 @@ def try_out_models(workspace: Workspace, pairs: DataFrame) -> DataFrame:
     ``pairs`` has ``run_id``, ``classifier_location`` and ``feature_location``. Each gives one row
     per ``prediction`` that it can make, with ``n_predicted`` and ``n_correct``.
     """
-    store, addresses = workspace.runs, ("classifier_location", "feature_location")
-    models = (
-        (run_id, load_scoring_model(store, classifier, features))
-        for run_id, classifier, features in pairs.select("run_id", *addresses).toLocalIterator()
-    )
+    addresses = ("classifier_location", "feature_location")
+    models = each_published_model(workspace.runs, pairs)
     rows = usable_raw_rows(workspace, "try_out_models")
     counts = count_predictions(rows, models, workspace.project.label).join(pairs, "run_id")
     return counts.select("run_id", "prediction", *addresses, "n_predicted", "n_correct")

@@ -6,8 +6,10 @@ models and tracking folders are full of both.
 
 import posixpath
 import re
-from collections.abc import Iterator
-from functools import partial
+import struct
+import zlib
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -21,6 +23,10 @@ _ENTRIES = "path string, is_file boolean"
 # Path segments that an object store takes literally but a file system would follow or drop.
 _ESCAPED_SEGMENTS = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
 
+# A path's scheme, its authority and the rest. The first two may be missing.
+_PATH_PARTS = re.compile(r"(?:([A-Za-z][\w+.-]*):)?(?://([^/]*))?(.*)", re.DOTALL)
+_BYTES_PER_CHECKSUM = 512
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -65,6 +71,30 @@ def write_files(files: DataFrame, folder: Location) -> DataFrame:
     )
 
 
+def update_files(files: DataFrame) -> int:
+    """Write each row's ``content`` to its full ``path``; give the number of files written.
+
+    The paths may be on different file systems. A file that already holds its content isn't touched.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    return (
+        files.selectExpr("path", "binary(content) AS content")
+        .repartition(parallelism(spark), "path")
+        .mapInArrow(partial(_update, Location(spark, ".").absolute), "path string")
+        .count()
+    )
+
+
+def with_content(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the full paths in a column by their files' bytes, or by null where there is none."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    schema = rows.withColumn(name, rows[name].cast("binary")).schema
+    fetch = partial(_fetch, Location(spark, ".").absolute, name)
+    return rows.repartition(parallelism(spark)).mapInArrow(fetch, schema)
+
+
 def contained(path: str) -> str:
     """A relative path in a spelling that can't leave the folder it is appended to."""
     return "/".join(_ESCAPED_SEGMENTS.get(part, part) for part in path.split("/"))
@@ -76,6 +106,61 @@ def _connect(uri: str) -> tuple[FileSystem, str]:
     return file_system, root and f"{root.rstrip('/')}/"
 
 
+def _resolver(working_folder: str) -> Callable[[str], tuple[FileSystem, str]]:
+    """A function that reads a path as Hadoop does, and connects once to each file system."""
+    own_scheme, own_authority, folder = _PATH_PARTS.fullmatch(working_folder).groups("")
+    connect = cache(_connect)
+
+    def resolve(path: str) -> tuple[FileSystem, str]:
+        scheme, authority, rest = _PATH_PARTS.fullmatch(path).groups("")
+        if scheme in ("", own_scheme):
+            scheme, authority = own_scheme, authority or own_authority
+        file_system, root = connect(f"{scheme}://{authority}/")
+        return file_system, root + posixpath.normpath(posixpath.join(folder, rest)).lstrip("/")
+
+    return resolve
+
+
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    if not file_system.get_file_info(path).is_file:
+        return None
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _fetch(working_folder: str, name: str, batches: Batches) -> Batches:
+    resolve = _resolver(working_folder)
+    for batch in batches:
+        for row, path in enumerate(batch[name].to_pylist()):
+            content = pa.array([_content(*resolve(path)) if path else None], pa.binary())
+            yield batch.slice(row, 1).set_column(batch.schema.get_field_index(name), name, content)
+
+
+def _update(working_folder: str, batches: Batches) -> Batches:
+    resolve = _resolver(working_folder)
+    for batch in batches:
+        changed = []
+        for file in batch.to_pylist():
+            file_system, path = resolve(file["path"])
+            if _content(file_system, path) != file["content"]:
+                _replace(file_system, path, file["content"])
+                changed.append(file["path"])
+        yield pa.record_batch({"path": pa.array(changed, pa.string())})
+
+
+def _replace(file_system: FileSystem, path: str, content: bytes) -> None:
+    folder, name = posixpath.split(path)
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+    # Hadoop keeps checksums beside the local files it wrote, and refuses a file that doesn't match.
+    if file_system.get_file_info(checksums := f"{folder}/.{name}.crc").is_file:
+        size = _BYTES_PER_CHECKSUM
+        sums = [zlib.crc32(content[start : start + size]) for start in range(0, len(content), size)]
+        with file_system.open_output_stream(checksums, compression=None) as stream:
+            stream.write(struct.pack(f">4sI{len(sums)}I", b"crc", size, *sums))
+
+
 def _list(uri: str, recursive: bool, batches: Batches) -> Batches:
     file_system, root = _connect(uri)
     for batch in batches:

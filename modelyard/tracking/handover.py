@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.text import without_trailing_slashes
 from modelyard.runtime import materialize
+from modelyard.sources.file_tree import update_files
 from modelyard.tracking.runs import MODEL_FILE
 from modelyard.tracking.store import RunStore
 
@@ -33,7 +34,7 @@ def publish_models(store: RunStore) -> PublishedModels:
 
     A model is refused, and listed in the store's quarantine, if it has an ``unknown_run`` or a
     ``shared_address``. A file that already holds its model isn't touched, so publishing again
-    changes nothing. Models are fetched a partition at a time, so there may be any number of them.
+    changes nothing. Executors compare and write the files, so they must all reach the locations.
     """
     models = _as_files(store, "classifier_models", "classifier").unionByName(
         _as_files(store, "feature_models", "feature_model"), allowMissingColumns=True
@@ -46,10 +47,8 @@ def publish_models(store: RunStore) -> PublishedModels:
     located = models.join(runs, "run_id", "left").withColumn("address", address)
     judged = materialize(located.withColumn("reason", reason).drop("artifact_uri"))
     accepted = judged.where("reason IS NULL").drop("reason")
-    for model in accepted.toLocalIterator():
-        file = store.locate(model.address) / MODEL_FILE
-        if not file.exists() or file.read_text() != model.content:
-            file.write_bytes(model.content.encode())
+    path = store.locate_each(F.col("address"), MODEL_FILE)
+    update_files(accepted.select(path.alias("path"), "content"))
     refused = judged.where("reason IS NOT NULL").select("run_id", "kind", "address", "reason")
     return PublishedModels(accepted.drop("content"), store.quarantine("models", refused))
 

@@ -6,13 +6,15 @@ An address is a path, a URI or ``runs:/RUN_ID/PATH``. Unlike a run id, it holds
 import json
 from collections.abc import Collection, Iterator, Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import UnknownRunError
 from modelyard.models import Classifier, FeatureModel, ScoringModel
-from modelyard.runtime import parse_schema
+from modelyard.runtime import materialize, parse_schema
 from modelyard.sources.catalog import SCHEMAS
-from modelyard.tracking.artifacts import find_artifact
+from modelyard.sources.file_tree import with_content
+from modelyard.tracking.artifacts import RUN_SCHEME, find_artifact
 from modelyard.tracking.runs import MODEL_FILE
 from modelyard.tracking.store import RunStore
 
@@ -33,8 +35,7 @@ def feature_run_of(store: RunStore, source: str) -> str | None:
 def load_scoring_model(store: RunStore, source: str, features: str | None = None) -> ScoringModel:
     """A saved classifier with the feature model ``features``, by default the one that it names."""
     saved = _saved(store, "classifier_models", source)
-    if not (features := features or saved["feature_run_id"]):
-        raise UnknownRunError(f"classifier {source} names no feature model, and none was given")
+    features = _feature_source(source, saved, features)
     return ScoringModel(load_feature_model(store, features), _classifier(saved))
 
 
@@ -66,11 +67,38 @@ def each_scoring_model(
         raise UnknownRunError(f"classifier_models has no run {', '.join(sorted(missing))}")
 
 
-def _saved(store: RunStore, table: str, source: str) -> Mapping:
+def each_published_model(store: RunStore, pairs: DataFrame) -> Iterator[tuple[str, ScoringModel]]:
+    """The model of each ``run_id``, from its ``classifier_location`` and ``feature_location``.
+
+    Executors read the files at paths and URIs, and the models are fetched a partition at a time.
+    Any other source is looked up, or refused, as by ``load_scoring_model``.
+    """
+    files = pairs.select("run_id", "classifier_location", "feature_location")
+    for kind in ("classifier", "feature"):
+        source = F.col(f"{kind}_location")
+        uri = F.when(source.contains("/") & ~source.startswith(RUN_SCHEME), source)
+        files = with_content(files.withColumn(kind, store.locate_each(uri, MODEL_FILE)), kind)
+    for row in materialize(files).toLocalIterator():
+        saved = _saved(store, "classifier_models", row.classifier_location, row.classifier)
+        source = _feature_source(row.classifier_location, saved, row.feature_location)
+        features = _saved(store, "feature_models", source, row.feature)
+        yield row.run_id, ScoringModel(_feature_model(store, features), _classifier(saved))
+
+
+def _feature_source(source: str, classifier: Mapping, given: str | None) -> str:
+    if not (features := given or classifier["feature_run_id"]):
+        raise UnknownRunError(f"classifier {source} names no feature model, and none was given")
+    return features
+
+
+def _saved(store: RunStore, table: str, source: str, content: bytes | str | None = None) -> Mapping:
+    """A saved model's record. ``content`` is its file, if that has been read already."""
     if "/" in source:
-        if not (file := find_artifact(store, source) / MODEL_FILE).exists():
-            raise UnknownRunError(f"there is no saved model at {source}")
-        saved = json.loads(file.read_text())
+        if content is None:
+            if not (file := find_artifact(store, source) / MODEL_FILE).exists():
+                raise UnknownRunError(f"there is no saved model at {source}")
+            content = file.read_text()
+        saved = json.loads(content)
         if not saved.keys() >= set(parse_schema(SCHEMAS[table]).names) - {"run_id"}:
             raise UnknownRunError(f"the model at {source} is not one of the {table}")
         return saved

@@ -7,11 +7,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import ModelyardError
-from modelyard.runtime import arrow_table, local_table, parse_schema
+from modelyard.runtime import arrow_table, local_table, parse_schema, ship_package
 from modelyard.sources.catalog import SCHEMAS, read_table
 from modelyard.sources.file_tree import contained
 from modelyard.sources.files import Location
@@ -91,14 +91,18 @@ class RunStore:
 
     def locate(self, uri: str) -> Location:
         """Where the files of an artifact location are. No address can leave a stand-in folder."""
-        path = uri.removeprefix(OBJECT_STORE_SCHEME)
-        is_object = path != uri
-        if not self.stand_in:
-            return self.object_store / path if is_object else Location(self.spark, uri)
-        if not is_object:
-            # No bucket's name starts with an underscore, so other schemes get such folders.
-            path = re.sub(r"^(?:([A-Za-z][\w+.-]*):/{0,2})?", r"_\1/", uri, count=1)
-        return self.object_store / contained(path).replace(":", "%3A")
+        return Location(self.spark, _path_of(uri, self.stand_in))
+
+    def locate_each(self, uri: Column, name: str) -> Column:
+        """Like ``locate``, in tasks: the path of the file ``name`` at each artifact location."""
+        ship_package(self.spark)
+        stand_in = self.stand_in
+
+        @F.udf("string", useArrow=False)
+        def locate(uri):
+            return uri and f"{_path_of(uri, stand_in).removesuffix('/')}/{name}"
+
+        return locate(uri)
 
     def _journal(self, name: str) -> Location:
         return self.path(f"journal/{name}")
@@ -111,6 +115,17 @@ class RunStore:
         return local_table(self.spark, [], SCHEMAS[name])
 
 
+def _path_of(uri: str, stand_in: str | None) -> str:
+    path = uri.removeprefix(OBJECT_STORE_SCHEME)
+    is_object = path != uri
+    if not stand_in:
+        return HADOOP_OBJECT_STORE_SCHEME + path if is_object else uri
+    if not is_object:
+        # No bucket's name starts with an underscore, so other schemes get such folders.
+        path = re.sub(r"^(?:([A-Za-z][\w+.-]*):/{0,2})?", r"_\1/", uri, count=1)
+    return f"{stand_in.removesuffix('/')}/{contained(path).replace(':', '%3A')}"
+
+
 def _last_run_records(base: DataFrame, logged: DataFrame) -> DataFrame:
     """A run is logged when it starts and again when it ends. The end wins, then an import."""
     fields = [name for name in base.columns if name != "run_id"]

@@ -8,8 +8,11 @@ from modelyard.cli import main
 from modelyard.errors import UnknownRunError
 from modelyard.plans.ingest import ingest_raw
 from modelyard.plans.scoring_jobs import try_out_models
+from modelyard.sources.file_tree import update_files
+from modelyard.sources.files import Location
 from modelyard.tracking.handover import publish_models
-from modelyard.tracking.registry import load_scoring_model
+from modelyard.tracking.registry import each_published_model, load_scoring_model
+from modelyard.tracking.runs import MODEL_FILE
 from tests.examples import FEATURES, MODEL
 
 # The runs, their locations and the raw lines are made up for the tests.
@@ -72,6 +75,38 @@ def test_addresses_are_enough_to_score(home, abroad, lines):
     assert abroad.read_set_aside("try_out_models").count() == 1
 
 
+def test_only_tasks_touch_the_model_files(home, abroad, lines, monkeypatch):
+    def guarded(method):
+        def call(location, *args):
+            assert not location.path.endswith(MODEL_FILE)
+            return method(location, *args)
+
+        return call
+
+    for name in ("exists", "read_text", "write_bytes"):
+        monkeypatch.setattr(Location, name, guarded(getattr(Location, name)))
+    ingest_raw(abroad, lines(["1,1,1,1,short"]))
+    assert try_out_models(abroad, publish_models(home.runs).pairs()).count() == 2
+
+
+def test_a_replaced_file_stays_readable(spark, frame, tmp_path):
+    file, content = Location(spark, f"file:{tmp_path}/a b%20/{MODEL_FILE}"), "néw" * 400
+    file.write_bytes(b"old")
+    files = frame("path string, content string", [(file.path, content)])
+    assert [update_files(files), update_files(files)] == [1, 0]
+    assert file.read_text() == content
+
+
+def test_pairs_may_name_runs_and_missing_files_are_refused(workspace, save, frame, tmp_path):
+    def load(*pairs):
+        ddl = "run_id string, classifier_location string, feature_location string"
+        return dict(each_published_model(workspace.runs, frame(ddl, pairs)))
+
+    assert load(("a", f"runs:/{save()}/classifier", None)) == {"a": MODEL}
+    with pytest.raises(UnknownRunError, match="no saved model"):
+        load(("b", f"{tmp_path}/nothing", None))
+
+
 def test_any_fitting_pair_loads_and_others_are_refused(home, abroad):
     publish_models(home.runs)
     assert load_scoring_model(abroad.runs, "s3://bucket/single/classifier", CUBIC) == MODEL
