@@ -29,6 +29,7 @@ from modelyard.llm.latent_space import (
     SharedSpace,
     fit_latent_space,
     inverse_frequencies,
+    term_blocks,
 )
 from modelyard.llm.quotations import RunIndex
 from modelyard.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, materialize
@@ -45,8 +46,8 @@ _LEAKS = f"row {documents.ROW_KEY_TYPE}, item_id bigint, {_EVIDENCE}"
 class Retrieval:
     """How candidates are found and what makes one a leak.
 
-    The space is fitted on the whole benchmark and on about ``max_fit_bytes`` of the corpus, which
-    weigh the same; frequencies and the search cover every document. ``min_overlap`` is the share of
+    Frequencies, the space and the search cover every document and item. In the space, a corpus that
+    is larger than the benchmark is weighted down to the same total. ``min_overlap`` is the share of
     a benchmark passage's squared TF-IDF weight that a candidate must hold. An item has leaked if
     ``min_lcs`` of its words occur in order, or ``min_lcs_answered`` and its whole answer, or a run
     of ``min_quoted_words``. Items of fewer than ``min_words`` occur by chance and prove nothing.
@@ -54,7 +55,6 @@ class Retrieval:
     """
 
     rank: int = 128
-    max_fit_bytes: int = 2 * 2**20
     min_cosine: float = 0.4
     min_overlap: float = 0.25
     min_lcs: float = 0.65
@@ -141,12 +141,10 @@ def _fit_space(texts: DataFrame, items: DataFrame, retrieval: Retrieval) -> Shar
     corpus_bytes, benchmark_bytes = (
         table.agg(F.sum(F.octet_length("text"))).first()[0] or 1 for table in (texts, items)
     )
-    weight = benchmark_bytes / min(corpus_bytes, retrieval.max_fit_bytes)
-    sample = documents.sample(texts, retrieval.max_fit_bytes / corpus_bytes)
-    weighted = sample.select("text", F.lit(min(weight, 1.0)).alias("weight"))
-    idf = inverse_frequencies(texts.select("text").union(items.select("text")))
-    fitted_on = materialize(weighted.union(items.select("text", F.lit(1.0))))
-    return fit_latent_space(fitted_on, idf, retrieval.rank)
+    weight = F.lit(min(benchmark_bytes / corpus_bytes, 1.0)).alias("weight")
+    weighted = texts.select("text", weight).union(items.select("text", F.lit(1.0)))
+    blocks = materialize(term_blocks(weighted), compression="none")
+    return fit_latent_space(blocks, inverse_frequencies(blocks), retrieval.rank)
 
 
 def _blocks(items: DataFrame, space: LatentSpace, retrieval: Retrieval) -> Iterator[_Items]:

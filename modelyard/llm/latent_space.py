@@ -4,7 +4,6 @@ Texts are cut into blocks of words, and a passage is two neighbouring blocks. Wo
 stripped of punctuation and hashed to a fixed number of terms, so the space has a fixed size.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +15,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import chunks, offsets_of, owners, ranges
+from modelyard.llm.batches import (
+    Columns,
+    binary_array,
+    chunks,
+    flat_bytes,
+    map_chunks,
+    offsets_of,
+    owners,
+    ranges,
+)
 from modelyard.llm.words import Words, is_alphanumeric
 from modelyard.operators.blocks import KeyedSums, sum_by_key
-from modelyard.runtime import ship_package
+from modelyard.runtime import parallelism
 
 BLOCK_WORDS = 16
 N_TERMS = 2**15
@@ -30,7 +38,13 @@ _OVERSAMPLING = 8
 # A direction that weighs more than this many blocks is scaled down to it. Otherwise the few
 # directions of function words would rule every cosine.
 _MAX_STRENGTH = 2.0
-_FIT_BYTES_PER_TASK = 2**20
+# Every task returns a whole sketch, so it takes several splits, and many tasks merge the slices.
+_SPLITS_PER_TASK = 8
+_SKETCH_SLICES = 16
+# So many rows of a table stay in the processor's cache while they are added up.
+_ROWS_AT_ONCE = 512
+# Bytes of packed blocks, whose projections take 17 times as much.
+_FITTED_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -115,64 +129,95 @@ class SharedSpace:
         return LatentSpace(self.idf, self.basis.value @ self.rotation)
 
 
+def term_blocks(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its packed ``blocks``, unless that was done before.
+
+    Stored, they take two bytes a word and spare every pass of a fit from splitting the texts again.
+    """
+    if "text" not in texts.columns:
+        return texts
+    others = texts.drop("text").schema
+
+    def split(chunk: pa.RecordBatch) -> Columns:
+        passages = Passages.of(chunk["text"])
+        offsets = offsets_of(np.bincount(passages.text) + 1) * BLOCK_WORDS
+        blocks = binary_array(passages.blocks.astype(np.uint16).ravel(), offsets)
+        return blocks, *chunk.select(others.names).columns
+
+    return map_chunks(texts, split, ", ".join(filter(None, ["blocks binary", others.toDDL()])))
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The log of how few of all blocks of all texts hold each term."""
+    """The log of how few of all blocks hold each term, given texts or their ``term_blocks``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> KeyedSums:
-        for chunk in chunks(batches):
-            blocks = Passages.of(chunk["text"]).blocks
+        for chunk in chunks(batches, "blocks"):
+            blocks, _ = _unpack(chunk)
             counts = np.bincount(blocks.ravel(), minlength=N_TERMS + 1)
             counts[NO_TERM] = len(blocks)
             yield 0, counts
 
-    ship_package(texts.sparkSession)
-    counts = sum_by_key(texts.select("text"), count, 8 * N_TERMS).get(0, np.zeros(N_TERMS + 1))
+    sums = sum_by_key(term_blocks(texts).select("blocks"), count, 8 * N_TERMS)
+    counts = sums.get(0, np.zeros(N_TERMS + 1))
     return np.append(np.log((counts[NO_TERM] + 2) / (counts[:NO_TERM] + 1)), 0).astype(np.float32)
 
 
 def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> SharedSpace:
-    """The leading singular vectors of the blocks of a stored table of ``text`` and ``weight``.
+    """The leading singular vectors of all blocks of a stored table of ``text`` and ``weight``.
 
     The matrix A has a row per block: its TF-IDF vector at unit length, times the root of its
     weight. It is never built. Tasks first apply AᵀA to random vectors, which finds a basis Q of its
-    range, and then add up the small matrix (AQ)ᵀAQ (Halko, Martinsson and Tropp, 2011).
+    range, and then add up the small matrix (AQ)ᵀAQ (Halko, Martinsson and Tropp, 2011). Only these
+    sums are shuffled. The table's ``term_blocks`` may stand for it.
     """
-    ship_package(texts.sparkSession)
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    spread = texts.repartition(math.ceil(n_bytes / _FIT_BYTES_PER_TASK))
-    width = rank + _OVERSAMPLING
-    sums = sum_by_key(spread, partial(_sketch, idf, width, seed), 4 * width * len(idf))
-    sketch = sums.get(0, np.zeros(width * len(idf), np.float32)).reshape(width, -1).T
-    basis = texts.sparkSession.sparkContext.broadcast(weighted := _weighted_basis(sketch, idf))
-    core = sum_by_key(spread, partial(_core, idf, basis), 8 * width**2).get(0, np.zeros(0))
+    spark, blocks = texts.sparkSession, term_blocks(texts).select("blocks", "weight")
+    n_tasks = max(parallelism(spark), blocks.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    blocks, width = blocks.coalesce(n_tasks), rank + _OVERSAMPLING
+    sums = sum_by_key(blocks, partial(_sketch, idf, width, seed), 4 * width * len(idf))
+    sketch = np.zeros((len(idf), width), np.float32)
+    for number, part in enumerate(np.array_split(sketch.ravel(), _SKETCH_SLICES)):
+        part[:] = sums.pop(number, 0)
+    basis = spark.sparkContext.broadcast(weighted := _weighted_basis(sketch, idf))
+    core = sum_by_key(blocks, partial(_core, idf, basis), 8 * width**2).get(0, np.zeros(0))
     values, vectors = _leading_eigenpairs(core.reshape(2 * weighted.shape[1:]))
     rotation = vectors / np.sqrt(np.maximum(values, _MAX_STRENGTH))
     return SharedSpace(idf, basis, rotation[:, :rank].astype(np.float32))
 
 
+def _unpack(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row of terms per block, and each text's number of blocks."""
+    data, offsets = flat_bytes(chunk["blocks"])
+    blocks = data.view(np.uint16).reshape(-1, BLOCK_WORDS)
+    return blocks, np.diff(offsets) // (BLOCK_WORDS * blocks.itemsize)
+
+
 def _rows(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Per chunk, its blocks and the square of the factor that makes each a row of A."""
-    for chunk in chunks(batches):
-        passages = Passages.of(chunk["text"])
-        weights = np.repeat(chunk["weight"].to_numpy(), np.bincount(passages.text) + 1)
-        squares = np.square(idf)[passages.blocks].sum(axis=1)
-        yield passages.blocks, weights / np.maximum(squares, 1e-20)
+    for chunk in chunks(batches, "blocks", _FITTED_AT_ONCE):
+        blocks, n_blocks = _unpack(chunk)
+        weights = np.repeat(chunk["weight"].to_numpy(), n_blocks)
+        squares = np.square(idf).take(blocks).sum(axis=1)
+        yield blocks, (weights / np.maximum(squares, 1e-20)).astype(np.float32)[:, None]
 
 
 def _sketch(idf: np.ndarray, width: int, seed: int, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
     # Every task draws the same random vectors, so they needn't be sent.
     probes = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
     probes *= idf[:, None]
+    sums = np.zeros_like(probes)
     for blocks, scales in _rows(idf, batches):
-        terms, projected = blocks.ravel(), _add_rows(probes, blocks).T * scales
-        sums = [np.bincount(terms, np.repeat(row, BLOCK_WORDS), len(idf)) for row in projected]
-        yield 0, (np.array(sums, np.float32) * idf).ravel()
+        projected = _add_rows(probes, blocks)
+        projected *= scales
+        _add_to_terms(sums, blocks, projected)
+    sums *= idf[:, None]
+    yield from enumerate(np.array_split(sums.ravel(), _SKETCH_SLICES))
 
 
 def _core(idf: np.ndarray, basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> KeyedSums:
     for blocks, scales in _rows(idf, batches):
         projected = _add_rows(basis.value, blocks)
-        yield 0, (projected.T * scales @ projected).ravel()
+        projected *= np.sqrt(scales)
+        yield 0, (projected.T @ projected).astype(float).ravel()
 
 
 def _weighted_basis(sketch: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -193,14 +238,26 @@ def _leading_eigenpairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[kept], vectors[:, kept]
 
 
-def _add_rows(table: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """For each block, the sum of its terms' rows of a table."""
-    sums, rows = np.zeros((2, len(blocks), table.shape[1]), table.dtype)
-    for terms in blocks.T:
-        sums += table.take(terms, axis=0, out=rows, mode="clip")
+def _add_rows(table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``chosen``, the sum of the rows of a table that it names."""
+    sums = np.empty((len(chosen), table.shape[1]), table.dtype)
+    ones, step = np.ones(chosen.shape[1], table.dtype), max(_ROWS_AT_ONCE // chosen.shape[1], 1)
+    for start in range(0, len(chosen), step):
+        rows = table.take(chosen[start : start + step].T, axis=0)
+        np.matmul(ones, rows.reshape(len(ones), -1), out=sums[start : start + step].ravel())
     return sums
 
 
+def _add_to_terms(sums: np.ndarray, blocks: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each block's vector to the sums of its terms. Equally frequent terms go together."""
+    holders = np.argsort(blocks.ravel(), kind="stable") // BLOCK_WORDS
+    counts = np.bincount(blocks.ravel())[:NO_TERM]
+    starts = offsets_of(counts)
+    for count in np.unique(counts[counts > 0]):
+        terms = np.flatnonzero(counts == count)
+        sums[terms] += _add_rows(vectors, holders[starts[terms, None] + np.arange(count)])
+
+
 def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
     vectors /= np.sqrt(np.maximum(np.vecdot(vectors, vectors), 1e-20))[:, None]
     return vectors

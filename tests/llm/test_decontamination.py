@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from modelyard.llm import decontamination
 from modelyard.llm.decontamination import Retrieval, common_subsequence, drop_leaks, find_leaks
 from modelyard.llm.latent_space import NO_TERM, Passages, fit_latent_space, inverse_frequencies
 from tests.llm import brute_force
@@ -43,6 +44,14 @@ def test_the_space_has_the_singular_vectors_of_the_whole_matrix(frame):
     np.testing.assert_allclose(found @ found.T, expected @ expected.T, atol=1e-6)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(docs, frame):
+    words = [f"topic{key}" for key in range(60)]
+    corpus = docs((key, f"{word} " * 15_000) for key, word in enumerate(words))
+    space = decontamination._fit_space(corpus, frame(ITEMS, [(1, prose(20, 1))]), Retrieval())
+    vectors = space.load().embed(Passages.of(pa.array(words)), 0, len(words))
+    np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(words)), atol=1e-3)
+
+
 def test_verbatim_and_reworded_items_are_found_among_more_items_than_dimensions(docs, frame):
     items = [prose(12 + key % 60, key) for key in range(400)]
     verbatim = [buried(item.upper().replace(" ", "” “"), key) for key, item in enumerate(items)]
