@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from modelyard.llm import queries
+from modelyard.llm import decontamination, queries
 from modelyard.llm.segmentation import decode_pieces
 from modelyard.runtime import materialize
 from tests.brute_force import read
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
+from tests.llm.examples import prose
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,20 @@ def test_the_pipeline_applies_every_stage(spark, tables):
     assert decoded[~is_masked].to_dict().items() <= texts.to_dict().items()
 
 
+def test_the_pipeline_fits_the_space_on_every_document(spark, docs, frame, tmp_path, monkeypatch):
+    def counting_fit(rows, *settings):
+        n_fitted.append(rows.count())
+        return fit(rows, *settings)
+
+    fit, n_fitted, item = decontamination.fit_latent_space, [], prose(40, 0)
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting_fit)
+    frame("item_id bigint, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus = docs([(0, item), *((key, f"topic{key} " * 10_000) for key in range(1, 60))])
+    kept = corpus_pipeline.decontaminate(spark, corpus, str(tmp_path)).select("doc_id")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 60))
+    assert n_fitted == [60 + 1]
+
+
 def test_odd_rows_pass_through_every_stage(spark, small, odd_docs):
     docs = odd_docs.selectExpr("*", "0L AS n_chars")
     *cleaning, (_, encode) = corpus_pipeline.STAGES
