@@ -60,7 +60,9 @@ class Workspace:
         return self.dataset("processed", self.project.classifier_experiment, degree)
 
     def dataset(self, layer: str, experiment: str, degree: int) -> Dataset:
-        return Dataset(self.root, f"{layer}/{experiment}/{degree}", self.layer_format)
+        """A layer's dataset. It is compressed, as features take many times their inputs' room."""
+        name = f"{layer}/{experiment}/{degree}"
+        return Dataset(self.root, name, self.layer_format, compressed=True)
 
     def stream_output(self, name: str) -> Dataset:
         """A Parquet dataset that a stream appends to."""

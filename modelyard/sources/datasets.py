@@ -16,18 +16,25 @@ COMPLETION_MARKER = "_SUCCESS"
 _ORIGIN_FILE = "origin.json"
 _STREAM_LOG = "_spark_metadata"
 
+COMPRESSION = {
+    # One task reads a whole gzip file, so files stay short. Higher levels gain little on digits.
+    "json": {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 100_000},
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
     """Files in ``ROOT/data/NAME``, described by ``ROOT/schema/NAME/spark_sql_schema.json``.
 
     A name is a relative path such as ``interim/flower_features/3``. Its parts are plain folders,
-    not partition columns. ``format`` is ``json``, ``csv`` or ``parquet``.
+    not partition columns. ``format`` is ``json``, ``csv`` or ``parquet``. If it is ``compressed``,
+    rows are written with their format's ``COMPRESSION``. Files are read either way.
     """
 
     root: Location
     name: str
     format: str = "json"
+    compressed: bool = False
 
     def __post_init__(self) -> None:
         if any(part in ("", ".", "..") for part in self.name.split("/")):
@@ -107,12 +114,16 @@ class Dataset:
             origin = json.dumps({"run_id": built_by})
             (self.schema_file.parent / _ORIGIN_FILE).write_bytes(origin.encode())
 
+    def _options(self, file_format: str) -> dict[str, str | int]:
+        return COMPRESSION.get(file_format, {}) if self.compressed else {}
+
     def _write(
         self, rows: DataFrame, file_format: str, schema: StructType, built_by: str | None
     ) -> None:
         self.require_absent()
         # The schema goes first and the marker last, so a marked dataset is always readable.
         self._describe(schema, built_by)
-        rows.write.format(file_format).mode("errorifexists").save(self.folder.path)
+        writer = rows.write.format(file_format).options(**self._options(file_format))
+        writer.mode("errorifexists").save(self.folder.path)
         if not self.is_complete():
             (self.folder / COMPLETION_MARKER).write_bytes(b"")

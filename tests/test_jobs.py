@@ -60,6 +60,10 @@ def files_of(dataset):
     return {path: path.stat().st_mtime_ns for path in Path(dataset.folder.path).rglob("*.*")}
 
 
+def parts_of(folder) -> list[bytes]:
+    return [path.read_bytes() for path in Path(folder.path).rglob("part-*")]
+
+
 def test_a_strict_job_fails_on_unusable_lines_and_marks_its_run(workspace, delivery, save):
     ingest_raw(workspace, delivery)
     with pytest.raises(InvalidRowsError):
@@ -131,6 +135,16 @@ def test_only_layers_without_their_marker_are_built(workspace, delivery, save):
     assert files_of(workspace.raw) | files_of(workspace.processed()) == untouched
 
 
+def test_a_rebuilt_layer_and_its_leftovers_take_less_than_one_plain_copy(workspace, delivery, save):
+    run_id = save(random_model(3, 2, seed=0))
+    build_layers(workspace, delivery, run_id, run_id, "interim")
+    Path(workspace.interim().folder.path, "_SUCCESS").unlink()
+    build_layers(workspace, None, run_id, run_id, "interim")
+    parts = parts_of(workspace.interim().folder) + parts_of(workspace.root / "set_aside/leftovers")
+    plain = [row.line for row in workspace.interim().read_lines().collect()]
+    assert len(plain) == 200 and sum(map(len, parts)) < sum(map(len, plain))
+
+
 def test_runs_that_do_not_belong_together_are_refused(workspace, delivery, save):
     run_id, equal, other = save(), save(OTHER_MODEL), save(random_model(3, 2, seed=0))
     with pytest.raises(MismatchedRunsError):
