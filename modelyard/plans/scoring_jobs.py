@@ -35,6 +35,8 @@ IMPORTED_MODELS = "imported_models"
 # Every month of the years 1 to 9999, and the unknown one.
 _MAX_MONTHS = 12 * 9999 + 1
 _MAX_LOAD_DAYS = 100_000
+# Spark sizes tasks by compressed bytes, and predictions take tens of times as many to sort.
+_JOINED_ROWS_PER_TASK = 500_000
 
 
 def load_model_function(store: RunStore, run_id: str) -> Callable[..., Column]:
@@ -154,7 +156,7 @@ def upsert_predictions(workspace: Workspace, rows: DataFrame, run_id: str) -> Da
 
     ``action`` tells whether this call inserted, updated or kept a row. The table is divided by the
     month of ``measured_at``, which never changes for a key, so only months with new predictions
-    are joined and rewritten.
+    are joined and rewritten. The join takes more tasks as these grow, not larger ones.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("predictions", partition_by="month")
@@ -169,12 +171,15 @@ def upsert_predictions(workspace: Workspace, rows: DataFrame, run_id: str) -> Da
         version.alias("updated_in"),
     )
     if table.exists():
-        months = collect_at_most(usable.select("month").distinct(), _MAX_MONTHS, "months")
+        months = collect_at_most(usable.groupBy("month").count(), _MAX_MONTHS, "months")
         affected = table.read().where(F.col("month").isin([row.month for row in months]))
+        n_rows = affected.count() + sum(row["count"] for row in months)
+        tasks = (n_rows // _JOINED_ROWS_PER_TASK + 1, column(project.key), "month")
         replaced = ("prediction", "model_run_id", "updated_in")
         changes = (
-            affected.alias("old")
-            .join(changes.alias("new"), [project.key, "month"], "full")
+            affected.repartition(*tasks)
+            .alias("old")
+            .join(changes.repartition(*tasks).alias("new"), [project.key, "month"], "full")
             .select(
                 column(project.key),
                 "month",

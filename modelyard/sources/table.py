@@ -11,11 +11,14 @@ from pyspark.sql.types import StructType
 
 from modelyard.errors import MissingDatasetError
 from modelyard.functions.text import column
+from modelyard.runtime import configured
 from modelyard.sources.files import Location
 
 MERGED_AT_ONCE = 16
 
 _WRITE_ID = "write_id"
+# With a file open per partition, a task writes rows as they come instead of sorting them all first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,8 @@ class Table:
         # Rebalancing gathers each partition's rows into few files, and still splits a large one.
         gathered = rows.hint("rebalance", self.partition_by)
         writer = gathered.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
-        writer.partitionBy(self.partition_by, _WRITE_ID).parquet(self.folder.path)
+        with configured(rows.sparkSession, _OPEN_FILES):
+            writer.partitionBy(self.partition_by, _WRITE_ID).parquet(self.folder.path)
         return self.folder.glob(f"{self.partition_by}=*/{leaf}")
 
     def _record(self, version: int) -> Location:

@@ -1,5 +1,6 @@
 """Fixtures that all tests share."""
 
+import json
 import os
 from pathlib import Path
 
@@ -59,6 +60,33 @@ def lines(frame):
     return lambda texts: frame("line_id bigint, line string", enumerate(texts))
 
 
+@pytest.fixture
+def peak_task_memory(spark, tmp_path_factory):
+    """Runs a job and gives the most bytes that one of its tasks held, by an event log."""
+
+    def measure(job, *arguments) -> int:
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        plain = context.getConf()
+        for name in ("compress", "rolling.enabled"):
+            plain.set(f"spark.eventLog.{name}", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            job(*arguments)
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_bytes().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return max(task["Peak Execution Memory"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"), FLOWERS)

@@ -299,3 +299,20 @@ def test_an_upsert_rewrites_only_its_months_and_can_be_repeated(workspace, frame
     again = upsert_predictions(workspace, rows.where("specimen_id > 2"), new)
     assert [row.prediction for row in sorted(again.collect())] == ["long", "long", "tall", "tall"]
     assert len(workspace.table("predictions").folder.glob("month=2024-01/*")) == 1
+
+
+def one_busy_month(frame, n_rows: int):
+    alike = frame(SPECIMENS, [specimen(0, 1, 1)]).drop("specimen_id")
+    return alike.sparkSession.range(n_rows).toDF("specimen_id").crossJoin(alike.hint("broadcast"))
+
+
+def test_an_upsert_needs_no_larger_tasks_for_a_larger_month(
+    workspace, frame, save, peak_task_memory, monkeypatch
+):
+    monkeypatch.setattr("modelyard.plans.scoring_jobs._JOINED_ROWS_PER_TASK", 10_000, raising=False)
+    run_id, few, many = save(), one_busy_month(frame, 99_000), one_busy_month(frame, 800_000)
+    upsert_predictions(workspace, one_busy_month(frame, 1), run_id)
+    small, large = (
+        peak_task_memory(upsert_predictions, workspace, rows, run_id) for rows in (few, many)
+    )
+    assert workspace.table("predictions").read().count() == 800_000 and large < 1.5 * small
