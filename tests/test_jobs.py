@@ -1,7 +1,7 @@
 """The batch jobs' side effects: what they write, track, set aside and refuse."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -316,3 +316,13 @@ def test_an_upsert_needs_no_larger_tasks_for_a_larger_month(
         peak_task_memory(upsert_predictions, workspace, rows, run_id) for rows in (few, many)
     )
     assert workspace.table("predictions").read().count() == 800_000 and large < 1.5 * small
+
+
+def test_new_rows_need_no_larger_tasks_for_a_larger_month(workspace, frame, save, peak_task_memory):
+    run_id, few = save(), one_busy_month(frame, 50_000)
+    many = one_busy_month(frame, 800_000).where("specimen_id >= 50000")
+    later = many.withColumn("loaded_at", many.loaded_at + timedelta(days=1))
+    small, large = (
+        peak_task_memory(score_new_rows, workspace, rows, run_id) for rows in (few, later)
+    )
+    assert workspace.table("monthly_predictions").read().count() == 800_000 and large < 1.5 * small
