@@ -1,5 +1,7 @@
 """The batch jobs' side effects: what they write, track, set aside and refuse."""
 
+import gzip
+import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -36,6 +38,7 @@ from modelyard.plans.training_jobs import (
     train_from_features,
     train_group_classifiers,
 )
+from modelyard.sources import datasets
 from modelyard.tracking import reports
 from modelyard.tracking.registry import each_scoring_model, load_feature_model, load_scoring_model
 from modelyard.tracking.runs import Status, get_run
@@ -97,6 +100,15 @@ def test_from_raw_lines_to_tracked_models_and_predictions(workspace, delivery, l
     assert sorted(processed.collect()) == sorted(direct.collect())
 
 
+def test_features_lie_in_short_files_of_gzipped_json(workspace, delivery, save, monkeypatch):
+    monkeypatch.setitem(datasets.COMPRESSION["json"], "maxRecordsPerFile", 10)
+    ingest_raw(workspace, delivery)
+    parts = parts_of(build_features(workspace, save()).folder)
+    files = [gzip.decompress(part).splitlines() for part in parts]
+    vectors = [json.loads(line)["features"]["values"] for file in files for line in file]
+    assert list(map(len, vectors)) == [34] * 200 and max(map(len, files)) == 10
+
+
 def test_jobs_refuse_unknown_runs_other_degrees_and_existing_outputs(workspace, delivery, save):
     run_id = save()
     build_layers(workspace, delivery, run_id, run_id)
