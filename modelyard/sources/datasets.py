@@ -19,6 +19,12 @@ _STREAM_LOG = "_spark_metadata"
 COMPRESSION = {
     # One task reads a whole gzip file, so files stay short. Higher levels gain little on digits.
     "json": {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 100_000},
+    # The default, Snappy, leaves doubles as they are. Long pages let Zstandard look further back.
+    "parquet": {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": 9,
+        "parquet.page.size": 8 * 2**20,
+    },
 }
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from modelyard.errors import (
@@ -228,6 +229,14 @@ def test_the_full_cycle_can_keep_test_rows_out_of_the_feature_model(workspace, r
     assert list(scored.prediction) == brute_force.predictions(model, scored[brute_force.INPUTS])
 
 
+def test_the_full_cycle_writes_parquet_layers_with_zstandard(workspace, rows):
+    cycle = retrain_and_score(replace(workspace, layer_format="parquet"), rows, degree=2)
+    for layer in (cycle.features, cycle.predictions):
+        files = [pq.read_metadata(path) for path in Path(layer.folder.path).glob("part-*")]
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"} and len(layer.read().collect()) == 401
+
+
 def test_every_penalty_gets_a_run_with_its_classifier(workspace, rows, save):
     for c, run in sweep_penalties(workspace, rows, save(), (0.01, 1.0)).items():
         assert get_run(workspace.runs, run.run_id).params["C"] == str(c)
