@@ -103,7 +103,8 @@ class Dataset:
         if self.folder.exists() and self.built_by() not in (None, built_by):
             raise MismatchedRunsError(f"dataset {self.name} was built by run {self.built_by()}")
         self._describe(rows.schema, built_by)
-        return rows.writeStream.format(self.format).option("path", self.folder.path)
+        writer = rows.writeStream.format(self.format).options(**self._options(self.format))
+        return writer.option("path", self.folder.path)
 
     def require_absent(self) -> None:
         """Fail if the dataset exists. Jobs call this before they spend any work on it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.evaluation import rank_models
 from modelyard.operators.traffic import latency_by_size
+from modelyard.sources import datasets
 from modelyard.sources.catalog import SCHEMAS, stream_table
 from modelyard.streaming import features, monitoring, retraining, scoring
 from modelyard.streaming.jobs import into_datasets
@@ -115,6 +116,20 @@ def test_invalid_input_is_set_aside_without_stopping_a_stream(workspace, deliver
     assert unusable.collect() == [(6, "b.csv", "1,2,three,4,a")]
 
 
+def test_a_feature_stream_appends_gzip_even_to_plain_files(workspace, deliver, save, monkeypatch):
+    def catch_up(lines):
+        stream = deliver("specimen_lines", lines)
+        written = features.continuous_features(workspace, stream, run_id, ["line_id"]).catch_up()
+        named = written.select("line_id", "_metadata.file_name").collect()
+        return [Path(name).suffix for _, name in sorted(named)]
+
+    run_id, (first, second) = save(), DELIVERIES["specimen_lines"]
+    with monkeypatch.context() as patch:
+        patch.setattr(datasets, "COMPRESSION", {})
+        catch_up(first)
+    assert catch_up(second) == [".json"] * 5 + [".gz"]
+
+
 def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(workspace, deliver):
     flood = deliver("score_requests", [request(1, [])] * 30_000 + [request(2, None)])
     job = scoring.request_rejects(workspace, flood)
