@@ -148,6 +148,15 @@ def test_only_layers_without_their_marker_are_built(workspace, delivery, save):
     assert files_of(workspace.raw) | files_of(workspace.processed()) == untouched
 
 
+def test_built_layers_are_compressed_and_raw_lines_stay_plain(workspace, delivery, save):
+    run_id = save()
+    raw, *built = (done.dataset for done in build_layers(workspace, delivery, run_id, run_id))
+    delivered = sorted(row.line for row in delivery.collect())
+    assert sorted(b"".join(parts_of(raw.folder)).decode().splitlines()) == delivered
+    for layer in built:
+        assert gzip.decompress(b"".join(parts_of(layer.folder))).count(b"\n") == 200
+
+
 def test_a_rebuilt_layer_and_its_leftovers_take_less_than_one_plain_copy(workspace, delivery, save):
     run_id = save(random_model(3, 2, seed=0))
     build_layers(workspace, delivery, run_id, run_id, "interim")
