@@ -8,7 +8,7 @@ by side, one per lane. States are matrices with one column per lane.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,8 +77,9 @@ class Network:
         return network
 
     def layers(self) -> list[np.ndarray]:
-        ends = np.cumsum([math.prod(layer) for layer in self.shape.layers])
-        return list(map(np.reshape, np.split(self.weights, ends[:-1]), self.shape.layers))
+        shapes = self.shape.layers
+        bounds = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return [self.weights[slice(*own)].reshape(shape) for own, shape in zip(bounds, shapes)]
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each document, whose last symbol is ``END``.
@@ -97,8 +98,8 @@ class Network:
             embedded, states = inputs.take(symbols[places - 1], axis=0), []
             for left, right in pairwise(offsets_of(widths).tolist()):
                 state = _advance(recurrent, embedded[left:right].T, state[:, : right - left]).after
-                states.append(state.T)
-            log_probabilities[places] = self._predict(np.concatenate(states), symbols[places])[0]
+                states.append(state)
+            log_probabilities[places] = self._predict(_as_rows(states), symbols[places])[0]
         return row_sums(log_probabilities, offsets)
 
     def backpropagate(
@@ -113,24 +114,25 @@ class Network:
         gradient = Network(self.shape, np.zeros_like(self.weights))
         d_inputs, d_recurrent, *_ = gradient.layers()
         goes_on, steps = (previous != END).astype(state.dtype), []
-        by_unit = np.ascontiguousarray(inputs.T)
         for symbols, keep in zip(previous, goes_on):
-            steps.append(_advance(recurrent, by_unit.take(symbols, axis=1), state * keep))
+            steps.append(_advance(recurrent, inputs.take(symbols, axis=0).T, state * keep))
             state = steps[-1].after
-        counts = targets >= 0
-        states = np.stack([step.after.T for step in steps])
-        d_states = np.zeros_like(states)
-        log_probabilities, slopes = self._predict(states[counts], targets[counts], gradient)
-        d_states[counts] = slopes
+        states = _as_rows([step.after for step in steps])
+        log_probabilities, slopes = self._predict(states, targets.ravel(), gradient)
+        d_states = slopes.reshape(*targets.shape, n_hidden)
         d_embedded, d_state = np.empty((3 * n_hidden, *previous.shape), state.dtype), 0
+        d_mixed = np.empty_like(d_embedded[:, 0])
+        d_gates, (d_update, d_reset, d_recalled) = d_mixed[: 2 * n_hidden], np.split(d_mixed, 3)
         for time, (before, gates, recalled, proposal, _) in reversed(list(enumerate(steps))):
             update, reset = gates[:n_hidden], gates[n_hidden:]
             d_after = np.ascontiguousarray(d_states[time].T) + d_state
-            d_proposal = d_after * (1 - update) * (1 - proposal * proposal)
-            d_gates = np.concatenate([d_after * (before - proposal), d_proposal * recalled])
+            d_proposal = d_after * (1 - update)
+            d_proposal *= 1 - proposal * proposal
+            np.multiply(d_after, before - proposal, out=d_update)
+            np.multiply(d_proposal, recalled, out=d_reset)
+            np.multiply(d_proposal, reset, out=d_recalled)
             d_gates *= gates * (1 - gates)
             d_embedded[: 2 * n_hidden, time], d_embedded[2 * n_hidden :, time] = d_gates, d_proposal
-            d_mixed = np.concatenate([d_gates, d_proposal * reset])
             d_recurrent += d_mixed @ before.T
             d_state = (d_after * update + recurrent.T @ d_mixed) * goes_on[time]
         symbols = previous.ravel().astype(np.intp)
@@ -141,27 +143,32 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities. With a ``gradient`` to fill, also the states' slopes."""
+        """The targets' log probabilities. With a ``gradient`` to fill, also the states' slopes.
+
+        ``states`` has a row per target, which ends in 1. A negative target gets zeros.
+        """
         *_, classes, members = self.layers()
-        order = np.argsort(targets, kind="stable")
-        target_class, target_member = np.divmod(targets[order], self.shape.class_size)
-        features = np.column_stack([states.take(order, axis=0), np.ones(len(order), states.dtype)])
+        order = np.argsort(targets, kind="stable")[np.count_nonzero(targets < 0) :]
+        target_class, target_member = np.divmod(targets.take(order), self.shape.class_size)
+        features = states.take(order, axis=0)
         bounds = pairwise([*run_starts(target_class).tolist(), len(order)])
-        runs = [(target_class[start], slice(start, end)) for start, end in bounds]
+        runs = [(int(target_class[start]), slice(start, end)) for start, end in bounds]
         class_logits = classes @ features.T
-        member_logits = np.hstack([members[each] @ features[run].T for each, run in runs])
-        result = np.empty(len(order), states.dtype)
-        result[order] = _softmax(class_logits, target_class)
-        result[order] += _softmax(member_logits, target_member)
-        if gradient is None:
+        member_logits = np.empty((self.shape.class_size, len(order)), states.dtype)
+        for each, run in runs:
+            np.matmul(members[each], features[run].T, out=member_logits[:, run])
+        result, learns = np.zeros(len(targets), states.dtype), gradient is not None
+        of_members = _softmax(member_logits, target_member, learns)
+        result[order] = _softmax(class_logits, target_class, learns) + of_members
+        if not learns:
             return result, None
         *_, d_classes, d_members = gradient.layers()
-        d_classes[:], d_features = class_logits @ features, class_logits.T @ classes
+        d_classes[:], d_features = class_logits @ features, class_logits.T @ classes[:, :-1]
         for each, run in runs:
-            d_members[each] = member_logits[:, run] @ features[run]
-            d_features[run] += member_logits[:, run].T @ members[each]
-        d_states = np.empty_like(states)
-        d_states[order] = d_features[:, :-1]
+            np.matmul(member_logits[:, run], features[run], out=d_members[each])
+            d_features[run] += member_logits[:, run].T @ members[each, :, :-1]
+        d_states = np.zeros((len(targets), self.shape.n_hidden), states.dtype)
+        d_states[order] = d_features
         return result, d_states
 
 
@@ -205,20 +212,37 @@ def _advance(recurrent: np.ndarray, embedded: np.ndarray, state: np.ndarray) ->
     mixed = recurrent @ state
     gates = mixed[: 2 * n_hidden]
     gates += embedded[: 2 * n_hidden]
-    gates[:] = 0.5 * np.tanh(0.5 * gates) + 0.5
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
     recalled = mixed[2 * n_hidden :]
     proposal = gates[n_hidden:] * recalled
     proposal += embedded[2 * n_hidden :]
     np.tanh(proposal, out=proposal)
-    return _Step(state, gates, recalled, proposal, proposal + gates[:n_hidden] * (state - proposal))
+    after = state - proposal
+    after *= gates[:n_hidden]
+    after += proposal
+    return _Step(state, gates, recalled, proposal, after)
+
+
+def _as_rows(states: list[np.ndarray]) -> np.ndarray:
+    """A row for each lane of each state, with a 1 at its end for the bias."""
+    rows = np.ones((sum(state.shape[1] for state in states), len(states[0]) + 1), states[0].dtype)
+    np.concatenate([state.T for state in states], out=rows[:, :-1])
+    return rows
+
 
+def _softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> np.ndarray:
+    """The log probability of each column's chosen row.
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log probability of each column's chosen row. Turns ``logits`` into the loss's slopes."""
-    cells = (chosen, np.arange(len(chosen)))
+    Overwrites ``logits``; with the loss's slopes if they are asked for.
+    """
+    cells = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
     logits -= logits.max(axis=0)
-    own = logits[cells]
+    own = logits.take(cells)
     totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    logits[cells] -= 1
+    if with_slopes:
+        logits *= 1 / totals
+        logits.put(cells, logits.take(cells) - 1)
     return own - np.log(totals)

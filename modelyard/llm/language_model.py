@@ -146,7 +146,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(partly_scored.withColumn("line", F.monotonically_increasing_id()))
     # Words beyond the head were scored as unseen, and now get what their counts add.
     rare = _with_short_keys(scored.select("line", F.explode("rare").alias("word")))
-    seen = salted_join(rare, _with_short_keys(model.counts), "word", "line").groupBy("line")
+    counts = _with_short_keys(model.counts)
+    seen = salted_join(rare, counts, "word", "line", n_keys=model.head.n_different).groupBy("line")
     extra = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("extra")
     completed = scored.join(seen.agg(F.count("*").alias("n_rare"), extra), "line", "left")
     base = F.col("base") + F.coalesce("extra", F.lit(0.0))

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.runtime import parallelism
+
 ROWS_PER_SALT = 256
 MAX_SALTS = 4096
 # Any key beyond the most frequent ones holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+HASHED_ROWS_PER_TASK = 250_000
 
 
 def salted_join(
@@ -16,11 +19,15 @@ def salted_join(
     spread_by: Column | str,
     how: str = "inner",
     sizes: DataFrame | None = None,
+    n_keys: int | None = None,
 ) -> DataFrame:
     """Join rows to the one row of their key, dealing those of a frequent key over many tasks.
 
     ``spread_by`` must vary among the rows of a key. Unless ``sizes`` has the ``count`` of each key,
     ``many`` is read an extra time to count them. Rows with a null key match nothing.
+
+    If the rows of ``one`` are short, give their number as ``n_keys``. Each task then holds a
+    bounded share of them in a hash table, and neither side is sorted.
     """
     sizes = many.groupBy(key).count() if sizes is None else sizes
     largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key)
@@ -34,4 +41,8 @@ def salted_join(
 
     dealt = salted(many, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(one, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if n_keys is not None:
+        n_tasks = max(parallelism(many.sparkSession), n_keys // HASHED_ROWS_PER_TASK + 1)
+        dealt = dealt.repartition(n_tasks, key, "_salt")
+        copied = copied.repartition(n_tasks, key, "_salt").hint("shuffle_hash")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

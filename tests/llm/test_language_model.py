@@ -1,6 +1,7 @@
 """The recurrent network's arithmetic, and scores of whole documents."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,15 @@ def test_counts_are_exact_beyond_the_broadcast_head(docs, odd_docs, monkeypatch)
     assert all(-np.inf < row.score < 0 for row in scored)
 
 
+def test_rare_words_are_looked_up_in_bounded_hash_tables(docs, monkeypatch, capsys):
+    monkeypatch.setattr("modelyard.operators.skew.HASHED_ROWS_PER_TASK", 2, raising=False)
+    corpus = docs([(1, " ".join(f"word{i}" for i in range(1000)))])
+    score_documents(corpus, train_language_model(corpus, SMALL, n_parts=1)).explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"(\w+Join) \[word#\d+, _salt", plan) == ["ShuffledHashJoin"]
+    assert re.findall(r"hashpartitioning\(word.*_salt.*, (\d+)\)", plan) == ["501", "501"]
+
+
 def test_word_order_is_learnt_from_all_tasks(docs):
     def chant(seed: int) -> str:
         return " ".join(random.Random(seed).choices(["a b c d", "e b f g", "h i"], k=100))
