@@ -3,7 +3,8 @@
 The ratio compares two multinomials over hashed n-grams (Xie et al., 2023): one of the trusted
 documents and one of the whole corpus. The n-grams are words, pairs of words, and the last two
 characters of each word, which show decoration whatever word it is on. Fitting is one aggregation
-into a fixed number of buckets, and judging one projection. No text is shuffled.
+into a fixed number of buckets, and judging one projection. Texts are shuffled only if the trusted
+ids are too many to broadcast.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import documents
 from modelyard.llm.expressions import integer_table, let, total
+from modelyard.operators.skew import HASHED_ROWS_PER_TASK
+from modelyard.runtime import MAX_BROADCAST_BYTES, parallelism
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -29,6 +32,7 @@ _SYMBOL = "[#*$%&|<>]"
 _PSEUDO_COUNT = 5.0
 # Log ratios are added up as integers, so a verdict never depends on the order of a sum.
 _UNITS_PER_NAT = 10_000
+_BYTES_PER_ID = 16
 
 
 @dataclass(frozen=True)
@@ -44,19 +48,13 @@ class QualityModel:
         return units / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
 
 
-def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, bucket_bits: int = 15, max_trusted: int = 100_000
-) -> QualityModel:
-    """Count the n-grams of all documents, and of those whose ``doc_id`` is in ``trusted``.
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, bucket_bits: int = 15) -> QualityModel:
+    """Count the n-grams of all documents, and of all those whose ``doc_id`` is in ``trusted``.
 
-    Of more than ``max_trusted`` ids, a sample by hash is the target, which bounds the broadcast.
     Null and repeated ids in ``trusted`` change nothing. Without any trusted text every ratio is 0,
     so that only the counting rules reject documents.
     """
-    ids = trusted.select(documents.doc_id()).dropna().distinct()
-    sampled = documents.sample(ids, max_trusted / max(ids.count(), 1))
-    target = sampled.orderBy("doc_id").limit(max_trusted).withColumn("trusted", F.lit(True))
-    marked = documents.texts(docs).join(F.broadcast(target), "doc_id", "left")
+    marked = _mark_trusted(documents.texts(docs), trusted)
     ngrams = marked.select("trusted", F.explode(hashed_ngrams(F.col("text"))).alias("ngram"))
     by_bucket = ngrams.groupBy(F.col("ngram").bitwiseAND(2**bucket_bits - 1))
     counts = by_bucket.agg(F.count("*"), F.count("trusted"))
@@ -98,6 +96,17 @@ def hashed_ngrams(text: Column) -> Column:
     return _with_words(text, lambda words, ngrams, n_blanks: ngrams)
 
 
+def _mark_trusted(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add ``trusted``, true or null. A task holds a bounded share of the ids and sorts no text."""
+    ids = trusted.select(documents.doc_id()).dropna().distinct()
+    n_ids, marks = ids.count(), ids.withColumn("trusted", F.lit(True))
+    if n_ids * _BYTES_PER_ID <= MAX_BROADCAST_BYTES:
+        return texts.join(F.broadcast(marks), "doc_id", "left")
+    n_tasks = max(parallelism(texts.sparkSession), n_ids // HASHED_ROWS_PER_TASK + 1)
+    shares = marks.repartition(n_tasks, "doc_id").hint("shuffle_hash")
+    return texts.repartition(n_tasks, "doc_id").join(shares, "doc_id", "left")
+
+
 def _with_words(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
     """``body(words, ngrams, n_blanks)``. The n-grams start with the pairs, in the words' order."""
 

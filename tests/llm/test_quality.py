@@ -59,6 +59,13 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(docs):
     assert judged.where("doc_id = 1").first().log_ratio == pytest.approx(np.mean(ratios), abs=1e-4)
 
 
+@pytest.mark.parametrize("n_trusted", [300_000, 1_100_000])
+def test_every_trusted_document_counts_however_many_there_are(spark, corpus, model, n_trusted):
+    # As for ``model``, the trusted ids that occur in the corpus are 0 to 29.
+    trusted = spark.range(30 - n_trusted, 30).toDF("doc_id")
+    assert np.array_equal(fit_quality_model(corpus, trusted).log_ratios, model.log_ratios)
+
+
 def test_without_trusted_text_every_score_ties_with_zero_and_stays(docs, odd_docs):
     neutral = fit_quality_model(docs([]), docs([]), bucket_bits=3)
     assert judge_quality(docs([]), neutral).collect() == []
