@@ -17,7 +17,7 @@ from modelyard.plans.feature_jobs import require_same_features
 from modelyard.plans.ingest import load_features, usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
-from modelyard.runtime import broadcast_if_small, cached, collect_at_most
+from modelyard.runtime import cached, collect_at_most, try_broadcast
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import feature_problem
 from modelyard.sources.table import Table
@@ -120,7 +120,8 @@ def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
     ``rows`` need ``loaded_at`` and ``measured_at``. Each load day's number of rows and a checksum
     of their keys are committed together with the predictions, so a repeated call adds nothing
     twice. Only days for which these have changed are compared with earlier predictions by key. A
-    row is therefore scored however late it becomes visible.
+    row is therefore scored however late it becomes visible. The comparison takes more tasks as
+    these days grow, not larger ones.
     """
     project, model = workspace.project, load_scoring_model(workspace.runs, run_id)
     table = workspace.table("monthly_predictions", partition_by="month")
@@ -139,7 +140,10 @@ def score_new_rows(workspace: Workspace, rows: DataFrame, run_id: str) -> Table:
     pending = usable.where(loaded_on(changed))
     if reopened := changed.keys() & seen.keys():
         scored = table.read().where(loaded_on(reopened)).select(key)
-        pending = pending.join(broadcast_if_small(scored), project.key, "left_anti")
+        if (known := try_broadcast(scored)) is None:
+            n_rows = scored.count() + sum(n_loaded for n_loaded, _ in changed.values())
+            known = scored.repartition(n_rows // _JOINED_ROWS_PER_TASK + 1, key).hint("merge")
+        pending = pending.join(known, project.key, "left_anti")
     predictions = predict(pending, model).select(
         key,
         "loaded_at",

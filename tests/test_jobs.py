@@ -39,6 +39,7 @@ from modelyard.plans.training_jobs import (
     train_from_features,
     train_group_classifiers,
 )
+from modelyard.runtime import configured
 from modelyard.sources import datasets
 from modelyard.tracking import reports
 from modelyard.tracking.registry import each_scoring_model, load_feature_model, load_scoring_model
@@ -356,3 +357,19 @@ def test_new_rows_need_no_larger_tasks_for_a_larger_month(workspace, frame, save
         peak_task_memory(score_new_rows, workspace, rows, run_id) for rows in (few, later)
     )
     assert workspace.table("monthly_predictions").read().count() == 800_000 and large < 1.5 * small
+
+
+def test_late_rows_need_no_larger_tasks_for_a_larger_load_day(
+    workspace, frame, save, peak_task_memory, monkeypatch
+):
+    monkeypatch.setattr("modelyard.plans.scoring_jobs._JOINED_ROWS_PER_TASK", 30_000)
+    run_id, peaks = save(), []
+    # One partition stands for any number of them that a day has outgrown.
+    with configured(workspace.spark, {"spark.sql.shuffle.partitions": "1"}):
+        for n_rows in (120_000, 1_500_000):
+            score_new_rows(workspace, one_busy_month(frame, n_rows), run_id)
+            one_more = one_busy_month(frame, n_rows + 1)
+            peaks.append(peak_task_memory(score_new_rows, workspace, one_more, run_id))
+    small, large = peaks
+    assert workspace.table("monthly_predictions").read().count() == 1_500_001
+    assert large < 1.5 * small
