@@ -15,7 +15,7 @@ from modelyard.operators.features import apply_feature_model, fit_feature_model
 from modelyard.plans.ingest import usable_raw_rows
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE
-from modelyard.sources.datasets import Dataset
+from modelyard.sources.datasets import Dataset, Draft
 from modelyard.tracking.artifacts import RUN_SCHEME, find_artifact
 from modelyard.tracking.registry import load_feature_model
 from modelyard.tracking.runs import get_param, start_run
@@ -85,8 +85,19 @@ def build_features(workspace: Workspace, run_id: str, strict: bool = False) -> D
         raise ModelyardError(f"run {run_id} logged degree {degree} but saved degree {model.degree}")
     target = workspace.interim(degree)
     target.require_absent()
-    usable = usable_raw_rows(workspace, "build_features", strict)
-    target.write(feature_rows(usable, model, [workspace.project.label]), built_by=run_id)
+    topic, label = "build_features", workspace.project.label
+    # A strict job fails before it writes anything, and a draft would add a column to Parquet files.
+    if strict or target.format != "json":
+        usable = usable_raw_rows(workspace, topic, strict)
+        target.write(feature_rows(usable, model, [label]), built_by=run_id)
+        return target
+    draft = Draft(target, workspace.aside_folder("drafts"))
+
+    def write_features(parsed: DataFrame) -> DataFrame:
+        return draft.write(feature_rows(parsed, model, [label, "line"]))
+
+    usable_raw_rows(workspace, topic, sieve=write_features)
+    draft.publish(built_by=run_id)
     return target
 
 

@@ -12,7 +12,7 @@ from modelyard.functions.text import column
 from modelyard.plans.workspace import Workspace
 from modelyard.project import DEFAULT_DEGREE, Project
 from modelyard.runtime import cached, spread
-from modelyard.sources.csv_lines import check_csv_lines, split_usable_lines
+from modelyard.sources.csv_lines import Sieve, check_csv_lines, split_usable_lines
 from modelyard.sources.datasets import Dataset
 from modelyard.sources.json_lines import (
     FEATURE_PROBLEMS,
@@ -40,10 +40,12 @@ def ingest_raw(workspace: Workspace, lines: DataFrame) -> Dataset:
     return workspace.raw
 
 
-def usable_raw_rows(workspace: Workspace, topic: str, strict: bool = False) -> DataFrame:
+def usable_raw_rows(
+    workspace: Workspace, topic: str, strict: bool = False, sieve: Sieve | None = None
+) -> DataFrame:
     """The raw rows whose inputs are all finite. Other lines are set aside, or fail a strict job."""
     schema, inputs = workspace.raw.load_schema(), workspace.project.inputs
-    usable, unusable = split_usable_lines(workspace.raw.read_lines(), schema, inputs)
+    usable, unusable = split_usable_lines(workspace.raw.read_lines(), schema, inputs, sieve)
     workspace.set_aside(unusable, topic, strict)
     return usable.drop("line")
 

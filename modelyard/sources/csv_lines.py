@@ -4,7 +4,7 @@ Lines are split with built-in functions rather than by Spark's CSV source, which
 on one line with very many fields, takes "5d" or "0x1p3" for numbers and can't say what was wrong.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 # A number that is sure to parse and to be finite.
 _PLAIN_NUMBER = r"-?\d{1,300}+(?:\.\d*+)?"
 
+# Writes parsed rows, of which only the unusable ones have a ``line``, and gives those lines back.
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns to a batch or stream with a column ``line``, keeping damaged rows.
@@ -32,15 +35,17 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def split_usable_lines(
-    lines: DataFrame, schema: StructType, inputs: Sequence[str]
+    lines: DataFrame, schema: StructType, inputs: Sequence[str], sieve: Sieve | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The parsed lines whose inputs are all finite, and unparsed the others that aren't blank.
 
     Nearly all lines hold plain numbers, which one pattern can tell, so finding the others costs far
-    less than parsing everything again.
+    less than parsing everything again. It still takes a second scan, unless the job writes its rows
+    through a ``sieve``: then only the lines that it gives back are looked at.
     """
+    rest = sieve(_inputs_or_line(lines, schema, inputs)) if sieve else lines
     fields = (_PLAIN_NUMBER if name in inputs else '[^,"]*+' for name in schema.names)
-    doubtful = lines.where(~F.col("line").rlike(rf"^{','.join(fields)}\z"))
+    doubtful = rest.where(~F.col("line").rlike(rf"^{','.join(fields)}\z"))
     usable = filter_in_place(parse_csv_lines(lines, schema), all_finite(inputs))
     unusable = filter_in_place(parse_csv_lines(doubtful, schema), ~all_finite(inputs))
     return usable, unusable.select(*map(column, lines.columns))
@@ -71,6 +76,15 @@ def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _inputs_or_line(lines: DataFrame, schema: StructType, inputs: Sequence[str]) -> DataFrame:
+    """The lines that aren't blank, parsed: usable ones keep their inputs, the others their line."""
+    fields = _with_fields(lines, schema).drop("_fields", *_text_names(schema))
+    # Filtering after the parser also keeps its generated method small enough for the JIT.
+    parsed, is_usable = filter_in_place(fields, ~is_blank("line")), all_finite(inputs)
+    values = {name: F.when(is_usable, column(name)) for name in inputs}
+    return parsed.withColumns({**values, "line": F.when(~is_usable, F.col("line"))})
+
+
 def _text_names(schema: StructType) -> list[str]:
     return [f"_text{position}" for position in range(len(schema))]
 

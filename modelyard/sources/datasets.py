@@ -1,13 +1,16 @@
 """Named datasets whose schema is stored beside them, so that nothing is ever inferred."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from modelyard.errors import DatasetExistsError, MismatchedRunsError, MissingDatasetError
+from modelyard.runtime import configured
 from modelyard.sources.csv_lines import parse_csv_lines
 from modelyard.sources.files import Location
 
@@ -15,6 +18,9 @@ SCHEMA_FILE = "spark_sql_schema.json"
 COMPLETION_MARKER = "_SUCCESS"
 _ORIGIN_FILE = "origin.json"
 _STREAM_LOG = "_spark_metadata"
+_IS_KEPT = "_is_kept"
+# A task sorts its rows once it has this many files open, and a draft needs two.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 COMPRESSION = {
     # One task reads a whole gzip file, so files stay short. Higher levels gain little on digits.
@@ -88,9 +94,11 @@ class Dataset:
         trimmed = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
         return lines.selectExpr(f"{trimmed} AS line")
 
-    def write(self, rows: DataFrame, built_by: str | None = None) -> None:
+    def write(
+        self, rows: DataFrame, built_by: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Write a new dataset and its schema. An existing one is left unchanged."""
-        self._write(rows, self.format, rows.schema, built_by)
+        self._write(rows, self.format, rows.schema, built_by, partition_by)
 
     def write_lines(self, lines: DataFrame, schema: StructType) -> None:
         """Lay the column ``line`` out unchanged as a new dataset that is declared as ``schema``."""
@@ -106,6 +114,14 @@ class Dataset:
         writer = rows.writeStream.format(self.format).options(**self._options(self.format))
         return writer.option("path", self.folder.path)
 
+    def take_over(self, files: Location, schema: StructType, built_by: str | None = None) -> None:
+        """Move a folder of finished files here as a new dataset. No folder means no rows."""
+        self.require_absent()
+        self._describe(schema, built_by)
+        if files.exists():
+            files.move_to(self.folder)
+        (self.folder / COMPLETION_MARKER).write_bytes(b"")
+
     def require_absent(self) -> None:
         """Fail if the dataset exists. Jobs call this before they spend any work on it."""
         if self.folder.exists():
@@ -125,12 +141,48 @@ class Dataset:
         return COMPRESSION.get(file_format, {}) if self.compressed else {}
 
     def _write(
-        self, rows: DataFrame, file_format: str, schema: StructType, built_by: str | None
+        self,
+        rows: DataFrame,
+        file_format: str,
+        schema: StructType,
+        built_by: str | None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.require_absent()
         # The schema goes first and the marker last, so a marked dataset is always readable.
         self._describe(schema, built_by)
         writer = rows.write.format(file_format).options(**self._options(file_format))
-        writer.mode("errorifexists").save(self.folder.path)
+        writer.partitionBy(*partition_by).mode("errorifexists").save(self.folder.path)
         if not self.is_complete():
             (self.folder / COMPLETION_MARKER).write_bytes(b"")
+
+
+@dataclass(frozen=True)
+class Draft:
+    """The files of a new JSON dataset, written in one pass with the lines that it leaves out.
+
+    ``folder`` must be new and on the target's file system. It is removed when the application ends.
+    """
+
+    target: Dataset
+    folder: Location
+
+    @property
+    def _both(self) -> Dataset:
+        return replace(self.target, root=self.folder)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose ``line`` is null, and give back the other rows' ``line`` alone."""
+        line = F.col("line")
+        # JSON omits null fields, so the kept rows show no line. As bytes, the others come back
+        # unchanged even if they aren't valid UTF-8.
+        divided = rows.withColumns({"line": line.cast("binary"), _IS_KEPT: line.isNull()})
+        self.folder.create_temporary()
+        with configured(rows.sparkSession, _OPEN_FILES):
+            self._both.write(divided, partition_by=[_IS_KEPT])
+        return self._both.read().where(~F.col(_IS_KEPT)).select(line.cast("string"))
+
+    def publish(self, built_by: str | None = None) -> None:
+        """Make the kept rows the target dataset, by renaming their folder."""
+        schema = self._both.read().drop("line", _IS_KEPT).schema
+        self.target.take_over(self._both.folder / f"{_IS_KEPT}=true", schema, built_by)

@@ -61,10 +61,10 @@ def lines(frame):
 
 
 @pytest.fixture
-def peak_task_memory(spark, tmp_path_factory):
-    """Runs a job and gives the most bytes that one of its tasks held, by an event log."""
+def task_metrics(spark, tmp_path_factory):
+    """Runs a job and gives the metrics of each of its tasks, by an event log."""
 
-    def measure(job, *arguments) -> int:
+    def measure(job, *arguments) -> list[dict]:
         folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
         plain = context.getConf()
         for name in ("compress", "rolling.enabled"):
@@ -81,12 +81,23 @@ def peak_task_memory(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (folder / "job").read_bytes().splitlines())
-        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-        return max(task["Peak Execution Memory"] for task in tasks)
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
     return measure
 
 
+@pytest.fixture
+def peak_task_memory(task_metrics):
+    """Runs a job and gives the most bytes that one of its tasks held."""
+    return lambda *call: max(task["Peak Execution Memory"] for task in task_metrics(*call))
+
+
+@pytest.fixture
+def rows_read(task_metrics):
+    """Runs a job and gives how many rows its tasks read."""
+    return lambda *call: sum(task["Input Metrics"]["Records Read"] for task in task_metrics(*call))
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"), FLOWERS)

@@ -49,6 +49,8 @@ from tests.examples import ODD_SPECIMENS, OTHER_MODEL, SPECIMENS, csv_lines, ran
 
 # Lines damaged on purpose for the tests.
 UNUSABLE_LINES = ["1,2,3", "1,NaN,3,4,a", "length,width,length,width,class"]
+ODD_USABLE = [b"1,2,3,4", b"1,2,3,4,", b'"1", 2 ,3e0,-0.0,"a,b",extra']
+ODD_UNUSABLE = [b",,,,", b"1,2,3,1e999,a", b'\xff\x00"\\,\r2', b'{"line":null}']
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +113,55 @@ def test_features_lie_in_short_files_of_gzipped_json(workspace, delivery, save,
     assert list(map(len, vectors)) == [34] * 200 and max(map(len, files)) == 10
 
 
+def test_a_feature_build_reads_the_raw_layer_once(workspace, delivery, save, rows_read):
+    ingest_raw(workspace, delivery)
+    assert 1 <= rows_read(build_features, workspace, save()) / delivery.count() < 1.1
+
+
+def test_a_feature_build_sorts_nothing(workspace, delivery, save, peak_task_memory):
+    ingest_raw(workspace, delivery)
+    assert peak_task_memory(build_features, workspace, save()) == 0
+
+
+@pytest.mark.parametrize("usable", [[], ODD_USABLE * 2], ids=["no_rows", "rows"])
+@pytest.mark.parametrize("unusable", [[], ODD_UNUSABLE * 2], ids=["clean", "damaged"])
+def test_odd_lines_end_up_in_the_same_place_in_either_format(
+    workspace, frame, save, tmp_path, usable, unusable
+):
+    def built(home):
+        ingest_raw(home, delivered.selectExpr("string(line) AS line"))
+        layer = build_features(home, run_id)
+        aside = home.read_set_aside("build_features")
+        assert aside.dtypes == [("line", "string")] and layer.built_by() == run_id
+        assert sorted(row[0] for row in aside.selectExpr("binary(line)").collect()) == expected
+        return layer.load_schema(), sorted(map(repr, layer.read().collect()))
+
+    run_id, expected = save(), sorted(unusable)
+    delivered = frame("line binary", [(line,) for line in (None, b"", b" ", *usable, *unusable)])
+    other = replace(workspace, folder=str(tmp_path / "other"), layer_format="parquet")
+    workspace.root.copy_to(other.root)
+    assert built(workspace) == built(other)
+    stored = gzip.decompress(b"".join(parts_of(workspace.interim().folder))).splitlines()
+    fields = [json.loads(line).keys() - {"class"} for line in stored]
+    assert fields == [{*MEASUREMENTS, "features"}] * len(usable)
+    assert batch_score(workspace, run_id).read().count() == len(usable)
+
+
+def test_features_are_not_marked_before_unusable_lines_are_set_aside(
+    workspace, delivery, save, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    run_id = save()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(workspace), "set_aside", stop)
+        build_layers(workspace, delivery, run_id, run_id, "interim")
+    raw, interim = build_layers(workspace, None, run_id, run_id, "interim")
+    assert (raw.action, interim.action, interim.dataset.read().count()) == ("skipped", "built", 200)
+    assert workspace.read_set_aside("build_features").count() == len(UNUSABLE_LINES)
+
+
 def test_jobs_refuse_unknown_runs_other_degrees_and_existing_outputs(workspace, delivery, save):
     run_id = save()
     build_layers(workspace, delivery, run_id, run_id)
