@@ -77,9 +77,14 @@ def require_same_features(workspace: Workspace, *run_ids: str | None) -> None:
         raise MismatchedRunsError(f"runs {' and '.join(known)} build different features")
 
 
-def build_features(workspace: Workspace, run_id: str, strict: bool = False) -> Dataset:
-    """Apply a saved feature model to the raw dataset; write the interim dataset of its degree."""
-    degree = logged_degree(workspace, run_id)
+def build_features(
+    workspace: Workspace, run_id: str, strict: bool = False, *, degree: int | None = None
+) -> Dataset:
+    """Apply a saved feature model to the raw dataset; write the interim dataset of its degree.
+
+    ``degree`` is the one that the run logged, if the caller has looked it up already.
+    """
+    degree = degree or logged_degree(workspace, run_id)
     model = load_feature_model(workspace.runs, run_id)
     if model.degree != degree:
         raise ModelyardError(f"run {run_id} logged degree {degree} but saved degree {model.degree}")

@@ -42,7 +42,7 @@ def build_layers(
         raise ValueError(f"the target layer is one of {', '.join(LAYERS)}, not {target!r}")
     if lines is None and not workspace.raw.is_complete():
         raise MissingDatasetError("the raw layer is missing, and no lines were given to build it")
-    degree = logged_degree(workspace, feature_run_id)
+    degree, trained_on = logged_degree(workspace, feature_run_id), None
     if target != "raw" and workspace.interim(degree).is_complete():
         require_same_features(workspace, feature_run_id, workspace.interim(degree).built_by())
     if target == "processed" and not workspace.processed(degree).is_complete():
@@ -50,10 +50,13 @@ def build_layers(
         require_same_features(workspace, feature_run_id, trained_on)
     recipes = {
         "raw": (workspace.raw, lambda: ingest_raw(workspace, lines)),
-        "interim": (workspace.interim(degree), lambda: build_features(workspace, feature_run_id)),
+        "interim": (
+            workspace.interim(degree),
+            lambda: build_features(workspace, feature_run_id, degree=degree),
+        ),
         "processed": (
             workspace.processed(degree),
-            lambda: batch_score(workspace, classifier_run_id, degree),
+            lambda: batch_score(workspace, classifier_run_id, degree, trained_on=trained_on),
         ),
     }
     outcomes = []

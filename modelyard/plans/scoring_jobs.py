@@ -53,18 +53,26 @@ def import_model(workspace: Workspace, classifier: str, features: str) -> str:
     return run.run_id
 
 
-def batch_score(workspace: Workspace, run_id: str, degree: int = DEFAULT_DEGREE) -> Dataset:
+def batch_score(
+    workspace: Workspace,
+    run_id: str,
+    degree: int = DEFAULT_DEGREE,
+    *,
+    trained_on: str | None = None,
+) -> Dataset:
     """Score the interim dataset with a saved classifier and write the processed dataset.
 
     It holds the inputs and ``prediction``. Broken lines and vectors that don't fit are set aside.
     A dataset that was built by another feature model than the classifier's is refused.
+    ``trained_on`` is the classifier's feature run, if the caller has looked it up already.
     """
     classifier = load_classifier(workspace.runs, run_id)
     inputs = [column(name) for name in workspace.project.inputs]
     if classifier.n_features != term_count(len(inputs), degree):
         raise ModelyardError(f"classifier {run_id} doesn't take features of degree {degree}")
     if built_by := workspace.interim(degree).built_by():
-        require_same_features(workspace, built_by, feature_run_of(workspace.runs, run_id))
+        trained_on = trained_on or feature_run_of(workspace.runs, run_id)
+        require_same_features(workspace, built_by, trained_on)
     target = workspace.processed(degree)
     target.require_absent()
     fits = F.col("problem").isNull()

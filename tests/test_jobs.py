@@ -43,7 +43,8 @@ from modelyard.runtime import configured
 from modelyard.sources import datasets
 from modelyard.tracking import reports
 from modelyard.tracking.registry import each_scoring_model, load_feature_model, load_scoring_model
-from modelyard.tracking.runs import Status, get_run
+from modelyard.tracking.runs import Status, get_run, start_run
+from modelyard.tracking.store import RunStore
 from tests import brute_force
 from tests.examples import ODD_SPECIMENS, OTHER_MODEL, SPECIMENS, csv_lines, random_model, specimens
 
@@ -200,6 +201,37 @@ def test_only_layers_without_their_marker_are_built(workspace, delivery, save):
     assert files_of(workspace.raw) | files_of(workspace.processed()) == untouched
 
 
+def test_the_steps_of_a_build_do_not_repeat_its_lookups(workspace, delivery, save, monkeypatch):
+    def recording(store, name):
+        scanned.append(name)
+        return table(store, name)
+
+    run_id, table, scanned = save(), RunStore.table, []
+    monkeypatch.setattr(RunStore, "table", recording)
+    build_layers(workspace, delivery, run_id, run_id)
+    # The degree, the classifier's feature run, the feature model and the classifier's weights.
+    assert scanned == ["run_params", "classifier_models", "feature_models", "classifier_models"]
+
+
+def test_a_build_takes_repeated_parameters_and_a_classifier_without_a_feature_run(
+    workspace, delivery
+):
+    params = {"degree": OTHER_MODEL.features.degree}
+    with start_run(workspace.runs, "saved", params) as run:
+        run.log_params(params)
+        run.save_feature_model(OTHER_MODEL.features)
+        run.save_classifier(OTHER_MODEL.classifier, feature_run_id=None)
+    *_, processed = build_layers(workspace, delivery, run.run_id, run.run_id)
+    assert processed.dataset.read().count() == 200
+
+
+def test_a_build_refuses_a_run_that_logged_another_degree_than_it_saved(workspace, delivery):
+    with start_run(workspace.runs, "saved", {"degree": 2}) as run:
+        run.save_scoring_model(OTHER_MODEL)
+    with pytest.raises(ModelyardError, match="logged degree 2 but saved degree 3"):
+        build_layers(workspace, delivery, run.run_id, run.run_id)
+
+
 def test_built_layers_are_compressed_and_raw_lines_stay_plain(workspace, delivery, save):
     run_id = save()
     raw, *built = (done.dataset for done in build_layers(workspace, delivery, run_id, run_id))
