stream_build_features: compress at the layer's gzip level

Symptom: A stream spent about half as much CPU again as the batch job on writing the same features.
Evidence: On 1,200,000 lines the writing stage took 45 of the query's 72 CPU seconds, and the second scan for unusable lines took 2. Spark's file sink ignores the gzip level among a writer's options, so it used the default instead of the layer's level 4.
Fix: Put the layer's level into the session while the job's streams start, and restore the session afterwards. Sinks, checkpoints and rows are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1043 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.25 GB, longest task 71 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6899 -> 4739 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 25.48 GB, longest task 224 -> 119 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1300 -> 994 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.25 GB, longest task 70 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,13 +18,14 @@ SCHEMA_FILE = "spark_sql_schema.json"
 COMPLETION_MARKER = "_SUCCESS"
 _ORIGIN_FILE = "origin.json"
 _STREAM_LOG = "_spark_metadata"
+_GZIP_LEVEL = "zlib.compress.level"
 _IS_KEPT = "_is_kept"
 # A task sorts its rows once it has this many files open, and a draft needs two.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 COMPRESSION = {
     # One task reads a whole gzip file, so files stay short. Higher levels gain little on digits.
-    "json": {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 100_000},
+    "json": {"compression": "gzip", _GZIP_LEVEL: "FOUR", "maxRecordsPerFile": 100_000},
     # The default, Snappy, leaves doubles as they are. Long pages let Zstandard look further back.
     "parquet": {
         "compression": "zstd",
@@ -60,6 +61,12 @@ class Dataset:
     def schema_file(self) -> Location:
         return self.root / "schema" / self.name / SCHEMA_FILE
 
+    @property
+    def stream_settings(self) -> dict[str, str]:
+        """The writer's options that a stream's file sink heeds only as settings of the session."""
+        level = self._options(self.format).get(_GZIP_LEVEL)
+        return {_GZIP_LEVEL: level} if level else {}
+
     def is_complete(self) -> bool:
         """Whether the dataset is safe to read. A stream's own log hides its unfinished files."""
         return (self.folder / COMPLETION_MARKER).exists() or (self.folder / _STREAM_LOG).exists()

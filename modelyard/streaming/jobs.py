@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,19 +24,22 @@ class StreamJob:
 
     Each keeps its checkpoint inside its output, so building the same job again resumes it. State
     is spread over the whole cluster, unless ``state_partitions`` says that it is small.
+    ``settings`` change the session for this job's streams alone.
     """
 
     spark: SparkSession
     writers: tuple[DataStreamWriter, ...]
     read: Callable[[], DataFrame]
     state_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @contextmanager
     def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
         """Keep the job running for a block, by default taking each batch as soon as it can."""
         queries, trigger = [], trigger or {"processingTime": "0 seconds"}
+        n_partitions = self.state_partitions or parallelism(self.spark)
         try:
-            with _stream_settings(self.spark, self.state_partitions or parallelism(self.spark)):
+            with _stream_settings(self.spark, n_partitions), configured(self.spark, self.settings):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
@@ -66,7 +69,8 @@ def into_datasets(outputs: Mapping[Dataset, DataFrame], built_by: str | None = N
         for dataset, rows in outputs.items()
     )
     main = next(iter(outputs))
-    return StreamJob(main.root.spark, tuple(writers), main.read)
+    settings = dict(item for dataset in outputs for item in dataset.stream_settings.items())
+    return StreamJob(main.root.spark, tuple(writers), main.read, settings=settings)
 
 
 def into_table(

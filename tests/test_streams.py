@@ -130,6 +130,27 @@ def test_a_feature_stream_appends_gzip_even_to_plain_files(workspace, deliver, s
     assert catch_up(second) == [".json"] * 5 + [".gz"]
 
 
+def test_a_feature_stream_compresses_at_the_level_of_its_layer(
+    workspace, deliver, save, tmp_path, monkeypatch
+):
+    def written_bytes(level):
+        monkeypatch.setitem(datasets.COMPRESSION["json"], "zlib.compress.level", level)
+        home = replace(workspace, folder=str(tmp_path / level))
+        workspace.root.copy_to(home.root)
+        written = features.continuous_features(home, stream, run_id, ["line_id"]).catch_up()
+        assert sorted(row.line_id for row in written.collect()) == [0, *range(200)]
+        assert home.stream_output("unusable_lines").read().collect() == [damaged] * 2
+        return sum(part.stat().st_size for part in Path(home.interim().folder.path).glob("part-*"))
+
+    # Made up for the test: a repeated id, a null line and a damaged one without an id.
+    damaged = (None, None, "1,2,three,4,a")
+    lines = [(index, "a.csv", line) for index, line in enumerate(csv_lines(200))]
+    stream = deliver("specimen_lines", [*lines, lines[0], (200, "a.csv", None), damaged, damaged])
+    run_id, before = save(), workspace.spark.conf.getAll
+    assert 2 * written_bytes("FOUR") < written_bytes("NO_COMPRESSION")
+    assert workspace.spark.conf.getAll == before
+
+
 def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(workspace, deliver):
     flood = deliver("score_requests", [request(1, [])] * 30_000 + [request(2, None)])
     job = scoring.request_rejects(workspace, flood)
